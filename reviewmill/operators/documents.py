@@ -68,6 +68,7 @@ def job_documents(reviews: DataFrame, jobs: DataFrame, clock: str) -> DataFrame:
         .groupBy("job_id", *GRAINS.values())
         .agg(*tallies())
         .join(jobs, "job_id", "left_semi")
+        .repartition("job_id")
     )
     entries = per_grain(tallied).groupBy(*ENTRY_KEY).agg(*measures(F.sum))
     return jobs.join(nest_entries(entries, clock), "job_id", "left").select(

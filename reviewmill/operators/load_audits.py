@@ -1,9 +1,10 @@
 """What the lenient load hides: changed keys, repaired values, and rows that never arrived."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewmill.functions.text import REPLACEMENT_CHARACTER, is_blank
+from reviewmill.functions.times import REVIEW_LAYOUTS, parse_date
 from reviewmill.operators import parsing
 from reviewmill.operators.statistics import with_trimmed_job
 from reviewmill.schemas import REVIEW_COLUMNS
@@ -38,20 +39,21 @@ def landing_key_drift(lines: DataFrame) -> DataFrame:
 
 def load_repair_audit(lines: DataFrame) -> DataFrame:
     """Count per day and column the values that the load turns to null or repairs."""
-    repairs = F.array(*[_repair(name) for name in REVIEW_COLUMNS])
+    values = F.array(*map(parsing.written_value, REVIEW_COLUMNS))
+    name, written = F.get(F.lit(list(REVIEW_COLUMNS)), "column_no"), F.col("written")
+    bad_date = name.isin(*parsing.DATE_COLUMNS) & parse_date(written, REVIEW_LAYOUTS).isNull()
+    repair = (
+        F.when(is_blank(written), "blank")
+        .when(bad_date, "bad_date")
+        .when(written.contains(REPLACEMENT_CHARACTER), "bad_bytes")
+    )
     return (
         parsing.judge_lines(lines)
         .where(parsing.is_good())
-        .select("load_day", F.posexplode(repairs).alias("column_no", "repair"))
-        .where(F.col("repair").isNotNull())
-        .groupBy("load_day", "column_no", "repair")
+        .select("load_day", F.posexplode(values).alias("column_no", "written"))
+        .where(written.isNotNull() & repair.isNotNull())
+        .groupBy("load_day", name.alias("column_name"), repair.alias("repair"))
         .agg(F.count("*").alias("line_count"))
-        .select(
-            "load_day",
-            F.get(F.lit(list(REVIEW_COLUMNS)), "column_no").alias("column_name"),
-            "repair",
-            "line_count",
-        )
     )
 
 
@@ -76,11 +78,3 @@ def load_reconciliation(landed: DataFrame, stored: DataFrame) -> DataFrame:
             F.count_if(identified & (F.col("landed") == 0)).alias("extra_reviews"),
         )
     )
-
-
-def _repair(name: str) -> Column:
-    written = parsing.written_value(name)
-    repair = F.when(is_blank(written), "blank")
-    if name in parsing.DATE_COLUMNS:
-        repair = repair.when(written.isNotNull() & parsing.typed_value(name).isNull(), "bad_date")
-    return repair.when(written.contains(REPLACEMENT_CHARACTER), "bad_bytes")

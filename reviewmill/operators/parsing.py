@@ -3,8 +3,13 @@
 The load is lenient where a review is still of use: invalid bytes are replaced, and blank values
 and unreadable dates become null. A line is *malformed* only if it is no JSON object or holds
 something other than a number or boolean where one belongs.
+
+The per-column expressions are cached: building them takes thousands of calls into the JVM, which a
+live load would otherwise repeat for every micro-batch.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,38 +51,46 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     The values of the result are at hand through :func:`written_value` and :func:`typed_value`.
     """
     parsed = with_json_object(repair_text(lines), "line_text", _LINE_FIELDS, "_fields")
-    scalars = [
-        parse_scalar(written_value(name), kind).alias(name)
-        for name, kind in _SCALAR_COLUMNS.items()
-    ]
-    unreadable = [
-        F.when(typed_value(name).isNull() & ~is_blank(written_value(name)), name)
-        for name in _SCALAR_COLUMNS
-    ]
     no_object = F.col("_fields").isNull()
     reason = F.when(no_object & ~is_blank(F.col("line_text")), "not_object").when(
         F.col("bad_column").isNotNull(), "bad_value"
     )
     verdict = F.when(reason.isNotNull(), MALFORMED).when(no_object, BLANK).otherwise(GOOD)
-    return (
-        evaluate_once(parsed, "_scalars", F.struct(*scalars))
-        .withColumn("bad_column", F.coalesce(*unreadable))
-        .withColumns({"reason": reason, "verdict": verdict})
-    )
+    typed = parsed.withColumn("_scalars", _scalars())
+    checked = evaluate_once(typed, "bad_column", _first_bad_column())
+    return checked.withColumns({"reason": reason, "verdict": verdict})
 
 
+@cache
 def written_value(name: str) -> Column:
     """Give a review column of a judged line as the text that the producer wrote."""
-    return F.col(f"_fields.{name}").try_cast("string")
+    field = F.col(f"_fields.{name}")
+    return field.try_cast("string") if name in _EXACT_COLUMNS else field
 
 
+@cache
 def typed_value(name: str) -> Column:
-    """Give a review column of a judged line as the table stores it."""
+    """Give a review column of a judged line, under its name, as the table stores it."""
     if name in _SCALAR_COLUMNS:
         return F.col(f"_scalars.{name}")
     if name in DATE_COLUMNS:
-        return DATE_COLUMNS[name](written_value(name), REVIEW_LAYOUTS)
-    return null_blanks(written_value(name))
+        return DATE_COLUMNS[name](written_value(name), REVIEW_LAYOUTS).alias(name)
+    return null_blanks(written_value(name)).alias(name)
+
+
+@cache
+def _scalars() -> Column:
+    columns = _SCALAR_COLUMNS.items()
+    return F.struct([parse_scalar(written_value(name), kind).alias(name) for name, kind in columns])
+
+
+@cache
+def _first_bad_column() -> Column:
+    unreadable = [
+        F.when(typed_value(name).isNull() & ~is_blank(written_value(name)), name)
+        for name in _SCALAR_COLUMNS
+    ]
+    return F.coalesce(*unreadable)
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -90,7 +103,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         "reason",
         "bad_column",
         F.when(F.col("verdict") == MALFORMED, F.col("raw_line")).alias("raw_line"),
-        *[typed_value(name).alias(name) for name in REVIEW_COLUMNS],
+        *map(typed_value, REVIEW_COLUMNS),
     )
 
 

@@ -13,28 +13,26 @@ _SKETCH_BITS = 15
 
 def duplicate_review_audit(reviews: DataFrame) -> DataFrame:
     """Measure how far repeated loads and overlapping crawls inflate each job's review count."""
-    identified = F.col("review_id").isNotNull()
-    # Plain counts at each level keep every step in a hash aggregate with a map-side combine.
-    per_review = (
-        by_job(reviews)
-        .groupBy("job_id", "review_id", "load_day")
-        .agg(F.count("*").alias("rows"))
-        .groupBy("job_id", "review_id")
-        .agg(F.sum("rows").alias("rows"), F.count("*").alias("loads"))
-    )
-    per_job = per_review.groupBy("job_id").agg(
-        F.sum("rows").alias("total_rows"),
-        F.sum(F.when(identified, 0).otherwise(F.col("rows"))).alias("unidentified_rows"),
-        F.count_if(identified).alias("distinct_reviews"),
-        F.sum(F.when(identified, F.col("rows") - 1).otherwise(0)).alias("surplus_rows"),
-        F.count_if(identified & (F.col("loads") > 1)).alias("reloaded_reviews"),
+    job_reviews, identified = by_job(reviews), F.col("review_id").isNotNull()
+    in_several_loads = F.min("load_day") != F.max("load_day")
+    per_job = (
+        job_reviews.groupBy("job_id", "review_id")
+        .agg(F.count("*").alias("rows"), in_several_loads.alias("reloaded"))
+        .groupBy("job_id")
+        .agg(
+            F.sum("rows").alias("total_rows"),
+            F.sum(F.when(identified, 0).otherwise(F.col("rows"))).alias("unidentified_rows"),
+            F.count_if(identified).alias("distinct_reviews"),
+            F.sum(F.when(identified, F.col("rows") - 1).otherwise(0)).alias("surplus_rows"),
+            F.count_if(identified & F.col("reloaded")).alias("reloaded_reviews"),
+        )
     )
     # Counting the reviews that a job has to itself avoids a join on a widely shared review id.
     exclusive = (
-        per_review.where(identified)
+        job_reviews.where(identified)
         .groupBy("review_id")
-        .agg(F.count("*").alias("jobs"), F.min("job_id").alias("job_id"))
-        .where(F.col("jobs") == 1)
+        .agg(F.min("job_id").alias("least_job"), F.max("job_id").alias("job_id"))
+        .where(F.col("least_job") == F.col("job_id"))
         .groupBy("job_id")
         .agg(F.count("*").alias("exclusive_reviews"))
     )

@@ -26,7 +26,7 @@ cloudpickle.register_pickle_by_value(wait_state)
 HOLD = timedelta(hours=24)
 LATENESS = "30 seconds"
 
-_SLICE = micros(timedelta(hours=12))
+_SLICE = micros(timedelta(days=1))
 
 
 def stream_stage_outcomes(
@@ -94,8 +94,8 @@ def track_waits(
 ) -> DataFrame:
     """Turn a stream of runs and a stream of control records into a stream of outcomes.
 
-    State is grouped by a hash of job and step, and by the half day in which a wait starts. The
-    hash lets one Python call serve many small jobs; the half day cuts a large job's backlog into
+    State is grouped by a hash of job and step, and by the day in which a wait starts. The
+    hash lets one Python call serve many small jobs; the day cuts a large job's backlog into
     groups that are handled in parallel. A group's state is dropped once it can serve no wait.
     """
     if rules.hold is None:

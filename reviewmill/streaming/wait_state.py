@@ -85,7 +85,7 @@ def track_group(
     stored_waits, stored_offers = state.get if state.exists else ((), ())
     waits, offers = list(map(Wait._make, stored_waits)), list(map(Offer._make, stored_offers))
     for batch in batches:
-        is_wait = batch["is_wait"].to_numpy()
+        is_wait = batch["is_wait"].to_numpy(dtype=bool)
         waits += _rows(batch, is_wait, Wait)
         offers += _rows(batch, ~is_wait, Offer)
 
