@@ -84,7 +84,8 @@ def iso_local(instant: Column, zone: str) -> Column:
 
 def iso_zoned(instant: Column, zone: str = SERVICE_ZONE) -> Column:
     """Write like :func:`iso_local`, followed by the zone's offset, such as ``+09:00``."""
-    minutes = F.timestamp_diff("MINUTE", wall_clock(instant, "UTC"), wall_clock(instant, zone))
+    ahead = wall_clock(instant, zone) - wall_clock(instant, "UTC")
+    minutes = ahead.cast("interval minute").cast("int")
     sign = F.when(minutes < 0, "-").otherwise("+")
     offset = F.format_string("%s%02d:%02d", sign, F.floor(F.abs(minutes) / 60), F.abs(minutes) % 60)
     return F.concat(iso_local(instant, zone), offset)

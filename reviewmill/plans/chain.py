@@ -1,5 +1,7 @@
 """The three jobs chained, from crawl requests to documents and summary requests."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,13 +26,14 @@ def run_chain(
     output: str,
     rules: LoadRules = DEFAULT_RULES,
     clock: str | None = None,
+    as_of: datetime | None = None,
 ) -> DataFrame:
     """Run the monitor, then the load and the summary on the hand-offs that it wrote.
 
     The last two run side by side, so a load that fails holds back no summary request. The result
     follows each crawl request to the number of reviews in its job's document.
     """
-    monitored = run_monitor(table.spark, inputs, f"{output}/monitor")
+    monitored = run_monitor(table.spark, inputs, f"{output}/monitor", as_of=as_of)
     loaded, _ = run_independently(
         table.spark,
         lambda: run_load(

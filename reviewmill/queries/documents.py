@@ -25,7 +25,7 @@ def refresh_job_documents(
     """Upsert the requested jobs' documents, and list every entry of the resulting store."""
     output = output_folder(spark, output)
     reviews, jobs = read_table(spark, data_dir, "reviews"), read_requested_jobs(spark, data_dir)
-    store = open_document_store(spark, data_dir, output)
+    store = open_document_store(spark, data_dir, f"{output}/documents")
     stored = load.refresh_documents(reviews, jobs, store, output, clock)
     return documents.document_entries(stored, "refreshed")
 

@@ -5,7 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewmill.operators import control, handoffs, waits
-from reviewmill.sources.stores import DocumentStore, review_table
+from reviewmill.sources.stores import DEFAULT_BUCKETS, DocumentStore, review_table
 from reviewmill.sources.tables import read_table, table_path
 from reviewmill.sources.topics import FolderTopic
 from reviewmill.sources.versioned import VersionedTable
@@ -46,18 +46,20 @@ def read_requested_jobs(
     return handoffs.requested_jobs(read_table(spark, data_dir, triggers))
 
 
-def open_review_table(spark: SparkSession, data_dir: str, output: str) -> VersionedTable:
-    """Open the review table below ``output``, importing the folder's ``reviews`` if it is new."""
-    table = review_table(spark, f"{output}/reviews")
+def open_review_table(spark: SparkSession, data_dir: str, root: str) -> VersionedTable:
+    """Open the review table at ``root``, importing the folder's ``reviews`` if it is new."""
+    table = review_table(spark, root)
     snapshot = table.latest()
     if snapshot.version == 0:
         snapshot.append(read_table(spark, data_dir, "reviews"))
     return table
 
 
-def open_document_store(spark: SparkSession, data_dir: str, output: str) -> DocumentStore:
-    """Open the store below ``output``, importing the folder's ``stored_documents`` if it is new."""
-    store = DocumentStore(spark, f"{output}/documents")
+def open_document_store(
+    spark: SparkSession, data_dir: str, root: str, buckets: int = DEFAULT_BUCKETS
+) -> DocumentStore:
+    """Open the store at ``root``, importing the folder's ``stored_documents`` if it is new."""
+    store = DocumentStore(spark, root, buckets)
     if store.table.latest().version == 0:
         store.upsert(read_table(spark, data_dir, "stored_documents"))
     return store

@@ -80,7 +80,7 @@ def _reload_all(
     """Load every listed day, and return the table with the days that it took."""
     output = output_folder(spark, output)
     landing = LandingArchive.read(spark, data_dir)
-    table = open_review_table(spark, data_dir, output)
+    table = open_review_table(spark, data_dir, f"{output}/reviews")
     listed = partition_values(landing.manifest(), "load_day")
     statuses = load.load_days(landing, listed, table, output, load.LoadRules(replace_by))
     return table, [day for day in listed if statuses[day] == load.LOADED]

@@ -6,19 +6,20 @@ WITH raws AS (
     UNION SELECT 'conf', encode(conf) FROM crawl_requests
     UNION SELECT 'body', encode(body) FROM crawl_responses
     UNION SELECT 'keywords', encode(keywords) FROM reviews
-), patterns AS (
-    -- A whole UTF-8 character and a cut-off one, as hexadecimal digits.
-    SELECT *,
-           '[0-7].|(?:C[2-9A-F]|D.)[89AB].|(?:E0[AB].|ED[89].|E[1-9A-CEF][89AB].)[89AB].'
-               || '|(?:F0[9AB].|F[1-3][89AB].|F48.)[89AB].[89AB].' AS whole,
-           'E0[AB].|ED[89].|E[1-9A-CEF][89AB].|(?:F0[9AB].|F[1-3][89AB].|F48.)(?:[89AB].)?' AS cut
-    FROM raws
 ), decoded AS (
+    SELECT source, raw, try(decode(raw)) AS text FROM raws WHERE text IS NOT NULL
+    UNION ALL
+    -- In hexadecimal: a run of whole UTF-8 characters, a cut-off character, or any other byte.
     SELECT source, raw,
-           coalesce(try(decode(raw)), decode(unhex(array_to_string(list_transform(
-               regexp_extract_all(hex(raw), whole || '|' || cut || '|..'),
-               lambda piece: if(regexp_full_match(piece, whole), piece, 'EFBFBD')), '')))) AS text
-    FROM patterns
+           array_to_string(list_transform(
+               regexp_extract_all(hex(raw),
+                   '(?:[0-7].|(?:C[2-9A-F]|D.)[89AB].|(?:E0[AB].|ED[89].|E[1-9A-CEF][89AB].)[89AB].'
+                   || '|(?:F0[9AB].|F[1-3][89AB].|F48.)[89AB].[89AB].)+'
+                   || '|E0[AB].|ED[89].|E[1-9A-CEF][89AB].'
+                   || '|(?:F0[9AB].|F[1-3][89AB].|F48.)(?:[89AB].)?|..'),
+               lambda piece: coalesce(try(decode(unhex(piece))), chr(65533))), '')
+    FROM raws
+    WHERE try(decode(raw)) IS NULL
 ), typed AS (
     -- DuckDB also takes trailing commas, NaN and infinity, so look for them outside of strings.
     SELECT *,
@@ -26,9 +27,12 @@ WITH raws AS (
                     regexp_replace(text, '"(?:[^"\\]|\\.)*"', '""', 'g'), '(?i),\s*[\]}]|nan|inf')
                 THEN text::JSON END AS value
     FROM decoded
+), taken_apart AS (
+    SELECT *, json_type(value) AS kind, json_keys(value) AS names, json_extract(value, '$.*') AS items
+    FROM typed
 )
-SELECT source, raw, text, value, json_type(value) AS kind,
-       CASE WHEN json_type(value) = 'OBJECT' THEN map_from_entries(list_filter(
-           list_zip(json_keys(value), json_extract(value, '$.*')),
-           lambda pair, i: NOT list_contains(json_keys(value)[i + 1:], pair[1]))) END AS fields
-FROM typed
+SELECT source, raw, text, value, kind,
+       CASE WHEN kind = 'OBJECT' THEN map_from_entries(list_filter(
+           list_zip(names, items),
+           lambda pair, i: NOT list_contains(names[i + 1:], pair[1]))) END AS fields
+FROM taken_apart

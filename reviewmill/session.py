@@ -1,4 +1,4 @@
-"""Helpers around the Spark session: creation, scratch space, caching and parallel steps."""
+"""Helpers around the Spark session: scratch space, caching and parallel steps."""
 
 import tempfile
 import uuid
@@ -13,11 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 
-def build_session(name: str = "reviewmill", settings: dict[str, Any] | None = None) -> SparkSession:
-    """Start a session, or join the running one. The cluster's own settings are left alone."""
-    return SparkSession.builder.appName(name).config(map=settings or {}).getOrCreate()
-
-
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

@@ -20,6 +20,7 @@ from reviewmill.sources.tables import read_for_parsing, read_stream
 CONTROL_TOPIC = "job-control-topic"
 SUMMARY_REQUEST_TOPIC = "overall-summary-request-topic"
 
+_KAFKA_SCHEME = "kafka://"
 _RECORDS = schemas.extended(schemas.TOPIC_RECORDS, message_id=schemas.STRING)
 
 
@@ -91,6 +92,14 @@ class KafkaTopic:
         return {"kafka.bootstrap.servers": self.servers, **defaults, **self.options}
 
 
+def open_topic(spark: SparkSession, address: str) -> Topic:
+    """Open ``kafka://<servers>/<topic>``, or take any other address as a folder."""
+    if not address.startswith(_KAFKA_SCHEME):
+        return FolderTopic(spark, address)
+    servers, _, name = address.removeprefix(_KAFKA_SCHEME).partition("/")
+    return KafkaTopic(spark, servers, name)
+
+
 def from_kafka(records: DataFrame) -> DataFrame:
     """Rename the Kafka source's columns to those of a topic record."""
     ids = F.filter("headers", lambda header: header["key"] == "message_id")

@@ -7,9 +7,11 @@ from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -117,6 +119,20 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
             spark.conf.set(key, value)
 
 
+@contextmanager
+def stopping_at(owner: object, name: str, afterwards: bool = False) -> Iterator[None]:
+    """Expect the block to stop at a function: instead of calling it, or just after it returns."""
+    original = getattr(owner, name)
+
+    def stop(*args, **kwargs):
+        if afterwards:
+            original(*args, **kwargs)
+        raise RuntimeError("stopped by the test")
+
+    with patch.object(owner, name, stop), pytest.raises(Exception, match="stopped by the test"):
+        yield
+
+
 def final_plan(result: DataFrame) -> str:
     """Run a query and return the physical plan that it ended up with."""
     result.collect()
