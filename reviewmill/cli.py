@@ -92,6 +92,7 @@ def _parser() -> ArgumentParser:
     add("summary", _summary, "triggers", "summary-topic")
     add("chain", _chain, *_MONITOR_OPTIONS, *_LOAD_OPTIONS, "summary-topic", "output")
     add("import", _import, "data", "reviews", "documents", "buckets")
+    add("compact", _compact, "reviews")
     add("track", _track, *_LIVE_OPTIONS)
     add("follow", _follow, *_LIVE_OPTIONS, *_STORE_OPTIONS, "summary-topic")
     add("watch", _watch, "landing", "reviews", "output", "every")
@@ -140,6 +141,13 @@ def _import(spark: SparkSession, args: Namespace) -> None:
     open_document_store(spark, args.data, args.documents, args.buckets)
 
 
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the review table's small appends, and print the folders that it no longer needs."""
+    table = review_table(spark, args.reviews)
+    table.latest().compact()
+    print(*table.unused_folders(), sep="\n")
+
+
 def _track(spark: SparkSession, args: Namespace) -> None:
     """Follow runs and the control topic, and append each stage's outcome."""
     _run_live(spark, stream_stage_outcomes(*_live_inputs(spark, args), args.output), args)

@@ -26,8 +26,8 @@ def predict_completions(
 ) -> DataFrame:
     """Train on the runs started before ``test_from``; predict for all that passed two stages."""
     role = training.role(F.col(_TARGET).isNotNull(), F.col("started_at") < test_from, "unknown")
-    timed = stage_times(runs, events).dropna(subset=_INPUTS)
-    rows = export(timed.select("run_id", role.alias("role"), *_INPUTS, _TARGET), f"{output}/features")
+    timed = stage_times(runs, events).dropna(subset=_INPUTS).withColumn("role", role)
+    rows = export(timed.select("run_id", "role", *_INPUTS, _TARGET), f"{output}/features")
     train = rows.where(in_role(TRAIN))
     model = fit(train)
     predictions = model.transform(rows).select(*rows.columns, "predicted_seconds")

@@ -21,12 +21,13 @@ from reviewmill.functions.text import decode_lossy, null_empty, or_none
 from reviewmill.functions.times import parse_instant
 from reviewmill.operators.skew import keep_keys, mark_first
 from reviewmill.operators.timeline import segment_of
+from reviewmill.session import checkpointed
 
 # The statuses, in lower case, with which a service ends a step.
 DONE_STATUS = "done"
 FAILURE_STATUSES = ("fail", "failed", "error")
 
-EVENT = "event"
+EVENT, REJECTED, SKIPPED = "event", "rejected", "skipped"
 MATCH, SKIP, FAIL = "match", "skip", "fail"
 PREVIEW_CHARACTERS = 1_000
 
@@ -48,8 +49,8 @@ def decode_control(records: DataFrame, numbers: Sequence[str] = ()) -> DataFrame
     fields = F.col("_fields")
     verdict = (
         F.when(fields.isNotNull(), EVENT)
-        .when(is_json(F.col("payload")), "rejected")
-        .otherwise("skipped")
+        .when(is_json(F.col("payload")), REJECTED)
+        .otherwise(SKIPPED)
     )
     parsed = with_json_object(decoded, "payload", variants([*_PAYLOAD_KEYS, *numbers]), "_fields")
     return parsed.select(
@@ -69,6 +70,12 @@ def control_events(records: DataFrame, numbers: Sequence[str] = ()) -> DataFrame
     return decode_control(records, numbers).where(is_event())
 
 
+def drop_event_bytes(decoded: DataFrame) -> DataFrame:
+    """Keep the original bytes only where they are needed: on the records that are no events."""
+    names = ("msg_key", "msg_value")
+    return decoded.withColumns({name: F.when(~is_event(), F.col(name)) for name in names})
+
+
 def is_event() -> Column:
     return F.col("verdict") == EVENT
 
@@ -103,8 +110,9 @@ def preview_messages(records: DataFrame, characters: int = PREVIEW_CHARACTERS) -
 
 def job_done_events(events: DataFrame, runs: DataFrame) -> DataFrame:
     """Keep the done events of the jobs in ``runs``, at any step, and mark each job's first."""
-    done = events.where(is_done()).select(
-        "partition_no", "msg_offset", "job_id", "step", "arrival_ts"
+    # Splitting the large jobs takes two passes, which should not both parse the topic.
+    done = checkpointed(
+        events.where(is_done()).select("partition_no", "msg_offset", "job_id", "step", "arrival_ts")
     )
     tracked = keep_keys(done, runs.select("job_id").distinct(), spread_by=TOPIC_ORDER)
     return mark_first(tracked, ["job_id"], TOPIC_ORDER, "is_first")

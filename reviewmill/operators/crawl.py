@@ -12,7 +12,7 @@ from reviewmill.functions.strict_json import (
     with_json_object,
 )
 from reviewmill.functions.text import null_empty
-from reviewmill.functions.times import SERVICE_ZONE, iso_zoned
+from reviewmill.functions.times import SERVICE_ZONE, iso_zoned, local_date
 from reviewmill.operators.skew import mark_first
 
 # The crawler's two endpoints, and the status with which it turns work away.
@@ -20,7 +20,8 @@ MULTI_ENDPOINT = "/crawl/product_multi"
 SINGLE_ENDPOINT = "/crawl/product_one"
 BUSY_STATUS = "processing"
 
-ACCEPTED = "accepted"
+VERDICTS = ("accepted", "busy", "http_error", "no_answer", "not_object")
+ACCEPTED, BUSY, HTTP_ERROR, NO_ANSWER, NOT_OBJECT = VERDICTS
 
 _CONF_FIELDS = variants(["job_id", "url", "product_id", "review_cnt", "url_list"])
 _FIRST_HTTP_ERROR = 400
@@ -91,10 +92,10 @@ def classify_responses(responses: DataFrame) -> DataFrame:
     answers = responses.distinct()
     code, body = F.col("response_code"), F.col("_body")
     verdict = (
-        F.when(code.isNull(), "no_answer")
-        .when(code >= _FIRST_HTTP_ERROR, "http_error")
-        .when(body.isNull() & is_json(F.col("body")), "not_object")
-        .when(json_string(body["status"]) == BUSY_STATUS, "busy")
+        F.when(code.isNull(), NO_ANSWER)
+        .when(code >= _FIRST_HTTP_ERROR, HTTP_ERROR)
+        .when(body.isNull() & is_json(F.col("body")), NOT_OBJECT)
+        .when(json_string(body["status"]) == BUSY_STATUS, BUSY)
         .otherwise(ACCEPTED)
     )
     parsed = with_json_object(answers, "body", variants(["status"]), "_body")
@@ -113,6 +114,16 @@ def mark_run_starts(classified: DataFrame, zone: str = SERVICE_ZONE) -> DataFram
     )
 
 
+def crawler_availability(classified: DataFrame, zone: str = SERVICE_ZONE) -> DataFrame:
+    """Count the crawler's answers of each local date by verdict, with the share accepted."""
+    date, verdict = local_date(F.col("received_at"), zone), F.col("verdict")
+    return classified.groupBy(date.alias("answer_date")).agg(
+        F.count("*").alias("answers"),
+        *[F.count_if(verdict == name).alias(name) for name in VERDICTS],
+        (F.count_if(verdict == ACCEPTED) / F.count("*")).alias("accepted_share"),
+    )
+
+
 def start_runs(calls: DataFrame, classified: DataFrame) -> DataFrame:
     """Turn the calls that the crawler accepted into runs, started at the earliest acceptance."""
     starts = (

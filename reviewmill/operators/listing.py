@@ -71,6 +71,27 @@ def load_gate(triggers: DataFrame, manifest: DataFrame) -> DataFrame:
     )
 
 
+def files_missed_by_loads(triggers: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Count each day's data files that landed after the last call to load it, or had no call."""
+    last_calls = (
+        assign_load_day(triggers)
+        .groupBy("load_day")
+        .agg(F.max("logical_ts").alias("last_triggered_at"))
+    )
+    last_call = F.col("last_triggered_at")
+    missed = last_call.isNull() | (F.col("last_modified") > last_call)
+    # One row per date is broadcast, so the largest day's files are never brought together.
+    return (
+        manifest.join(F.broadcast(last_calls), "load_day", "left")
+        .groupBy("load_day", last_call)
+        .agg(
+            F.max("last_modified").alias("last_landed_at"),
+            F.count("*").alias("data_files"),
+            F.count_if(missed).alias("missed_files"),
+        )
+    )
+
+
 def lookback_partition(
     triggers: DataFrame, objects: DataFrame, days: int = LOOKBACK_DAYS
 ) -> DataFrame:

@@ -20,7 +20,7 @@ def landing_key_drift(lines: DataFrame) -> DataFrame:
     key = F.col("json_key")
     day_lines = F.max(F.when(key.isNull(), F.col("line_count")))
     return (
-        parsing.judge_lines(lines)
+        parsing.check_lines(lines)
         .where(parsing.is_good())
         .select("load_day", F.json_object_keys("line_text").alias("keys"))
         .select("load_day", F.explode(deviations).alias("json_key"))
@@ -48,7 +48,7 @@ def load_repair_audit(lines: DataFrame) -> DataFrame:
         .when(written.contains(REPLACEMENT_CHARACTER), "bad_bytes")
     )
     return (
-        parsing.judge_lines(lines)
+        parsing.check_lines(lines)
         .where(parsing.is_good())
         .select("load_day", F.posexplode(values).alias("column_no", "written"))
         .where(written.isNotNull() & repair.isNotNull())
@@ -59,18 +59,40 @@ def load_repair_audit(lines: DataFrame) -> DataFrame:
 
 def load_reconciliation(landed: DataFrame, stored: DataFrame) -> DataFrame:
     """Compare landed with stored reviews per load day and job, by row count and by review id."""
+    return _compare(with_trimmed_job(landed), with_trimmed_job(stored), ["load_day", "job_id"])
+
+
+def review_day_losses(landed: DataFrame, stored: DataFrame, days: list[str]) -> DataFrame:
+    """Show what loading each of ``days`` by review date would delete and not bring back.
+
+    That rule deletes every stored row written on the day, but the day's folder holds only the
+    reviews that were crawled on it. Each day is judged on its own, against the table as it is.
+    """
+    deleted = stored.where(F.col("yyyymmdd").isin(days)).withColumn("load_day", F.col("yyyymmdd"))
+    return (
+        _compare(landed, deleted, ["load_day"])
+        .where(F.col("stored_rows") > 0)
+        .select(
+            "load_day",
+            F.col("stored_rows").alias("deleted_rows"),
+            F.col("extra_reviews").alias("lost_reviews"),
+        )
+    )
+
+
+def _compare(landed: DataFrame, stored: DataFrame, group: list[str]) -> DataFrame:
+    """Count each side's rows and the review ids that only it has, by aggregation and no join."""
 
     def side(reviews: DataFrame, is_landed: bool) -> DataFrame:
-        keys = with_trimmed_job(reviews).select("load_day", "job_id", "review_id")
-        return keys.withColumn("is_landed", F.lit(is_landed))
+        return reviews.select(*group, "review_id", F.lit(is_landed).alias("is_landed"))
 
-    identified = F.col("review_id").isNotNull()
+    identified, is_landed = F.col("review_id").isNotNull(), F.col("is_landed")
     return (
         side(landed, True)
-        .unionByName(side(stored, False))
-        .groupBy("load_day", "job_id", "review_id")
-        .agg(F.count_if("is_landed").alias("landed"), F.count_if(~F.col("is_landed")).alias("stored"))
-        .groupBy("load_day", "job_id")
+        .union(side(stored, False))
+        .groupBy(*group, "review_id")
+        .agg(F.count_if(is_landed).alias("landed"), F.count_if(~is_landed).alias("stored"))
+        .groupBy(*group)
         .agg(
             F.sum("landed").alias("landed_rows"),
             F.sum("stored").alias("stored_rows"),

@@ -3,74 +3,75 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewmill.operators.skew import ROWS_PER_PART, split_join
 from reviewmill.operators.statistics import by_job
-from reviewmill.session import shared_folder
+from reviewmill.session import checkpointed
 
 
-def overlapping_job_groups(reviews: DataFrame) -> DataFrame:
+def overlapping_job_groups(reviews: DataFrame, rows_per_part: int = ROWS_PER_PART) -> DataFrame:
     """Give each job its group, named after the least job in it, and the group's size.
 
-    Each job is linked only to the least job of each of its products. That connects the same jobs
-    as all pairs would, with no more links than there are rows.
+    Each job is linked only to the least job, or *owner*, of each of its products. That connects
+    the same jobs as all pairs would, with no more links than there are rows.
     """
-    crawled = _settle(by_job(reviews).select("job_id", "product_id").distinct())
-    owners = _settle(
-        crawled.where(F.col("product_id").isNotNull())
-        .groupBy("product_id")
-        .agg(F.min("job_id").alias("owner"))
+    crawled = checkpointed(by_job(reviews).select("job_id", "product_id").distinct())
+    owners = crawled.groupBy("product_id").agg(F.min("job_id").alias("owner"))
+    owned = checkpointed(
+        split_join(crawled, owners, "product_id", ["job_id"], rows_per_part, "left")
+        .groupBy("job_id", "owner")
+        .agg(F.count_if(F.col("job_id") == F.col("owner")).alias("products"))
     )
-    links = crawled.join(owners, "product_id").select("job_id", "owner")
+    roots = connected_components(owned.select("job_id", "owner").dropna(), rows_per_part)
     # A product counts for its owner alone, so a group's products are the sum over its jobs.
-    owned = (
-        crawled.select(F.col("job_id").alias("node"), F.lit(0).alias("products"))
-        .union(owners.select("owner", F.lit(1)))
-        .groupBy("node")
+    members = checkpointed(
+        owned.groupBy("job_id")
         .agg(F.sum("products").alias("products"))
+        .join(roots.toDF("job_id", "root"), "job_id", "left")
+        .withColumn("root", F.coalesce("root", "job_id"))
     )
-    members = _settle(
-        owned.join(connected_components(links), "node", "left").select(
-            F.col("node").alias("job_id"), F.coalesce("root", "node").alias("root"), "products"
-        )
-    )
-    groups = _settle(
-        members.groupBy("root").agg(
-            F.min("job_id").alias("group_id"),
-            F.count("*").alias("group_jobs"),
-            F.sum("products").alias("group_products"),
-        )
+    groups = members.groupBy("root").agg(
+        F.min("job_id").alias("group_id"),
+        F.count("*").alias("group_jobs"),
+        F.sum("products").alias("group_products"),
     )
-    return members.join(groups, "root").select("job_id", *groups.columns[1:])
+    return split_join(members, groups, "root", ["job_id"], rows_per_part).drop("root", "products")
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, rows_per_part: int = ROWS_PER_PART) -> DataFrame:
     """Give each linked ``node`` of a two-column table the ``root`` that its component shares.
 
     This is randomised contraction (Bögeholz, Brand and Todor, ICDE 2020). In every pass each node
     merges into the member of its neighbourhood with the least hash, which removes a constant
     share of the nodes whatever the graph's shape. Even one long chain takes few passes.
     """
-    edges = _simple_edges(links)
-    merges = []
-    while not edges.isEmpty():
-        merge = _settle(_choose_roots(edges, seed=len(merges)))
-        merges.append(merge)
-        for end in ("low", "high"):
-            edges = edges.join(merge.toDF(end, f"{end}_root"), end)
-        edges = _simple_edges(edges.select("low_root", "high_root"))
+
+    def relabel(rows: DataFrame, column: str, labels: DataFrame, size: int) -> DataFrame:
+        """Map one of two columns through ``labels``, splitting hubs if the rows could hold one."""
+        renamed, other = labels.toDF(column, "label"), rows.drop(column).columns
+        if size > rows_per_part:
+            joined = split_join(rows, renamed, column, other, rows_per_part, "left")
+        else:
+            joined = rows.join(renamed, column, "left")
+        return joined.withColumn(column, F.coalesce("label", column)).select(rows.columns)
+
+    edges, passes = _simple_edges(links), []
+    while size := edges.count():
+        chosen = checkpointed(_choose_roots(edges, seed=len(passes)))
+        # Following each choice one step further roughly halves the number of passes.
+        merges = relabel(chosen, "root", chosen, size)
+        passes.append((merges, size))
+        edges = _simple_edges(relabel(relabel(edges, "low", merges, size), "high", merges, size))
     # Walking back from the last and smallest pass keeps the total work linear.
     roots = edges.toDF("node", "root")
-    for merge in reversed(merges):
-        roots = merge.join(roots.toDF("root", "final"), "root", "left").select(
-            "node", F.coalesce("final", "root").alias("root")
-        )
+    for merges, size in reversed(passes):
+        roots = relabel(merges, "root", roots, size)
     return roots
 
 
 def _simple_edges(links: DataFrame) -> DataFrame:
-    ends = links.select(
-        F.least(*links.columns).alias("low"), F.greatest(*links.columns).alias("high")
-    )
-    return _settle(ends.where(F.col("low") != F.col("high")).distinct())
+    low, high = F.least(*links.columns), F.greatest(*links.columns)
+    ends = links.where(low != high).select(low.alias("low"), high.alias("high"))
+    return checkpointed(ends.distinct())
 
 
 def _choose_roots(edges: DataFrame, seed: int) -> DataFrame:
@@ -78,18 +79,9 @@ def _choose_roots(edges: DataFrame, seed: int) -> DataFrame:
         F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("root"))
         for end in edges.columns
     ]
+    node = F.explode(F.array(*edges.columns)).alias("node")
     return (
-        edges.select(F.explode(F.array(*edges.columns)).alias("node"), F.least(*ranked).alias("end"))
+        edges.select(node, F.least(*ranked).alias("best"))
         .groupBy("node")
-        .agg(F.min("end")["root"].alias("root"))
+        .agg(F.min("best")["root"].alias("root"))
     )
-
-
-def _settle(rows: DataFrame) -> DataFrame:
-    """Save rows to the shared folder.
-
-    Besides cutting lineage, this puts a plain shuffle under both sides of the next join, which is
-    what adaptive execution needs to split the partition of a much-linked job or product.
-    """
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()

@@ -45,7 +45,7 @@ def repair_text(lines: DataFrame) -> DataFrame:
     return lines.withColumn("line_text", decode_lossy(F.col("raw_line")))
 
 
-def judge_lines(lines: DataFrame) -> DataFrame:
+def check_lines(lines: DataFrame) -> DataFrame:
     """Add each line's ``verdict`` and, if it is malformed, ``reason`` and ``bad_column``.
 
     The values of the result are at hand through :func:`written_value` and :func:`typed_value`.
@@ -63,14 +63,14 @@ def judge_lines(lines: DataFrame) -> DataFrame:
 
 @cache
 def written_value(name: str) -> Column:
-    """Give a review column of a judged line as the text that the producer wrote."""
+    """Give a review column of a checked line as the text that the producer wrote."""
     field = F.col(f"_fields.{name}")
     return field.try_cast("string") if name in _EXACT_COLUMNS else field
 
 
 @cache
 def typed_value(name: str) -> Column:
-    """Give a review column of a judged line, under its name, as the table stores it."""
+    """Give a review column of a checked line, under its name, as the table stores it."""
     if name in _SCALAR_COLUMNS:
         return F.col(f"_scalars.{name}")
     if name in DATE_COLUMNS:
@@ -94,8 +94,8 @@ def _first_bad_column() -> Column:
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Judge and type every line, keeping the original bytes of malformed lines only."""
-    return judge_lines(lines).select(
+    """Check and type every line, keeping the original bytes of malformed lines only."""
+    return check_lines(lines).select(
         "object_key",
         "line_no",
         "load_day",
@@ -118,7 +118,8 @@ def project_reviews(parsed: DataFrame) -> DataFrame:
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
     """Give the malformed lines as rows of the quarantine."""
-    return parsed.where(F.col("verdict") == MALFORMED).select(schemas.REJECTED_LINES.names)
+    malformed = parsed.where(F.col("verdict") == MALFORMED)
+    return repair_text(malformed).select(schemas.REJECTED_LINES.names)
 
 
 def enforce_error_budget(

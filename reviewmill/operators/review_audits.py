@@ -69,9 +69,8 @@ def crawl_fulfilment(calls: DataFrame, reviews: DataFrame) -> DataFrame:
         & F.col("job_id").isNotNull()
         & (F.col("review_cnt") > 0)
     )
-    latest = orders.groupBy("job_id").agg(
-        F.max(F.struct("logical_ts", "run_id", F.col("review_cnt").alias("requested"))).alias("last")
-    )
+    order = F.struct("logical_ts", "run_id", F.col("review_cnt").alias("requested"))
+    latest = orders.groupBy("job_id").agg(F.max(order).alias("last"))
     collected = by_job(reviews).groupBy("job_id").agg(F.count_distinct("review_id").alias("found"))
     return (
         latest.join(collected, "job_id", "left")

@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
+ROWS_PER_PART = 200_000
 
 # Any key outside the thousand largest holds less than a thousandth of the rows.
 _MOST_HOT_KEYS = 1_000
@@ -18,7 +19,7 @@ def split_join(
     other: DataFrame,
     key: str,
     spread_by: Sequence[str],
-    rows_per_part: int,
+    rows_per_part: int = ROWS_PER_PART,
     how: str = "inner",
 ) -> DataFrame:
     """Join on ``key``, dealing the large keys of ``split`` out into parts by ``spread_by``.
@@ -50,7 +51,7 @@ def keep_keys(
     keys: DataFrame,
     spread_by: Sequence[str],
     broadcast_limit: int = BROADCAST_LIMIT_BYTES,
-    rows_per_part: int = 500_000,
+    rows_per_part: int = ROWS_PER_PART,
 ) -> DataFrame:
     """Keep the rows whose key is in ``keys``, a table of one text column.
 
@@ -72,7 +73,7 @@ def mark_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str], into:
     Rows compete in salted heats, and only the winners of a key's heats meet in one task.
     """
 
-    def leads(*group: str):
+    def leads(*group: str) -> Column:
         return F.row_number().over(Window.partitionBy(*keys, *group).orderBy(*order)) == 1
 
     won = F.col(into)

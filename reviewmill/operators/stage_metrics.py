@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reviewmill.functions.times import SERVICE_ZONE, local_date, seconds_between, shifted
 from reviewmill.operators import waits
-from reviewmill.operators.control import is_done
+from reviewmill.operators.control import is_done, is_event
 from reviewmill.operators.timeline import accumulate, least_still_valid
 from reviewmill.operators.waits import DONE, FAILED, TIMED_OUT, Timeouts
 
@@ -67,6 +67,24 @@ def peak_open_waits(outcomes: DataFrame, zone: str = SERVICE_ZONE) -> DataFrame:
     )
 
 
+def control_topic_health(decoded: DataFrame, zone: str = SERVICE_ZONE) -> DataFrame:
+    """Count per local date and partition the records that the monitor cannot read or cannot date.
+
+    ``delayed_events`` arrived more than the grace period after their stamp, so they are taken for
+    replays by any run that started in between.
+    """
+    stamp, arrival = F.col("event_ts"), F.col("arrival_ts")
+    delay = seconds_between(stamp, arrival)
+    return decoded.groupBy(local_date(arrival, zone).alias("arrival_date"), "partition_no").agg(
+        F.count("*").alias("records"),
+        F.count_if(~is_event()).alias("unreadable_records"),
+        F.count_if(is_event() & F.col("job_id").isNull()).alias("jobless_events"),
+        F.count_if(is_event() & stamp.isNull()).alias("unstamped_events"),
+        F.count_if(delay > waits.GRACE.total_seconds()).alias("delayed_events"),
+        F.max(delay).alias("max_delay_seconds"),
+    )
+
+
 def stage_latencies(runs: DataFrame, events: DataFrame, horizons: Timeouts) -> DataFrame:
     """Give the ``seconds`` from each run's start to the next done of each step.
 

@@ -1,6 +1,7 @@
 """Overall review summaries: requesting them, choosing their material, and answering."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from reviewmill.functions.strict_json import json_array_strings, to_json_object
 from reviewmill.functions.text import null_empty, or_unknown
 from reviewmill.operators import waits
+from reviewmill.operators.skew import split_join
 from reviewmill.operators.statistics import (
     SENTIMENT_LABELS,
     by_job,
@@ -129,7 +131,7 @@ def summary_answers(triggers: DataFrame, summaries: DataFrame) -> DataFrame:
     """Answer each trigger with its job's summary. A job without reviews is a failure."""
     asked = triggers.select("trigger_id", or_unknown("job_id").alias("job_id"))
     status = F.when(F.col("summary").isNull(), waits.FAILED).otherwise(waits.DONE)
-    return asked.join(summaries, "job_id", "left").select(
+    return split_join(asked, summaries, "job_id", ["trigger_id"], how="left").select(
         "trigger_id",
         "job_id",
         status.alias("status"),
@@ -175,6 +177,7 @@ def _sentences() -> Sequence[Column]:
         chosen = F.filter(items, lambda item: item["sentiment"] == SENTIMENT_LABELS[sentiment])
         return null_empty(F.array_join(chosen[field], ", "))
 
+    topics, voice = partial(listed, "topics", "keyword"), partial(listed, "voices", "clean_text")
     total = F.col("total_reviews")
     counts = [F.col(f"{name}_reviews") for name in SENTIMENT_LABELS]
     positive, negative, neutral = (F.try_divide(100 * count, sum(counts)) for count in counts)
@@ -199,8 +202,8 @@ def _sentences() -> Sequence[Column]:
             negative,
             neutral,
         ),
-        sentence("Positive reviews most often mention %s.", listed("topics", "keyword", "positive")),
-        sentence("Negative reviews most often mention %s.", listed("topics", "keyword", "negative")),
-        sentence('The most helpful praise is "%s".', listed("voices", "clean_text", "positive")),
-        sentence('The most helpful complaint is "%s".', listed("voices", "clean_text", "negative")),
+        sentence("Positive reviews most often mention %s.", topics("positive")),
+        sentence("Negative reviews most often mention %s.", topics("negative")),
+        sentence('The most helpful praise is "%s".', voice("positive")),
+        sentence('The most helpful complaint is "%s".', voice("negative")),
     ]

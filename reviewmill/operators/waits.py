@@ -12,6 +12,7 @@ and all waits are decided by one as-of lookup instead of a join of every run wit
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -114,7 +115,7 @@ def correlate_events(
 
     The struct has the event's place in the topic, ``failed`` and the columns in ``keep``.
     """
-    return _look_up(runs, events, timeouts, event=(rules.latest_start(), _event(*keep)))
+    return _look_up(runs, events, timeouts, event=_Lookup(rules.latest_start(), _event(*keep)))
 
 
 def outcome_by(deadline: Column, event: str = "event") -> Column:
@@ -160,8 +161,8 @@ def stage_timeouts(runs: DataFrame, events: DataFrame, timeouts: Timeouts) -> Da
         runs,
         events,
         timeouts,
-        event=(STAGE_RULES.latest_start(), _event()),
-        late_done_at=(F.when(is_done(), latest_start_missed), arrival),
+        event=_Lookup(STAGE_RULES.latest_start(), _event()),
+        late_done_at=_Lookup(F.when(is_done(), latest_start_missed), arrival),
     )
     return waits.where(outcome_by(F.col("deadline")) == TIMED_OUT).drop("event")
 
@@ -186,9 +187,9 @@ def stage_outcomes_with_retry(
         runs,
         marked,
         timeouts,
-        event=(STAGE_RULES.latest_start(), _event()),
-        after_timeout=(without_grace, _event()),
-        after_failure=(F.when(~first_failure, without_grace), _event()),
+        event=_Lookup(STAGE_RULES.latest_start(), _event()),
+        after_timeout=_Lookup(without_grace, _event()),
+        after_failure=_Lookup(F.when(~first_failure, without_grace), _event()),
     )
     first = F.col("outcome")
     second_deadline = shifted(F.col("decided_at"), timeout_micros(timeouts) + micros(delay))
@@ -282,24 +283,26 @@ def _event(*keep: Column | str) -> Column:
     return F.struct(*TOPIC_ORDER, is_failure().alias("failed"), *keep)
 
 
+class _Lookup(NamedTuple):
+    """On a terminal event: the latest start that it serves (null for none), and what it offers."""
+
+    latest_start: Column
+    value: Column
+
+
 def _look_up(
-    runs: DataFrame, events: DataFrame, timeouts: Timeouts, **lookups: tuple[Column, Column]
+    runs: DataFrame, events: DataFrame, timeouts: Timeouts, **lookups: _Lookup
 ) -> DataFrame:
-    """Answer several lookups for every wait in one pass over the events.
+    """Give every wait the least value on offer for each lookup, in one pass over the events."""
+
+    def offer(own: str) -> Column:
+        """Offer this lookup's value, with nulls of the right type for those of the others."""
+        values = [F.when(F.lit(name == own), lookups[name].value).alias(name) for name in lookups]
+        return F.struct(lookups[own].latest_start.alias("latest_start"), *values)
 
-    Each lookup is a pair of expressions on a terminal event: the latest start that the event
-    serves (null for none) and the value that it offers. A wait gets the least value on offer.
-    """
-    offers = [
-        F.struct(
-            latest_start.alias("latest_start"),
-            *[F.when(F.lit(name == own), value).alias(name) for name, (_, value) in lookups.items()],
-        )
-        for own, (latest_start, _) in lookups.items()
-    ]
     offered = (
         terminal_events(events, timeouts)
-        .select(*_WAIT_KEY, F.array(*offers).alias("offers"))
+        .select(*_WAIT_KEY, F.array(*map(offer, lookups)).alias("offers"))
         .select(*_WAIT_KEY, F.inline_outer("offers"))
         .where(F.col("latest_start").isNotNull())
     )

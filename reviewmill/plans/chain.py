@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reviewmill.operators.documents import list_total
 from reviewmill.operators.handoffs import assign_load_day
+from reviewmill.operators.skew import split_join
 from reviewmill.plans.load import DEFAULT_RULES, LoadResult, LoadRules, run_load
 from reviewmill.plans.monitor import MonitorInputs, MonitorResult, run_monitor
 from reviewmill.plans.summary import run_summary
@@ -45,17 +46,19 @@ def run_chain(
 
 
 def _trace_requests(monitored: MonitorResult, loaded: LoadResult) -> DataFrame:
+    # The day report has one row per date, so the calendar bounds what is broadcast.
     loads = (
         assign_load_day(monitored.load_triggers)
-        .join(loaded.days, "load_day")
+        .join(F.broadcast(loaded.days), "load_day")
         .select(F.col("dag_run_id").alias("run_id"), "load_day", "load_status")
     )
     requested = monitored.summary_triggers.select("run_id", F.lit(True).alias("summary_requested"))
     totals = loaded.documents.select("job_id", list_total("monthly").alias("document_reviews"))
-    traced = (
-        monitored.report.select("run_id", "job_id", "state")
+    requests = monitored.report.select("run_id", "job_id", "state")
+    return (
+        split_join(requests, totals, "job_id", ["run_id"], how="left")
         .join(loads, "run_id", "left")
         .join(requested, "run_id", "left")
         .fillna({"summary_requested": False})
+        .select(*requests.columns, *loads.columns[1:], "summary_requested", "document_reviews")
     )
-    return traced.join(totals, "job_id", "left").select(*traced.columns, "document_reviews")

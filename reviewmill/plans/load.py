@@ -1,6 +1,6 @@
 """The load job: load the triggered landing days, then refresh the triggered jobs' documents."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 from enum import StrEnum
 
@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewmill.functions.times import clock_text
-from reviewmill.operators import documents, handoffs, parsing
+from reviewmill.operators import documents, handoffs, listing, parsing
 from reviewmill.schemas import STRING, struct_of
 from reviewmill.session import cached, run_independently
 from reviewmill.sources.landing import Landing
@@ -70,22 +70,23 @@ def run_load(
 
     A day without data files is skipped, but its jobs are still refreshed from what the table
     holds. A day over the error budget changes nothing and refreshes nothing. Reports and
-    quarantined input go below ``output``.
+    quarantined input go below ``output``. Run again with the same ``output``, the job loads only
+    the days that it has not finished or that have gained triggers since.
     """
     spark = table.spark
     normalized = handoffs.normalize_triggers(triggers)
     rejected = normalized.where("rejected").drop("load_day", "rejected")
-    days = partition_values(normalized, "load_day")
+    days = dict(listing.triggered_days(triggers).collect())
     statuses, _ = run_independently(
         spark,
-        lambda: day_report(spark, load_days(landing, days, table, output, rules)),
+        lambda: load_days(landing, days, table, output, rules),
         lambda: append_new(rejected, f"{output}/quarantine/triggers", ["trigger_id"]),
     )
-    served_days = statuses.where(F.col("load_status") != OVER_BUDGET)
-    jobs = handoffs.requested_jobs(normalized.join(served_days, "load_day", "left_semi"))
+    served_days = [day for day, status in statuses.items() if status != OVER_BUDGET]
+    jobs = handoffs.requested_jobs(normalized.where(F.col("load_day").isin(served_days)))
     report, stored = run_independently(
         spark,
-        lambda: publish_report(statuses, f"{output}/day_report", "load_status"),
+        lambda: publish_report(day_report(spark, statuses), f"{output}/day_report", "load_status"),
         lambda: refresh_documents(table.read(), jobs, store, output, clock),
     )
     return LoadResult(report, stored)
@@ -93,23 +94,22 @@ def run_load(
 
 def load_days(
     landing: Landing,
-    days: Sequence[str],
+    days: Mapping[str, int],
     table: VersionedTable,
     output: str,
     rules: LoadRules = DEFAULT_RULES,
-    batch: int = 0,
 ) -> dict[str, str]:
     """Load landing days into the review table as one change, and return each day's status.
 
     The lines are parsed once and counted against the error budget before the table is touched.
-    The table remembers which days it took for this ``output`` and ``batch``, so a restart neither
-    reads nor appends them again.
+
+    ``days`` gives each day a number that identifies the request for it. The table remembers which
+    requests of this ``output`` it has served, so a restart neither reads nor appends them again.
     """
     snapshot = table.latest()
-    earlier = snapshot.progress.get(output, {})
-    finished = earlier["days"] if earlier.get("batch") == batch else []
-    statuses = {day: LOADED if day in finished else SKIPPED for day in days}
-    waiting = sorted(set(days) - set(finished))
+    served = snapshot.progress.get(output, {})
+    waiting = sorted(day for day, request in days.items() if served.get(day) != request)
+    statuses = dict.fromkeys(days, LOADED) | dict.fromkeys(waiting, SKIPPED)
     if not waiting:
         return statuses
 
@@ -121,7 +121,7 @@ def load_days(
         quarantine.replace(parsing.rejected_lines(parsed), waiting)
         if loadable:
             landed = parsing.project_reviews(parsed).where(F.col("load_day").isin(loadable))
-            progress = {output: {"batch": batch, "days": sorted([*finished, *loadable])}}
+            progress = {output: served | {day: days[day] for day in loadable}}
             reload_days(snapshot, landed, loadable, rules.replace_by, progress)
     return statuses | {day: LOADED if passed[day] else OVER_BUDGET for day in passed}
 

@@ -74,7 +74,7 @@ def run_monitor(
         started = crawl.start_runs(calls, crawl.classify_responses(responses))
         return dispatched, append_new(started, f"{output}/runs", ["run_id"])
 
-    decoded = control.decode_control(inputs.control.read())
+    decoded = control.drop_event_bytes(control.decode_control(inputs.control.read()))
     with cached(decoded.where(~control.is_event() | waits.can_end_wait(timeouts))) as records:
         (dispatched, runs), _ = run_independently(
             spark, start_runs, lambda: quarantine_messages(records, output)
@@ -110,24 +110,24 @@ def dispatch_crawls(requests: DataFrame, output: str) -> DataFrame:
 def record_answers(responses: DataFrame, output: str) -> DataFrame:
     """Write the runs that the crawler started and the answers that refused; return all answers."""
     judged = crawl.mark_run_starts(crawl.classify_responses(responses))
-    answer_key = ["run_id", "try_number"]
-    answers = append_new(judged, f"{output}/crawl_answers", answer_key)
-    started = answers.where("starts_run").select(
+    started = judged.where("starts_run").select(
         "run_id", F.col("received_at").alias("started_at"), "execution_time"
     )
-    refused = answers.where(F.col("verdict") != crawl.ACCEPTED).drop("starts_run", "execution_time")
-    run_independently(
-        responses.sparkSession,
-        lambda: append_new(started, f"{output}/started_runs", ["run_id"]),
-        lambda: append_new(refused, f"{output}/refused_answers", answer_key),
-    )
-    return answers
+    refused = judged.where(F.col("verdict") != crawl.ACCEPTED).drop("starts_run", "execution_time")
+    with cached(judged):
+        run_independently(
+            responses.sparkSession,
+            lambda: append_new(started, f"{output}/started_runs", ["run_id"]),
+            lambda: append_new(refused, f"{output}/refused_answers", ["run_id", "try_number"]),
+        )
+    return judged
 
 
 def quarantine_messages(decoded: DataFrame, output: str) -> DataFrame:
-    """Set aside the records that are no events, with their bytes and the verdict as reason."""
+    """Set aside the records that are no events, with their bytes and the reason."""
+    reason = F.when(F.col("verdict") == control.REJECTED, "not_object").otherwise("not_json")
     broken = decoded.where(~control.is_event()).select(
-        *schemas.TOPIC_RECORDS.names, F.col("verdict").alias("reason")
+        *schemas.TOPIC_RECORDS.names, reason.alias("reason")
     )
     return append_new(broken, f"{output}/quarantine/messages", RECORD_KEY)
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewmill.operators import control, crawl, waits
+from reviewmill.operators import control, crawl, stage_metrics, waits
 from reviewmill.plans.monitor import RECORD_KEY
 from reviewmill.queries.inputs import control_topic, read_events, read_tracking
 from reviewmill.session import output_folder
@@ -25,6 +25,12 @@ def preview_messages(spark: SparkSession, data_dir: str, output: str | None = No
     return append_new(previews, f"{output_folder(spark, output)}/message_audit", RECORD_KEY)
 
 
+def control_topic_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Watch the topic's producers: unreadable, nameless, unstamped and delayed messages per day."""
+    decoded = control.decode_control(control_topic(spark, data_dir).read())
+    return stage_metrics.control_topic_health(decoded)
+
+
 def job_done_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the done messages of the tracked jobs, and mark each job's first."""
     runs = read_table(spark, data_dir, "job_runs")

@@ -23,13 +23,19 @@ def crawl_dispatch(spark: SparkSession, data_dir: str, output: str | None = None
 
 
 def crawl_acceptance(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Judge each answer of the crawler, and write the runs that it started or refused."""
+    """Classify each answer of the crawler, and write the runs that it started or refused."""
     responses = read_table(spark, data_dir, "crawl_responses")
     return monitor.record_answers(responses, output_folder(spark, output)).select(
         "run_id", "try_number", "verdict", "starts_run", "execution_time"
     )
 
 
+def crawler_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per day how often the crawler took work, was busy or broke, to size and watch it."""
+    responses = read_table(spark, data_dir, "crawl_responses")
+    return crawl.crawler_availability(crawl.classify_responses(responses))
+
+
 def crawl_fulfilment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the reviews that each single-product job asked for with those stored."""
     calls = crawl.plan_crawl_calls(read_table(spark, data_dir, "crawl_requests"))

@@ -42,6 +42,12 @@ def load_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return listing.load_gate(triggers, landing_manifest(spark, data_dir))
 
 
+def files_missed_by_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell which days need a backfill, because files landed after their last load was called."""
+    triggers = read_table(spark, data_dir, "load_triggers")
+    return listing.files_missed_by_loads(triggers, landing_manifest(spark, data_dir))
+
+
 def lookback_partition(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each triggered day with an empty folder, find the nearest earlier one with objects."""
     triggers = read_table(spark, data_dir, "load_triggers")

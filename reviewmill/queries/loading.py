@@ -18,9 +18,7 @@ def load_rejects(spark: SparkSession, data_dir: str, output: str | None = None)
     parsed = parsing.parse_lines(LandingArchive.read(spark, data_dir).lines())
     quarantine = line_quarantine(spark, output_folder(spark, output))
     written = quarantine.latest().overwrite(parsing.rejected_lines(parsed)).read()
-    return parsing.repair_text(written).select(
-        "object_key", "line_no", "load_day", "reason", "bad_column", "line_text"
-    )
+    return written.select("object_key", "line_no", "load_day", "reason", "bad_column", "line_text")
 
 
 def load_error_budget(
@@ -67,13 +65,24 @@ def load_repair_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare what lies in the landing folders with what the review table holds."""
-    landing = LandingArchive.read(spark, data_dir)
-    days = partition_values(landing.manifest(), "load_day")
-    landed = parsing.project_reviews(parsing.parse_lines(landing.lines(days)))
+    landed, days = _landed_reviews(spark, data_dir)
     stored = read_table(spark, data_dir, "reviews").where(F.col("load_day").isin(days))
     return load_audits.load_reconciliation(landed, stored)
 
 
+def review_day_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Before a backfill by review date, count the stored reviews that it would lose for good."""
+    landed, days = _landed_reviews(spark, data_dir)
+    return load_audits.review_day_losses(landed, read_table(spark, data_dir, "reviews"), days)
+
+
+def _landed_reviews(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
+    """Parse the well-formed lines of every listed day, and return them with those days."""
+    landing = LandingArchive.read(spark, data_dir)
+    days = partition_values(landing.manifest(), "load_day")
+    return parsing.project_reviews(parsing.parse_lines(landing.lines(days))), days
+
+
 def _reload_all(
     spark: SparkSession, data_dir: str, output: str | None, replace_by: load.ReplaceBy
 ) -> tuple[VersionedTable, list[str]]:
@@ -81,6 +90,6 @@ def _reload_all(
     output = output_folder(spark, output)
     landing = LandingArchive.read(spark, data_dir)
     table = open_review_table(spark, data_dir, f"{output}/reviews")
-    listed = partition_values(landing.manifest(), "load_day")
+    listed = dict.fromkeys(partition_values(landing.manifest(), "load_day"), 1)
     statuses = load.load_days(landing, listed, table, output, load.LoadRules(replace_by))
     return table, [day for day in listed if statuses[day] == load.LOADED]

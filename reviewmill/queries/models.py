@@ -21,7 +21,7 @@ def sentiment_model(
     test_from: date = TEST_REVIEWS_FROM,
 ) -> DataFrame:
     """Predict each review's sentiment from its text, to label those that the labeller missed."""
-    reviews = read_table(spark, data_dir, "reviews")
+    reviews = read_table(spark, data_dir, "reviews", spread=True)
     return sentiment.label_reviews(reviews, test_from, output_folder(spark, output))
 
 
@@ -32,7 +32,7 @@ def rating_model(
     test_from: date = TEST_REVIEWS_FROM,
 ) -> DataFrame:
     """Estimate each review's star rating, for those whose rating is missing or off the scale."""
-    reviews = read_table(spark, data_dir, "reviews")
+    reviews = read_table(spark, data_dir, "reviews", spread=True)
     return rating.rate_reviews(reviews, test_from, output_folder(spark, output))
 
 

@@ -27,7 +27,8 @@ def job_review_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_job_reviews(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export all columns of the requested jobs' reviews, and show the main ones."""
-    selected = statistics.filter_jobs(_reviews(spark, data_dir), read_requested_jobs(spark, data_dir))
+    jobs = read_requested_jobs(spark, data_dir)
+    selected = statistics.filter_jobs(_reviews(spark, data_dir), jobs)
     return export(selected, f"{output_folder(spark, output)}/job_reviews").select(
         "job_id",
         "review_id",
@@ -60,7 +61,7 @@ def rolling_sentiment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def job_top_keywords(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Rank the most mentioned keywords of each job's positive, negative and neutral reviews."""
-    return summaries.top_keywords(_reviews(spark, data_dir), k)
+    return summaries.top_keywords(read_table(spark, data_dir, "reviews", spread=True), k)
 
 
 def duplicate_review_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,8 @@ WITH raws AS (
                 THEN text::JSON END AS value
     FROM decoded
 ), taken_apart AS (
-    SELECT *, json_type(value) AS kind, json_keys(value) AS names, json_extract(value, '$.*') AS items
+    SELECT *, json_type(value) AS kind, json_keys(value) AS names,
+           json_extract(value, '$.*') AS items
     FROM typed
 )
 SELECT source, raw, text, value, kind,

@@ -6,8 +6,8 @@ WITH texts AS (
     GROUP BY ALL
 )
 SELECT job_id, sentiment,
-       (row_number() OVER (PARTITION BY job_id, sentiment ORDER BY help_count DESC, clean_text))::INT
-           AS text_rank,
+       (row_number() OVER (PARTITION BY job_id, sentiment
+                           ORDER BY help_count DESC, clean_text))::INT AS text_rank,
        clean_text, help_count
 FROM texts
 QUALIFY text_rank <= 3

@@ -6,8 +6,9 @@ WITH texts AS (
     FROM json_values
 ), shaped AS (
     SELECT text,
-           regexp_full_match(text, '\d{4}-\d\d-\d\d([T ]\d\d:\d\d:\d\d(\.\d{1,6})?(Z|[+-]\d\d:\d\d)?)?'
-                                   || '|\d{8}(T\d{6})?') AS is_iso,
+           regexp_full_match(text,
+               '\d{4}-\d\d-\d\d([T ]\d\d:\d\d:\d\d(\.\d{1,6})?(Z|[+-]\d\d:\d\d)?)?|\d{8}(T\d{6})?'
+           ) AS is_iso,
            regexp_extract(text, '[+-]\d\d:\d\d$') AS zone,
            rpad(regexp_replace(text, '[+-]\d\d:\d\d$|\D', '', 'g'), 20, '0') AS digits
     FROM texts

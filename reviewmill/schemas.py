@@ -65,6 +65,7 @@ REJECTED_LINES = struct_of(
     line_no=BIGINT,
     reason=STRING,
     bad_column=STRING,
+    line_text=STRING,
     raw_line=BINARY,
     load_day=STRING,
 )

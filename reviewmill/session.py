@@ -19,11 +19,12 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session, whose executors share one disk, may leave the setting out.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_DIR, None)
-        if folder is None and not context.master.startswith("local"):
-            raise ValueError(f"Set {CHECKPOINT_DIR} to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="reviewmill-"))
+    folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if context.master.partition("[")[0] != "local":
+        raise ValueError(f"Set {CHECKPOINT_DIR} to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="reviewmill-"))
     return context.getCheckpointDir()
 
 
@@ -32,6 +33,17 @@ def output_folder(spark: SparkSession, chosen: str | None = None) -> str:
     return chosen or f"{shared_folder(spark)}/reviewmill-{uuid.uuid4().hex}"
 
 
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Cut lineage by writing ``rows`` to the shared folder, where no executor's loss touches them.
+
+    A table, unlike ``DataFrame.checkpoint``, gives the planner a true size to start from. Estimates
+    that are carried along instead multiply with every pass of an iterative job.
+    """
+    path = output_folder(rows.sparkSession)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for the actions inside the block. Lost blocks are rebuilt from lineage."""

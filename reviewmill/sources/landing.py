@@ -11,10 +11,9 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewmill import schemas
 from reviewmill.functions.times import COMPACT_DATE, parse_date
 from reviewmill.sources.filesystem import Location
-from reviewmill.sources.tables import read_for_parsing, read_table, table_path
+from reviewmill.sources.tables import read_table
 
 DATA_SUFFIX = ".json.gz"
 
@@ -61,10 +60,9 @@ class LandingArchive:
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> "LandingArchive":
         """Open the ``landing_objects`` and ``landing_lines`` tables of a data folder."""
-        lines = table_path(data_dir, "landing_lines")
         return cls(
             read_table(spark, data_dir, "landing_objects"),
-            read_for_parsing(spark, lines, schemas.LANDING_LINES),
+            read_table(spark, data_dir, "landing_lines", spread=True),
         )
 
     def manifest(self, days: Sequence[str] | None = None) -> DataFrame:
@@ -84,11 +82,15 @@ class LandingFolder:
     ``inventory`` is a ready-made listing, such as an object store exports; without one the day
     folders are listed. Spark's file sources do not see files of zero bytes or names that start
     with ``_`` or ``.``, and they do not number lines, so ``line_no`` is null here.
+
+    Only one task can unpack a gzip file. The lines of files over ``large_file_bytes`` are then
+    dealt out, so that the far costlier parsing is shared; other files are not shuffled.
     """
 
     spark: SparkSession
     root: str
     inventory: DataFrame | None = None
+    large_file_bytes: int = 8 * 1024 * 1024
 
     def objects(self, days: Sequence[str] | None = None) -> DataFrame:
         """List objects of any kind, under the whole root or in the folders of ``days``."""
@@ -107,7 +109,7 @@ class LandingFolder:
     def lines(self, days: Sequence[str] | None = None) -> DataFrame:
         """Read the lines. A damaged file fails the read rather than losing rows unnoticed."""
         text = self.spark.read.options(**_LINE_OPTIONS).text(self._folders(days))
-        return self._as_lines(text, days)
+        return self._spread_lines(text, days)
 
     def first_lines(self) -> DataFrame:
         reader = self.spark.read.options(**_LINE_OPTIONS, ignoreCorruptFiles=True)
@@ -123,7 +125,7 @@ class LandingFolder:
         reader = self.spark.readStream.options(**_LINE_OPTIONS, maxFileAge="36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return self._as_lines(reader.text(f"{self.root}/{_DAY_FOLDER_PATTERN}"), None)
+        return self._spread_lines(reader.text(f"{self.root}/{_DAY_FOLDER_PATTERN}"), None)
 
     def _folders(self, days: Sequence[str] | None) -> list[str]:
         names = Location(self.spark, self.root).children()
@@ -136,6 +138,12 @@ class LandingFolder:
         escaped = F.regexp_replace("_metadata.file_path", up_to_root, "")
         return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B"))).alias("object_key")
 
+    def _spread_lines(self, text: DataFrame, days: Sequence[str] | None) -> DataFrame:
+        # A filter on file metadata prunes the listing, so each file is still read only once.
+        is_large = F.col("_metadata.file_size") > self.large_file_bytes
+        small, large = (self._as_lines(text.where(kind), days) for kind in (~is_large, is_large))
+        return small.union(large.hint("rebalance"))
+
     def _as_lines(self, text: DataFrame, days: Sequence[str] | None) -> DataFrame:
         lines = text.select(
             self._object_key(),

@@ -15,13 +15,14 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` of a data folder."""
-    return spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """Read table ``name`` of a data folder, through :func:`read_spread` if ``spread`` is set."""
+    path, schema = table_path(data_dir, name), schemas.TABLES[name]
+    return read_spread(spark, path, schema) if spread else spark.read.schema(schema).parquet(path)
 
 
-def read_for_parsing(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read rows that cost far more to parse than to scan.
+def read_spread(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read rows that cost far more to process than to scan, such as JSON or text.
 
     A single file too small to give each core a split is dealt out over the cores. Anything larger
     is read as it lies, without a shuffle.

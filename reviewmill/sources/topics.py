@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from reviewmill import schemas
 from reviewmill.sources.outbox import append_new
-from reviewmill.sources.tables import read_for_parsing, read_stream
+from reviewmill.sources.tables import read_spread, read_stream
 
 # The names under which the other services know the two topics.
 CONTROL_TOPIC = "job-control-topic"
@@ -51,7 +51,7 @@ class FolderTopic:
     files_per_batch: int | None = None
 
     def read(self) -> DataFrame:
-        return read_for_parsing(self.spark, self.path, _RECORDS)
+        return read_spread(self.spark, self.path, _RECORDS)
 
     def read_stream(self) -> DataFrame:
         return read_stream(self.spark, self.path, _RECORDS, self.files_per_batch)

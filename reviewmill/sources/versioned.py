@@ -12,6 +12,8 @@ A commit also carries each writer's progress, which lets a restarted job see wha
 
 import json
 import uuid
+from bisect import bisect_left
+from collections import Counter
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
@@ -43,9 +45,13 @@ class VersionedTable:
 
     def latest(self) -> "Snapshot":
         """Return the current version. A table that was never written is empty, at version 0."""
-        names = Location(self.spark, f"{self.root}/commits").children()
-        versions = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
-        return self.at(max(versions, default=0))
+        # Versions have no gaps, so a search needs few lookups however long a stream has written.
+        present, absent = 0, 1
+        while self.commit_file(absent).exists():
+            present, absent = absent, 2 * absent
+        candidates = range(present + 1, absent)
+        later = bisect_left(candidates, True, key=lambda v: not self.commit_file(v).exists())
+        return self.at(present + later)
 
     def at(self, version: int) -> "Snapshot":
         """Return the table as it was at ``version``."""
@@ -123,9 +129,15 @@ class Snapshot:
             written = changes if remove_when is None else changes.where(~remove_when)
             return self.replace(kept.union(written.select(kept.columns)), touched, progress)
 
+    def compact(self) -> "Snapshot":
+        """Rewrite the partitions that appends have spread over several folders."""
+        counts = Counter(map(_partition_value, self.folders))
+        scattered = [value for value, folders in counts.items() if folders > 1]
+        return self.replace(self.read(scattered), scattered) if scattered else self
+
     def _folders_of(self, partitions: Iterable[Any]) -> set[str]:
         wanted = {str(value) for value in partitions}
-        return {name for name in self.folders if unquote(name.rpartition("=")[2]) in wanted}
+        return {name for name in self.folders if _partition_value(name) in wanted}
 
     def _scan(self, folders: Collection[str]) -> DataFrame:
         spark, schema, data = self.table.spark, self.table.schema, f"{self.table.root}/data"
@@ -172,3 +184,7 @@ def publish_report(rows: DataFrame, root: str, partition_column: str) -> DataFra
     """Make ``rows`` the current version of a report, and return it as read back."""
     table = VersionedTable(rows.sparkSession, root, rows.schema, partition_column)
     return table.latest().overwrite(rows).read()
+
+
+def _partition_value(folder: str) -> str:
+    return unquote(folder.rpartition("=")[2])

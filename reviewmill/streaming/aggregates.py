@@ -65,10 +65,11 @@ def stream_failure_windows(records: DataFrame, output: str, lateness: str = "1 d
         )
         .withColumn("month", F.trunc(local_date(F.col("window_start"), "UTC"), "month"))
     )
-    table = VersionedTable(records.sparkSession, f"{output}/failure_windows", windows.schema, "month")
+    name = "failure_windows"
+    table = VersionedTable(records.sparkSession, f"{output}/{name}", windows.schema, "month")
 
     def write(changed: DataFrame, _: int) -> None:
         table.latest().upsert(changed, ["window_start", "step"])
 
-    checkpoint = checkpoint_path(output, "failure_windows")
+    checkpoint = checkpoint_path(output, name)
     return for_each_batch(windows, checkpoint, write, lambda: table.read().drop("month"))

@@ -106,11 +106,12 @@ def _loader(
         followed = store.table.latest().progress.get(checkpoint, {"batch": None, "version": 0})
         if followed["batch"] == batch:
             return
-        days = partition_values(triggers, "load_day")
+        days = dict.fromkeys(partition_values(triggers, "load_day"), batch)
         if not days:
             return
-        statuses = day_report(spark, load_days(landing, days, table, output, batch=batch))
-        new = statuses.join(triggers, "load_day").select(_RELEASES.names)
+        statuses = day_report(spark, load_days(landing, days, table, output))
+        # The statuses are one row per date, so the calendar bounds what is broadcast.
+        new = triggers.join(F.broadcast(statuses), "load_day").select(_RELEASES.names)
         so_far = append_new(new, log_path, ["run_id"])
 
         # A reloaded folder also changes the rows of jobs that were released earlier.

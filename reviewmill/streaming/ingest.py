@@ -1,7 +1,6 @@
 """Keep the event table and the review table up to date as their input arrives."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from reviewmill.operators import control, parsing
 from reviewmill.session import cached
@@ -16,14 +15,7 @@ def stream_control_ingest(records: DataFrame, output: str) -> StreamJob:
     The partition ``event`` is the typed event table. The other two are the quarantine, and keep
     the original bytes. Sharing one sink, both are written by one parse and commit together.
     """
-    quarantined = ~control.is_event()
-    rows = control.decode_control(records).select(
-        *control.RECORD_COLUMNS,
-        *control.EVENT_FIELDS,
-        "payload",
-        *[F.when(quarantined, F.col(name)).alias(name) for name in ("msg_key", "msg_value")],
-        "verdict",
-    )
+    rows = control.drop_event_bytes(control.decode_control(records))
     return append_to_folder(rows, output, "control_records", ["verdict"])
 
 

@@ -37,12 +37,13 @@ class Offer(NamedTuple):
     latest_start: int
 
 
-WAIT_FIELDS = "job_id string, step string, run_id string, submitted long, started long, deadline long"
-EVENT_FIELDS = "arrival long, partition_no int, msg_offset long, failed boolean"
-OFFER_FIELDS = f"job_id string, step string, {EVENT_FIELDS}, latest_start long"
+_KEY_FIELDS = "job_id string, step string"
+_WAIT_FIELDS = f"{_KEY_FIELDS}, run_id string, submitted long, started long, deadline long"
+_EVENT_FIELDS = "arrival long, partition_no int, msg_offset long, failed boolean"
+_OFFER_FIELDS = f"{_KEY_FIELDS}, {_EVENT_FIELDS}, latest_start long"
 
-STATE_SCHEMA = f"waits array<struct<{WAIT_FIELDS}>>, offers array<struct<{OFFER_FIELDS}>>"
-OUTPUT_SCHEMA = f"{WAIT_FIELDS}, {EVENT_FIELDS}"
+STATE_SCHEMA = f"waits array<struct<{_WAIT_FIELDS}>>, offers array<struct<{_OFFER_FIELDS}>>"
+OUTPUT_SCHEMA = f"{_WAIT_FIELDS}, {_EVENT_FIELDS}"
 
 _EVENT_NAMES = ("arrival", "partition_no", "msg_offset", "failed")
 

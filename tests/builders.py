@@ -98,7 +98,9 @@ def events_of(spark: SparkSession, records: Iterable[tuple]) -> DataFrame:
     return control_events(frame(spark, schemas.TOPIC_RECORDS, records))
 
 
-def document(job_id: str, months: Iterable[tuple] | None, days: Iterable[tuple] | None = ()) -> tuple:
+def document(
+    job_id: str, months: Iterable[tuple] | None, days: Iterable[tuple] | None = ()
+) -> tuple:
     """Build a stored document from pairs of period and review count."""
 
     def entries(column: str, pairs: Iterable[tuple] | None) -> list[dict] | None:

@@ -8,7 +8,7 @@ from tests import odd_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
-    """A local session in a zone with daylight saving, to expose any reliance on the session zone."""
+    """A local session in a zone with daylight saving, which no result may depend on."""
     settings = {
         "spark.sql.shuffle.partitions": 4,
         "spark.sql.session.timeZone": "America/Los_Angeles",

@@ -12,7 +12,8 @@ from random import Random
 
 from tests.builders import NEGATIVE, NEUTRAL, POSITIVE, STAGES, as_bytes, at, document, write_table
 
-JOBS = ["hot"] * 4 + ["a", "A", " a ", "a\t", "7", "kid's", "수집", "😀", "\ufffd", "", "unknown", None]
+ODD_JOBS = ["a", "A", " a ", "a\t", "7", "kid's", "수집", "😀", "\ufffd", "", "unknown", None]
+JOBS = ["hot"] * 4 + ODD_JOBS
 DAYS = ["20250307", "20250308", "20250309", "20250310", "20250311"]
 STEPS = [stage[0] for stage in STAGES] + ["aggregation", "summary", "Collection", None]
 STATUSES = ["done"] * 12 + ["DONE", "running", " done", "Failed", "error", None, 1]

@@ -20,7 +20,6 @@ def scans_of(plan, column):
         "decode_control",
         "failed_events",
         "first_match",
-        "job_done_events",
         "job_readiness",
         "landing_key_drift",
         "load_reconciliation",
@@ -37,6 +36,10 @@ def test_json_is_parsed_once_and_nothing_is_cross_joined(spark, small_dir, name)
     assert not re.search("Cartesian|NestedLoop|Python", plan)
 
 
+def test_done_events_are_joined_from_a_table_that_is_already_parsed(spark, small_dir):
+    assert not scans_of(final_plan(QUERIES["job_done_events"](spark, small_dir)), "msg_value")
+
+
 def test_documents_read_five_review_columns_once(spark, small_dir):
     (scan,) = scans_of(final_plan(QUERIES["job_documents"](spark, small_dir)), "rating")
     columns = set(re.findall(r"(\w+)#", scan))

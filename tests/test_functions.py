@@ -44,7 +44,7 @@ def test_strict_json_matches_python(spark):
     def refuse(constant):
         raise ValueError(constant)
 
-    def judge(source):
+    def by_python(source):
         try:
             value = json.loads(source, parse_constant=refuse)
         except ValueError:
@@ -61,7 +61,7 @@ def test_strict_json_matches_python(spark):
         F.col("parsed").isNotNull(),
         strict_json.json_string(F.col("parsed.a")),
     )
-    assert {tuple(row) for row in judged.collect()} == {judge(source) for source in texts}
+    assert {tuple(row) for row in judged.collect()} == {by_python(source) for source in texts}
 
 
 @pytest.mark.parametrize(

@@ -120,11 +120,20 @@ def test_only_days_with_files_and_within_budget_are_loaded(spark, site, output):
 @pytest.mark.parametrize(("rules", "rows"), [(load.DEFAULT_RULES, 2), (BY_REVIEW_DAY, 3)])
 def test_a_second_load_repeats_rows_only_under_the_review_day_rule(site, output, rules, rows):
     land(site.root, f"{DAY}/a.json.gz", {"yyyymmdd": DAY}, {"yyyymmdd": "20231201"})
-    for number in range(2):
-        load.load_days(site.landing, [DAY], site.table, f"{output}/{number}", rules)
+    for request in (1, 2, 2):
+        load.load_days(site.landing, {DAY: request}, site.table, output, rules)
     assert site.table.read().count() == rows
 
 
+def test_a_new_trigger_loads_its_day_again(site, output):
+    calls = []
+    for job_id in ("early", "later"):
+        land(site.root, f"{DAY}/{job_id}.json.gz", {"job_id": job_id})
+        calls.append((job_id, DAY))
+        site.run_load(calls, output)
+    assert site.totals() == [("early", [1]), ("later", [1])]
+
+
 def test_days_loaded_together_equal_days_loaded_in_order(spark, site, output):
     dates = [DAY, NEXT_DAY, "20240101", None]
     for day in (DAY, NEXT_DAY):
@@ -134,7 +143,7 @@ def test_days_loaded_together_equal_days_loaded_in_order(spark, site, output):
     for table, loads in ((site.table, [[DAY, NEXT_DAY]]), (one_by_one, [[DAY], [NEXT_DAY]])):
         table.latest().append(stored)
         for days in loads:
-            load.load_days(site.landing, days, table, output, BY_REVIEW_DAY)
+            load.load_days(site.landing, dict.fromkeys(days, 1), table, output, BY_REVIEW_DAY)
 
     assert rows_of(site.table.read()) == rows_of(one_by_one.read())
     assert site.table.read().count() == 2 + 3 + 4
@@ -143,7 +152,7 @@ def test_days_loaded_together_equal_days_loaded_in_order(spark, site, output):
 def test_a_folder_that_became_empty_takes_its_rows_with_it(spark, site, output):
     site.table.latest().append(frame(spark, schemas.REVIEWS, [{"load_day": DAY}]))
     land(site.root, f"{DAY}/a.json.gz")
-    assert load.load_days(site.landing, [DAY], site.table, output) == {DAY: "loaded"}
+    assert load.load_days(site.landing, {DAY: 1}, site.table, output) == {DAY: "loaded"}
     assert site.table.read().isEmpty()
 
 

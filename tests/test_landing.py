@@ -5,10 +5,11 @@ from decimal import Decimal
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from reviewmill.operators import listing, parsing
 from reviewmill.sources.landing import LandingFolder
-from tests.builders import land, rows_of
+from tests.builders import land, rows_of, settings
 
 
 @pytest.fixture
@@ -36,6 +37,16 @@ def test_only_gzip_json_in_real_day_folders_is_read(spark, root):
     assert landing.lines(["20250311"]).isEmpty()
 
 
+def test_the_lines_of_a_large_file_are_shared_among_tasks(spark, root):
+    land(root, "20250309/large.json.gz", *[{"review_id": n} for n in range(5_000)])
+    land(root, "20250309/small.json.gz", {"review_id": "small"})
+    lines = LandingFolder(spark, str(root), large_file_bytes=1_000).lines()
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        sizes = rows_of(lines.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(size for (size,) in sizes) == 5_001
+    assert max(sizes) < (2_000,)
+
+
 def test_dirty_values_are_repaired_and_the_row_kept(spark, root):
     line = (
         b'{"review_id":12,"rating":"4.5","title":" ","summary":" a\xff ","extra":1,"Year":1,'

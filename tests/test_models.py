@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from reviewmill import schemas
 from reviewmill.models import rating, sentiment
-from reviewmill.queries import models
+from reviewmill.queries import models, sql
 from tests.builders import NEGATIVE, NEUTRAL, POSITIVE, frame, rows_of
+from tests.comparison import assert_same_table, run_sql
 
 EARLY, CUT = date(2024, 1, 1), date(2025, 1, 1)
 
@@ -57,6 +58,21 @@ def test_completion_times_beat_the_median(spark, medium_dir, output):
     assert report(spark, output).mae == pytest.approx(error)
 
 
+def test_completion_features_are_the_exact_stage_times(spark, odd_dir, output):
+    statement = f"""
+        SELECT run_id,
+               max(seconds) FILTER (step = 'collection') AS collection_seconds,
+               max(seconds) FILTER (step = 'transform') AS transform_seconds,
+               max(seconds) FILTER (step = 'aggregation') AS aggregation_seconds
+        FROM ({sql.statement("stage_latencies")})
+        WHERE seconds <= 300
+        GROUP BY run_id
+        HAVING collection_seconds IS NOT NULL AND transform_seconds IS NOT NULL
+    """
+    rows = models.completion_time_model(spark, odd_dir, output)
+    assert_same_table(rows.drop("role", "predicted_seconds"), run_sql(statement, odd_dir))
+
+
 @pytest.mark.parametrize(
     ("written", "role", "label", "stars"),
     [(EARLY, "train", NEGATIVE, 2.0), (CUT, "test", NEUTRAL, 3.0)],

@@ -2,6 +2,8 @@
 
 from collections import defaultdict
 
+import pytest
+
 from reviewmill.operators.overlap import overlapping_job_groups
 from reviewmill.sources.tables import read_table
 from tests.builders import frame, rows_of
@@ -24,11 +26,12 @@ def flood_fill(pairs):
     return sorted(rows)
 
 
-def test_groups_of_any_shape_are_found(spark, small_dir):
+@pytest.mark.parametrize("rows_per_part", [100, 100_000])
+def test_groups_of_any_shape_are_found(spark, small_dir, rows_per_part):
     chain = [(f"link{i * 7 % 300}", f"joint{i + step}") for i in range(300) for step in (0, 1)]
     star = [(f"fan{i}", "bestseller") for i in range(200)]
     odd = [("alone", None), ("", None), (None, "joint1"), (" fan1 ", ""), ("😀", "")]
     stored = rows_of(read_table(spark, small_dir, "reviews"), "job_id", "product_id")
     pairs = chain + star + star + odd + stored
-    groups = overlapping_job_groups(frame(spark, "job_id string, product_id string", pairs))
-    assert rows_of(groups) == flood_fill(pairs)
+    reviews = frame(spark, "job_id string, product_id string", pairs)
+    assert rows_of(overlapping_job_groups(reviews, rows_per_part)) == flood_fill(pairs)

@@ -33,6 +33,15 @@ def test_replacing_changes_and_empties_partitions_together(spark, table):
     assert len(table.unused_folders()) == 2
 
 
+def test_appends_are_found_and_can_be_compacted(spark, table):
+    for version in range(2, 7):
+        table.latest().append(frame(spark, SCHEMA, [("kept", version)]))
+        assert table.latest().version == version
+    before = rows_of(table.read())
+    compacted = table.latest().compact()
+    assert (len(compacted.folders), rows_of(compacted.read())) == (3, before)
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
     fails_at_the_end = F.when(F.col("id") < 7, 1).otherwise(F.raise_error("lost"))
     failing = spark.range(8).select(F.lit("007").alias("day"), fails_at_the_end.alias("n"))
