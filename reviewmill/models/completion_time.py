@@ -47,13 +47,13 @@ def stage_times(runs: DataFrame, events: DataFrame) -> DataFrame:
 
 def fit(train: DataFrame) -> PipelineModel:
     """Fit least squares in one pass. A slight ridge keeps it solvable on very few runs."""
-    stages = [
-        VectorAssembler(inputCols=_INPUTS, outputCol="features"),
+    return training.fit(
+        train,
+        [VectorAssembler(inputCols=_INPUTS, outputCol="features")],
         LinearRegression(labelCol=_TARGET, solver="normal", regParam=0.001),
-        training.derive(predicted_seconds="greatest(nanvl(prediction, 0D), 0D)"),
-    ]
-    untrained = training.derive(predicted_seconds=f"greatest({', '.join(_INPUTS)})")
-    return training.fit(stages, train, untrained)
+        finish=training.derive(predicted_seconds="greatest(nanvl(prediction, 0D), 0D)"),
+        untrained=training.derive(predicted_seconds=f"greatest({', '.join(_INPUTS)})"),
+    )
 
 
 def evaluate(predictions: DataFrame, baseline: float | None) -> DataFrame:

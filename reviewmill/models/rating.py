@@ -31,13 +31,14 @@ def rate_reviews(reviews: DataFrame, test_from: date, output: str) -> DataFrame:
 
 def fit(train: DataFrame) -> PipelineModel:
     """Fit an elastic net, whose penalty keeps rare word pairs from being learnt by heart."""
-    stages = [
-        *training.text_features(_FEATURES, _SENTIMENT_TERM),
+    return training.fit(
+        train,
+        training.text_features(_FEATURES, _SENTIMENT_TERM),
         LinearRegression(labelCol="rating", regParam=0.05, elasticNetParam=0.5, maxIter=10),
-        training.derive(predicted_rating="least(greatest(prediction, 1D), 5D)"),
-    ]
-    untrained = training.derive(predicted_rating="3D")
-    return training.fit(stages, train.select("clean_text", "sentiment", "rating"), untrained)
+        finish=training.derive(predicted_rating="least(greatest(prediction, 1D), 5D)"),
+        untrained=training.derive(predicted_rating="3D"),
+        iterative=True,
+    )
 
 
 def evaluate(predictions: DataFrame, baseline: float | None) -> DataFrame:

@@ -28,13 +28,13 @@ def label_reviews(reviews: DataFrame, test_from: date, output: str) -> DataFrame
 def fit(train: DataFrame) -> PipelineModel:
     """Fit naive Bayes, which needs one pass over the texts however many there are."""
     indexer = StringIndexer(inputCol="sentiment", outputCol="label").fit(train)
-    stages = [
-        *training.text_features(_FEATURES),
+    return training.fit(
+        indexer.transform(train),
+        training.text_features(_FEATURES),
         NaiveBayes(),
-        IndexToString(inputCol="prediction", outputCol="predicted", labels=indexer.labels),
-    ]
-    untrained = training.derive(predicted=f"'{SENTIMENT_LABELS['neutral']}'")
-    return training.fit(stages, indexer.transform(train).select("clean_text", "label"), untrained)
+        finish=IndexToString(inputCol="prediction", outputCol="predicted", labels=indexer.labels),
+        untrained=training.derive(predicted=f"'{SENTIMENT_LABELS['neutral']}'"),
+    )
 
 
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:

@@ -1,19 +1,18 @@
 """What the models share: the split into roles, text features, and saving a run."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
+from contextlib import nullcontext
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
+from pyspark.ml import PipelineModel, Predictor, Transformer
 from pyspark.ml.feature import HashingTF, SQLTransformer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewmill.session import run_independently
+from reviewmill.session import cached, run_independently
 from reviewmill.sources.outbox import export
 
 TRAIN, TEST = "train", "test"
 
-Stage = Estimator | Transformer
-
 
 def role(has_target: Column, is_early: Column, without_target: str) -> Column:
     """Split rows with a known target into ``train`` and ``test`` by time, and name the rest."""
@@ -30,7 +29,7 @@ def derive(**expressions: str) -> SQLTransformer:
     return SQLTransformer(statement=f"SELECT *, {added} FROM __THIS__")
 
 
-def text_features(size: int, extra_terms: str = "array()") -> list[Stage]:
+def text_features(size: int, extra_terms: str = "array()") -> list[Transformer]:
     """Hash the words and word pairs of the whole ``clean_text`` into ``features``.
 
     Pairs catch Korean negation, which is a word of its own before or after the verb. Hashing needs
@@ -47,9 +46,24 @@ def text_features(size: int, extra_terms: str = "array()") -> list[Stage]:
     ]
 
 
-def fit(stages: Sequence[Stage], train: DataFrame, untrained: Transformer) -> PipelineModel:
-    """Fit the stages, or fall back on the constant ``untrained`` if there is nothing to learn."""
-    return PipelineModel([untrained]) if train.isEmpty() else Pipeline(stages=stages).fit(train)
+def fit(
+    train: DataFrame,
+    features: list[Transformer],
+    learner: Predictor,
+    finish: Transformer,
+    untrained: Transformer,
+    iterative: bool = False,
+) -> PipelineModel:
+    """Chain the features, the fitted learner and a last step into one model.
+
+    With nothing to learn from, the model is ``untrained`` alone. For an ``iterative`` learner the
+    features are computed once and kept.
+    """
+    if train.isEmpty():
+        return PipelineModel([untrained])
+    examples = PipelineModel(features).transform(train).select("features", learner.getLabelCol())
+    with cached(examples) if iterative else nullcontext():
+        return PipelineModel([*features, learner.fit(examples), finish])
 
 
 def save_run(

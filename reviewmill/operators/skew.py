@@ -5,15 +5,50 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reviewmill.session import shuffle_partitions
+
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 ROWS_PER_PART = 200_000
 
 # Any key outside the thousand largest holds less than a thousandth of the rows.
 _MOST_HOT_KEYS = 1_000
 _MOST_PARTS = 10_000
+_ROWS_PER_GRID_SIDE = 1_000
 _HASH_ENTRY_BYTES = 32
 
 
+class _Parts:
+    """The number of parts for each large key of ``rows``; every other key has one.
+
+    Only the largest keys are listed, which bounds the one thing that is broadcast. The list
+    decides how evenly a join is spread, never which rows it returns.
+    """
+
+    def __init__(self, rows: DataFrame, key: str, rows_per_part: int, column: str):
+        needed = F.least(F.ceil(F.count("*") / rows_per_part), F.lit(_MOST_PARTS))
+        self._hot_keys = F.broadcast(
+            rows.groupBy(F.col(key).alias("_hot_key"))
+            .agg(needed.alias("_parts"))
+            .where(F.col("_parts") > 1)
+            .orderBy(F.desc("_parts"), "_hot_key")
+            .limit(_MOST_HOT_KEYS)
+        )
+        self._count = F.coalesce("_parts", F.lit(1))
+        self._key, self._column = key, column
+
+    def deal(self, rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+        """Put each row into one part of its key. A hash, unlike a draw, survives a task's retry."""
+        return self._with_part(rows, F.pmod(F.xxhash64(*spread_by), self._count))
+
+    def copy(self, rows: DataFrame) -> DataFrame:
+        """Put each row into every part of its key."""
+        return self._with_part(rows, F.explode(F.sequence(F.lit(0), self._count - 1)))
+
+    def _with_part(self, rows: DataFrame, part: Column) -> DataFrame:
+        counted = rows.join(self._hot_keys, F.col(self._key).eqNullSafe(F.col("_hot_key")), "left")
+        return counted.select(*rows.columns, part.alias(self._column))
+
+
 def split_join(
     split: DataFrame,
     other: DataFrame,
@@ -25,25 +60,28 @@ def split_join(
     """Join on ``key``, dealing the large keys of ``split`` out into parts by ``spread_by``.
 
     Rows of ``other`` are copied once per part of their key, so only large keys cost anything
-    extra. The result is that of a plain inner, left, semi or anti join. ``split`` is read twice,
-    and the only thing broadcast is the capped list of large keys.
+    extra. The result is that of a plain inner, left, semi or anti join. ``split`` is read twice.
     """
-    parts_needed = F.least(F.ceil(F.count("*") / rows_per_part), F.lit(_MOST_PARTS))
-    hot_keys = F.broadcast(
-        split.groupBy(key)
-        .agg(parts_needed.alias("_parts"))
-        .where(F.col("_parts") > 1)
-        .orderBy(F.desc("_parts"), key)
-        .limit(_MOST_HOT_KEYS)
-    )
-    parts = F.coalesce("_parts", F.lit(1))
-    dealt = split.join(hot_keys, key, "left").select(
-        *split.columns, F.pmod(F.xxhash64(*spread_by), parts).alias("_part")
-    )
-    copied = other.join(hot_keys, key, "left").select(
-        *other.columns, F.explode(F.sequence(F.lit(0), parts - 1)).alias("_part")
-    )
-    return dealt.join(copied, [key, "_part"], how).drop("_part")
+    parts = _Parts(split, key, rows_per_part, "_part")
+    return parts.deal(split, spread_by).join(parts.copy(other), [key, "_part"], how).drop("_part")
+
+
+def grid_join(
+    left: DataFrame, right: DataFrame, key: str, rows_per_part: int = _ROWS_PER_GRID_SIDE
+) -> DataFrame:
+    """Inner-join on a key that may be large on either side or on both.
+
+    The pairs of a large key are cut into a grid of cells that are joined in parallel. Each row is
+    dealt into one line of the grid and copied along it. Both sides are read twice.
+    """
+    across = _Parts(left, key, rows_per_part, "_row")
+    down = _Parts(right, key, rows_per_part, "_column")
+    # With a fixed number of tasks, adaptive execution cannot merge the cells again. It would go by
+    # their small input, not by the pairs that they yield.
+    cell, tasks = [key, "_row", "_column"], shuffle_partitions(left.sparkSession)
+    lefts = down.copy(across.deal(left, left.columns)).repartition(tasks, *cell)
+    rights = across.copy(down.deal(right, right.columns)).repartition(tasks, *cell)
+    return lefts.join(rights, cell).drop("_row", "_column")
 
 
 def keep_keys(

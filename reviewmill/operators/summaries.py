@@ -68,17 +68,11 @@ def decode_summary_requests(records: DataFrame) -> DataFrame:
     )
 
 
-def summary_waits(triggers: DataFrame) -> DataFrame:
-    """View each trigger as a run that starts waiting when it is called."""
-    return triggers.select("trigger_id", "job_id", F.col("logical_ts").alias("started_at"))
-
-
 def summary_completions(triggers: DataFrame, events: DataFrame) -> DataFrame:
-    """Decide each trigger's wait for the summariser's answer. Stamps do not matter here."""
+    """Decide each trigger's wait for an answer, from its call on. Stamps do not matter here."""
+    runs = triggers.select("trigger_id", "job_id", F.col("logical_ts").alias("started_at"))
     rules = waits.WaitRules(grace=None)
-    outcomes = waits.stage_outcomes(
-        summary_waits(triggers), events, SUMMARY_TIMEOUTS, rules, keep=["payload"]
-    )
+    outcomes = waits.stage_outcomes(runs, events, SUMMARY_TIMEOUTS, rules, keep=["payload"])
     return outcomes.select("trigger_id", "job_id", "outcome", "decided_at", "event.payload")
 
 

@@ -25,8 +25,9 @@ from reviewmill.operators.control import (
     is_failure,
     is_terminal,
 )
-from reviewmill.operators.skew import mark_first, split_join
+from reviewmill.operators.skew import grid_join, mark_first
 from reviewmill.operators.timeline import least_still_valid
+from reviewmill.session import checkpointed
 
 DONE, FAILED, TIMED_OUT, PENDING = "done", "failed", "timed_out", "pending"
 
@@ -41,7 +42,6 @@ Timeouts = Mapping[str, int]
 """The steps to wait for, in stage order, each with its timeout in seconds."""
 
 _MOST_STAGES = 100
-_RUNS_PER_PART = 100
 _WAIT_KEY = ("job_id", "step")
 _END_OF_TIME = "9999-12-31T23:59:59.999999Z"
 
@@ -270,8 +270,8 @@ def done_event_freshness(
 
 
 def pair_with_runs(runs: DataFrame, rows: DataFrame) -> DataFrame:
-    """Join rows to all runs of their job, sharing a much-run job's pairs among many tasks."""
-    return split_join(runs, rows, "job_id", spread_by=["run_id"], rows_per_part=_RUNS_PER_PART)
+    """Join parsed rows to all runs of their job. They are saved first, to be parsed only once."""
+    return grid_join(runs, checkpointed(rows), "job_id")
 
 
 def _end_of_time() -> Column:

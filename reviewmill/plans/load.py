@@ -12,6 +12,7 @@ from reviewmill.functions.times import clock_text
 from reviewmill.operators import documents, handoffs, listing, parsing
 from reviewmill.schemas import STRING, struct_of
 from reviewmill.session import cached, run_independently
+from reviewmill.sources.filesystem import Location
 from reviewmill.sources.landing import Landing
 from reviewmill.sources.outbox import append_new
 from reviewmill.sources.stores import DocumentStore, line_quarantine
@@ -106,8 +107,8 @@ def load_days(
     ``days`` gives each day a number that identifies the request for it. The table remembers which
     requests of this ``output`` it has served, so a restart neither reads nor appends them again.
     """
-    snapshot = table.latest()
-    served = snapshot.progress.get(output, {})
+    snapshot, writer = table.latest(), Location(table.spark, output).canonical()
+    served = snapshot.progress.get(writer, {})
     waiting = sorted(day for day, request in days.items() if served.get(day) != request)
     statuses = dict.fromkeys(days, LOADED) | dict.fromkeys(waiting, SKIPPED)
     if not waiting:
@@ -117,11 +118,11 @@ def load_days(
         budget = parsing.enforce_error_budget(landing.manifest(waiting), parsed, rules.error_budget)
         passed = dict(budget.select("load_day", "within_budget").collect())
         loadable = sorted(day for day in passed if passed[day])
-        quarantine = line_quarantine(table.spark, output).latest()
-        quarantine.replace(parsing.rejected_lines(parsed), waiting)
+        rejects = parsing.rejected_lines(parsed).where(F.col("load_day").isin(list(passed)))
+        line_quarantine(table.spark, output).latest().replace(rejects, passed)
         if loadable:
             landed = parsing.project_reviews(parsed).where(F.col("load_day").isin(loadable))
-            progress = {output: served | {day: days[day] for day in loadable}}
+            progress = {writer: served | {day: days[day] for day in loadable}}
             reload_days(snapshot, landed, loadable, rules.replace_by, progress)
     return statuses | {day: LOADED if passed[day] else OVER_BUDGET for day in passed}
 
@@ -153,8 +154,12 @@ def load_everything(landing: Landing, table: VersionedTable, output: str) -> Dat
     """Rebuild the review table from all data files, without an error budget, and read it back."""
     quarantine = line_quarantine(table.spark, output)
     with cached(parsing.parse_lines(landing.lines())) as parsed:
-        quarantine.latest().overwrite(parsing.rejected_lines(parsed))
-        return table.latest().overwrite(parsing.project_reviews(parsed)).read()
+        run_independently(
+            table.spark,
+            lambda: quarantine.latest().overwrite(parsing.rejected_lines(parsed)),
+            lambda: table.latest().overwrite(parsing.project_reviews(parsed)),
+        )
+    return table.read()
 
 
 def refresh_documents(

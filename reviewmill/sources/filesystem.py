@@ -21,9 +21,9 @@ class Location:
     def is_file(self) -> bool:
         return self._files.isFile(self._hadoop_path)
 
-    def uri(self) -> str:
-        """Give the full, escaped address, whether the path was relative or lacked a scheme."""
-        return self._files.makeQualified(self._hadoop_path).toUri().toString()
+    def canonical(self) -> str:
+        """Give the one spelling of this path: absolute, with a scheme and no trailing slash."""
+        return self._files.makeQualified(self._hadoop_path).toString()
 
     def depth(self) -> int:
         """Count the path's components below the root of its file system."""

@@ -125,6 +125,8 @@ class Snapshot:
         """
         with cached(rows) as changes:
             touched = partition_values(changes, self.table.partition_column)
+            if not touched and progress is None:
+                return self
             kept = without_keys(self.read(touched), changes, key)
             written = changes if remove_when is None else changes.where(~remove_when)
             return self.replace(kept.union(written.select(kept.columns)), touched, progress)

@@ -20,7 +20,7 @@ from reviewmill.sources.tables import read_stream
 from reviewmill.sources.topics import Topic
 from reviewmill.sources.versioned import VersionedTable, partition_values
 from reviewmill.streaming.job import StreamJob, checkpoint_path, for_each_batch
-from reviewmill.streaming.tracker import stream_stage_outcomes
+from reviewmill.streaming.tracker import DEFAULT_OPTIONS, TrackerOptions, stream_stage_outcomes
 
 _OUTCOMES = schemas.extended(schemas.JOB_RUNS, outcome=schemas.STRING)
 _RELEASES = schemas.struct_of(
@@ -61,6 +61,7 @@ def stream_completions(
     summary_topic: Topic,
     output: str,
     clock: str | None = None,
+    options: TrackerOptions = DEFAULT_OPTIONS,
 ) -> Completions:
     """Prepare the live counterpart of the chained batch jobs.
 
@@ -69,7 +70,7 @@ def stream_completions(
     """
     spark = runs.sparkSession
     (step,) = waits.RELEASING_STEPS
-    tracker = stream_stage_outcomes(runs, records, {step: timeouts[step]}, output)
+    tracker = stream_stage_outcomes(runs, records, {step: timeouts[step]}, output, options)
     for name in ("stage_outcomes", "releases"):
         Location(spark, f"{output}/{name}").make_folder()
     outcomes = read_stream(spark, f"{output}/stage_outcomes", _OUTCOMES)
@@ -100,10 +101,11 @@ def _loader(
 ) -> StreamJob:
     spark, log_path = table.spark, f"{output}/releases"
     checkpoint = checkpoint_path(output, "releases")
+    writer = Location(spark, checkpoint).canonical()
 
     def write(triggers: DataFrame, batch: int) -> None:
         # The store commits last and records how far it has followed the review table.
-        followed = store.table.latest().progress.get(checkpoint, {"batch": None, "version": 0})
+        followed = store.table.latest().progress.get(writer, {"batch": None, "version": 0})
         if followed["batch"] == batch:
             return
         days = dict.fromkeys(partition_values(triggers, "load_day"), batch)
@@ -122,7 +124,7 @@ def _loader(
         store.upsert(
             documents.job_documents(snapshot.read(), jobs, clock_text(clock)),
             remove_when=~documents.has_statistics(),
-            progress={checkpoint: {"batch": batch, "version": snapshot.version}},
+            progress={writer: {"batch": batch, "version": snapshot.version}},
         )
 
     triggers = handoffs.assign_load_day(handoffs.load_triggers(released)).select(

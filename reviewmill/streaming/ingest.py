@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from reviewmill.operators import control, parsing
 from reviewmill.session import cached
+from reviewmill.sources.filesystem import Location
 from reviewmill.sources.stores import line_quarantine
 from reviewmill.sources.versioned import VersionedTable
 from reviewmill.streaming.job import StreamJob, append_to_folder, checkpoint_path, for_each_batch
@@ -25,12 +26,13 @@ def stream_review_load(lines: DataFrame, table: VersionedTable, output: str) ->
     A day is never complete while files keep coming, so no error budget applies.
     """
     checkpoint = checkpoint_path(output, "review_load")
+    writer = Location(table.spark, checkpoint).canonical()
     quarantine = line_quarantine(table.spark, output)
 
     def append_once(target: VersionedTable, rows: DataFrame, batch: int) -> None:
         snapshot = target.latest()
-        if snapshot.progress.get(checkpoint) != batch:
-            snapshot.append(rows, {checkpoint: batch})
+        if snapshot.progress.get(writer) != batch:
+            snapshot.append(rows, {writer: batch})
 
     def write(batch_lines: DataFrame, batch: int) -> None:
         with cached(batch_lines) as parsed:

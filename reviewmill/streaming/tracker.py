@@ -7,6 +7,8 @@ holds. A stream that can fall silent needs heartbeats: a run without ``run_id``,
 record without a value.
 """
 
+import json
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark import cloudpickle
@@ -14,19 +16,40 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewmill.functions.times import micros
-from reviewmill.operators import alerts, control, summaries, waits
+from reviewmill.operators import alerts, control, waits
+from reviewmill.operators.summaries import SUMMARY_TIMEOUTS
 from reviewmill.operators.waits import Timeouts, WaitRules
+from reviewmill.session import shuffle_partitions
 from reviewmill.sources.filesystem import Location
 from reviewmill.streaming import wait_state
 from reviewmill.streaming.job import StreamJob, append_to_folder, checkpoint_path
 
 cloudpickle.register_pickle_by_value(wait_state)
 
-# How long an event is held for a run that has yet to start, and how far out of order a stream is.
-HOLD = timedelta(hours=24)
-LATENESS = "30 seconds"
 
-_SLICE = micros(timedelta(days=1))
+@dataclass(frozen=True)
+class TrackerOptions:
+    """How a tracker treats time, and how it divides its state.
+
+    ``hold``: how long an event is kept for a run that has yet to start.
+
+    ``lateness``: how far out of time order a stream may be. Later rows are dropped, and counted in
+    the query's ``numRowsDroppedByWatermark``.
+
+    ``shards`` and ``span``: state is grouped by a hash of job and step, and by the span of time in
+    which a wait starts. The hash lets one Python call serve many small jobs, and defaults to one
+    shard per shuffle partition. The span cuts a large job into groups that are handled in
+    parallel; a shorter one makes them smaller but copies a held event to more of them. Both are
+    fixed when a checkpoint is first used.
+    """
+
+    hold: timedelta = timedelta(hours=24)
+    lateness: str = "30 seconds"
+    shards: int | None = None
+    span: timedelta = timedelta(days=1)
+
+
+DEFAULT_OPTIONS = TrackerOptions()
 
 
 def stream_stage_outcomes(
@@ -34,13 +57,11 @@ def stream_stage_outcomes(
     records: DataFrame,
     timeouts: Timeouts,
     output: str,
-    hold: timedelta = HOLD,
-    lateness: str = LATENESS,
+    options: TrackerOptions = DEFAULT_OPTIONS,
 ) -> StreamJob:
     """Append each wait's outcome to the folder ``stage_outcomes``, once and for good."""
     name = "stage_outcomes"
-    checkpoint = checkpoint_path(output, name)
-    outcomes = track_waits(runs, records, timeouts, WaitRules(hold=hold), checkpoint, lateness)
+    outcomes = track_waits(runs, records, timeouts, checkpoint_path(output, name), options)
     return append_to_folder(outcomes, output, name)
 
 
@@ -49,24 +70,18 @@ def stream_stage_timeouts(
     records: DataFrame,
     timeouts: Timeouts,
     output: str,
-    hold: timedelta = HOLD,
-    lateness: str = LATENESS,
+    options: TrackerOptions = DEFAULT_OPTIONS,
 ) -> StreamJob:
     """Append an alert for each deadline that passes, even if its job never sends anything."""
     name = "timeout_alerts"
-    checkpoint = checkpoint_path(output, name)
-    outcomes = track_waits(runs, records, timeouts, WaitRules(hold=hold), checkpoint, lateness)
+    outcomes = track_waits(runs, records, timeouts, checkpoint_path(output, name), options)
     raised = alerts.failure_alerts(outcomes.where(F.col("outcome") == waits.TIMED_OUT))
     columns = ["run_id", "step", "job_id", "deadline", "message"]
     return append_to_folder(raised.select(columns), output, name)
 
 
 def stream_summary_completions(
-    triggers: DataFrame,
-    records: DataFrame,
-    output: str,
-    hold: timedelta = HOLD,
-    lateness: str = LATENESS,
+    triggers: DataFrame, records: DataFrame, output: str, options: TrackerOptions = DEFAULT_OPTIONS
 ) -> StreamJob:
     """Append the outcome of each summary trigger. A trigger without an id is a heartbeat."""
     name = "summary_completions"
@@ -76,8 +91,8 @@ def stream_summary_completions(
         "logical_ts",
         F.col("logical_ts").alias("started_at"),
     )
-    rules, checkpoint = WaitRules(grace=None, hold=hold), checkpoint_path(output, name)
-    outcomes = track_waits(runs, records, summaries.SUMMARY_TIMEOUTS, rules, checkpoint, lateness)
+    checkpoint = checkpoint_path(output, name)
+    outcomes = track_waits(runs, records, SUMMARY_TIMEOUTS, checkpoint, options, grace=None)
     completions = outcomes.select(
         F.col("run_id").cast("bigint").alias("trigger_id"), "job_id", "outcome", "decided_at"
     )
@@ -88,27 +103,26 @@ def track_waits(
     runs: DataFrame,
     records: DataFrame,
     timeouts: Timeouts,
-    rules: WaitRules,
     checkpoint: str,
-    lateness: str = LATENESS,
+    options: TrackerOptions = DEFAULT_OPTIONS,
+    grace: timedelta | None = waits.GRACE,
 ) -> DataFrame:
     """Turn a stream of runs and a stream of control records into a stream of outcomes.
 
-    State is grouped by a hash of job and step, and by the day in which a wait starts. The
-    hash lets one Python call serve many small jobs; the day cuts a large job's backlog into
-    groups that are handled in parallel. A group's state is dropped once it can serve no wait.
+    The state holds only open waits and the events that could still end one.
     """
-    if rules.hold is None:
-        raise ValueError("A stream cannot hold events for ever; give the rules a hold")
-    shard = F.pmod(F.xxhash64("job_id", "step"), F.lit(_shard_count(runs.sparkSession, checkpoint)))
+    shards, span = _state_layout(runs.sparkSession, checkpoint, options)
+    started = runs.withWatermark("started_at", options.lateness)
+    arrived = records.withWatermark("arrival_ts", options.lateness)
+    offers = _offers(arrived, timeouts, WaitRules(grace, options.hold), span)
     ended = (
-        _waits(runs, timeouts, lateness)
-        .unionByName(_offers(records, timeouts, rules, lateness), allowMissingColumns=True)
+        _waits(started, timeouts, span)
+        .unionByName(offers, allowMissingColumns=True)
         # Nulls would turn whole columns of exact integers into floats on their way to pandas.
         .fillna(0)
         .fillna(False)
-        .withColumn("shard", shard)
-        .groupBy("shard", "slice")
+        .withColumn("shard", F.pmod(F.xxhash64("job_id", "step"), F.lit(shards)))
+        .groupBy("shard", "span_no")
         .applyInPandasWithState(
             wait_state.track_group,
             wait_state.OUTPUT_SCHEMA,
@@ -134,27 +148,27 @@ def track_waits(
     )
 
 
-def _waits(runs: DataFrame, timeouts: Timeouts, lateness: str) -> DataFrame:
+def _waits(runs: DataFrame, timeouts: Timeouts, span: int) -> DataFrame:
     # Exploding drops the heartbeats after the watermark has seen them; a filter would be pushed
     # in front of it.
-    slices = F.when(F.col("run_id").isNotNull(), F.array(_slice_of(F.unix_micros("started_at"))))
-    return waits.expected_waits(runs.withWatermark("started_at", lateness), timeouts).select(
+    started = F.unix_micros("started_at")
+    spans = F.when(F.col("run_id").isNotNull(), F.array(_span_no(started, span)))
+    return waits.expected_waits(runs, timeouts).select(
         F.col("started_at").alias("stream_time"),
-        F.explode(slices).alias("slice"),
+        F.explode(spans).alias("span_no"),
         F.lit(True).alias("is_wait"),
         "job_id",
         "step",
         "run_id",
         F.unix_micros("logical_ts").alias("submitted"),
-        F.unix_micros("started_at").alias("started"),
+        started.alias("started"),
         F.unix_micros("deadline").alias("deadline"),
     )
 
 
-def _offers(records: DataFrame, timeouts: Timeouts, rules: WaitRules, lateness: str) -> DataFrame:
-    """Send each terminal event to every slice in which a wait that it could end may start."""
-    events = control.decode_control(records.withWatermark("arrival_ts", lateness))
-    offers = waits.terminal_events(events, timeouts).select(
+def _offers(records: DataFrame, timeouts: Timeouts, rules: WaitRules, span: int) -> DataFrame:
+    """Send each terminal event to every span in which a wait that it could end may start."""
+    offers = waits.terminal_events(control.decode_control(records), timeouts).select(
         F.col("arrival_ts").alias("stream_time"),
         "job_id",
         "step",
@@ -165,20 +179,22 @@ def _offers(records: DataFrame, timeouts: Timeouts, rules: WaitRules, lateness:
         F.unix_micros(rules.latest_start()).alias("latest_start"),
     )
     earliest, latest = F.col("arrival") - waits.timeout_micros(timeouts), F.col("latest_start")
-    slices = F.when(earliest <= latest, F.sequence(_slice_of(earliest), _slice_of(latest)))
-    end_of_slice = (F.col("slice") + 1) * _SLICE - 1
-    return offers.withColumn("slice", F.explode(slices)).withColumn(
-        "latest_start", F.least(latest, end_of_slice)
+    spans = F.when(earliest <= latest, F.sequence(_span_no(earliest, span), _span_no(latest, span)))
+    end_of_span = (F.col("span_no") + 1) * span - 1
+    return offers.withColumn("span_no", F.explode(spans)).withColumn(
+        "latest_start", F.least(latest, end_of_span)
     )
 
 
-def _slice_of(instant_micros: Column) -> Column:
-    return F.call_function("div", instant_micros, F.lit(_SLICE))
+def _span_no(instant_micros: Column, span: int) -> Column:
+    return F.call_function("div", instant_micros, F.lit(span))
 
 
-def _shard_count(spark: SparkSession, checkpoint: str) -> int:
-    """Take one shard per shuffle partition at the first start, and keep that number for good."""
-    pinned = Location(spark, f"{checkpoint}/shards")
-    if not pinned.exists():
-        pinned.create_text(spark.conf.get("spark.sql.shuffle.partitions"))
-    return int(pinned.read_text())
+def _state_layout(spark: SparkSession, checkpoint: str, options: TrackerOptions) -> tuple[int, int]:
+    """Give the shard count and the span, in microseconds, that the checkpoint's state uses."""
+    saved = Location(spark, f"{checkpoint}/layout.json")
+    if not saved.exists():
+        shards = options.shards or shuffle_partitions(spark)
+        saved.create_text(json.dumps({"shards": shards, "span": micros(options.span)}))
+    layout = json.loads(saved.read_text())
+    return layout["shards"], layout["span"]

@@ -7,9 +7,11 @@ executors need no installation.
 from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from itertools import chain
 from operator import attrgetter
 from typing import NamedTuple
 
+import numpy as np
 import pandas as pd
 from pyspark.sql.streaming.state import GroupState
 
@@ -88,7 +90,8 @@ def track_group(
     for batch in batches:
         is_wait = batch["is_wait"].to_numpy(dtype=bool)
         waits += _rows(batch, is_wait, Wait)
-        offers += _rows(batch, ~is_wait, Offer)
+        # Thinning each chunk as it comes keeps a flood of repeated messages out of memory.
+        offers += chain.from_iterable(_useful_offers(_rows(batch, ~is_wait, Offer)).values())
 
     progress = advance(waits, offers, state.getCurrentWatermarkMs() * _MICROS_PER_MILLI)
     if progress.next_change is None:
@@ -112,5 +115,5 @@ def _useful_offers(offers: Iterable[Offer]) -> dict[tuple[str, str], list[Offer]
     return queues
 
 
-def _rows(batch: pd.DataFrame, chosen, kind: type) -> list:
+def _rows(batch: pd.DataFrame, chosen: np.ndarray, kind: type[Wait] | type[Offer]) -> list:
     return list(map(kind, *[batch[name].to_numpy()[chosen].tolist() for name in kind._fields]))

@@ -18,7 +18,6 @@ def scans_of(plan, column):
     "name",
     [
         "decode_control",
-        "failed_events",
         "first_match",
         "job_readiness",
         "landing_key_drift",
@@ -36,8 +35,10 @@ def test_json_is_parsed_once_and_nothing_is_cross_joined(spark, small_dir, name)
     assert not re.search("Cartesian|NestedLoop|Python", plan)
 
 
-def test_done_events_are_joined_from_a_table_that_is_already_parsed(spark, small_dir):
-    assert not scans_of(final_plan(QUERIES["job_done_events"](spark, small_dir)), "msg_value")
+@pytest.mark.parametrize("name", ["job_done_events", "failed_events", "select_job_files"])
+def test_joins_that_read_a_side_twice_find_it_already_parsed(spark, small_dir, name):
+    plan = final_plan(QUERIES[name](spark, small_dir))
+    assert not re.search("from_json|Cartesian|NestedLoop|Python", plan)
 
 
 def test_documents_read_five_review_columns_once(spark, small_dir):

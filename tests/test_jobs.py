@@ -17,11 +17,13 @@ from tests.builders import (
     STAGES,
     at,
     document,
+    drop_file,
     frame,
     land,
     message,
     record,
     rows_of,
+    run,
     stopping_at,
     write_table,
 )
@@ -120,8 +122,9 @@ def test_only_days_with_files_and_within_budget_are_loaded(spark, site, output):
 @pytest.mark.parametrize(("rules", "rows"), [(load.DEFAULT_RULES, 2), (BY_REVIEW_DAY, 3)])
 def test_a_second_load_repeats_rows_only_under_the_review_day_rule(site, output, rules, rows):
     land(site.root, f"{DAY}/a.json.gz", {"yyyymmdd": DAY}, {"yyyymmdd": "20231201"})
-    for request in (1, 2, 2):
-        load.load_days(site.landing, {DAY: request}, site.table, output, rules)
+    # The third call repeats the second, with its folder spelt differently.
+    for request, folder in ((1, output), (2, output), (2, f"file:{output}/")):
+        load.load_days(site.landing, {DAY: request}, site.table, folder, rules)
     assert site.table.read().count() == rows
 
 
@@ -184,20 +187,57 @@ def test_the_chain_publishes_despite_a_failed_load_and_then_resumes(spark, input
     ]
 
 
-def test_the_commands_pass_work_on_through_written_hand_offs(spark, inputs, site, tmp_path, capsys):
-    land(site.root, f"{DAY}/a.json.gz", {"job_id": "good"})
-    commands = [
-        f"monitor --requests {inputs.requests} --responses {inputs.responses}"
-        f" --stages {inputs.stage_limits} --control {inputs.control.path} --output {tmp_path}/m",
-        f"load --triggers {tmp_path}/m/load_triggers --landing {site.root}"
-        f" --reviews {site.table.root} --documents {site.store.table.root} --output {tmp_path}/l",
-        f"summary --triggers {tmp_path}/m/summary_triggers --summary-topic {tmp_path}/topic",
-        f"query preview_messages --data {tmp_path} --output {tmp_path}/q --save {tmp_path}/saved",
-    ]
+def run_commands(folder, *commands):
+    """Run command lines in which ``@`` stands for the test's folder."""
     for command in commands:
-        cli.main(command.split())
+        cli.main([word.replace("@", str(folder)) for word in command.split()])
+
+
+MONITOR_OPTIONS = (
+    "--requests @/crawl_requests.parquet --responses @/crawl_responses.parquet"
+    " --stages @/stage_limits.parquet --control @/control_messages.parquet"
+)
+STORE_OPTIONS = "--landing @/landing --reviews @/reviews --documents @/documents"
+LIVE_OPTIONS = "--runs @/runs --control @/control --stages @/stage_limits.parquet"
+
+
+@pytest.mark.parametrize(
+    "commands",
+    [
+        [
+            f"monitor {MONITOR_OPTIONS} --output @/m",
+            f"load --triggers @/m/load_triggers {STORE_OPTIONS} --replace-by yyyymmdd --output @/l",
+            "summary --triggers @/m/summary_triggers --summary-topic @/topic",
+        ],
+        [f"chain {MONITOR_OPTIONS} {STORE_OPTIONS} --summary-topic @/topic --output @/c"],
+        [f"follow {LIVE_OPTIONS} {STORE_OPTIONS} --summary-topic @/topic --output @/f"],
+    ],
+    ids=["one by one", "chained", "live"],
+)
+def test_the_commands_take_a_run_to_its_document(spark, inputs, site, tmp_path, commands):
+    land(site.root, f"{DAY}/a.json.gz", {"job_id": "good"})
+    done = message("good", "done", 9, 9, step="aggregation")
+    drop_file(tmp_path / "runs", schemas.JOB_RUNS, [run("r", "good"), run(None, None, 99)])
+    drop_file(tmp_path / "control", schemas.TOPIC_RECORDS, [done, record(None, 99)])
+    run_commands(tmp_path, *commands)
 
     assert site.totals() == [("good", [1])]
     assert rows_of(spark.read.parquet(f"{tmp_path}/topic"), "msg_key") == [(b"good",)]
-    assert spark.read.parquet(f"{tmp_path}/saved").count() == 3
-    assert "loaded" in capsys.readouterr().out
+
+
+def test_the_commands_import_extend_and_compact_the_review_table(spark, site, tmp_path, capsys):
+    write_table(tmp_path, "reviews", [{"job_id": "old", "load_day": DAY}])
+    write_table(tmp_path, "stored_documents", [document("old", [("01", 1)])])
+    land(site.root, f"{DAY}/a.json.gz", {"job_id": "new"})
+    run_commands(
+        tmp_path,
+        "import --data @ --reviews @/reviews --documents @/documents",
+        "watch --landing @/landing --reviews @/reviews --output @/w",
+        "compact --reviews @/reviews",
+        "query monthly_stats --data @ --save @/saved",
+    )
+
+    assert rows_of(site.table.read(), "job_id") == [("new",), ("old",)]
+    assert site.totals() == [("old", [1])]
+    assert len(capsys.readouterr().out.splitlines()) == len(site.table.unused_folders()) == 2
+    assert rows_of(spark.read.parquet(f"{tmp_path}/saved"), "job_id") == [("old",)]

@@ -36,6 +36,23 @@ def test_split_join_equals_a_plain_join(spark, skewed, how):
     assert rows_of(split) == rows_of(skewed.join(other, "key", how))
 
 
+def test_rows_without_a_key_are_spread_too(spark):
+    rows = spark.range(1_000).withColumn("key", F.when(F.col("id") < 5, "a"))
+    with settings(spark, NO_SHORT_CUTS):
+        other = frame(spark, "key string", [("a",)])
+        assert largest_share(skew.split_join(rows, other, "key", ["id"], 10, "left")) < 0.25
+
+
+@pytest.mark.parametrize("other_rows", [1, 300])
+def test_grid_join_equals_a_plain_join_and_spreads_either_side(spark, skewed, other_rows):
+    other = frame(spark, "key string, m int", [("hot", m) for m in range(other_rows)] + [("a", 0)])
+    with settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+        for left, right in ((skewed, other), (other, skewed)):
+            joined = skew.grid_join(left, right, "key", rows_per_part=10)
+            assert rows_of(joined) == rows_of(left.join(right, "key"))
+            assert largest_share(joined) < 0.25
+
+
 def test_keys_are_broadcast_only_within_the_limit(spark, skewed):
     keys = frame(spark, "key string", [("hot",), ("b",)])
     with settings(spark, NO_SHORT_CUTS):

@@ -1,6 +1,7 @@
 """The live jobs over several batches, each after a restart. All input is made up for the tests."""
 
 import os
+from datetime import timedelta
 from operator import itemgetter
 
 import pytest
@@ -52,11 +53,20 @@ def tick(runs, records):
     return move_to
 
 
-def test_live_outcomes_equal_the_batch_ones(spark, odd_dir, runs, records, tick, output):
+@pytest.mark.parametrize(
+    "options",
+    [
+        tracker.DEFAULT_OPTIONS,
+        tracker.TrackerOptions(hold=timedelta(minutes=10), shards=3, span=timedelta(minutes=4)),
+    ],
+    ids=["default", "short spans"],
+)
+def test_live_outcomes_equal_the_batch_ones(spark, odd_dir, runs, records, tick, output, options):
     tracking = read_tracking(spark, odd_dir)
     all_runs = sorted(rows_of(tracking.runs), key=itemgetter(3))
     all_records = sorted(rows_of(read_table(spark, odd_dir, "control_messages")), key=itemgetter(2))
-    job = tracker.stream_stage_outcomes(runs.stream, records.stream, tracking.timeouts, output)
+    streams = runs.stream, records.stream
+    job = tracker.stream_stage_outcomes(*streams, tracking.timeouts, output, options)
     # First the runs are ahead of the topic, then behind it.
     for some_runs, some_records in ((slice(70), slice(150)), (slice(70, 80), slice(150, 1_100))):
         runs.add(*all_runs[some_runs])
@@ -68,7 +78,7 @@ def test_live_outcomes_equal_the_batch_ones(spark, odd_dir, runs, records, tick,
     query = job.writer.trigger(availableNow=True).start()
     query.awaitTermination()
 
-    batch = waits.stage_outcomes(*tracking, waits.WaitRules(hold=tracker.HOLD))
+    batch = waits.stage_outcomes(*tracking, waits.WaitRules(hold=options.hold))
     columns = ("run_id", "step", "job_id", "logical_ts", "deadline", "outcome", "decided_at")
     expected = rows_of(batch, *columns, "event.msg_offset")
     assert rows_of(job.result(), *columns, "msg_offset") == expected
