@@ -1 +1 @@
-"""DataFrame transformations. Each handles all jobs at once and leaves reading and writing aside."""
+"""DataFrame transformations. Each handles all jobs at once and names no input or output."""

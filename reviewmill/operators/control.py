@@ -6,10 +6,9 @@ projections, so they serve tables and streams alike.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewmill import schemas
 from reviewmill.functions.strict_json import (
     is_json,
     json_number,
@@ -19,8 +18,7 @@ from reviewmill.functions.strict_json import (
 )
 from reviewmill.functions.text import decode_lossy, null_empty, or_none
 from reviewmill.functions.times import parse_instant
-from reviewmill.operators.skew import keep_keys, mark_first
-from reviewmill.operators.timeline import segment_of
+from reviewmill.operators.skew import keep_keys, mark_first, split_join
 from reviewmill.session import checkpointed
 
 # The statuses, in lower case, with which a service ends a step.
@@ -138,53 +136,29 @@ def orphan_jobs(events: DataFrame, known_jobs: DataFrame) -> DataFrame:
 
 
 def first_match(
-    messages: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    rule: Column,
-    segment: Column | None = None,
+    messages: DataFrame, keys: Sequence[str], order: Sequence[str], rule: Column
 ) -> DataFrame:
     """Find, for each key, the first message that the caller's ``rule`` does not skip.
 
-    ``rule`` gives each message ``match``, ``skip`` or ``fail``; null skips, and a pandas UDF will
-    do. The result has the keys, the ``verdict`` (``none`` if all were skipped), that message's
-    ``order`` columns and the number of messages ``skipped`` before it.
-
-    Each key is first reduced per ``segment``, which must never decrease along ``order``. It
-    defaults to ten minutes of a leading timestamp, and otherwise to the leading column itself.
+    ``rule`` gives each message ``match``, ``skip`` or ``fail``; null skips. It is evaluated once
+    per message, and a pandas UDF will do. The result has the keys, the ``verdict`` (``none`` if
+    all were skipped), that message's ``order`` columns and the number ``skipped`` before it.
     """
-    if segment is None:
-        segment = F.col(order[0])
-        if messages.schema[order[0]].dataType == schemas.TIMESTAMP:
-            segment = segment_of(F.unix_micros(segment))
-    position, verdict = F.struct(*order), F.col("_verdict")
-    hit = F.when(verdict != SKIP, F.struct(position.alias("position"), verdict.alias("verdict")))
-    judged = messages.withColumn("_verdict", rule).select(
-        *keys,
-        segment.alias("_segment"),
-        position.alias("_position"),
-        hit.alias("_hit"),
-        hit.isNull().cast("bigint").alias("skipped"),
+    ruled = checkpointed(
+        messages.select(
+            F.struct(*keys).alias("key"), F.struct(*order).alias("position"), rule.alias("verdict")
+        )
     )
-    firsts = _up_to_first_hit(_up_to_first_hit(judged, [*keys, "_segment"]), keys)
-    return firsts.select(
-        *keys,
-        F.coalesce("_hit.verdict", F.lit("none")).alias("verdict"),
-        "_hit.position.*",
-        "skipped",
+    hits = (
+        ruled.where(F.col("verdict") != SKIP)
+        .groupBy("key")
+        .agg(F.min(F.struct("position", "verdict")).alias("hit"))
     )
-
-
-def _up_to_first_hit(judged: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Fold each group into one row of the same shape, leaving out what follows its first hit."""
-    end = F.col("_end")
+    before_hit = F.col("hit").isNull() | (F.col("position") < F.col("hit.position"))
+    verdict = F.coalesce("hit.verdict", F.lit("none"))
     return (
-        judged.withColumn("_end", F.min("_hit.position").over(Window.partitionBy(*group)))
-        .where(end.isNull() | (F.col("_position") <= end))
-        .groupBy(*group)
-        .agg(
-            F.min("_position").alias("_position"),
-            F.min("_hit").alias("_hit"),
-            F.sum("skipped").alias("skipped"),
-        )
+        split_join(ruled, hits, "key", spread_by=["position"], how="left")
+        .groupBy("key", "hit")
+        .agg(F.count_if(before_hit).alias("skipped"))
+        .select("key.*", verdict.alias("verdict"), "hit.position.*", "skipped")
     )

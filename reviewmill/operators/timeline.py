@@ -16,11 +16,6 @@ from reviewmill.functions.times import micros
 SEGMENT = timedelta(minutes=10)
 
 
-def segment_of(position: Column) -> Column:
-    """Number the segment in which a position, in microseconds, lies."""
-    return F.floor(position / micros(SEGMENT))
-
-
 def accumulate(
     rows: DataFrame,
     keys: Sequence[str],
@@ -33,7 +28,8 @@ def accumulate(
     ``position`` is a non-null number of microseconds, and rows that share one see each other.
     ``combine`` must be applicable to its own results, as ``sum``, ``min`` and ``max`` are.
     """
-    placed = rows.withColumns({"_position": position, "_segment": segment_of(position)})
+    segment = F.floor(position / micros(SEGMENT))
+    placed = rows.withColumns({"_position": position, "_segment": segment})
     earlier_segments = (
         Window.partitionBy(*keys).orderBy("_segment").rowsBetween(Window.unboundedPreceding, -1)
     )

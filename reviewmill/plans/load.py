@@ -43,6 +43,8 @@ class ReplaceBy(StrEnum):
 
 @dataclass(frozen=True)
 class LoadRules:
+    """What a loaded day replaces, and the number of malformed lines at which it is refused."""
+
     replace_by: ReplaceBy = ReplaceBy.FOLDER
     error_budget: int = parsing.ERROR_BUDGET
 
@@ -77,6 +79,7 @@ def run_load(
     spark = table.spark
     normalized = handoffs.normalize_triggers(triggers)
     rejected = normalized.where("rejected").drop("load_day", "rejected")
+    # Days are the only thing fetched from the cluster, here and in load_days.
     days = dict(listing.triggered_days(triggers).collect())
     statuses, _ = run_independently(
         spark,
@@ -135,7 +138,7 @@ def reload_days(
     progress: Progress | None = None,
 ) -> Snapshot:
     """Delete and append for all ``days`` at once, as if they were taken in ascending order."""
-    if replace_by is ReplaceBy.FOLDER:
+    if ReplaceBy(replace_by) is ReplaceBy.FOLDER:
         return snapshot.replace(landed, days, progress)
     deleted = written_on(days)
     touched = partition_values(snapshot.read().where(deleted), "load_day")

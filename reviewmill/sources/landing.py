@@ -128,7 +128,11 @@ class LandingFolder:
         return self._spread_lines(reader.text(f"{self.root}/{_DAY_FOLDER_PATTERN}"), None)
 
     def _folders(self, days: Sequence[str] | None) -> list[str]:
-        names = Location(self.spark, self.root).children()
+        """A missing day folder is an empty day, but a missing root is a mistake."""
+        root = Location(self.spark, self.root)
+        if not root.exists():
+            raise FileNotFoundError(f"There is no landing area at {self.root}")
+        names = root.children()
         wanted = filter(str.isdigit, names) if days is None else set(days).intersection(names)
         return [f"{self.root}/{name}" for name in sorted(wanted)]
 

@@ -66,7 +66,8 @@ def stream_completions(
     """Prepare the live counterpart of the chained batch jobs.
 
     A run is released when its aggregation is done. Its day's folder then replaces what that folder
-    loaded before, and its summary request goes out whether or not the load succeeds.
+    loaded before, and its summary request goes out whether or not the load succeeds. The store
+    holds a current document for every job released so far that has reviews, and for no other.
     """
     spark = runs.sparkSession
     (step,) = waits.RELEASING_STEPS

@@ -50,7 +50,7 @@ OUTPUT_SCHEMA = f"{_WAIT_FIELDS}, {_EVENT_FIELDS}"
 _EVENT_NAMES = ("arrival", "partition_no", "msg_offset", "failed")
 
 
-class Progress(NamedTuple):
+class Standing(NamedTuple):
     """The waits that ended, each with its event or none, and what must still be remembered."""
 
     ended: list[tuple[Wait, Offer | None]]
@@ -59,7 +59,7 @@ class Progress(NamedTuple):
     next_change: int | None
 
 
-def advance(waits: Iterable[Wait], offers: Iterable[Offer], now: int) -> Progress:
+def advance(waits: Iterable[Wait], offers: Iterable[Offer], now: int) -> Standing:
     """End the waits whose outcome can no longer change once all input before ``now`` is in."""
     queues = _useful_offers(offers)
     held = {offer for queue in queues.values() for offer in queue if offer.latest_start >= now}
@@ -78,7 +78,7 @@ def advance(waits: Iterable[Wait], offers: Iterable[Offer], now: int) -> Progres
         if offer:
             held.add(offer)
     last_expiry = max((offer.latest_start for offer in held), default=None)
-    return Progress(ended, open_waits, sorted(held), min(due, default=last_expiry))
+    return Standing(ended, open_waits, sorted(held), min(due, default=last_expiry))
 
 
 def track_group(
@@ -93,15 +93,15 @@ def track_group(
         # Thinning each chunk as it comes keeps a flood of repeated messages out of memory.
         offers += chain.from_iterable(_useful_offers(_rows(batch, ~is_wait, Offer)).values())
 
-    progress = advance(waits, offers, state.getCurrentWatermarkMs() * _MICROS_PER_MILLI)
-    if progress.next_change is None:
+    standing = advance(waits, offers, state.getCurrentWatermarkMs() * _MICROS_PER_MILLI)
+    if standing.next_change is None:
         state.remove()
     else:
-        state.update(([*map(tuple, progress.open_waits)], [*map(tuple, progress.held_offers)]))
-        state.setTimeoutTimestamp(progress.next_change // _MICROS_PER_MILLI)
-    if progress.ended:
+        state.update(([*map(tuple, standing.open_waits)], [*map(tuple, standing.held_offers)]))
+        state.setTimeoutTimestamp(standing.next_change // _MICROS_PER_MILLI)
+    if standing.ended:
         event_of, no_event = attrgetter(*_EVENT_NAMES), (None,) * len(_EVENT_NAMES)
-        rows = [wait + (event_of(offer) if offer else no_event) for wait, offer in progress.ended]
+        rows = [wait + (event_of(offer) if offer else no_event) for wait, offer in standing.ended]
         yield pd.DataFrame(rows, columns=[*Wait._fields, *_EVENT_NAMES], dtype=object)
 
 

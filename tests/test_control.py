@@ -42,7 +42,5 @@ def test_first_match_takes_the_callers_keys_order_and_python_rule(spark):
     levels = {"a": [1, 0, 1, 1, 5, 9, 1], "b": [9, 5], None: [1, 1, 1, 1]}
     rows = [(key, n, level) for key in levels for n, level in enumerate(levels[key])]
     messages = frame(spark, "sensor string, n int, level int", rows)
-    expected = [(None, "none", None, 4), ("a", "match", 4, 4), ("b", "fail", 0, 0)]
-    for segment in (None, F.floor(F.col("n") / 3)):
-        found = control.first_match(messages, ["sensor"], ["n"], rule("level"), segment)
-        assert rows_of(found) == expected
+    found = control.first_match(messages, ["sensor"], ["n"], rule("level"))
+    assert rows_of(found) == [(None, "none", None, 4), ("a", "match", 4, 4), ("b", "fail", 0, 0)]

@@ -18,7 +18,6 @@ def scans_of(plan, column):
     "name",
     [
         "decode_control",
-        "first_match",
         "job_readiness",
         "landing_key_drift",
         "load_reconciliation",
@@ -35,7 +34,9 @@ def test_json_is_parsed_once_and_nothing_is_cross_joined(spark, small_dir, name)
     assert not re.search("Cartesian|NestedLoop|Python", plan)
 
 
-@pytest.mark.parametrize("name", ["job_done_events", "failed_events", "select_job_files"])
+@pytest.mark.parametrize(
+    "name", ["failed_events", "first_match", "job_done_events", "select_job_files"]
+)
 def test_joins_that_read_a_side_twice_find_it_already_parsed(spark, small_dir, name):
     plan = final_plan(QUERIES[name](spark, small_dir))
     assert not re.search("from_json|Cartesian|NestedLoop|Python", plan)

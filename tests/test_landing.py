@@ -37,6 +37,11 @@ def test_only_gzip_json_in_real_day_folders_is_read(spark, root):
     assert landing.lines(["20250311"]).isEmpty()
 
 
+def test_a_missing_root_is_not_taken_for_an_empty_one(spark, root):
+    with pytest.raises(FileNotFoundError):
+        LandingFolder(spark, str(root)).lines()
+
+
 def test_the_lines_of_a_large_file_are_shared_among_tasks(spark, root):
     land(root, "20250309/large.json.gz", *[{"review_id": n} for n in range(5_000)])
     land(root, "20250309/small.json.gz", {"review_id": "small"})

@@ -131,11 +131,13 @@ def test_control_records_are_stored_once_however_late(records, output):
     ]
 
 
-def test_each_landing_file_is_loaded_once(spark, tmp_path, output):
+@pytest.mark.parametrize("large_file_bytes", [1, 10**6])
+def test_each_landing_file_is_loaded_once(spark, tmp_path, output, large_file_bytes):
     root, table = tmp_path / "landing", review_table(spark, f"{output}/reviews")
     land(root, f"{DAY}/a.json.gz", {"job_id": "a"}, {"job_id": "a"}, b"{")
     land(root, "20250230/a.json.gz", {"job_id": "no such day"})
-    job = ingest.stream_review_load(LandingFolder(spark, str(root)).line_stream(), table, output)
+    lines = LandingFolder(spark, str(root), large_file_bytes=large_file_bytes).line_stream()
+    job = ingest.stream_review_load(lines, table, output)
     for _ in ("quarantine", "table"):
         with stopping_at(Snapshot, "append", afterwards=True):
             job.catch_up()
