@@ -20,6 +20,7 @@ def role(has_target: Column, is_early: Column, without_target: str) -> Column:
 
 
 def in_role(name: str) -> Column:
+    """Tell whether a row has the given role."""
     return F.col("role") == name
 
 

@@ -75,18 +75,22 @@ def drop_event_bytes(decoded: DataFrame) -> DataFrame:
 
 
 def is_event() -> Column:
+    """Tell whether a decoded record is a JSON object."""
     return F.col("verdict") == EVENT
 
 
 def is_done() -> Column:
+    """Tell whether an event reports its step as done."""
     return F.col("status") == DONE_STATUS
 
 
 def is_failure() -> Column:
+    """Tell whether an event reports its step as failed."""
     return F.col("status").isin(*FAILURE_STATUSES)
 
 
 def is_terminal() -> Column:
+    """Tell whether an event ends its step, either way."""
     return F.col("status").isin(DONE_STATUS, *FAILURE_STATUSES)
 
 

@@ -108,6 +108,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 
 def is_good() -> Column:
+    """Tell whether a checked line is well-formed."""
     return F.col("verdict") == GOOD
 
 

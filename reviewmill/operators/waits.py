@@ -101,6 +101,7 @@ def terminal_events(events: DataFrame, steps: Iterable[str]) -> DataFrame:
 
 
 def can_end_wait(steps: Iterable[str]) -> Column:
+    """Tell whether an event is a done or failure of a named job, for one of ``steps``."""
     return is_terminal() & F.col("step").isin(list(steps)) & F.col("job_id").isNotNull()
 
 

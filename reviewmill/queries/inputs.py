@@ -20,14 +20,17 @@ class Tracking(NamedTuple):
 
 
 def control_topic(spark: SparkSession, data_dir: str) -> FolderTopic:
+    """Open the folder's ``control_messages`` as the control topic."""
     return FolderTopic(spark, table_path(data_dir, "control_messages"))
 
 
 def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the control topic's events, decoded."""
     return control.control_events(control_topic(spark, data_dir).read())
 
 
 def read_timeouts(spark: SparkSession, data_dir: str, column: str = "timeout_s") -> waits.Timeouts:
+    """Read the stages with the timeouts in ``column``."""
     return waits.stage_timeouts_of(read_table(spark, data_dir, "stage_limits"), column)
 
 
@@ -43,6 +46,7 @@ def read_tracking(spark: SparkSession, data_dir: str, column: str = "timeout_s")
 def read_requested_jobs(
     spark: SparkSession, data_dir: str, triggers: str = "load_triggers"
 ) -> DataFrame:
+    """Read the distinct jobs that the table ``triggers`` names."""
     return handoffs.requested_jobs(read_table(spark, data_dir, triggers))
 
 

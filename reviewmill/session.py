@@ -34,6 +34,7 @@ def output_folder(spark: SparkSession, chosen: str | None = None) -> str:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
+    """Give the number of tasks that the session uses for a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 

@@ -25,6 +25,8 @@ _RECORDS = schemas.extended(schemas.TOPIC_RECORDS, message_id=schemas.STRING)
 
 
 class Topic(Protocol):
+    """What a job needs from a topic, wherever it lives."""
+
     def read(self) -> DataFrame:
         """Read all records that the topic holds now."""
 

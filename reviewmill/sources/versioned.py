@@ -64,6 +64,7 @@ class VersionedTable:
         return self.latest().read()
 
     def commit_file(self, version: int) -> Location:
+        """Locate the file that defines ``version``."""
         return Location(self.spark, f"{self.root}/commits/{version:012d}.json")
 
     def unused_folders(self) -> list[str]:
@@ -77,6 +78,7 @@ class VersionedTable:
         return sorted(f"{self.root}/data/{name}" for name in present - set(self.latest().folders))
 
     def partition_folders(self, write: str) -> list[str]:
+        """List the partition folders of one write, relative to the data folder."""
         names = Location(self.spark, f"{self.root}/data/{write}").children()
         return [f"{write}/{name}" for name in names if name.startswith(f"{self.partition_column}=")]
 

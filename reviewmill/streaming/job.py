@@ -25,6 +25,7 @@ class StreamJob:
 
 
 def checkpoint_path(output: str, name: str) -> str:
+    """Give the checkpoint folder of the query ``name`` below a job's output."""
     return f"{output}/checkpoints/{name}"
 
 

@@ -19,6 +19,8 @@ _MICROS_PER_MILLI = 1_000
 
 
 class Wait(NamedTuple):
+    """One run's wait for one step."""
+
     job_id: str | None
     step: str
     run_id: str

@@ -7,6 +7,9 @@ import pytest
 from reviewmill import schemas
 from reviewmill.operators import control, documents, statistics
 from reviewmill.plans.summary import answer_summaries
+from reviewmill.queries import documents as document_queries
+from reviewmill.queries.reviews import export_job_reviews
+from reviewmill.sources.tables import read_table
 from reviewmill.sources.topics import FolderTopic
 from tests.builders import NEGATIVE, NEUTRAL, POSITIVE, at, document, frame, rows_of
 
@@ -66,6 +69,26 @@ def test_validation_refuses_only_documents_without_any_entry(spark):
     ]
 
 
+def test_documents_are_delivered_or_quarantined_unchanged(spark, odd_dir, output):
+    def by_job(rows):
+        return {row.job_id: row for row in rows.collect()}
+
+    stored = by_job(read_table(spark, odd_dir, "stored_documents"))
+    found = by_job(document_queries.lookup_documents(spark, odd_dir, output).where("found"))
+    checked = document_queries.validate_documents(spark, odd_dir, output)
+    refused = by_job(checked.where("NOT accepted"))
+    for folder, jobs in (("found_documents", found), ("quarantine/documents", refused)):
+        assert jobs
+        written = by_job(spark.read.parquet(f"{output}/{folder}"))
+        assert written == {job_id: stored[job_id] for job_id in jobs}
+
+
+def test_an_export_has_all_review_columns(spark, odd_dir, output):
+    shown = export_job_reviews(spark, odd_dir, output)
+    written = spark.read.parquet(f"{output}/job_reviews")
+    assert (written.schema, written.count()) == (schemas.REVIEWS, shown.count())
+
+
 def test_summaries_state_the_facts_and_report_completion(spark, output):
     # The review texts are made up for the test.
     columns = ("sentiment", "rating", "keywords", "clean_text", "review_help_count", "review_date")

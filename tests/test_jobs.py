@@ -225,6 +225,28 @@ def test_the_commands_take_a_run_to_its_document(spark, inputs, site, tmp_path,
     assert rows_of(spark.read.parquet(f"{tmp_path}/topic"), "msg_key") == [(b"good",)]
 
 
+def test_the_track_command_appends_an_outcome_per_stage(spark, tmp_path):
+    write_table(tmp_path, "stage_limits", STAGES)
+    drop_file(tmp_path / "runs", schemas.JOB_RUNS, [run("r", "j"), run(None, None, 999)])
+    records = [message("j", "error", 9), record(None, 999)]
+    drop_file(tmp_path / "control", schemas.TOPIC_RECORDS, records)
+    run_commands(tmp_path, *[f"track {LIVE_OPTIONS} --output @/t"] * 2)
+
+    outcomes = spark.read.parquet(f"{tmp_path}/t/stage_outcomes")
+    assert rows_of(outcomes, "outcome") == [("failed",), *[("timed_out",)] * 3]
+
+
+def test_a_rebuild_takes_every_folder_without_a_budget(spark, site, output):
+    site.table.latest().append(frame(spark, schemas.REVIEWS, [{"load_day": "20250101"}]))
+    land(site.root, f"{DAY}/a.json.gz", {"job_id": "a"}, *[b"{\xff"] * 1_000)
+    land(site.root, f"{NEXT_DAY}/retry/a.json.gz", {"job_id": "b"})
+    rebuilt = load.load_everything(site.landing, site.table, output)
+
+    assert rows_of(rebuilt, "load_day", "job_id") == [(DAY, "a"), (NEXT_DAY, "b")]
+    quarantined = rows_of(line_quarantine(spark, output).read(), "load_day", "line_text")
+    assert quarantined == [(DAY, "{�")] * 1_000
+
+
 def test_the_commands_import_extend_and_compact_the_review_table(spark, site, tmp_path, capsys):
     write_table(tmp_path, "reviews", [{"job_id": "old", "load_day": DAY}])
     write_table(tmp_path, "stored_documents", [document("old", [("01", 1)])])
