@@ -84,6 +84,12 @@ def grid_join(
     return lefts.join(rights, cell).drop("_row", "_column")
 
 
+def broadcast_if_small(table: DataFrame, row_bytes: Column | int = 64) -> DataFrame:
+    """Mark a written table for broadcast if it is measured to fit; else leave it to be shuffled."""
+    size = table.agg(F.sum(F.lit(row_bytes))).first()[0] or 0
+    return F.broadcast(table) if size <= BROADCAST_LIMIT_BYTES else table
+
+
 def keep_keys(
     rows: DataFrame,
     keys: DataFrame,

@@ -1,17 +1,25 @@
 """Helpers around the Spark session: scratch space, caching and parallel steps."""
 
+import io
 import tempfile
 import uuid
+import zipfile
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 from typing import Any
 
 from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from reviewmill.sources.filesystem import Location, OwnFolder
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_supplied_applications: set[str] = set()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -49,6 +57,52 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+class Scratch:
+    """Intermediate tables in the shared folder, which last as long as the ``with`` block.
+
+    Inside the block, Spark also frees the shuffle files of each action as soon as it has ended,
+    instead of at some later garbage collection. What is to outlive the block must be written
+    elsewhere, for instance by :func:`checkpointed`.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+
+    def __enter__(self) -> "Scratch":
+        self._folder = OwnFolder(self._spark, shared_folder(self._spark))
+        self._released_before = self._spark.conf.get(_RELEASE_SHUFFLES)
+        self._spark.conf.set(_RELEASE_SHUFFLES, True)
+        return self
+
+    def __exit__(self, *error: Any) -> None:
+        self._spark.conf.set(_RELEASE_SHUFFLES, self._released_before)
+        self._folder.remove()
+
+    def table(self, rows: DataFrame) -> DataFrame:
+        """Write ``rows`` and return them as read back."""
+        path = f"{self._folder.path}/{uuid.uuid4().hex}"
+        rows.write.parquet(path)
+        return self._spark.read.schema(rows.schema).parquet(path)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Let the session's Python workers import this package, whether or not it is installed there.
+
+    A package that runs from an archive came through ``--py-files`` and is there already.
+    """
+    package, application = Path(__file__).parent, spark.sparkContext.applicationId
+    if application in _supplied_applications or not package.is_dir():
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for source in package.rglob("*.py"):
+            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+    target = Location(spark, f"{output_folder(spark)}.zip")
+    target.create_bytes(content.getvalue())
+    spark.sparkContext.addPyFile(target.canonical())
+    _supplied_applications.add(application)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for the actions inside the block. Lost blocks are rebuilt from lineage."""

@@ -51,13 +51,27 @@ class Location:
             stream.close()
 
     def create_text(self, text: str) -> None:
+        self.create_bytes(text.encode())
+
+    def create_bytes(self, content: bytes) -> None:
         """Create a small file whole or not at all; raise ``FileExistsError`` if it is there."""
         draft_path = posixpath.join(posixpath.dirname(self.path), f".{uuid.uuid4().hex}.draft")
         draft = Location(self._spark, draft_path)._hadoop_path
         stream = self._files.create(draft, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         if self.exists() or not self._files.rename(draft, self._hadoop_path):
             raise FileExistsError(self.path)
+
+
+class OwnFolder(Location):
+    """A folder with a new, random name. It is the only kind of path that the library removes."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/reviewmill-{uuid.uuid4().hex}")
+        self.make_folder()
+
+    def remove(self) -> None:
+        self._files.delete(self._hadoop_path, True)
