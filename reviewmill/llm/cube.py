@@ -10,7 +10,9 @@ import numpy as np
 LANDING_UNITS = 12
 
 _SETTLED = 1e-9
-_LARGEST_FIRST_STEPS = 64
+_MOST_PROJECTIONS = 200
+# What the landing charges for each further document too many or too few, in average documents.
+_DOCUMENT_COST = 0.25
 
 
 def is_open(chances: np.ndarray) -> np.ndarray:
@@ -23,50 +25,53 @@ def fly(
 ) -> np.ndarray:
     """Settle all but ``LANDING_UNITS`` units, keeping both expected totals exactly as they are.
 
-    The largest units go first, while there are still many others to make up for them. The rest
-    move in disjoint threes, all at once, so that each step settles a third of them.
+    Units are settled from the largest down, so that the landing is left with small ones. Those of
+    about the largest size move in disjoint threes, all at once. When fewer than three are left,
+    all smaller units together make up for the move of the largest.
     """
     chances = chances.copy()
     totals = np.stack([documents, words], axis=1).astype(float)
     units = np.argsort(-words, kind="stable")
-    steps = 0
+    projections = 0
     while len(units := units[is_open(chances[units])]) > LANDING_UNITS:
-        if steps < _LARGEST_FIRST_STEPS:
-            moved, directions = units[None], _direction_of_largest(totals[units])[None]
+        peers = np.count_nonzero(2 * words[units] >= words[units[0]])
+        if peers < 3 and projections < _MOST_PROJECTIONS:
+            moved, directions = units[None], _direction_of_first(totals[units], chances[units])[None]
+            projections += 1
         else:
-            threes = min(len(units) // 3, len(units) - LANDING_UNITS)
+            threes = min(peers // 3 or len(units) // 3, len(units) - LANDING_UNITS)
             moved = units[: 3 * threes].reshape(threes, 3)
             directions = _directions_of_threes(totals[moved])
         chances[moved] = _step(chances[moved], directions, random)
-        steps += 1
     return chances
 
 
 def land(
     chances: np.ndarray, documents: np.ndarray, words: np.ndarray, random: np.random.Generator
 ) -> np.ndarray:
-    """Round the open units by trying every way to do so.
+    """Round the open units by trying every way to do so, and taking the best balanced.
 
-    Of the ways that miss the number of documents by at most one unit, the one nearest the number
-    of words wins. Ties are drawn.
+    That is the way nearest the number of words. It may miss the number of documents by one for
+    free, and by more only if that brings the words much nearer. Ties are drawn.
     """
     units = np.flatnonzero(is_open(chances))
     ways = (random.permutation(1 << len(units))[:, None] >> np.arange(len(units))) & 1
     shifts = ways - chances[units]
-    allowed = np.abs(shifts @ documents[units]) <= documents[units].max(initial=0) + _SETTLED
-    misses = np.abs(shifts @ words[units]).round(6)
+    surplus = np.maximum(np.abs(shifts @ documents[units]) - 1, 0)
+    costs = np.abs(shifts @ words[units]) + surplus * _DOCUMENT_COST * words.sum() / documents.sum()
     landed = chances.copy()
-    landed[units] = ways[np.where(allowed, misses, np.inf).argmin()]
+    landed[units] = ways[costs.round(6).argmin()]
     return landed
 
 
-def _direction_of_largest(totals: np.ndarray) -> np.ndarray:
-    """Project a move of the first unit that can move at all onto the null space."""
-    basis = np.linalg.qr(totals)[0]
+def _direction_of_first(totals: np.ndarray, chances: np.ndarray) -> np.ndarray:
+    """Project a move of the first movable unit onto the null space, sparing nearly settled ones."""
+    room = np.sqrt(np.minimum(chances, 1 - chances))
+    basis = np.linalg.qr(totals * room[:, None])[0]
     unit = np.argmax((basis**2).sum(axis=1) < 1 - 1e-6)
     direction = -basis @ basis[unit]
     direction[unit] += 1
-    return direction
+    return direction * room
 
 
 def _directions_of_threes(totals: np.ndarray) -> np.ndarray:
