@@ -37,7 +37,7 @@ class Training:
 
     sample_rows: int = 50_000
     pairs: int = 200_000
-    ridge: float = 1e-5
+    ridge: float = 1e-7
     seed: int = 0
 
 

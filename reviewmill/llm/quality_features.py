@@ -33,8 +33,8 @@ FEATURES = (
 _OVERLONG_BYTES = 40
 _LENGTH_UNIT = 20
 # Shares are taken as if each text had so much plain text more, which steadies very short ones.
-_PRIOR_BYTES = 60
-_PRIOR_WORDS = 10
+_PRIOR_BYTES = 12
+_PRIOR_WORDS = 2
 
 
 def describe(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
