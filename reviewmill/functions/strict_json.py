@@ -5,7 +5,7 @@ and reads the number 7 as the text "7", while ``parse_json`` refuses repeated ke
 JSON only if it is exactly one standard value, and of a repeated key the last value counts.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +23,13 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": _CORRUPT,
 }
+_STRING_TOKEN = r'"(?:[^"\\]++|\\.)*+"'
+
+# Values that Spark would change on its way to their text: numbers that a double spells
+# differently, objects, and arrays of anything but strings without emoji.
+_FRAGILE_NUMBER = r"-0(?!\.)|-?(?:[\d.]++[eE]|\d{8,}+\.|\d++\.(?:\d{4}|\d+0(?!\d)))"
+_PLAIN_STRING = r'"(?:[^"\\\x{10000}-\x{10FFFF}]++|\\(?!u[dD][89abAB]).)*+"'
+_FRAGILE_VALUE = rf'"\s*+:\s*+(?:{_FRAGILE_NUMBER}|\{{|\[(?!(?:[\s,]++|{_PLAIN_STRING})*+\]))'
 
 
 def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -63,14 +70,70 @@ def with_json_object(
 ) -> DataFrame:
     """Parse column ``text`` once into the struct ``into``, null unless it is a JSON object.
 
-    A string field takes any JSON value as its compact text. A variant field keeps the value's
-    JSON type, for :func:`json_string` and its siblings.
+    A string field takes any JSON value as its compact text, with digits and keys as written.
+    Variant fields keep the value's JSON type, for :func:`json_string` and its siblings. The
+    fields must all be of one of these two kinds.
     """
     source, parsed = F.col(text), F.col(into)
-    plainly_valid = parsed[_CORRUPT].isNull() & _ends_at_first(source, "}")
+    if VARIANT in fields.values():
+        readable = _empty_refused_objects(source, outer_objects=1)
+    else:
+        readable = _quote_fragile_values(source)
     opens_object = F.ltrim(source, F.lit(_JSON_WHITE_SPACE)).startswith("{")
-    checked = F.when(opens_object & (plainly_valid | is_json(source)), parsed)
-    return evaluate_once(rows.withColumn(into, _parse(source, fields)), into, checked)
+    is_whole = _ends_at_first(source, "}") | is_json(source)
+    checked = F.when(opens_object & parsed[_CORRUPT].isNull() & is_whole, parsed)
+    return evaluate_once(rows.withColumn(into, _parse(readable, fields)), into, checked)
+
+
+def _empty_refused_objects(text: Column, outer_objects: int) -> Column:
+    """Empty the nested objects of the rare JSON text that repeats a key.
+
+    A variant cannot hold such an object. The parser would give up in the middle of it, and then
+    take its remaining keys for those of the top level.
+    """
+
+    def keep(token: Column, depth: Column) -> Column:
+        outermost_brace = (depth == outer_objects + 1) & token.isin("{", "}")
+        return F.when((depth <= outer_objects) | outermost_brace, token).otherwise("")
+
+    nests = F.substring_index(text, "{", outer_objects + 1) != text
+    refused = nests & F.try_parse_json(text).isNull() & is_json(text)
+    emptied = _rewrite(text, rf'{_STRING_TOKEN}|[{{}}]|[^"{{}}]++', "{}", keep)
+    return F.when(refused, emptied).otherwise(text)
+
+
+def _quote_fragile_values(text: Column) -> Column:
+    """In the rare object that needs it, turn numbers, arrays and objects into their own text."""
+
+    def quote(token: Column, depth: Column) -> Column:
+        mark = F.lit('"')
+        inner_string = F.regexp_replace(F.to_json(F.try_parse_json(token)), r'["\\]', r"\\$0")
+        return (
+            F.when((depth == 1) & token.rlike(r"\A[-\d]"), F.concat(mark, token, mark))
+            .when((depth == 2) & token.isin("[", "{"), F.concat(mark, token))
+            .when((depth == 2) & token.isin("]", "}"), F.concat(token, mark))
+            .when((depth >= 2) & token.startswith(mark), inner_string)
+            .otherwise(token)
+        )
+
+    quoted = _rewrite(text, rf"{_STRING_TOKEN}|[\w.+-]++|\S", "{}[]", quote)
+    return F.when(text.rlike(_FRAGILE_VALUE) & is_json(text), quoted).otherwise(text)
+
+
+def _rewrite(
+    text: Column, tokens: str, brackets: str, change: Callable[[Column, Column], Column]
+) -> Column:
+    """Change each token of valid JSON, given how many pairs of ``brackets`` it is in or part of."""
+
+    def add(so_far: Column, token: Column) -> Column:
+        depth = so_far["depth"] + token.isin(*brackets[::2]).cast("int")
+        return F.struct(
+            (depth - token.isin(*brackets[1::2]).cast("int")).alias("depth"),
+            F.concat(so_far["text"], change(token, depth)).alias("text"),
+        )
+
+    nothing = F.struct(F.lit(0).alias("depth"), F.lit("").alias("text"))
+    return F.aggregate(F.regexp_extract_all(text, F.lit(tokens), 0), nothing, add)["text"]
 
 
 def variants(names: Iterable[str]) -> dict[str, T.DataType]:
@@ -97,7 +160,8 @@ def json_number(value: Column) -> Column:
 def json_array_strings(text: Column) -> Column:
     """Give the string elements of a text that is a JSON array, else null."""
     is_whole = _ends_at_first(text, "]") | is_json(text)
-    elements = F.when(is_whole, F.try_parse_json(text).try_cast("array<variant>"))
+    readable = _empty_refused_objects(text, outer_objects=0)
+    elements = F.when(is_whole, F.try_parse_json(readable).try_cast("array<variant>"))
     return F.array_compact(F.transform(elements, json_string))
 
 

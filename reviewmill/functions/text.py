@@ -9,7 +9,7 @@ REPLACEMENT_CHARACTER = "\ufffd"
 
 _ASCII_WHITE_SPACE = " \t\n\x0b\f\r"
 _INTEGER = r"\A[+-]?\d+\z"
-_DECIMAL_NUMBER = r"\A[+-]?(?:\d++\.?\d*|\.\d+)(?:[eE][+-]?\d{1,3})?\z"
+_DECIMAL_NUMBER = r"\A[+-]?(?:\d++\.?\d*|\.\d+)(?:[eE][+-]?\d+)?\z"
 
 
 def decode_lossy(raw: Column) -> Column:
@@ -54,9 +54,10 @@ def parse_scalar(text: Column, kind: T.DataType) -> Column:
     """
     if isinstance(kind, T.BooleanType):
         return F.when(text.isin("true", "1"), True).when(text.isin("false", "0"), False)
-    shape = _INTEGER if isinstance(kind, T.IntegralType) else _DECIMAL_NUMBER
-    value = text.try_cast(kind)
-    valid = text.rlike(shape)
-    if isinstance(kind, T.DoubleType):
-        valid &= F.abs(value) < float("inf")
-    return F.when(valid, value)
+    if isinstance(kind, T.IntegralType):
+        return F.when(text.rlike(_INTEGER), text.try_cast(kind))
+    magnitude, value = F.abs(text.try_cast("double")), text.try_cast(kind)
+    if isinstance(kind, T.DecimalType):
+        # Rounding a number like 1e-999999999 as a decimal would build all of its digits.
+        value = F.when(magnitude == 0, F.lit(0).cast(kind)).otherwise(value)
+    return F.when(text.rlike(_DECIMAL_NUMBER) & (magnitude < float("inf")), value)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewmill import schemas
-from reviewmill.functions.strict_json import VARIANT, evaluate_once, with_json_object
+from reviewmill.functions.strict_json import evaluate_once, with_json_object
 from reviewmill.functions.text import decode_lossy, is_blank, null_blanks, parse_scalar
 from reviewmill.functions.times import REVIEW_LAYOUTS, parse_date, parse_instant
 from reviewmill.operators.listing import files_per_day
@@ -32,12 +32,7 @@ _SCALAR_COLUMNS = {
     for name, kind in REVIEW_COLUMNS.items()
     if kind != schemas.STRING and name not in DATE_COLUMNS
 }
-
-# As text, Spark would pass a price through a double and escape the emoji in an array.
-_EXACT_COLUMNS = ("keywords", "final_price", "sales_price")
-_LINE_FIELDS = {
-    name: VARIANT if name in _EXACT_COLUMNS else schemas.STRING for name in REVIEW_COLUMNS
-}
+_LINE_FIELDS = dict.fromkeys(REVIEW_COLUMNS, schemas.STRING)
 
 
 def repair_text(lines: DataFrame) -> DataFrame:
@@ -64,8 +59,7 @@ def check_lines(lines: DataFrame) -> DataFrame:
 @cache
 def written_value(name: str) -> Column:
     """Give a review column of a checked line as the text that the producer wrote."""
-    field = F.col(f"_fields.{name}")
-    return field.try_cast("string") if name in _EXACT_COLUMNS else field
+    return F.col(f"_fields.{name}")
 
 
 @cache

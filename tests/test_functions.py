@@ -64,12 +64,68 @@ def test_strict_json_matches_python(spark):
     assert {tuple(row) for row in judged.collect()} == {by_python(source) for source in texts}
 
 
+def nested_objects(count):
+    """Give objects with repeated keys at any depth, and each key's last value in compact form."""
+    random = Random(4)
+    scalars = ["7", "-0", "4.5", "4.50", "1e2", "0.00001", "12345678901234567890.5", "true", "null"]
+    strings = ["x", "}", '{"a":', "😀", "\\ud83d", '\\"\n']
+
+    def pairs(depth):
+        return [(random.choice("abc"), *value(depth)) for _ in range(random.randrange(5))]
+
+    def as_object(made):
+        written = " , ".join(f'"{key}" : {loose}' for key, loose, _ in made)
+        compact = ",".join(f'"{key}":{tight}' for key, _, tight in made)
+        return f"{{{written}}}", f"{{{compact}}}"
+
+    def value(depth):
+        kind = random.randrange(4 if depth else 2)
+        if kind == 0:
+            return (random.choice(scalars),) * 2
+        if kind == 1:
+            chosen = random.choice(strings)
+            return [json.dumps(chosen, ensure_ascii=way) for way in (random.random() < 0.5, False)]
+        made = pairs(depth - 1)
+        if kind == 2:
+            return as_object(made)
+        return f"[ {', '.join(p[1] for p in made)}]", f"[{','.join(p[2] for p in made)}]"
+
+    for _ in range(count):
+        made = pairs(3)
+        yield as_object(made)[0], {key: tight for key, _, tight in made}
+
+
+@pytest.mark.parametrize("typed", [True, False])
+def test_only_top_level_keys_count_and_values_keep_their_text(spark, typed):
+    def expected(compact):
+        if compact.startswith('"'):
+            return json.loads(compact)
+        return None if typed or compact == "null" else compact
+
+    objects = dict(nested_objects(1_500))
+    rows = frame(spark, "text string", [(source,) for source in objects])
+    fields = strict_json.variants("abc") if typed else dict.fromkeys("abc", schemas.STRING)
+    values = [F.col(f"parsed.{key}") for key in fields]
+    read = strict_json.with_json_object(rows, "text", fields, "parsed").where("parsed IS NOT NULL")
+    found = read.select("text", F.array(*(map(strict_json.json_string, values) if typed else values)))
+    assert dict(found.collect()) == {
+        source: [expected(last.get(key, "null")) for key in fields] for source, last in objects.items()
+    }
+
+
+def test_the_strings_of_an_array_survive_an_object_with_a_repeated_key(spark):
+    arrays = ['["a",{"k":1,"k":2},"}"]', '["a",{"k":1,"k":2}', '{"k":1,"k":2}']
+    assert evaluate(spark, "string", arrays, strict_json.json_array_strings) == [["a", "}"], None, None]
+
+
 @pytest.mark.parametrize(
     ("kind", "valid", "invalid"),
     [
         (schemas.INT, {"7": 7, "-2147483648": -(2**31)}, ["7.0", "2147483648", " 7", "1e2", "７"]),
         (schemas.DOUBLE, {"4.5": 4.5, "1.0E2": 100.0}, ["NaN", "Infinity", "5d", "1e999", "0x1p3"]),
         (schemas.PRICE, {"0.125": Decimal("0.13"), "-1e1": Decimal(-10)}, ["1,000", "1e16"]),
+        (schemas.DOUBLE, {"1e0001": 10.0, "1e-99999": 0.0}, ["1e99999999999"]),
+        (schemas.PRICE, {"1e0001": Decimal(10), "1e-999999999": Decimal(0)}, ["1e999999999"]),
         (schemas.BOOLEAN, {"true": True, "0": False}, ["TRUE", "yes", "2", "1.0"]),
     ],
 )
