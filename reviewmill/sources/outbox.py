@@ -2,29 +2,87 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from reviewmill.functions.times import local_date
+from reviewmill.schemas import DATE, extended
+from reviewmill.session import cached
 from reviewmill.sources.filesystem import Location
+from reviewmill.sources.tables import read_stream
 
 
 def append_new(
-    rows: DataFrame, path: str, key: Sequence[str], partition_by: Sequence[str] = ()
+    rows: DataFrame,
+    path: str,
+    key: Sequence[str],
+    partition_by: Sequence[str] = (),
+    dated_by: str | None = None,
 ) -> DataFrame:
     """Append the rows whose ``key`` the Parquet folder lacks, and return all that it holds.
 
     The folder itself is the record of what was written, so even a job commit that stopped half
     way is completed by the next run. Key columns must not be null.
+
+    ``dated_by`` names a timestamp that never changes for a key. The folder is then partitioned by
+    its ``month``, and only the stretch of time that ``rows`` cover is searched for their keys.
     """
+
+    def append(missing: DataFrame) -> None:
+        month = {"month": month_of(F.col(dated_by))} if dated_by else {}
+        writer = missing.withColumns(month).write.mode("append")
+        writer.partitionBy(*partition_by, *month).parquet(path)
+
+    if dated_by and Location(rows.sparkSession, path).exists():
+        with cached(rows.select("*")) as candidates:
+            append(unwritten(candidates, path, key, dated_by))
+    else:
+        append(unwritten(rows, path, key))
+    return read_output(rows.sparkSession, path, rows.schema)
+
+
+def unwritten(
+    rows: DataFrame, path: str, key: Sequence[str], dated_by: str | None = None
+) -> DataFrame:
+    """Keep the rows that :func:`append_new` would write, so as to spend no work on the others."""
     spark = rows.sparkSession
+    if not Location(spark, path).exists():
+        return rows
+    if dated_by is None:
+        stored = read_output(spark, path, rows.select(*key).schema)
+    else:
+        schema = extended(rows.select(*key, dated_by).schema, month=DATE)
+        stored = read_output(spark, path, schema).where(stretch_of(rows, dated_by))
+    return rows.join(stored, list(key), "left_anti").select(rows.columns)
+
+
+def stretch_of(rows: DataFrame, dated_by: str) -> Column:
+    """Tell whether a row of a dated output lies between the earliest and the latest of ``rows``."""
+    instant = F.unix_micros(dated_by)
+    first, last = (
+        F.timestamp_micros(F.lit(end).cast("bigint"))
+        for end in rows.agg(F.min(instant), F.max(instant)).first()
+    )
+    in_months = F.col("month").between(month_of(first), month_of(last))
+    return in_months & F.col(dated_by).between(first, last)
+
+
+def month_of(instant: Column) -> Column:
+    """Give the first day of an instant's month in UTC."""
+    return F.trunc(local_date(instant, "UTC"), "month")
+
+
+def read_output(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read an output folder, which is empty as long as nothing has been written."""
+    Location(spark, path).make_folder()
+    return spark.read.schema(schema).parquet(path).select(schema.names)
 
-    def stored() -> DataFrame:
-        return spark.read.schema(rows.schema).parquet(path).select(rows.columns)
 
-    missing = rows
-    if Location(spark, path).exists():
-        missing = rows.join(stored(), list(key), "left_anti").select(rows.columns)
-    missing.write.mode("append").partitionBy(*partition_by).parquet(path)
-    return stored()
+def follow_output(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read an output folder as a stream, even before anything has been written."""
+    Location(spark, path).make_folder()
+    return read_stream(spark, path, schema)
 
 
 def export(rows: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:

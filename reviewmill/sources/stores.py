@@ -1,17 +1,25 @@
 """The service's lasting data: the review table, its quarantine and the document store."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewmill import schemas
-from reviewmill.sources.versioned import Progress, Snapshot, VersionedTable, partition_values
+from reviewmill.session import cached
+from reviewmill.sources.versioned import MOST_FILTER_KEYS, Progress, Snapshot, VersionedTable
 
 DEFAULT_BUCKETS = 8
 
+_STORED_DOCUMENTS = schemas.extended(
+    schemas.DOCUMENTS, version=schemas.BIGINT, removed=schemas.BOOLEAN, bucket=schemas.INT
+)
+_MOST_UNCOMPACTED_WRITES = 100
+
 
 def review_table(spark: SparkSession, root: str) -> VersionedTable:
-    """Open the review table, partitioned by the landing day that each row came from."""
-    return VersionedTable(spark, root, schemas.REVIEWS, "load_day")
+    """Open the review table: partitioned by the landing day of each row, and sorted by its job."""
+    return VersionedTable(spark, root, schemas.REVIEWS, "load_day", "trim(job_id)")
 
 
 def line_quarantine(spark: SparkSession, output: str) -> VersionedTable:
@@ -19,47 +27,121 @@ def line_quarantine(spark: SparkSession, output: str) -> VersionedTable:
     return VersionedTable(spark, f"{output}/quarantine/lines", schemas.REJECTED_LINES, "load_day")
 
 
+class UpsertCounts(NamedTuple):
+    """What a write did to the store. A matched document that is equal throughout is not modified."""
+
+    matched: int
+    modified: int
+    inserted: int
+    removed: int
+    documents: int
+
+
 class DocumentStore:
-    """One statistics document per job, hashed into buckets so that a write touches few files.
+    """One statistics document per job.
+
+    A write appends the changed documents with a version, and a read takes each job's latest. The
+    store is compacted once outdated rows outnumber current ones, or after a hundred writes.
 
-    ``buckets`` applies to a new store; an existing one keeps the number it was created with.
-    Choose it so that a bucket holds about a gigabyte. Larger buckets are still written by many
-    tasks, but a small upsert rewrites more.
+    Jobs are hashed into buckets, so that a lookup opens few files. ``buckets`` applies to a new
+    store and to an explicit :meth:`compact`; otherwise a store keeps the number that it has.
     """
 
     def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
-        schema = schemas.extended(schemas.DOCUMENTS, bucket=schemas.INT)
-        self.table = VersionedTable(spark, root, schema, "bucket")
-        self._initial_buckets = buckets
+        self.table = VersionedTable(spark, root, _STORED_DOCUMENTS, "bucket", "job_id")
+        self._new_buckets = buckets
 
     def read(self) -> DataFrame:
         """Read every document."""
-        return self.table.read().drop("bucket")
+        snapshot = self.table.latest()
+        return _current(snapshot, snapshot.read())
 
     def lookup(self, jobs: DataFrame) -> DataFrame:
-        """Read the documents of the given jobs, opening only their buckets."""
+        """Read the documents of the given jobs. For a few jobs, only their files are opened."""
         snapshot = self.table.latest()
-        buckets = partition_values(self._with_bucket(jobs, snapshot), "bucket")
-        return snapshot.read(buckets).join(jobs, "job_id", "left_semi").drop("bucket")
+        wanted = jobs.select("job_id", _bucket(self._buckets(snapshot)))
+        few = wanted.limit(MOST_FILTER_KEYS + 1).collect() if snapshot.folders else []
+        if len(few) > MOST_FILTER_KEYS:
+            rows = snapshot.read()
+        else:
+            rows = snapshot.read([job.bucket for job in few], [job.job_id for job in few])
+        return _current(snapshot, rows).join(jobs, "job_id", "left_semi")
 
     def upsert(
         self,
         documents: DataFrame,
         remove_when: Column | None = None,
         progress: Progress | None = None,
-    ) -> None:
+    ) -> UpsertCounts:
         """Insert each document, or let it wholly replace its job's stored one.
 
         ``documents`` has one row per job. A row that meets ``remove_when`` takes the job out of
         the store instead.
         """
         snapshot = self.table.latest()
-        progress = {**(progress or {}), "buckets": self._buckets(snapshot)}
-        snapshot.upsert(self._with_bucket(documents, snapshot), ["job_id"], remove_when, progress)
+        buckets = self._buckets(snapshot)
+        with cached(_as_stored(documents, snapshot, buckets, remove_when)) as changes:
+            counts = self._count(changes, snapshot)
+            outdated = snapshot.progress.get("outdated", 0) + counts.matched + counts.removed
+            figures = {"buckets": buckets, "documents": counts.documents, "outdated": outdated}
+            snapshot = snapshot.append(changes, {**(progress or {}), **figures})
+        writes = snapshot.version - _compacted_version(snapshot)
+        if outdated > counts.documents or writes >= _MOST_UNCOMPACTED_WRITES:
+            self._rewrite(buckets)
+        return counts
+
+    def compact(self) -> None:
+        """Rewrite the store without its outdated rows."""
+        self._rewrite(self._new_buckets)
+
+    def _rewrite(self, buckets: int) -> None:
+        snapshot = self.table.latest()
+        rows = _as_stored(_current(snapshot, snapshot.read()), snapshot, buckets)
+        figures = {"buckets": buckets, "outdated": 0, "compacted": snapshot.version + 1}
+        snapshot.overwrite(rows, figures)
+
+    def _count(self, changes: DataFrame, snapshot: Snapshot) -> UpsertCounts:
+        content = F.xxhash64(F.to_json(F.struct(*schemas.DOCUMENTS.names)))
+        stored = self.lookup(changes.select("job_id")).select("job_id", content.alias("before"))
+        held, removed = F.col("before").isNotNull(), F.col("removed")
+        kinds = held & ~removed, (F.col("before") != content) & ~removed, ~held & ~removed
+        matched, modified, inserted, gone = (
+            changes.join(stored, "job_id", "left")
+            .agg(*map(F.count_if, (*kinds, held & removed)))
+            .first()
+        )
+        before = snapshot.progress.get("documents")
+        if before is None:
+            before = self.read().count() if snapshot.folders else 0
+        return UpsertCounts(matched, modified, inserted, gone, before + inserted - gone)
 
     def _buckets(self, snapshot: Snapshot) -> int:
-        return snapshot.progress.get("buckets", self._initial_buckets)
+        return snapshot.progress.get("buckets", self._new_buckets)
+
+
+def _bucket(buckets: int) -> Column:
+    return F.pmod(F.xxhash64("job_id"), F.lit(buckets)).cast("int").alias("bucket")
+
+
+def _as_stored(
+    documents: DataFrame, after: Snapshot, buckets: int, remove_when: Column | None = None
+) -> DataFrame:
+    return documents.select(
+        *schemas.DOCUMENTS.names,
+        F.lit(after.version + 1).cast("bigint").alias("version"),
+        (F.lit(False) if remove_when is None else remove_when).alias("removed"),
+        _bucket(buckets),
+    )
+
+
+def _compacted_version(snapshot: Snapshot) -> int:
+    return snapshot.progress.get("compacted", 1)
+
 
-    def _with_bucket(self, rows: DataFrame, snapshot: Snapshot) -> DataFrame:
-        bucket = F.pmod(F.xxhash64("job_id"), F.lit(self._buckets(snapshot)))
-        return rows.withColumn("bucket", bucket.cast("int"))
+def _current(snapshot: Snapshot, rows: DataFrame) -> DataFrame:
+    """Keep each job's latest row. Only the jobs written since the last compaction are compared."""
+    compacted, version = _compacted_version(snapshot), F.col("version")
+    if snapshot.version > compacted:
+        latest = rows.where(version > compacted).groupBy("job_id").agg(F.max(version).alias("last"))
+        rows = rows.join(latest, "job_id", "left").where("last IS NULL OR version = last")
+    return rows.where(~F.col("removed").eqNullSafe(True)).select(schemas.DOCUMENTS.names)

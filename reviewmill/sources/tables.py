@@ -5,9 +5,11 @@ from pyspark.sql.types import StructType
 
 from reviewmill import schemas
 from reviewmill.sources.filesystem import Location
+from reviewmill.sources.stores import DocumentStore, review_table
 
 # Spark does not cut a file into splits smaller than this.
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+_STORES = {"reviews": ("reviews", review_table), "stored_documents": ("documents", DocumentStore)}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -16,8 +18,17 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """Read table ``name`` of a data folder, through :func:`read_spread` if ``spread`` is set."""
+    """Read table ``name`` of a data folder, through :func:`read_spread` if ``spread`` is set.
+
+    The reviews and the documents may also be what the load keeps: a review table or a document
+    store, either in place of the Parquet table or, without one, as ``reviews`` or ``documents``.
+    """
     path, schema = table_path(data_dir, name), schemas.TABLES[name]
+    if name in _STORES:
+        folder, open_store = _STORES[name]
+        root = path if Location(spark, path).exists() else f"{data_dir}/{folder}"
+        if Location(spark, f"{root}/commits").exists():
+            return open_store(spark, root).read()
     return read_spread(spark, path, schema) if spread else spark.read.schema(schema).parquet(path)
 
 
@@ -37,8 +48,12 @@ def read_spread(spark: SparkSession, path: str, schema: StructType) -> DataFrame
 def read_stream(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Follow a folder of Parquet files, oldest first. A single file is a stream of one batch."""
+    """Follow a folder of Parquet files, oldest first. A single file is a stream of one batch.
+
+    Sub-folders are read too. Their names count only for ``load_day``, if the schema has it.
+    """
     reader = spark.readStream.schema(schema)
+    reader = reader.option("recursiveFileLookup", "load_day" not in schema.names)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if Location(spark, path).is_file():

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from reviewmill import schemas
-from reviewmill.sources.outbox import append_new
+from reviewmill.session import cached
+from reviewmill.sources.outbox import append_new, unwritten
 from reviewmill.sources.tables import read_spread, read_stream
 
 # The names under which the other services know the two topics.
@@ -102,6 +103,16 @@ def open_topic(spark: SparkSession, address: str) -> Topic:
     return KafkaTopic(spark, servers, name)
 
 
+def publish_new(topic: Topic, messages: DataFrame, sent_path: str) -> None:
+    """Send the messages whose id is not yet recorded at ``sent_path``, and then record it.
+
+    Only a stop between the two steps can make a topic get a message twice.
+    """
+    with cached(unwritten(messages, sent_path, ["message_id"])) as unsent:
+        topic.publish(unsent)
+        unsent.select("message_id").write.mode("append").parquet(sent_path)
+
+
 def from_kafka(records: DataFrame) -> DataFrame:
     """Rename the Kafka source's columns to those of a topic record."""
     ids = F.filter("headers", lambda header: header["key"] == "message_id")

@@ -29,6 +29,11 @@ from reviewmill.sources.filesystem import Location
 
 Progress = Mapping[str, Any]
 
+# So many keys are fetched and written into a scan's filter. With more, most files hold one anyway.
+MOST_FILTER_KEYS = 200
+
+_SORT_KEY = "sort_key"
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another writer changed the table first. Nothing was committed; run the job again."""
@@ -36,12 +41,17 @@ class ConcurrentWriteError(RuntimeError):
 
 @dataclass(frozen=True)
 class VersionedTable:
-    """A table at ``root``, partitioned by a column with few values, such as a day."""
+    """A table at ``root``, partitioned by a column with few values, such as a day.
+
+    Each file also stores ``sort_key``, an SQL expression that gives text, and is sorted by it. A
+    read of a few keys then skips the files and pages of all others.
+    """
 
     spark: SparkSession
     root: str
     schema: StructType
     partition_column: str
+    sort_key: str = "string(NULL)"
 
     def latest(self) -> "Snapshot":
         """Return the current version. A table that was never written is empty, at version 0."""
@@ -63,6 +73,33 @@ class VersionedTable:
         """Read the current version."""
         return self.latest().read()
 
+    def draft(self, rows: DataFrame, set_aside: Column) -> tuple[list[str], DataFrame]:
+        """Write rows once, without a shuffle, for a later commit to adopt.
+
+        Return the partition folders, and as read back the rows that were ``set_aside`` instead.
+        """
+        name, column = uuid.uuid4().hex, self.partition_column
+        labelled = rows.withColumn("write", F.when(set_aside, f"{name}-aside").otherwise(name))
+        self.write_sorted(labelled, f"{self.root}/data", "write", column)
+        aside = self.scan(self.partition_folders(f"write={name}-aside"), rows.schema)
+        return self.partition_folders(f"write={name}"), aside
+
+    def write_sorted(self, rows: DataFrame, path: str, *folders: str) -> None:
+        """Add files below ``path``, in one level of folders for each of the given columns."""
+        keyed = rows.withColumn(_SORT_KEY, F.expr(self.sort_key))
+        writer = keyed.sortWithinPartitions(*folders, _SORT_KEY).write
+        writer.mode("append").partitionBy(*folders).parquet(path)
+
+    def scan(self, folders: Collection[str], schema: StructType) -> DataFrame:
+        """Read the given columns of partition folders."""
+        data = f"{self.root}/data"
+        if not folders:
+            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+            return self.spark.range(0).select(nulls).where(F.lit(False))
+        reader = self.spark.read.schema(extended(schema, write=STRING))
+        paths = [f"{data}/{name}" for name in sorted(folders)]
+        return reader.option("basePath", data).parquet(*paths).select(schema.names)
+
     def commit_file(self, version: int) -> Location:
         """Locate the file that defines ``version``."""
         return Location(self.spark, f"{self.root}/commits/{version:012d}.json")
@@ -92,46 +129,76 @@ class Snapshot:
     folders: list[str]
     progress: Progress
 
-    def read(self, partitions: Iterable[Any] | None = None) -> DataFrame:
-        """Read all rows, or only those of the given partition values."""
-        return self._scan(self.folders if partitions is None else self._folders_of(partitions))
+    def read(
+        self, partitions: Iterable[Any] | None = None, keys: Sequence[str] | None = None
+    ) -> DataFrame:
+        """Read all rows, or only those of the given partition values and sort keys."""
+        table = self.table
+        folders = self.folders if partitions is None else folders_of(self.folders, partitions)
+        if keys is None:
+            return table.scan(folders, table.schema)
+        rows = table.scan(folders, extended(table.schema, **{_SORT_KEY: STRING}))
+        # Only the test of the stored key reaches Parquet. Files that lack the column pass it.
+        stored = F.col(_SORT_KEY).isin(keys) | F.col(_SORT_KEY).isNull()
+        return rows.where(stored & F.expr(table.sort_key).isin(keys)).drop(_SORT_KEY)
+
+    def read_at_least(self, keys: DataFrame) -> DataFrame:
+        """Read the rows whose sort key is in a one-column table; all rows if there are many."""
+        few = [key for (key,) in keys.limit(MOST_FILTER_KEYS + 1).collect()]
+        return self.read(keys=few if len(few) <= MOST_FILTER_KEYS else None)
 
     def changed_since(self, version: int) -> DataFrame:
         """Read the rows of all folders that were added or dropped after ``version``."""
-        return self._scan(set(self.folders) ^ set(self.table.at(version).folders))
+        changed = set(self.folders) ^ set(self.table.at(version).folders)
+        return self.table.scan(changed, self.table.schema)
 
     def append(self, rows: DataFrame, progress: Progress | None = None) -> "Snapshot":
         """Add rows."""
-        return self._commit(rows, self.folders, progress)
+        return self.replace(rows, [], progress)
 
-    def overwrite(self, rows: DataFrame) -> "Snapshot":
+    def overwrite(self, rows: DataFrame, progress: Progress | None = None) -> "Snapshot":
         """Make ``rows`` the whole table."""
-        return self._commit(rows, [], None)
+        return self.replace(rows, self.partitions(), progress)
 
     def replace(
-        self, rows: DataFrame, partitions: Iterable[Any], progress: Progress | None = None
-    ) -> "Snapshot":
-        """Drop the given partitions and add ``rows``, as one change."""
-        return self._commit(rows, set(self.folders) - self._folders_of(partitions), progress)
-
-    def upsert(
         self,
         rows: DataFrame,
-        key: Sequence[str],
-        remove_when: Column | None = None,
+        partitions: Iterable[Any],
         progress: Progress | None = None,
+        drafted: Iterable[str] = (),
     ) -> "Snapshot":
-        """Let each row replace the one with its key, or remove it if it meets ``remove_when``.
+        """Drop the given partitions and add ``rows`` and any drafted folders, as one change."""
+        table, write = self.table, f"write={uuid.uuid4().hex}"
+        # Rebalancing gives a small partition one file and splits a large one over many tasks.
+        arranged = rows.select(table.schema.names).hint("rebalance", table.partition_column)
+        table.write_sorted(arranged, f"{table.root}/data/{write}", table.partition_column)
+        return self.adopt([*drafted, *table.partition_folders(write)], partitions, progress)
+
+    def adopt(
+        self, written: Iterable[str], partitions: Iterable[Any], progress: Progress | None = None
+    ) -> "Snapshot":
+        """Drop the given partitions and add folders that are written already, as one change."""
+        table, kept = self.table, set(self.folders) - set(folders_of(self.folders, partitions))
+        content = {
+            "folders": sorted([*kept, *written]),
+            "progress": {**self.progress, **(progress or {})},
+        }
+        try:
+            table.commit_file(self.version + 1).create_text(json.dumps(content))
+        except FileExistsError as error:
+            raise ConcurrentWriteError(f"{table.root} is past version {self.version}") from error
+        return Snapshot(table, self.version + 1, **content)
+
+    def upsert(self, rows: DataFrame, key: Sequence[str]) -> "Snapshot":
+        """Let each row replace the one with its key.
 
         A key must always fall in the same partition; only the touched partitions are rewritten.
         """
         with cached(rows) as changes:
-            touched = partition_values(changes, self.table.partition_column)
-            if not touched and progress is None:
+            if not (touched := partition_values(changes, self.table.partition_column)):
                 return self
             kept = without_keys(self.read(touched), changes, key)
-            written = changes if remove_when is None else changes.where(~remove_when)
-            return self.replace(kept.union(written.select(kept.columns)), touched, progress)
+            return self.replace(kept.union(changes.select(kept.columns)), touched)
 
     def compact(self) -> "Snapshot":
         """Rewrite the partitions that appends have spread over several folders."""
@@ -139,35 +206,22 @@ class Snapshot:
         scattered = [value for value, folders in counts.items() if folders > 1]
         return self.replace(self.read(scattered), scattered) if scattered else self
 
-    def _folders_of(self, partitions: Iterable[Any]) -> set[str]:
-        wanted = {str(value) for value in partitions}
-        return {name for name in self.folders if _partition_value(name) in wanted}
+    def partitions(self) -> set[str]:
+        """List the partition values that have rows."""
+        return set(map(_partition_value, self.folders))
 
-    def _scan(self, folders: Collection[str]) -> DataFrame:
-        spark, schema, data = self.table.spark, self.table.schema, f"{self.table.root}/data"
-        if not folders:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            return spark.range(0).select(nulls).where(F.lit(False))
-        reader = spark.read.schema(extended(schema, write=STRING))
-        paths = [f"{data}/{name}" for name in sorted(folders)]
-        return reader.option("basePath", data).parquet(*paths).select(schema.names)
 
-    def _commit(
-        self, rows: DataFrame, kept: Collection[str], progress: Progress | None
-    ) -> "Snapshot":
-        table, write = self.table, f"write={uuid.uuid4().hex}"
-        # Rebalancing gives a small partition one file and splits a large one over many tasks.
-        arranged = rows.select(table.schema.names).hint("rebalance", table.partition_column)
-        arranged.write.partitionBy(table.partition_column).parquet(f"{table.root}/data/{write}")
-        content = {
-            "folders": sorted([*kept, *table.partition_folders(write)]),
-            "progress": {**self.progress, **(progress or {})},
-        }
-        try:
-            table.commit_file(self.version + 1).create_text(json.dumps(content))
-        except FileExistsError as error:
-            raise ConcurrentWriteError(f"{table.root} is past version {self.version}") from error
-        return Snapshot(table, self.version + 1, **content)
+def folders_of(folders: Iterable[str], partitions: Iterable[Any]) -> list[str]:
+    """Pick the folders that hold the given partition values."""
+    wanted = {str(value) for value in partitions}
+    return sorted(name for name in folders if _partition_value(name) in wanted)
+
+
+def fingerprints(rows: DataFrame, column: str, *identity: str) -> dict[str, str]:
+    """Sum up the rows of each day as a text that changes with them, but not with their order."""
+    digest = F.sum(F.xxhash64(*identity).cast("decimal(38, 0)"))
+    summed = rows.groupBy(F.col(column).cast("string")).agg(F.concat_ws(":", F.count("*"), digest))
+    return {day: fingerprint for day, fingerprint in summed.collect() if day is not None}
 
 
 def partition_values(rows: DataFrame, column: str) -> list[Any]:

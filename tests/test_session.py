@@ -1,5 +1,6 @@
 """Scratch space and parallel steps."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -14,6 +15,15 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(folder in path for path in rows.inputFiles())
 
 
+def test_scratch_tables_go_with_their_block_and_nothing_else_does(spark):
+    with session.Scratch(spark) as scratch:
+        table = scratch.table(spark.range(5))
+        files = [Path(path.removeprefix("file:")) for path in table.inputFiles()]
+        assert files and all(path.exists() for path in files)
+        kept = session.checkpointed(table)
+    assert kept.count() == 5 and not any(path.exists() for path in files)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     named = SimpleNamespace(sparkContext=context, conf={session.CHECKPOINT_DIR: "hdfs:///scratch"})

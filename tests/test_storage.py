@@ -1,15 +1,17 @@
 """Versioned tables, the document store, outboxes and topics."""
 
+import re
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from reviewmill import schemas
 from reviewmill.sources import topics
-from reviewmill.sources.outbox import append_new
-from reviewmill.sources.stores import DocumentStore
+from reviewmill.sources.outbox import append_new, unwritten
+from reviewmill.sources.stores import DocumentStore, UpsertCounts, review_table
 from reviewmill.sources.versioned import ConcurrentWriteError, VersionedTable
-from tests.builders import at, document, frame, rows_of
+from tests.builders import at, document, final_plan, frame, rows_of
 
 SCHEMA = schemas.struct_of(day=schemas.STRING, n=schemas.INT)
 FIRST_ROWS = [("007", 1), ("a/b=c%", 2), ("kept", 3)]
@@ -75,6 +77,54 @@ def test_an_upsert_replaces_whole_documents_and_spares_other_buckets(spark, outp
     ]
 
 
+def test_a_small_upsert_rewrites_nothing_and_reports_what_it_did(spark, output):
+    def write(numbers, count, remove_when=None):
+        rows = [document(f"job{n}", [("01", count)]) for n in numbers]
+        return store.upsert(frame(spark, schemas.DOCUMENTS, rows), remove_when)
+
+    store = DocumentStore(spark, output)
+    assert write(range(1_600), 1) == UpsertCounts(0, 0, 1_600, 0, 1_600)
+    assert write(range(1_580, 1_610), 2) == UpsertCounts(20, 20, 10, 0, 1_610)
+    assert store.table.latest().changed_since(1).count() == 30
+    gone = F.col("job_id").isin("job0", "job9999")
+    assert write([0, 1_609, 9_999], 2, gone) == UpsertCounts(1, 0, 0, 1, 1_609)
+
+    totals = sorted((f"job{n}", [1 + (n >= 1_580)]) for n in range(1, 1_610))
+    assert rows_of(store.read(), "job_id", "monthly_stats.total_reviews") == totals
+    DocumentStore(spark, output, buckets=3).compact()
+    assert (len(store.table.latest().folders), store.table.read().count()) == (3, 1_609)
+    assert rows_of(store.read(), "job_id", "monthly_stats.total_reviews") == totals
+    assert store.lookup(frame(spark, "job_id string", [("job0",), ("job5",)])).count() == 1
+
+
+def test_a_store_compacts_itself_once_most_of_its_rows_are_outdated(spark, output):
+    store = DocumentStore(spark, output)
+    for count in range(3):
+        store.upsert(frame(spark, schemas.DOCUMENTS, [document("a", [("01", count)])]))
+    assert rows_of(store.table.read(), "monthly_stats.total_reviews") == [([2],)]
+
+
+def test_a_filter_on_a_few_jobs_reaches_the_parquet_scan(spark, output, capsys):
+    rows = [{"job_id": job_id, "load_day": "1"} for job_id in ("a", " a ", "a\t", "b", None)]
+    snapshot = review_table(spark, output).latest().append(frame(spark, schemas.REVIEWS, rows))
+    few = snapshot.read_at_least(frame(spark, "job_id string", [("a",)]))
+    few.explain("formatted")
+    assert "EqualTo(sort_key,a)" in capsys.readouterr().out
+    assert rows_of(few, "job_id") == [(" a ",), ("a",)]
+    assert snapshot.read_at_least(spark.range(999).select(F.col("id").cast("string"))).count() == 5
+
+
+def test_a_dated_outbox_searches_only_the_months_of_the_new_rows(spark, output):
+    def dated(*days):
+        return frame(spark, "n int, at timestamp", [(day, at(day * 86_400)) for day in days])
+
+    append_new(dated(0, 100), output, ["n"], dated_by="at")
+    missing = unwritten(dated(100, 101), output, ["n"], "at")
+    assert re.search(r"PartitionFilters: .*month#\d+ >= 2025-06-01", final_plan(missing))
+    stored = append_new(dated(100, 101), output, ["n"], dated_by="at")
+    assert rows_of(stored, "n") == [(0,), (100,), (101,)]
+
+
 def test_an_outbox_takes_each_key_once(spark, output):
     append_new(frame(spark, SCHEMA, [("a", 1)]), output, ["n"], ["day"])
     stored = append_new(frame(spark, SCHEMA, [("changed", 1), ("b", 2)]), output, ["n"], ["day"])
