@@ -8,8 +8,9 @@ from reviewmill.functions.text import or_none, or_unknown
 from reviewmill.functions.times import iso_local, iso_zoned
 from reviewmill.operators.waits import FAILED, TIMED_OUT
 
-# The wording of the two kinds of alert, and the prefix that marks a scheduler task as a wait.
+# The wording of the alerts, and the prefix that marks a scheduler task as a wait.
 STAGE_ALERT = "Job %s failed at %s step"
+LOAD_ALERT = "The load that %s run %s asked for job %s failed: %s"
 CHAT_HEADING = "🚨 Task Failure"
 WAIT_TASK_PREFIX = "wait_"
 
@@ -20,6 +21,13 @@ def failure_alerts(outcomes: DataFrame) -> DataFrame:
     return outcomes.where(F.col("outcome").isin(FAILED, TIMED_OUT)).withColumn("message", message)
 
 
+def load_alerts(outcomes: DataFrame) -> DataFrame:
+    """Keep the load triggers that failed and add the ``message`` for their caller."""
+    caller = F.col("source_dag"), or_none(F.col("dag_run_id"))
+    message = F.format_string(LOAD_ALERT, *caller, "job_id", "failure")
+    return outcomes.where(F.col("failure").isNotNull()).withColumn("message", message)
+
+
 def chat_alerts(task_failures: DataFrame, heading: str = CHAT_HEADING) -> DataFrame:
     """Render each task failure as ``content``, and as the JSON ``body`` that a webhook takes."""
     step = F.replace(F.col("task_id"), F.lit(WAIT_TASK_PREFIX))

@@ -62,21 +62,23 @@ def load_reconciliation(landed: DataFrame, stored: DataFrame) -> DataFrame:
     return _compare(with_trimmed_job(landed), with_trimmed_job(stored), ["load_day", "job_id"])
 
 
-def review_day_losses(landed: DataFrame, stored: DataFrame, days: list[str]) -> DataFrame:
-    """Show what loading each of ``days`` by review date would delete and not bring back.
+def review_day_losses(deleted: DataFrame, remaining: DataFrame) -> DataFrame:
+    """Count the stored rows that a backfill by review date deletes, per day that deletes them.
 
-    That rule deletes every stored row written on the day, but the day's folder holds only the
-    reviews that were crawled on it. Each day is judged on its own, against the table as it is.
+    A review is lost if no row of the table as the backfill leaves it, ``remaining``, has its id.
     """
-    deleted = stored.where(F.col("yyyymmdd").isin(days)).withColumn("load_day", F.col("yyyymmdd"))
+    day, identified = F.col("load_day"), F.col("review_id").isNotNull()
+    # After the tally a review has one row per day at most, and a null day if it remains.
+    remains = F.bool_or(day.isNull()).over(Window.partitionBy("review_id"))
     return (
-        _compare(landed, deleted, ["load_day"])
-        .where(F.col("stored_rows") > 0)
-        .select(
-            "load_day",
-            F.col("stored_rows").alias("deleted_rows"),
-            F.col("extra_reviews").alias("lost_reviews"),
-        )
+        deleted.select("review_id", F.col("yyyymmdd").alias("load_day"))
+        .unionByName(remaining.select("review_id"), allowMissingColumns=True)
+        .groupBy("review_id", "load_day")
+        .count()
+        .withColumn("lost", identified & ~remains)
+        .where(day.isNotNull())
+        .groupBy("load_day")
+        .agg(F.sum("count").alias("deleted_rows"), F.count_if("lost").alias("lost_reviews"))
     )
 
 

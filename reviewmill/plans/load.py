@@ -1,6 +1,6 @@
 """The load job: load the triggered landing days, then refresh the triggered jobs' documents."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from enum import StrEnum
 
@@ -9,23 +9,28 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewmill.functions.times import clock_text
-from reviewmill.operators import documents, handoffs, listing, parsing
+from reviewmill.operators import alerts, documents, handoffs, parsing
+from reviewmill.operators.skew import split_join
 from reviewmill.schemas import STRING, struct_of
 from reviewmill.session import cached, run_independently
 from reviewmill.sources.filesystem import Location
 from reviewmill.sources.landing import Landing
-from reviewmill.sources.outbox import append_new
-from reviewmill.sources.stores import DocumentStore, line_quarantine
+from reviewmill.sources.outbox import append_new, month_of
+from reviewmill.sources.stores import DocumentStore, UpsertCounts, line_quarantine
 from reviewmill.sources.versioned import (
     Progress,
     Snapshot,
     VersionedTable,
+    fingerprints,
+    folders_of,
     partition_values,
     publish_report,
 )
 
 LOADED, SKIPPED, OVER_BUDGET = "loaded", "skipped", "over_budget"
 
+_FILE_IDENTITY = ("object_key", "size_bytes", "last_modified")
+
 
 class ReplaceBy(StrEnum):
     """Which stored rows make way when a day is loaded."""
@@ -53,11 +58,23 @@ DEFAULT_RULES = LoadRules()
 
 
 @dataclass(frozen=True)
-class LoadResult:
-    """``load_status`` per ``load_day``, and the final store with new documents ``refreshed``."""
+class Refresh:
+    """What became of the documents that were asked for.
 
-    days: DataFrame
+    ``jobs`` has each job's review count ``cnt`` and whether its document was ``accepted``.
+    ``documents`` is the whole store, with the new ones marked ``refreshed``.
+    """
+
+    jobs: DataFrame
     documents: DataFrame
+    counts: UpsertCounts
+
+
+@dataclass(frozen=True)
+class LoadResult(Refresh):
+    """A refresh, and in ``days`` the ``load_status`` per ``load_day`` that came before it."""
+
+    days: DataFrame
 
 
 def run_load(
@@ -74,13 +91,13 @@ def run_load(
     A day without data files is skipped, but its jobs are still refreshed from what the table
     holds. A day over the error budget changes nothing and refreshes nothing. Reports and
     quarantined input go below ``output``. Run again with the same ``output``, the job loads only
-    the days that it has not finished or that have gained triggers since.
+    the days that it has not finished or whose triggers have changed since.
     """
     spark = table.spark
     normalized = handoffs.normalize_triggers(triggers)
     rejected = normalized.where("rejected").drop("load_day", "rejected")
     # Days are the only thing fetched from the cluster, here and in load_days.
-    days = dict(listing.triggered_days(triggers).collect())
+    days = fingerprints(normalized, "load_day", "trigger_id", "logical_ts", "job_id")
     statuses, _ = run_independently(
         spark,
         lambda: load_days(landing, days, table, output, rules),
@@ -88,97 +105,148 @@ def run_load(
     )
     served_days = [day for day, status in statuses.items() if status != OVER_BUDGET]
     jobs = handoffs.requested_jobs(normalized.where(F.col("load_day").isin(served_days)))
-    report, stored = run_independently(
+    report, refresh = run_independently(
         spark,
         lambda: publish_report(day_report(spark, statuses), f"{output}/day_report", "load_status"),
-        lambda: refresh_documents(table.read(), jobs, store, output, clock),
+        lambda: refresh_documents(table.latest().read_at_least(jobs), jobs, store, output, clock),
     )
-    return LoadResult(report, stored)
+    return LoadResult(**vars(refresh), days=report)
+
+
+def answer_callers(triggers: DataFrame, result: LoadResult, output: str) -> DataFrame:
+    """Write how the load ended for each trigger, and once only an alert for each that failed.
+
+    The ``failure`` is ``invalid_time``, ``over_budget`` or ``empty_document``, whichever comes
+    first. A skipped day alone is none. A rerun brings the outcomes of its triggers up to date.
+    """
+    # The day report has one row per date, so the calendar bounds what is broadcast.
+    dated = handoffs.normalize_triggers(triggers).join(F.broadcast(result.days), "load_day", "left")
+    failure = (
+        F.when(F.col("rejected"), "invalid_time")
+        .when(F.col("load_status") == OVER_BUDGET, OVER_BUDGET)
+        .when(~F.col("accepted"), "empty_document")
+    )
+    outcomes = split_join(dated, result.jobs, "job_id", ["trigger_id"], how="left").select(
+        *("trigger_id", "dag_run_id", "source_dag", "job_id", "load_day", "load_status"),
+        failure.alias("failure"),
+        "logical_ts",
+        month_of(F.col("logical_ts")).alias("month"),
+    )
+    table = VersionedTable(triggers.sparkSession, f"{output}/outcomes", outcomes.schema, "month")
+    written = table.latest().upsert(outcomes, ["trigger_id"]).read().drop("month")
+    append_new(alerts.load_alerts(written), f"{output}/alerts", ["trigger_id"], (), "logical_ts")
+    return written.drop("logical_ts")
 
 
 def load_days(
     landing: Landing,
-    days: Mapping[str, int],
+    days: Mapping[str, int | str],
     table: VersionedTable,
     output: str,
     rules: LoadRules = DEFAULT_RULES,
 ) -> dict[str, str]:
     """Load landing days into the review table as one change, and return each day's status.
 
-    The lines are parsed once and counted against the error budget before the table is touched.
+    The lines are parsed and written once, as a draft. They are counted against the error budget
+    there, and the table then adopts the days that pass.
 
-    ``days`` gives each day a number that identifies the request for it. The table remembers which
+    ``days`` gives each day a value that identifies the request for it. The table remembers which
     requests of this ``output`` it has served, so a restart neither reads nor appends them again.
+    Nor is a day read again if its files are those that were refused, or those that the table holds.
     """
     snapshot, writer = table.latest(), Location(table.spark, output).canonical()
-    served = snapshot.progress.get(writer, {})
+    quarantine = line_quarantine(table.spark, output).latest()
+    served, held = (snapshot.progress.get(name, {}) for name in (writer, "held_files"))
+    refused = quarantine.progress.get("refused_files", {})
+    by_folder = ReplaceBy(rules.replace_by) is ReplaceBy.FOLDER
     waiting = sorted(day for day, request in days.items() if served.get(day) != request)
-    statuses = dict.fromkeys(days, LOADED) | dict.fromkeys(waiting, SKIPPED)
+    statuses = dict.fromkeys(days, LOADED)
     if not waiting:
         return statuses
 
-    with cached(parsing.parse_lines(landing.lines(waiting))) as parsed:
-        budget = parsing.enforce_error_budget(landing.manifest(waiting), parsed, rules.error_budget)
-        passed = dict(budget.select("load_day", "within_budget").collect())
-        loadable = sorted(day for day in passed if passed[day])
-        rejects = parsing.rejected_lines(parsed).where(F.col("load_day").isin(list(passed)))
-        line_quarantine(table.spark, output).latest().replace(rejects, passed)
-        if loadable:
-            landed = parsing.project_reviews(parsed).where(F.col("load_day").isin(loadable))
-            progress = {writer: served | {day: days[day] for day in loadable}}
-            reload_days(snapshot, landed, loadable, rules.replace_by, progress)
-    return statuses | {day: LOADED if passed[day] else OVER_BUDGET for day in passed}
-
-
-def reload_days(
-    snapshot: Snapshot,
-    landed: DataFrame,
-    days: list[str],
-    replace_by: ReplaceBy,
-    progress: Progress | None = None,
-) -> Snapshot:
-    """Delete and append for all ``days`` at once, as if they were taken in ascending order."""
-    if ReplaceBy(replace_by) is ReplaceBy.FOLDER:
-        return snapshot.replace(landed, days, progress)
-    deleted = written_on(days)
-    touched = partition_values(snapshot.read().where(deleted), "load_day")
-    kept = snapshot.read(touched).where(~deleted)
-    # A landed row is deleted only by a day that comes after its own folder.
-    appended = landed.where(~(deleted & (F.col("yyyymmdd") > F.col("load_day"))))
-    return snapshot.replace(kept.unionByName(appended), touched, progress)
-
-
-def written_on(days: list[str]) -> Column:
+    with landing.pinned(waiting) as listed:
+        files, unread = fingerprints(listed.manifest(waiting), "load_day", *_FILE_IDENTITY), []
+        for day in waiting:
+            if day not in files:
+                statuses[day] = SKIPPED
+            elif refused.get(day) == [files[day], rules.error_budget]:
+                statuses[day] = OVER_BUDGET
+            elif not by_folder or held.get(day) != [files[day], folders_of(snapshot.folders, [day])]:
+                unread.append(day)
+        if not unread:
+            return statuses
+        # Whether these rows stay depends on which other days pass, so they wait with the rejects.
+        undecided = F.lit(False) if by_folder else _deleted_by_later_day(unread)
+        parsed = parsing.parse_lines(listed.lines(unread))
+        drafted, aside = table.draft(parsed, ~parsing.is_good() | undecided)
+
+    rejects = parsing.rejected_lines(aside)
+    malformed = dict(rejects.groupBy("load_day").count().collect())
+    passed = [day for day in unread if malformed.get(day, 0) < rules.error_budget]
+    failed = {day: [files[day], rules.error_budget] for day in unread if day not in passed}
+    quarantine.replace(rejects, unread, {"refused_files": refused | failed})
+
+    progress = {writer: served | {day: days[day] for day in passed}}
+    if passed and by_folder:
+        held = held | {day: [files[day], folders_of(drafted, [day])] for day in passed}
+        snapshot.adopt(folders_of(drafted, passed), passed, progress | {"held_files": held})
+    elif passed:
+        _replace_review_days(snapshot, drafted, parsing.project_reviews(aside), passed, progress)
+    return statuses | dict.fromkeys(failed, OVER_BUDGET)
+
+
+def _replace_review_days(
+    snapshot: Snapshot, drafted: list[str], undecided: DataFrame, days: list[str], progress: Progress
+) -> None:
+    """Rewrite the partitions that hold reviews written on ``days``, and add the landed rows."""
+    touched = partition_values(snapshot.read().where(written_on(days)), "load_day")
+    remaining = after_review_day_reload(snapshot.read(touched), undecided, days)
+    snapshot.replace(remaining, touched, progress, folders_of(drafted, days))
+
+
+def after_review_day_reload(stored: DataFrame, landed: DataFrame, days: list[str]) -> DataFrame:
+    """Give the rows that remain if each of ``days`` in turn deletes by review date and appends."""
+    appended = landed.where(F.col("load_day").isin(days) & ~_deleted_by_later_day(days))
+    return stored.where(~written_on(days)).unionByName(appended)
+
+
+def _deleted_by_later_day(days: Collection[str]) -> Column:
+    return written_on(days) & (F.col("yyyymmdd") > F.col("load_day"))
+
+
+def written_on(days: Collection[str]) -> Column:
     """Tell whether a review's own date is one of ``days``; never for a review without one."""
-    return F.col("yyyymmdd").isNotNull() & F.col("yyyymmdd").isin(days)
+    return F.col("yyyymmdd").isNotNull() & F.col("yyyymmdd").isin(list(days))
 
 
 def load_everything(landing: Landing, table: VersionedTable, output: str) -> DataFrame:
     """Rebuild the review table from all data files, without an error budget, and read it back."""
-    quarantine = line_quarantine(table.spark, output)
-    with cached(parsing.parse_lines(landing.lines())) as parsed:
-        run_independently(
-            table.spark,
-            lambda: quarantine.latest().overwrite(parsing.rejected_lines(parsed)),
-            lambda: table.latest().overwrite(parsing.project_reviews(parsed)),
-        )
-    return table.read()
+    snapshot = table.latest()
+    with landing.pinned() as listed:
+        drafted, aside = table.draft(parsing.parse_lines(listed.lines()), ~parsing.is_good())
+    line_quarantine(table.spark, output).latest().overwrite(parsing.rejected_lines(aside))
+    return snapshot.adopt(drafted, snapshot.partitions()).read()
 
 
 def refresh_documents(
     reviews: DataFrame, jobs: DataFrame, store: DocumentStore, output: str, clock: str | None = None
-) -> DataFrame:
-    """Upsert the documents of ``jobs`` and return the whole store, marking those ``refreshed``.
+) -> Refresh:
+    """Build and upsert the documents of ``jobs``.
 
     A document without statistics is refused, and whatever is stored for its job stays. The report
     below ``output`` tells for each job whether its document was accepted.
     """
+    accepted, count = documents.has_statistics(), F.zeroifnull(documents.list_total("monthly"))
     with cached(documents.job_documents(reviews, jobs, clock_text(clock))) as built:
-        store.upsert(built.where(documents.has_statistics()))
-        verdicts = built.select("job_id", documents.has_statistics().alias("accepted"))
-        report = publish_report(verdicts, f"{output}/document_report", "accepted")
-    refreshed = report.withColumnRenamed("accepted", "refreshed")
-    return store.read().join(refreshed, "job_id", "left").fillna({"refreshed": False})
+        verdicts = built.select("job_id", count.alias("cnt"), accepted.alias("accepted"))
+        counts, report = run_independently(
+            reviews.sparkSession,
+            lambda: store.upsert(built.where(accepted)),
+            lambda: publish_report(verdicts, f"{output}/document_report", "accepted"),
+        )
+    refreshed = report.select("job_id", F.col("accepted").alias("refreshed"))
+    stored = store.read().join(refreshed, "job_id", "left").fillna({"refreshed": False})
+    return Refresh(report, stored, counts)
 
 
 def day_report(spark: SparkSession, statuses: Mapping[str, str]) -> DataFrame:

@@ -26,7 +26,7 @@ def refresh_job_documents(
     output = output_folder(spark, output)
     reviews, jobs = read_table(spark, data_dir, "reviews"), read_requested_jobs(spark, data_dir)
     store = open_document_store(spark, data_dir, f"{output}/documents")
-    stored = load.refresh_documents(reviews, jobs, store, output, clock)
+    stored = load.refresh_documents(reviews, jobs, store, output, clock).documents
     return documents.document_entries(stored, "refreshed")
 
 

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewmill.operators import load_audits, parsing, statistics
-from reviewmill.plans import load
-from reviewmill.queries.inputs import open_review_table
-from reviewmill.session import output_folder
+from reviewmill.plans import load, serve
+from reviewmill.queries import REPORT_CLOCK
+from reviewmill.queries.inputs import open_document_store, open_review_table, read_requested_jobs
+from reviewmill.session import output_folder, run_independently
 from reviewmill.sources.landing import LandingArchive
-from reviewmill.sources.stores import line_quarantine
+from reviewmill.sources.stores import DocumentStore, line_quarantine
 from reviewmill.sources.tables import read_table
 from reviewmill.sources.versioned import VersionedTable, partition_values
 
@@ -72,8 +73,39 @@ def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_day_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Before a backfill by review date, count the stored reviews that it would lose for good."""
-    landed, days = _landed_reviews(spark, data_dir)
-    return load_audits.review_day_losses(landed, read_table(spark, data_dir, "reviews"), days)
+    landed, _ = _landed_reviews(spark, data_dir)
+    stored = read_table(spark, data_dir, "reviews")
+    days = partition_values(load_error_budget(spark, data_dir).where("within_budget"), "load_day")
+    remaining = load.after_review_day_reload(stored, landed, days)
+    return load_audits.review_day_losses(stored.where(load.written_on(days)), remaining)
+
+
+def load_outcomes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Run the load job by review date, tell each caller how it ended, and alert on failures."""
+    output, triggers = output_folder(spark, output), read_table(spark, data_dir, "load_triggers")
+    result = load.run_load(
+        triggers,
+        LandingArchive.read(spark, data_dir),
+        open_review_table(spark, data_dir, f"{output}/reviews"),
+        DocumentStore(spark, f"{output}/documents"),
+        output,
+        load.LoadRules(load.ReplaceBy.REVIEW_DAY),
+        REPORT_CLOCK,
+    )
+    return load.answer_callers(triggers, result, output)
+
+
+def job_report_flow(
+    spark: SparkSession, data_dir: str, output: str | None = None, clock: str = REPORT_CLOCK
+) -> DataFrame:
+    """Load every folder, then serve the requested jobs from the table that the load wrote."""
+    output = output_folder(spark, output)
+    (table, _), store = run_independently(
+        spark,
+        lambda: _reload_all(spark, data_dir, output, load.ReplaceBy.FOLDER),
+        lambda: open_document_store(spark, data_dir, f"{output}/documents"),
+    )
+    return serve.refresh_jobs(read_requested_jobs(spark, data_dir), table, store, output, clock).jobs
 
 
 def _landed_reviews(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:

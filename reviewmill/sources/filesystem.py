@@ -1,13 +1,14 @@
-"""The few file operations that Spark has no DataFrame API for, on any Hadoop file system."""
+"""The few file operations that Spark has no DataFrame API for."""
 
 import posixpath
 import uuid
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
 class Location:
-    """A file or folder on whichever file system its path names."""
+    """A file or folder on whichever Hadoop file system its path names."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
@@ -25,10 +26,6 @@ class Location:
         """Give the one spelling of this path: absolute, with a scheme and no trailing slash."""
         return self._files.makeQualified(self._hadoop_path).toString()
 
-    def depth(self) -> int:
-        """Count the path's components below the root of its file system."""
-        return self._files.makeQualified(self._hadoop_path).depth()
-
     def size(self) -> int:
         """Give a file's length in bytes."""
         return self._files.getFileStatus(self._hadoop_path).getLen()
@@ -75,3 +72,14 @@ class OwnFolder(Location):
 
     def remove(self) -> None:
         self._files.delete(self._hadoop_path, True)
+
+
+def open_in_task(canonical_path: str) -> tuple[fs.FileSystem, str]:
+    """Give a Python worker, which has no Hadoop, the Arrow file system of a path and its name there.
+
+    Arrow knows mounted folders, HDFS, S3, Google Cloud Storage and Azure.
+    """
+    if canonical_path.startswith(("file:", "/")):
+        # Hadoop leaves local paths unescaped, so they must not be read as URIs.
+        return fs.LocalFileSystem(), "/" + canonical_path.removeprefix("file:").lstrip("/")
+    return fs.FileSystem.from_uri(canonical_path.replace("s3a://", "s3://", 1))

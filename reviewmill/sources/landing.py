@@ -4,21 +4,29 @@ A key is a path below the landing root. A data file is a key, at any depth, that
 ``.json.gz`` and whose first folder is a real date written ``yyyyMMdd``; that is its ``load_day``.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import math
+from collections.abc import Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager, nullcontext
+from dataclasses import dataclass, replace
+from functools import partial
+from itertools import accumulate
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewmill import schemas
 from reviewmill.functions.times import COMPACT_DATE, parse_date
+from reviewmill.session import cached, ship_package
+from reviewmill.sources import objects
 from reviewmill.sources.filesystem import Location
 from reviewmill.sources.tables import read_table
 
 DATA_SUFFIX = ".json.gz"
 
-_DAY_FOLDER_PATTERN = "[0-9]" * len("yyyyMMdd")
-_LINE_OPTIONS = {"recursiveFileLookup": True, "pathGlobFilter": f"*{DATA_SUFFIX}", "lineSep": "\n"}
+_PACKED_BYTES_PER_TASK = 32 * 1024 * 1024
+# What opening a file costs, as so many bytes more.
+_OPENING_BYTES = 4 * 1024
 
 
 def folder_of(key: Column) -> Column:
@@ -40,6 +48,9 @@ def only_data_files(rows: DataFrame, days: Sequence[str] | None = None) -> DataF
 class Landing(Protocol):
     """Lines have ``object_key``, ``load_day``, ``line_no`` and ``raw_line``, the original bytes."""
 
+    def pinned(self, days: Sequence[str] | None = None) -> AbstractContextManager["Landing"]:
+        """List the files once, and let all calls within the block go by that listing."""
+
     def manifest(self, days: Sequence[str] | None = None) -> DataFrame:
         """List the data files with ``load_day``, ``size_bytes`` and ``last_modified``."""
 
@@ -65,6 +76,9 @@ class LandingArchive:
             read_table(spark, data_dir, "landing_lines", spread=True),
         )
 
+    def pinned(self, days: Sequence[str] | None = None) -> AbstractContextManager[Landing]:
+        return nullcontext(self)
+
     def manifest(self, days: Sequence[str] | None = None) -> DataFrame:
         return only_data_files(self.objects, days)
 
@@ -77,81 +91,87 @@ class LandingArchive:
 
 @dataclass(frozen=True)
 class LandingFolder:
-    """A landing area of real files under ``root``.
+    """A landing area of real files under ``root``, which the executors list and read.
 
-    ``inventory`` is a ready-made listing, such as an object store exports; without one the day
-    folders are listed. Spark's file sources do not see files of zero bytes or names that start
-    with ``_`` or ``.``, and they do not number lines, so ``line_no`` is null here.
+    ``inventory`` is a ready-made listing, such as an object store exports. If there is one, it is
+    the manifest, and reading fails unless every non-empty data file in it is there.
 
     Only one task can unpack a gzip file. The lines of files over ``large_file_bytes`` are then
-    dealt out, so that the far costlier parsing is shared; other files are not shuffled.
+    dealt out, so that the far costlier parsing is shared; other lines are not shuffled.
     """
 
     spark: SparkSession
     root: str
     inventory: DataFrame | None = None
     large_file_bytes: int = 8 * 1024 * 1024
+    pinned_objects: DataFrame | None = None
+
+    @contextmanager
+    def pinned(self, days: Sequence[str] | None = None) -> Iterator[Landing]:
+        with cached(self.objects(days)) as found:
+            yield replace(self, pinned_objects=found)
 
     def objects(self, days: Sequence[str] | None = None) -> DataFrame:
         """List objects of any kind, under the whole root or in the folders of ``days``."""
-        paths = [self.root] if days is None else self._folders(days)
-        files = self.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
-        return files.select(
-            self._object_key(),
-            F.col("length").alias("size_bytes"),
-            F.col("modificationTime").alias("last_modified"),
-        )
+        if self.pinned_objects is not None:
+            return self.pinned_objects
+        root, cores = self._root_for_tasks(), self.spark.sparkContext.defaultParallelism
+        names = Location(self.spark, root).children() if days is None else list(days)
+        numbers = self.spark.range(len(names), numPartitions=max(min(len(names), cores), 1))
+        return numbers.mapInArrow(partial(objects.list_named, root, names), schemas.LANDING_OBJECTS)
 
     def manifest(self, days: Sequence[str] | None = None) -> DataFrame:
         listing = self.objects(days) if self.inventory is None else self.inventory
         return only_data_files(listing, days)
 
+    def manifest_stream(self) -> DataFrame:
+        """Follow the day folders. Each micro-batch lists all the data files that are there."""
+        root = self._root_for_tasks()
+        self.spark.dataSource.register(objects.ListingSource)
+        listings = self.spark.readStream.load(format=objects.ListingSource.name(), root=root)
+        return only_data_files(listings)
+
     def lines(self, days: Sequence[str] | None = None) -> DataFrame:
-        """Read the lines. A damaged file fails the read rather than losing rows unnoticed."""
-        text = self.spark.read.options(**_LINE_OPTIONS).text(self._folders(days))
-        return self._spread_lines(text, days)
+        files = only_data_files(self.objects(days), days)
+        if self.inventory is not None:
+            promised = self.manifest(days).where(F.col("size_bytes") > 0).select(files.columns)
+            size = F.max("size_bytes").alias("size_bytes")
+            files = files.union(promised).groupBy("object_key", "load_day").agg(size)
+        return self.lines_of(files)
+
+    def lines_of(self, files: DataFrame) -> DataFrame:
+        """Read listed files. One that is missing or damaged fails the read, so no row goes unseen."""
+        read, size = partial(objects.read_lines, self._root_for_tasks()), F.col("size_bytes")
+        days = files.groupBy("load_day").agg(F.sum(size + _OPENING_BYTES), F.max(size)).collect()
+        dealt = self._deal_out(files, {day: weight for day, weight, _ in days})
+        lines = dealt.mapInArrow(read, schemas.LANDING_LINES)
+        if any(largest > self.large_file_bytes for _, _, largest in days):
+            small, large = (
+                dealt.where(kind).mapInArrow(read, schemas.LANDING_LINES)
+                for kind in (size <= self.large_file_bytes, size > self.large_file_bytes)
+            )
+            lines = small.union(large.hint("rebalance"))
+        return lines.withColumn("load_day", folder_of(F.col("object_key")))
 
     def first_lines(self) -> DataFrame:
-        reader = self.spark.read.options(**_LINE_OPTIONS, ignoreCorruptFiles=True)
-        lines = self._as_lines(reader.text(self._folders(None)), None)
-        # One task reads a gzip file from start to end, so its first line gets its least id.
-        numbered = lines.withColumn("position", F.monotonically_increasing_id())
-        first = F.min_by("raw_line", "position").alias("raw_line")
-        return numbered.groupBy("object_key").agg(first)
-
-    def line_stream(self, files_per_batch: int | None = None) -> DataFrame:
-        """Follow the day folders and give the lines of each data file once, however late."""
-        # By default the source would skip files a week older than the newest it has seen.
-        reader = self.spark.readStream.options(**_LINE_OPTIONS, maxFileAge="36500d")
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return self._spread_lines(reader.text(f"{self.root}/{_DAY_FOLDER_PATTERN}"), None)
-
-    def _folders(self, days: Sequence[str] | None) -> list[str]:
+        read = partial(objects.read_first_lines, self._root_for_tasks())
+        files = self.manifest().repartition(self.spark.sparkContext.defaultParallelism)
+        return files.mapInArrow(read, schemas.LANDING_LINES).drop("line_no")
+
+    def _root_for_tasks(self) -> str:
         """A missing day folder is an empty day, but a missing root is a mistake."""
         root = Location(self.spark, self.root)
         if not root.exists():
             raise FileNotFoundError(f"There is no landing area at {self.root}")
-        names = root.children()
-        wanted = filter(str.isdigit, names) if days is None else set(days).intersection(names)
-        return [f"{self.root}/{name}" for name in sorted(wanted)]
-
-    def _object_key(self) -> Column:
-        depth = Location(self.spark, self.root).depth()
-        up_to_root = rf"\A[^:]+:(?://[^/]*)?(?:/[^/]+){{{depth}}}/"
-        escaped = F.regexp_replace("_metadata.file_path", up_to_root, "")
-        return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B"))).alias("object_key")
-
-    def _spread_lines(self, text: DataFrame, days: Sequence[str] | None) -> DataFrame:
-        # A filter on file metadata prunes the listing, so each file is still read only once.
-        is_large = F.col("_metadata.file_size") > self.large_file_bytes
-        small, large = (self._as_lines(text.where(kind), days) for kind in (~is_large, is_large))
-        return small.union(large.hint("rebalance"))
-
-    def _as_lines(self, text: DataFrame, days: Sequence[str] | None) -> DataFrame:
-        lines = text.select(
-            self._object_key(),
-            F.lit(None).cast("bigint").alias("line_no"),
-            F.col("value").cast("binary").alias("raw_line"),
-        )
-        return only_data_files(lines, days)
+        ship_package(self.spark)
+        return root.canonical()
+
+    def _deal_out(self, files: DataFrame, weights: dict[str, int]) -> DataFrame:
+        """Give each day tasks of its own by its weight, so that a task writes a single file."""
+        if not weights:
+            return files
+        fair_share = sum(weights.values()) / self.spark.sparkContext.defaultParallelism
+        tasks = [math.ceil(w / min(fair_share, _PACKED_BYTES_PER_TASK)) for w in weights.values()]
+        day = F.array_position(F.lit(list(weights)), F.col("load_day")).cast("int") - 1
+        last, count = (F.get(F.lit(values), day) for values in (list(accumulate(tasks)), tasks))
+        return files.repartitionById(sum(tasks), last - 1 - F.pmod(F.hash("object_key"), count))

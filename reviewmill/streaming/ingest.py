@@ -1,14 +1,20 @@
 """Keep the event table and the review table up to date as their input arrives."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from reviewmill import schemas
 from reviewmill.operators import control, parsing
 from reviewmill.session import cached
 from reviewmill.sources.filesystem import Location
+from reviewmill.sources.landing import LandingFolder
 from reviewmill.sources.stores import line_quarantine
 from reviewmill.sources.versioned import VersionedTable
 from reviewmill.streaming.job import StreamJob, append_to_folder, checkpoint_path, for_each_batch
 
+_TAKEN_FILES = schemas.extended(schemas.LANDING_OBJECTS, lot=schemas.BIGINT, load_day=schemas.STRING)
+_LOTS_PER_COMPACTION = 100
+
 
 def stream_control_ingest(records: DataFrame, output: str) -> StreamJob:
     """Append every control record once to a table partitioned by ``verdict``.
@@ -20,23 +26,37 @@ def stream_control_ingest(records: DataFrame, output: str) -> StreamJob:
     return append_to_folder(rows, output, "control_records", ["verdict"])
 
 
-def stream_review_load(lines: DataFrame, table: VersionedTable, output: str) -> StreamJob:
+def stream_review_load(landing: LandingFolder, table: VersionedTable, output: str) -> StreamJob:
     """Append the well-formed lines of each landing file once, and quarantine the malformed ones.
 
-    A day is never complete while files keep coming, so no error budget applies.
+    New files are first entered in the table ``files`` as a numbered lot, and the review table
+    records the last lot that it took. A day is never complete while files keep coming, so no
+    error budget applies.
     """
     checkpoint = checkpoint_path(output, "review_load")
     writer = Location(table.spark, checkpoint).canonical()
     quarantine = line_quarantine(table.spark, output)
-
-    def append_once(target: VersionedTable, rows: DataFrame, batch: int) -> None:
-        snapshot = target.latest()
-        if snapshot.progress.get(writer) != batch:
-            snapshot.append(rows, {writer: batch})
-
-    def write(batch_lines: DataFrame, batch: int) -> None:
-        with cached(batch_lines) as parsed:
-            append_once(quarantine, parsing.rejected_lines(parsed), batch)
-            append_once(table, parsing.project_reviews(parsed), batch)
-
-    return for_each_batch(parsing.parse_lines(lines), checkpoint, write, table.read)
+    taken = VersionedTable(table.spark, f"{output}/files", _TAKEN_FILES, "load_day")
+
+    def load_last_lot() -> None:
+        files, snapshot = taken.latest(), table.latest()
+        if (lot := files.progress.get("lot", 0)) == snapshot.progress.get(writer, 0):
+            return
+        lines = landing.lines_of(files.read().where(F.col("lot") == lot))
+        drafted, aside = table.draft(parsing.parse_lines(lines), ~parsing.is_good())
+        if (rejects := quarantine.latest()).progress.get(writer) != lot:
+            rejects.append(parsing.rejected_lines(aside), {writer: lot})
+        snapshot.adopt(drafted, [], {writer: lot})
+        if lot % _LOTS_PER_COMPACTION == 0:
+            files.compact()
+
+    def write(manifest: DataFrame, _: int) -> None:
+        load_last_lot()
+        files = taken.latest()
+        with cached(manifest.join(files.read(), "object_key", "left_anti")) as new:
+            if new.count():
+                lot = files.progress.get("lot", 0) + 1
+                files.append(new.withColumn("lot", F.lit(lot).cast("bigint")), {"lot": lot})
+                load_last_lot()
+
+    return for_each_batch(landing.manifest_stream(), checkpoint, write, table.read)

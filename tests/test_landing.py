@@ -1,15 +1,18 @@
 """Gzip landing files and the parsing of their lines. Damaged input is made up for the tests."""
 
+import gzip
 from datetime import UTC, date, datetime
 from decimal import Decimal
+from random import Random
 
 import pytest
-from py4j.protocol import Py4JJavaError
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
+from reviewmill import schemas
 from reviewmill.operators import listing, parsing
-from reviewmill.sources.landing import LandingFolder
-from tests.builders import land, rows_of, settings
+from reviewmill.sources.landing import LandingArchive, LandingFolder
+from tests.builders import at, frame, land, rows_of, settings
 
 
 @pytest.fixture
@@ -37,6 +40,48 @@ def test_only_gzip_json_in_real_day_folders_is_read(spark, root):
     assert landing.lines(["20250311"]).isEmpty()
 
 
+def test_names_that_start_with_an_underscore_or_a_dot_are_data_files(spark, root):
+    keys = [f"20250309/{name}.json.gz" for name in (".a", "_a", "_retry/b", "c", "x_a")]
+    for key in keys:
+        land(root, key, {})
+    landing = LandingFolder(spark, str(root))
+    for found in (landing.manifest(), landing.lines(), landing.first_lines()):
+        assert rows_of(found, "object_key") == [(key,) for key in keys]
+
+
+def test_files_and_their_archive_give_the_same_lines(spark, root):
+    key, lines = "20250309/a.json.gz", [b"\xef\xbb\xbf{}", b"", b"a\rb\r", b"x" * 3_000_000, b"{}"]
+    land(root, key, *lines)
+    (root / "20250309/no bytes.json.gz").touch()
+    archive = LandingArchive(
+        frame(spark, schemas.LANDING_OBJECTS, [(key, 1, at(0))]),
+        frame(spark, schemas.LANDING_LINES, [(key, *line) for line in enumerate(lines, 1)]),
+    )
+    assert rows_of(LandingFolder(spark, str(root)).lines()) == rows_of(archive.lines())
+
+
+def test_a_first_line_is_read_without_unpacking_the_rest(spark, root):
+    land(root, "20250309/a.json.gz")
+    cut_off = gzip.compress(b"first\n" + Random(1).randbytes(2_000_000))[:-1_000]
+    (root / "20250309/a.json.gz").write_bytes(cut_off)
+    assert rows_of(LandingFolder(spark, str(root)).first_lines(), "raw_line") == [(b"first",)]
+
+
+def test_nested_values_stay_nested_and_keep_their_text(spark, root):
+    nested = '{"d":{"k":1,"k":2},"job_id":"b"}'
+    lines = [
+        f'{{"job_id":"a","keywords":{nested},"rating":4}}',
+        '{"product_id":12345678901234567890.5,"title":["😀"],"rating":"1e0001"}',
+        '{"final_price":{"k":1,"k":2}}',
+    ]
+    columns = ("line_no", "job_id", "keywords", "rating", "product_id", "title", "reason")
+    assert rows_of(parse(spark, root, *lines), *columns) == [
+        (1, "a", nested, 4.0, None, None, None),
+        (2, None, None, 10.0, "12345678901234567890.5", '["😀"]', None),
+        (3, None, None, None, None, None, "bad_value"),
+    ]
+
+
 def test_a_missing_root_is_not_taken_for_an_empty_one(spark, root):
     with pytest.raises(FileNotFoundError):
         LandingFolder(spark, str(root)).lines()
@@ -98,5 +143,5 @@ def test_a_damaged_file_has_no_job_but_fails_a_load(spark, root):
     files = listing.file_job_ids(landing.manifest(), landing.first_lines())
     jobs = [job for _, job in rows_of(files, "object_key", "job_id")]
     assert jobs == [" first", "unknown", "unknown", "unknown"]
-    with pytest.raises(Py4JJavaError, match="d.json.gz"):
+    with pytest.raises(PythonException, match="d.json.gz"):
         landing.lines().collect()
