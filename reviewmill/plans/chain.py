@@ -40,7 +40,9 @@ def run_chain(
         lambda: run_load(
             monitored.load_triggers, landing, table, store, f"{output}/load", rules, clock
         ),
-        lambda: run_summary(monitored.summary_triggers, summary_topic, clock, id_column="run_id"),
+        lambda: run_summary(
+            monitored.summary_triggers, summary_topic, clock, "run_id", f"{output}/summary"
+        ),
     )
     return _trace_requests(monitored, loaded)
 

@@ -7,31 +7,41 @@ from reviewmill.functions.times import clock_text
 from reviewmill.operators import summaries
 from reviewmill.operators.handoffs import requested_jobs
 from reviewmill.operators.statistics import filter_jobs
-from reviewmill.sources.outbox import append_new
-from reviewmill.sources.topics import Topic
+from reviewmill.sources.outbox import append_new, unwritten
+from reviewmill.sources.topics import Topic, publish_new
 
 
 def run_summary(
-    triggers: DataFrame, topic: Topic, clock: str | None = None, id_column: str = "trigger_id"
+    triggers: DataFrame,
+    topic: Topic,
+    clock: str | None = None,
+    id_column: str = "trigger_id",
+    output: str | None = None,
 ) -> None:
     """Publish one summary request per trigger, keyed by its job.
 
-    ``id_column`` tells the triggers apart. After a stop, run the job again: a folder topic takes
-    only the requests that it lacks, and Kafka consumers can tell repeats by the message id.
+    ``id_column`` tells the triggers apart. With an ``output``, the job records there what it has
+    sent, and a later call sends only the rest. Without one it sends all: a folder topic takes only
+    the requests that it lacks, and Kafka consumers can tell repeats by the message id.
     """
-    topic.publish(summaries.summary_requests(triggers, F.lit(clock_text(clock)), id_column))
+    requests = summaries.summary_requests(triggers, F.lit(clock_text(clock)), id_column)
+    if output is None:
+        topic.publish(requests)
+    else:
+        publish_new(topic, requests, f"{output}/sent")
 
 
 def answer_summaries(
     triggers: DataFrame, reviews: DataFrame, control: Topic, output: str, clock: str | None = None
 ) -> DataFrame:
-    """Write a summary for each requested job, then report each trigger done or failed.
+    """Answer each new trigger from its job's reviews as they are now, and report it done or failed.
 
     Completion goes to the control topic only once the answer can be read below ``output``.
     """
-    written_up = summaries.write_up(filter_jobs(reviews, requested_jobs(triggers)))
-    per_job = append_new(written_up, f"{output}/summaries", ["job_id"])
-    answered = summaries.summary_answers(triggers, per_job)
-    answers = append_new(answered, f"{output}/answers", ["trigger_id"])
-    control.publish(summaries.completion_messages(answers, F.lit(clock_text(clock))))
+    path, key = f"{output}/answers", ["trigger_id"]
+    unanswered = unwritten(triggers, path, key)
+    written_up = summaries.write_up(filter_jobs(reviews, requested_jobs(unanswered)))
+    answers = append_new(summaries.summary_answers(unanswered, written_up), path, key)
+    completions = summaries.completion_messages(answers, F.lit(clock_text(clock)))
+    publish_new(control, completions, f"{output}/sent")
     return answers
