@@ -1,4 +1,4 @@
-"""The batch jobs: monitor, load, summary, and the three chained.
+"""The batch jobs: monitor, load and summary, the three chained, single jobs, and a dashboard.
 
 Each job writes below an output folder that identifies the run. Starting a job again with the same
 folder resumes it: nothing is lost and nothing is done twice.

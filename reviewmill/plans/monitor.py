@@ -1,5 +1,6 @@
 """The monitor job: validate crawl requests, follow their runs, then hand off or alert."""
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
@@ -8,15 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewmill import schemas
+from reviewmill.functions.times import local_date
 from reviewmill.operators import alerts, control, crawl, handoffs, waits
 from reviewmill.session import cached, run_independently
-from reviewmill.sources.outbox import append_new
+from reviewmill.sources.filesystem import Location
+from reviewmill.sources.outbox import append_new, read_output, unwritten
 from reviewmill.sources.tables import table_path
 from reviewmill.sources.topics import FolderTopic, Topic
+from reviewmill.sources.versioned import fingerprints
 
+RUN_KEY = ["run_id"]
 WAIT_KEY = ["run_id", "step"]
 RECORD_KEY = ["partition_no", "msg_offset"]
 
+_DATED_BY = "logical_ts"
 _REQUEST_COLUMNS = ("run_id", "job_id", "logical_ts", "crawler_type")
 CALL_COLUMNS = ("endpoint", "url_list", "url", "review_cnt", "product_id", "body")
 
@@ -40,6 +46,15 @@ class MonitorInputs:
             control=FolderTopic(spark, table_path(data_dir, "control_messages")),
         )
 
+    def read(self, spark: SparkSession) -> tuple[DataFrame, DataFrame, waits.Timeouts]:
+        """Read the requests, the crawler's answers and the stages."""
+        limits = spark.read.schema(schemas.STAGE_LIMITS).parquet(self.stage_limits)
+        return (
+            spark.read.schema(schemas.CRAWL_REQUESTS).parquet(self.requests),
+            spark.read.schema(schemas.CRAWL_RESPONSES).parquet(self.responses),
+            waits.stage_timeouts_of(limits),
+        )
+
 
 @dataclass(frozen=True)
 class MonitorResult:
@@ -62,51 +77,88 @@ def run_monitor(
     The report gives each request a ``state``: ``rejected``, ``not_started``, ``released`` or
     ``blocked``. While runs are still in flight, pass the current time as ``as_of``. Their open
     waits are then left for a later call with the same ``output``, and they report ``waiting``.
+
+    A later call parses only new requests, the answers of runs not yet started and the days of the
+    topic that have changed. It decides only the runs that are not ``settled``, which a run is once
+    all its outputs are written.
     """
-    requests = spark.read.schema(schemas.CRAWL_REQUESTS).parquet(inputs.requests)
-    responses = spark.read.schema(schemas.CRAWL_RESPONSES).parquet(inputs.responses)
-    limits = spark.read.schema(schemas.STAGE_LIMITS).parquet(inputs.stage_limits)
-    timeouts = waits.stage_timeouts_of(limits)
+    requests, responses, timeouts = inputs.read(spark)
 
     def start_runs() -> tuple[DataFrame, DataFrame]:
-        dispatched = dispatch_crawls(requests, output)
+        dispatched, path = dispatch_crawls(requests, output), f"{output}/runs"
         calls = dispatched.where(F.col("reject_reason").isNull())
-        started = crawl.start_runs(calls, crawl.classify_responses(responses))
-        return dispatched, append_new(started, f"{output}/runs", ["run_id"])
-
-    decoded = control.drop_event_bytes(control.decode_control(inputs.control.read()))
-    with cached(decoded.where(~control.is_event() | waits.can_end_wait(timeouts))) as records:
-        (dispatched, runs), _ = run_independently(
-            spark, start_runs, lambda: quarantine_messages(records, output)
-        )
-        outcomes = record_outcomes(runs, records, timeouts, output, as_of)
+        answers = crawl.classify_responses(unwritten(responses, path, RUN_KEY))
+        return dispatched, record_runs(crawl.start_runs(calls, answers), output)
 
-    readiness = waits.job_readiness(outcomes, timeouts, required, ["run_id"])
-    released = runs.join(readiness.where("ready"), "run_id", "left_semi")
+    (dispatched, runs), events = run_independently(
+        spark, start_runs, lambda: decode_new_records(inputs.control.read(), output)
+    )
+    open_runs = unwritten(runs, f"{output}/settled", RUN_KEY)
+    outcomes = record_outcomes(open_runs, events, timeouts, output, as_of)
+    fresh = unwritten(outcomes, f"{output}/settled", RUN_KEY)
+    readiness = waits.job_readiness(fresh, timeouts, required, runs.columns)
+    released = readiness.where("ready").select(runs.columns)
     load_triggers, summary_triggers, _ = run_independently(
         spark,
         lambda: hand_off_loads(released, output),
         lambda: hand_off_summaries(released, output),
-        lambda: raise_alerts(outcomes, output),
+        lambda: raise_alerts(fresh, output),
     )
+    settled = fresh.groupBy("run_id").count().where(F.col("count") >= len(timeouts))
+    settled.select("run_id").write.mode("append").parquet(f"{output}/settled")
+
+    readiness = waits.job_readiness(outcomes, timeouts, required, RUN_KEY)
     report = _report(dispatched, runs, readiness, list(timeouts), required)
     return MonitorResult(report, load_triggers, summary_triggers)
 
 
 def dispatch_crawls(requests: DataFrame, output: str) -> DataFrame:
     """Put valid requests in the crawler's outbox and the rest in quarantine; return both."""
+    outbox_path, quarantine_path = f"{output}/crawl_calls", f"{output}/quarantine/requests"
+    for path in (outbox_path, quarantine_path):
+        requests = unwritten(requests, path, RUN_KEY, _DATED_BY)
     with cached(crawl.plan_crawl_calls(requests)) as planned:
         valid = F.col("reject_reason").isNull()
         calls = planned.where(valid).select(*_REQUEST_COLUMNS, *CALL_COLUMNS)
         rejects = planned.where(~valid).select(*_REQUEST_COLUMNS, "reject_reason", "conf")
         outbox, quarantine = run_independently(
             requests.sparkSession,
-            lambda: append_new(calls, f"{output}/crawl_calls", ["run_id"], ["endpoint"]),
-            lambda: append_new(rejects, f"{output}/quarantine/requests", ["run_id"]),
+            lambda: append_new(calls, outbox_path, RUN_KEY, ["endpoint"], _DATED_BY),
+            lambda: append_new(rejects, quarantine_path, RUN_KEY, dated_by=_DATED_BY),
         )
     return outbox.unionByName(quarantine, allowMissingColumns=True)
 
 
+def record_runs(started: DataFrame, output: str) -> DataFrame:
+    """Register each started run once, and return all that are registered."""
+    return append_new(started, f"{output}/runs", RUN_KEY, dated_by=_DATED_BY)
+
+
+def decode_new_records(records: DataFrame, output: str) -> DataFrame:
+    """Decode the days of the topic that have gained records; return all events that end a step."""
+    spark, path, notes = records.sparkSession, f"{output}/terminal_events", f"{output}/decoded_days"
+    dated = records.withColumn("date", local_date(F.col("arrival_ts"), "UTC"))
+    days, earlier = fingerprints(dated, "date", *RECORD_KEY), Location(spark, notes).children()
+    if known := [name for name in earlier if name.endswith(".json")]:
+        decoded_days = json.loads(Location(spark, f"{notes}/{known[-1]}").read_text())
+        changed = [day for day in days if decoded_days.get(day) != days[day]]
+        since = F.lit(f"{min(changed, default='9999-01-01')}T00:00:00Z").cast("timestamp")
+        # The bound selects nothing more, but unlike the date it can be pushed into a scan.
+        records = dated.where((F.col("arrival_ts") >= since) & F.col("date").isin(changed))
+
+    columns = [*control.RECORD_COLUMNS, *control.EVENT_FIELDS, "payload"]
+    decoded = control.drop_event_bytes(control.decode_control(records))
+    with cached(decoded.where(~control.is_event() | control.is_terminal())) as notable:
+        terminal = notable.where(control.is_event()).select(columns)
+        run_independently(
+            spark,
+            lambda: append_new(terminal, path, RECORD_KEY, dated_by="arrival_ts"),
+            lambda: quarantine_messages(notable, output),
+        )
+    Location(spark, f"{notes}/{len(known):012d}.json").create_text(json.dumps(days))
+    return read_output(spark, path, terminal.schema)
+
+
 def record_answers(responses: DataFrame, output: str) -> DataFrame:
     """Write the runs that the crawler started and the answers that refused; return all answers."""
     judged = crawl.mark_run_starts(crawl.classify_responses(responses))
@@ -129,7 +181,7 @@ def quarantine_messages(decoded: DataFrame, output: str) -> DataFrame:
     broken = decoded.where(~control.is_event()).select(
         *schemas.TOPIC_RECORDS.names, reason.alias("reason")
     )
-    return append_new(broken, f"{output}/quarantine/messages", RECORD_KEY)
+    return append_new(broken, f"{output}/quarantine/messages", RECORD_KEY, dated_by="arrival_ts")
 
 
 def record_outcomes(
@@ -153,16 +205,18 @@ def record_outcomes(
             "event.msg_offset",
             "event.payload",
             "event.reason",
+            "logical_ts",
+            "started_at",
         )
     )
-    return append_new(decided, f"{output}/stage_outcomes", WAIT_KEY)
+    return append_new(decided, f"{output}/stage_outcomes", WAIT_KEY, dated_by=_DATED_BY)
 
 
 def raise_alerts(outcomes: DataFrame, output: str) -> DataFrame:
     """Write one alert for each wait that failed or timed out."""
     raised = alerts.failure_alerts(outcomes)
-    columns = [*WAIT_KEY, "job_id", "outcome", "message", "reason"]
-    return append_new(raised.select(columns), f"{output}/alerts", WAIT_KEY)
+    columns = [*WAIT_KEY, "job_id", "outcome", "message", "reason", "logical_ts"]
+    return append_new(raised.select(columns), f"{output}/alerts", WAIT_KEY, dated_by=_DATED_BY)
 
 
 def hand_off_loads(
@@ -170,7 +224,7 @@ def hand_off_loads(
 ) -> DataFrame:
     """Write one trigger for the load job per released run."""
     triggers = handoffs.load_triggers(released, source)
-    return append_new(triggers, f"{output}/load_triggers", ["dag_run_id"])
+    return append_new(triggers, f"{output}/load_triggers", ["dag_run_id"], dated_by=_DATED_BY)
 
 
 def hand_off_summaries(
@@ -178,7 +232,7 @@ def hand_off_summaries(
 ) -> DataFrame:
     """Write one trigger for the summary job per released run."""
     triggers = handoffs.summary_triggers(released, source)
-    return append_new(triggers, f"{output}/summary_triggers", ["run_id"])
+    return append_new(triggers, f"{output}/summary_triggers", RUN_KEY, dated_by=_DATED_BY)
 
 
 def _report(

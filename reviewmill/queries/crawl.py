@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewmill.operators import crawl, review_audits
-from reviewmill.plans import monitor
+from reviewmill.plans import dashboard, monitor
 from reviewmill.session import output_folder
+from reviewmill.sources.landing import LandingArchive
 from reviewmill.sources.tables import read_table
 
 
@@ -14,6 +15,13 @@ def monitor_flow(spark: SparkSession, data_dir: str, output: str | None = None)
     return monitor.run_monitor(spark, inputs, output_folder(spark, output)).report
 
 
+def dashboard_flow(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Refresh the dashboard that follows each day's requests through crawl, load and summary."""
+    inputs = monitor.MonitorInputs.in_folder(spark, data_dir)
+    root = f"{output_folder(spark, output)}/request_dashboard"
+    return dashboard.refresh_dashboard(spark, inputs, LandingArchive.read(spark, data_dir), root)
+
+
 def crawl_dispatch(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the crawler call of each valid request to an outbox, and quarantine the rest."""
     requests = read_table(spark, data_dir, "crawl_requests")

@@ -23,7 +23,8 @@ _WAIT = ("run_id", "step", "job_id")
 def stage_outcomes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write for every run and stage whether it finished, failed or timed out, and why."""
     tracking = read_tracking(spark, data_dir)
-    return monitor.record_outcomes(*tracking, output_folder(spark, output)).drop("reason")
+    outcomes = monitor.record_outcomes(*tracking, output_folder(spark, output))
+    return outcomes.drop("reason", "logical_ts", "started_at")
 
 
 def stage_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +85,7 @@ def failure_alerts(spark: SparkSession, data_dir: str, output: str | None = None
     keep = [control.failure_reason().alias("reason")]
     outcomes = waits.stage_outcomes(*read_tracking(spark, data_dir), keep=keep)
     explained = outcomes.withColumn("reason", F.col("event.reason"))
-    return monitor.raise_alerts(explained, output_folder(spark, output))
+    return monitor.raise_alerts(explained, output_folder(spark, output)).drop("logical_ts")
 
 
 def failure_alert_messages(
