@@ -85,11 +85,15 @@ def plan_crawl_calls(requests: DataFrame) -> DataFrame:
 
 
 def classify_responses(responses: DataFrame) -> DataFrame:
-    """Give each distinct answer of the crawler a ``verdict``.
+    """Give each distinct answer of the crawler a ``verdict``."""
+    return judge_responses(responses.distinct())
+
+
+def judge_responses(responses: DataFrame) -> DataFrame:
+    """Give each row of a table or stream of answers a ``verdict``.
 
     The crawler need not answer in JSON, so a missing, plain-text or cut body is an acceptance.
     """
-    answers = responses.distinct()
     code, body = F.col("response_code"), F.col("_body")
     verdict = (
         F.when(code.isNull(), NO_ANSWER)
@@ -98,7 +102,7 @@ def classify_responses(responses: DataFrame) -> DataFrame:
         .when(json_string(body["status"]) == BUSY_STATUS, BUSY)
         .otherwise(ACCEPTED)
     )
-    parsed = with_json_object(answers, "body", variants(["status"]), "_body")
+    parsed = with_json_object(responses, "body", variants(["status"]), "_body")
     return parsed.select(*responses.columns, verdict.alias("verdict"))
 
 

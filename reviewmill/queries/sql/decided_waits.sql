@@ -8,7 +8,7 @@ WITH staged AS (
     UNION ALL
     SELECT 'documented', run_id, job_id, started_at, step, documented_timeout_s FROM staged
     UNION ALL
-    SELECT 'requested', run_id, job_id, started_at, step, timeout_s
+    SELECT unnest(['requested', 'live requested']), run_id, job_id, started_at, step, timeout_s
     FROM requested_runs, stage_limits
     UNION ALL
     SELECT unnest(['summary', 'live summary']), trigger_id::VARCHAR, job_id, logical_ts,

@@ -1,15 +1,27 @@
-"""Live jobs caught up over a data folder. Run again with the same output, they take what is new."""
+"""Live jobs run over a data folder. Run again with the same output, they take what is new.
+
+The folder's tables are finite, so the jobs that wait let all deadlines pass at their end.
+"""
+
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reviewmill import schemas
-from reviewmill.operators import control, documents
+from reviewmill.operators import control, crawl, documents
+from reviewmill.operators.waits import RETRY_DELAY
+from reviewmill.plans.load import LOADED
 from reviewmill.queries import REPORT_CLOCK
-from reviewmill.queries.inputs import control_topic
+from reviewmill.queries.inputs import control_topic, open_review_table, read_timeouts
 from reviewmill.session import output_folder
+from reviewmill.sources.landing import LandingArchive
 from reviewmill.sources.stores import DocumentStore
-from reviewmill.sources.tables import read_stream, table_path
-from reviewmill.streaming import aggregates, ingest
+from reviewmill.sources.tables import read_stream, read_table, table_path
+from reviewmill.sources.topics import SUMMARY_REQUEST_TOPIC, FolderTopic
+from reviewmill.streaming import aggregates, completions, ingest, monitor, tracker
+
+_WAIT = ("run_id", "step", "job_id")
 
 
 def stream_control_ingest(
@@ -35,7 +47,109 @@ def stream_document_refresh(
 ) -> DataFrame:
     """Stream the reviews into a store of job documents, and list every entry of it."""
     output = output_folder(spark, output)
-    reviews = read_stream(spark, table_path(data_dir, "reviews"), schemas.REVIEWS)
+    reviews = _stream(spark, data_dir, "reviews")
     store = DocumentStore(spark, f"{output}/live_documents")
     stored = aggregates.stream_document_refresh(reviews, store, output, clock).catch_up()
     return documents.document_entries(stored)
+
+
+def stream_stage_outcomes(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Track all runs live, and return one outcome per run and stage."""
+    job = tracker.stream_stage_outcomes(**_tracking(spark, data_dir, output))
+    return job.finish().select(*_WAIT, "outcome", "decided_at")
+
+
+def stream_stage_outcomes_with_retry(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Track all runs live with one more try, five minutes after a failure or timeout."""
+    job = tracker.stream_stage_outcomes(**_tracking(spark, data_dir, output, RETRY_DELAY))
+    return job.finish().select(*_WAIT, "first_outcome", "tries", "outcome", "decided_at")
+
+
+def stream_stage_timeouts(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Alert live on every stage whose message does not come by its deadline."""
+    return tracker.stream_stage_timeouts(**_tracking(spark, data_dir, output)).finish()
+
+
+def stream_failure_alerts(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Alert live, with the reported reason, on every stage that its retry did not save."""
+    return tracker.stream_failure_alerts(**_tracking(spark, data_dir, output, RETRY_DELAY)).finish()
+
+
+def stream_summary_completions(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Match summary triggers with their answers live, with a timeout of 30 minutes."""
+    streams = (_stream(spark, data_dir, name) for name in ("summary_triggers", "control_messages"))
+    options = _options(read_table(spark, data_dir, "summary_triggers"))
+    job = tracker.stream_summary_completions(*streams, output_folder(spark, output), options)
+    return job.finish()
+
+
+def stream_monitor_flow(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Run the whole monitor live, with its retry, and give each request's state."""
+    names = ("crawl_requests", "crawl_responses", "control_messages")
+    return monitor.stream_monitor(
+        *(_stream(spark, data_dir, name) for name in names),
+        read_timeouts(spark, data_dir),
+        output_folder(spark, output),
+        _options(crawl.parse_requests(read_table(spark, data_dir, "crawl_requests")), RETRY_DELAY),
+    ).finish()
+
+
+def stream_completions(
+    spark: SparkSession, data_dir: str, output: str | None = None, clock: str = REPORT_CLOCK
+) -> DataFrame:
+    """Act on runs as they are released, and report per job what was published and stored."""
+    output = output_folder(spark, output)
+    store = DocumentStore(spark, f"{output}/documents")
+    topic = FolderTopic(spark, f"{output}/{SUMMARY_REQUEST_TOPIC}")
+    releases = completions.stream_completions(
+        **_tracking(spark, data_dir, output),
+        landing=LandingArchive.read(spark, data_dir),
+        table=open_review_table(spark, data_dir, f"{output}/reviews"),
+        store=store,
+        summary_topic=topic,
+        clock=clock,
+    ).finish()
+    reloaded_day = F.when(F.col("load_status") == LOADED, F.col("load_day"))
+    reloads = releases.groupBy("job_id").agg(F.count_distinct(reloaded_day).alias("reloaded_days"))
+    requests = (
+        topic.read()
+        .groupBy(F.col("msg_key").cast("string").alias("job_id"))
+        .agg(F.count("*").alias("summary_requests"))
+    )
+    per_job = requests.join(reloads, "job_id")
+    return (
+        documents.describe_documents(store.read(), per_job)
+        .select(*per_job.columns, "total_reviews", "monthly_entries", "daily_entries")
+        .fillna(0)
+    )
+
+
+def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return read_stream(spark, table_path(data_dir, name), schemas.TABLES[name])
+
+
+def _options(runs: DataFrame, retry_delay: timedelta | None = None) -> tracker.TrackerOptions:
+    return tracker.TrackerOptions(retry_delay=retry_delay, busy_jobs=tracker.find_busy_jobs(runs))
+
+
+def _tracking(
+    spark: SparkSession, data_dir: str, output: str | None, retry_delay: timedelta | None = None
+) -> dict:
+    """Give the arguments with which a live job tracks the folder's runs."""
+    return {
+        "runs": _stream(spark, data_dir, "job_runs"),
+        "records": _stream(spark, data_dir, "control_messages"),
+        "timeouts": read_timeouts(spark, data_dir),
+        "output": output_folder(spark, output),
+        "options": _options(read_table(spark, data_dir, "job_runs"), retry_delay),
+    }

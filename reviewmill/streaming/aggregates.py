@@ -7,10 +7,11 @@ They are totals rather than increments, so writing a replayed batch counts nothi
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewmill.functions.times import clock_text, local_date
+from reviewmill.functions.times import clock_text
 from reviewmill.operators import control, documents
 from reviewmill.operators.statistics import by_job, measures, tallies
 from reviewmill.session import cached
+from reviewmill.sources.outbox import month_of
 from reviewmill.sources.stores import DocumentStore
 from reviewmill.sources.versioned import VersionedTable, without_keys
 from reviewmill.streaming.job import StreamJob, checkpoint_path, for_each_batch
@@ -40,15 +41,15 @@ def stream_document_refresh(
     return for_each_batch(entries, checkpoint_path(output, "documents"), write, store.read)
 
 
-def stream_failure_windows(records: DataFrame, output: str, lateness: str = "1 day") -> StreamJob:
+def stream_failure_windows(records: DataFrame, output: str) -> StreamJob:
     """Keep a table of events, dones and failures per UTC hour and step.
 
-    The hour in progress is shown as it stands and revised with each batch. ``lateness`` is how
-    far out of arrival order the topic may be read; older hours are final and leave the state.
+    The hour in progress is shown as it stands and revised with each batch, and so is any earlier
+    hour for which a record comes late. The state holds one small row per hour and step.
     """
     failed = F.col("failed_count")
     windows = (
-        control.control_events(records.withWatermark("arrival_ts", lateness))
+        control.control_events(records)
         .groupBy(F.window("arrival_ts", "1 hour"), "step")
         .agg(
             F.count("*").alias("event_count"),
@@ -63,7 +64,7 @@ def stream_failure_windows(records: DataFrame, output: str, lateness: str = "1 d
             failed,
             F.try_divide(failed, F.col("done_count") + failed).alias("failure_share"),
         )
-        .withColumn("month", F.trunc(local_date(F.col("window_start"), "UTC"), "month"))
+        .withColumn("month", month_of(F.col("window_start")))
     )
     name = "failure_windows"
     table = VersionedTable(records.sparkSession, f"{output}/{name}", windows.schema, "month")

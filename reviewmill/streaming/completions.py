@@ -11,14 +11,14 @@ from reviewmill.functions.times import clock_text, iso_local
 from reviewmill.operators import documents, handoffs, summaries, waits
 from reviewmill.operators.statistics import by_job
 from reviewmill.plans.load import day_report, load_days
-from reviewmill.session import run_independently
+from reviewmill.session import cached, run_independently
 from reviewmill.sources.filesystem import Location
 from reviewmill.sources.landing import Landing
-from reviewmill.sources.outbox import append_new
+from reviewmill.sources.outbox import append_new, follow_output, read_output
 from reviewmill.sources.stores import DocumentStore
-from reviewmill.sources.tables import read_stream
 from reviewmill.sources.topics import Topic
 from reviewmill.sources.versioned import VersionedTable, partition_values
+from reviewmill.streaming.clock import ClockedJob
 from reviewmill.streaming.job import StreamJob, checkpoint_path, for_each_batch
 from reviewmill.streaming.tracker import DEFAULT_OPTIONS, TrackerOptions, stream_stage_outcomes
 
@@ -36,7 +36,7 @@ class Completions:
     """Three queries. The last two follow the tracker's output, each at its own pace."""
 
     spark: SparkSession
-    tracker: StreamJob
+    tracker: ClockedJob
     loader: StreamJob
     publisher: StreamJob
 
@@ -47,6 +47,14 @@ class Completions:
     def catch_up(self) -> DataFrame:
         """Process all input that is there now; return each release with its ``load_status``."""
         self.tracker.catch_up()
+        return self._act_on_releases()
+
+    def finish(self) -> DataFrame:
+        """Like :meth:`catch_up`, for an input that has ended: no run is left waiting."""
+        self.tracker.finish()
+        return self._act_on_releases()
+
+    def _act_on_releases(self) -> DataFrame:
         releases, _ = run_independently(self.spark, self.loader.catch_up, self.publisher.catch_up)
         return releases
 
@@ -68,13 +76,13 @@ def stream_completions(
     A run is released when its aggregation is done. Its day's folder then replaces what that folder
     loaded before, and its summary request goes out whether or not the load succeeds. The store
     holds a current document for every job released so far that has reviews, and for no other.
+
+    A day whose files have not changed is not read again, and only the affected jobs are rebuilt.
     """
     spark = runs.sparkSession
     (step,) = waits.RELEASING_STEPS
     tracker = stream_stage_outcomes(runs, records, {step: timeouts[step]}, output, options)
-    for name in ("stage_outcomes", "releases"):
-        Location(spark, f"{output}/{name}").make_folder()
-    outcomes = read_stream(spark, f"{output}/stage_outcomes", _OUTCOMES)
+    outcomes = follow_output(spark, f"{output}/stage_outcomes", _OUTCOMES)
     released = outcomes.where(F.col("outcome") == waits.DONE)
     return Completions(
         spark,
@@ -121,16 +129,14 @@ def _loader(
         snapshot = table.latest()
         changed = by_job(snapshot.changed_since(followed["version"])).select("job_id")
         affected = changed.union(new.select("job_id")).distinct()
-        jobs = affected.join(so_far.select("job_id").distinct(), "job_id")
-        store.upsert(
-            documents.job_documents(snapshot.read(), jobs, clock_text(clock)),
-            remove_when=~documents.has_statistics(),
-            progress={writer: {"batch": batch, "version": snapshot.version}},
-        )
+        with cached(affected.join(so_far.select("job_id").distinct(), "job_id")) as jobs:
+            store.upsert(
+                documents.job_documents(snapshot.read_at_least(jobs), jobs, clock_text(clock)),
+                remove_when=~documents.has_statistics(),
+                progress={writer: {"batch": batch, "version": snapshot.version}},
+            )
 
     triggers = handoffs.assign_load_day(handoffs.load_triggers(released)).select(
         F.col("dag_run_id").alias("run_id"), "job_id", "load_day"
     )
-    return for_each_batch(
-        triggers, checkpoint, write, lambda: spark.read.schema(_RELEASES).parquet(log_path)
-    )
+    return for_each_batch(triggers, checkpoint, write, lambda: read_output(spark, log_path, _RELEASES))

@@ -1,68 +1,125 @@
 """Track all runs live: one final outcome per run and step, by the rules of the batch monitor.
 
 Stream time is the earlier of the two streams' latest times, less the allowed lateness. A wait is
-reported once stream time has passed its deciding event or its deadline, so neither batch
-boundaries nor restarts can change an outcome. Every record moves its stream's time, whatever it
-holds. A stream that can fall silent needs heartbeats: a run without ``run_id``, or a control
-record without a value.
+reported once stream time has passed its end, so neither batch boundaries nor restarts can change
+an outcome. Every record moves its stream's time, also a run without ``run_id`` or a control record
+without a value, and so does the job's own clock.
+
+Nothing is dropped for being late. A late run is judged at once, and a late event still counts for
+the waits that are open. Outcomes are never revised, so both are also listed in ``quarantine/late``.
 """
 
 import json
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import partial
+from typing import NamedTuple
 
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewmill.functions.strict_json import to_json_object
 from reviewmill.functions.times import micros
 from reviewmill.operators import alerts, control, waits
 from reviewmill.operators.summaries import SUMMARY_TIMEOUTS
 from reviewmill.operators.waits import Timeouts, WaitRules
-from reviewmill.session import shuffle_partitions
+from reviewmill.session import cached, run_independently, ship_package
 from reviewmill.sources.filesystem import Location
+from reviewmill.sources.outbox import append_new, read_output
 from reviewmill.streaming import wait_state
-from reviewmill.streaming.job import StreamJob, append_to_folder, checkpoint_path
+from reviewmill.streaming.clock import Clock, ClockedJob
+from reviewmill.streaming.job import checkpoint_path
 
-cloudpickle.register_pickle_by_value(wait_state)
+_EVENT = "partition_no int, msg_offset long, payload string"
+_REPORT = (
+    "run_id string, step string, job_id string, first_outcome string, tries int, outcome string, "
+    f"ended long, submitted long, started long, deadline long, arrival long, {_EVENT}, "
+    f"last_failure struct<reason string, {_EVENT}>, late string"
+)
+_INSTANTS = {
+    "ended": "decided_at",
+    "submitted": "logical_ts",
+    "started": "started_at",
+    "deadline": "deadline",
+    "arrival": "arrival_ts",
+}
 
 
 @dataclass(frozen=True)
 class TrackerOptions:
-    """How a tracker treats time, and how it divides its state.
+    """How a tracker waits, how it treats time, and how it divides its state.
 
     ``hold``: how long an event is kept for a run that has yet to start.
 
-    ``lateness``: how far out of time order a stream may be. Later rows are dropped, and counted in
-    the query's ``numRowsDroppedByWatermark``.
+    ``retry_delay``: the pause after which a failed or timed-out wait gets one more try, which
+    ignores every done stamped before the run's start. By default there is no retry.
+
+    ``lateness``: how far out of time order a stream may be without any effect on outcomes.
+    ``memory``: how much later than that a run still finds all its events.
+    ``max_lag``: how far stream time may fall behind the wall clock while the job keeps running.
 
-    ``shards`` and ``span``: state is grouped by a hash of job and step, and by the span of time in
-    which a wait starts. The hash lets one Python call serve many small jobs, and defaults to one
-    shard per shuffle partition. The span cuts a large job into groups that are handled in
-    parallel; a shorter one makes them smaller but copies a held event to more of them. Both are
-    fixed when a checkpoint is first used.
+    State is keyed by job and by the ``span`` of time in which a wait starts. The waits of
+    ``busy_jobs`` are further dealt over ``salts`` keys, each with a copy of the job's events.
+    These three are fixed when a checkpoint is first used.
     """
 
     hold: timedelta = timedelta(hours=24)
+    retry_delay: timedelta | None = None
     lateness: str = "30 seconds"
-    shards: int | None = None
-    span: timedelta = timedelta(days=1)
+    memory: timedelta = timedelta(hours=24)
+    max_lag: timedelta | None = None
+    span: timedelta = timedelta(hours=6)
+    busy_jobs: Collection[str] = ()
+    salts: int = 8
 
 
 DEFAULT_OPTIONS = TrackerOptions()
 
 
+class Output(NamedTuple):
+    """A folder that a tracker keeps: how its rows follow from outcomes, and their key."""
+
+    rows: Callable[[DataFrame], DataFrame]
+    key: tuple[str, ...] = ("run_id", "step")
+
+
+def _alerts_with_cause(outcomes: DataFrame) -> DataFrame:
+    columns = ["run_id", "step", "job_id", "outcome", "decided_at", "message", "last_failure.*"]
+    return alerts.failure_alerts(outcomes).select(columns)
+
+
+OUTCOMES = Output(lambda outcomes: outcomes)
+FAILURE_ALERTS = Output(_alerts_with_cause)
+
+
+def find_busy_jobs(past_runs: DataFrame, share: float = 0.05, least_runs: int = 1_000) -> list[str]:
+    """List the jobs with at least ``share`` of the runs, of which there are ``1 / share`` at most."""
+    least = max(share * past_runs.count(), least_runs)
+    counts = past_runs.where(F.col("job_id").isNotNull()).groupBy("job_id").count()
+    return sorted(row.job_id for row in counts.where(F.col("count") >= least).collect())
+
+
 def stream_stage_outcomes(
     runs: DataFrame,
     records: DataFrame,
     timeouts: Timeouts,
     output: str,
     options: TrackerOptions = DEFAULT_OPTIONS,
-) -> StreamJob:
-    """Append each wait's outcome to the folder ``stage_outcomes``, once and for good."""
-    name = "stage_outcomes"
-    outcomes = track_waits(runs, records, timeouts, checkpoint_path(output, name), options)
-    return append_to_folder(outcomes, output, name)
+) -> ClockedJob:
+    """Append each wait's outcome, with its deciding payload, to ``stage_outcomes`` for good."""
+    return track(runs, records, timeouts, output, {"stage_outcomes": OUTCOMES}, options)
+
+
+def stream_failure_alerts(
+    runs: DataFrame,
+    records: DataFrame,
+    timeouts: Timeouts,
+    output: str,
+    options: TrackerOptions = DEFAULT_OPTIONS,
+) -> ClockedJob:
+    """Append an alert for each wait whose last try did not end done, with its last failure."""
+    return track(runs, records, timeouts, output, {"alerts": FAILURE_ALERTS}, options)
 
 
 def stream_stage_timeouts(
@@ -71,130 +128,177 @@ def stream_stage_timeouts(
     timeouts: Timeouts,
     output: str,
     options: TrackerOptions = DEFAULT_OPTIONS,
-) -> StreamJob:
+) -> ClockedJob:
     """Append an alert for each deadline that passes, even if its job never sends anything."""
-    name = "timeout_alerts"
-    outcomes = track_waits(runs, records, timeouts, checkpoint_path(output, name), options)
-    raised = alerts.failure_alerts(outcomes.where(F.col("outcome") == waits.TIMED_OUT))
-    columns = ["run_id", "step", "job_id", "deadline", "message"]
-    return append_to_folder(raised.select(columns), output, name)
+
+    def missed(outcomes: DataFrame) -> DataFrame:
+        raised = alerts.failure_alerts(outcomes.where(F.col("outcome") == waits.TIMED_OUT))
+        deadline = F.col("decided_at").alias("deadline")
+        return raised.select("run_id", "step", "job_id", deadline, "message")
+
+    return track(runs, records, timeouts, output, {"timeout_alerts": Output(missed)}, options)
 
 
 def stream_summary_completions(
     triggers: DataFrame, records: DataFrame, output: str, options: TrackerOptions = DEFAULT_OPTIONS
-) -> StreamJob:
-    """Append the outcome of each summary trigger. A trigger without an id is a heartbeat."""
-    name = "summary_completions"
+) -> ClockedJob:
+    """Append the outcome of each summary trigger. A trigger without an id only moves time on."""
+
+    def completions(outcomes: DataFrame) -> DataFrame:
+        trigger_id = F.col("run_id").cast("bigint").alias("trigger_id")
+        return outcomes.select(trigger_id, "job_id", "outcome", "decided_at")
+
     runs = triggers.select(
         F.col("trigger_id").cast("string").alias("run_id"),
         "job_id",
         "logical_ts",
         F.col("logical_ts").alias("started_at"),
     )
-    checkpoint = checkpoint_path(output, name)
-    outcomes = track_waits(runs, records, SUMMARY_TIMEOUTS, checkpoint, options, grace=None)
-    completions = outcomes.select(
-        F.col("run_id").cast("bigint").alias("trigger_id"), "job_id", "outcome", "decided_at"
-    )
-    return append_to_folder(completions, output, name)
+    outputs = {"summary_completions": Output(completions, ("trigger_id",))}
+    return track(runs, records, SUMMARY_TIMEOUTS, output, outputs, options, grace=None)
 
 
-def track_waits(
+def track(
     runs: DataFrame,
     records: DataFrame,
     timeouts: Timeouts,
-    checkpoint: str,
+    output: str,
+    outputs: Mapping[str, Output],
     options: TrackerOptions = DEFAULT_OPTIONS,
     grace: timedelta | None = waits.GRACE,
-) -> DataFrame:
-    """Turn a stream of runs and a stream of control records into a stream of outcomes.
+) -> ClockedJob:
+    """Prepare a tracker that keeps the given folders below ``output``. The first is its result.
 
-    The state holds only open waits and the events that could still end one.
+    Each micro-batch writes a partition of its own, so only a replay has to look at what is there.
     """
-    shards, span = _state_layout(runs.sparkSession, checkpoint, options)
-    started = runs.withWatermark("started_at", options.lateness)
-    arrived = records.withWatermark("arrival_ts", options.lateness)
-    offers = _offers(arrived, timeouts, WaitRules(grace, options.hold), span)
-    ended = (
-        _waits(started, timeouts, span)
-        .unionByName(offers, allowMissingColumns=True)
-        # Nulls would turn whole columns of exact integers into floats on their way to pandas.
-        .fillna(0)
-        .fillna(False)
-        .withColumn("shard", F.pmod(F.xxhash64("job_id", "step"), F.lit(shards)))
-        .groupBy("shard", "span_no")
-        .applyInPandasWithState(
-            wait_state.track_group,
-            wait_state.OUTPUT_SCHEMA,
-            wait_state.STATE_SCHEMA,
-            "append",
-            "EventTimeTimeout",
-        )
-    )
-    failed = F.col("failed")
-    outcome = F.when(failed, waits.FAILED).when(~failed, waits.DONE).otherwise(waits.TIMED_OUT)
-    decided = F.when(failed.isNull(), F.col("deadline")).otherwise(F.greatest("arrival", "started"))
-    return ended.select(
-        "run_id",
-        "step",
-        "job_id",
-        outcome.alias("outcome"),
-        F.timestamp_micros(decided).alias("decided_at"),
-        F.timestamp_micros("submitted").alias("logical_ts"),
-        F.timestamp_micros("started").alias("started_at"),
-        F.timestamp_micros("deadline").alias("deadline"),
-        "partition_no",
-        "msg_offset",
-    )
+    spark, name = runs.sparkSession, next(iter(outputs))
+    checkpoint = checkpoint_path(output, name)
+    clock, layout = Clock(spark, f"{checkpoint}/clock"), _Layout.of(spark, checkpoint, options)
+    started = clock.watermarked(runs, "started_at", options.lateness)
+    arrived = clock.watermarked(records, "arrival_ts", options.lateness)
+    items = _waits(started, timeouts, layout).union(_offers(arrived, timeouts, layout, options, grace))
+    reports = _track_items(items, started.schema["started_at"].metadata, options)
 
+    def write(batch_reports: DataFrame, batch: int) -> None:
+        def append(folder: str, wanted: Output, rows: DataFrame) -> None:
+            append_new(wanted.rows(rows), f"{output}/{folder}/batch={batch}", wanted.key)
 
-def _waits(runs: DataFrame, timeouts: Timeouts, span: int) -> DataFrame:
-    # Exploding drops the heartbeats after the watermark has seen them; a filter would be pushed
-    # in front of it.
-    started = F.unix_micros("started_at")
-    spans = F.when(F.col("run_id").isNotNull(), F.array(_span_no(started, span)))
-    return waits.expected_waits(runs, timeouts).select(
-        F.col("started_at").alias("stream_time"),
-        F.explode(spans).alias("span_no"),
-        F.lit(True).alias("is_wait"),
-        "job_id",
-        "step",
-        "run_id",
+        with cached(batch_reports) as found:
+            total, late = found.agg(F.count("*"), F.count("late")).first()
+            if late:
+                append(f"quarantine/late/tracker={name}", Output(_late_rows, ("row_id",)), found)
+            if total > late:
+                ended = found.where(F.col("late").isNull()).drop("late")
+                run_independently(spark, *[partial(append, *each, ended) for each in outputs.items()])
+
+    schema = outputs[name].rows(reports.drop("late")).schema
+    writer = reports.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    result = partial(read_output, spark, f"{output}/{name}", schema)
+    return ClockedJob(writer, result, clock, options.max_lag)
+
+
+class _Layout(NamedTuple):
+    """How a checkpoint's state is keyed. The span is in microseconds."""
+
+    span: int
+    busy_jobs: list[str]
+    salts: int
+
+    @classmethod
+    def of(cls, spark: SparkSession, checkpoint: str, options: TrackerOptions) -> "_Layout":
+        saved = Location(spark, f"{checkpoint}/layout.json")
+        if not saved.exists():
+            layout = cls(micros(options.span), list(options.busy_jobs), options.salts)
+            saved.create_text(json.dumps(layout._asdict()))
+        return cls(**json.loads(saved.read_text()))
+
+    def span_no(self, instant_micros: Column) -> Column:
+        return F.call_function("div", instant_micros, F.lit(self.span))
+
+    def salts_of_job(self) -> Column:
+        return F.when(F.col("job_id").isin(self.busy_jobs), self.salts).otherwise(1)
+
+
+def _waits(runs: DataFrame, timeouts: Timeouts, layout: _Layout) -> DataFrame:
+    """Key each wait. A run without a job can match no event, so it has a key to itself."""
+    started, salt = F.unix_micros("started_at"), F.pmod(F.hash("run_id"), layout.salts_of_job())
+    key = F.xxhash64(F.coalesce("job_id", "run_id"), layout.span_no(started), salt)
+    item = to_json_object(
+        *("job_id", "step", "run_id"),
         F.unix_micros("logical_ts").alias("submitted"),
         started.alias("started"),
         F.unix_micros("deadline").alias("deadline"),
+        (F.col("step") == next(iter(timeouts))).alias("is_original"),
     )
+    # Exploding drops the ticks after the watermark has seen them; a filter would be pushed in
+    # front of it.
+    keys = F.explode(F.when(F.col("run_id").isNotNull(), F.array(key)))
+    return waits.expected_waits(runs, timeouts).select(keys.alias("key"), item.alias("item"))
 
 
-def _offers(records: DataFrame, timeouts: Timeouts, rules: WaitRules, span: int) -> DataFrame:
-    """Send each terminal event to every span in which a wait that it could end may start."""
-    offers = waits.terminal_events(control.decode_control(records), timeouts).select(
-        F.col("arrival_ts").alias("stream_time"),
-        "job_id",
-        "step",
-        F.unix_micros("arrival_ts").alias("arrival"),
-        "partition_no",
-        "msg_offset",
+def _offers(
+    records: DataFrame,
+    timeouts: Timeouts,
+    layout: _Layout,
+    options: TrackerOptions,
+    grace: timedelta | None,
+) -> DataFrame:
+    """Send each terminal event to every key under which a wait that it could end may start."""
+    arrival, timeout = F.unix_micros("arrival_ts"), waits.timeout_micros(timeouts)
+    earliest, latest, latest_retried = arrival - timeout, F.col("latest"), F.lit(0)
+    if options.retry_delay is not None:
+        earliest -= micros(options.retry_delay) + timeout
+        retry_rules = WaitRules(None if grace is None else timedelta(0), options.hold)
+        latest_retried = F.unix_micros(retry_rules.latest_start())
+    spans = F.when(earliest <= latest, F.sequence(layout.span_no(earliest), layout.span_no(latest)))
+    span_no, salt = F.col("span_no"), F.col("salt")
+    end_of_span = (span_no + 1) * layout.span - 1
+    item = to_json_object(
+        *("job_id", "step", "partition_no", "msg_offset", "payload"),
+        arrival.alias("arrival"),
         control.is_failure().alias("failed"),
-        F.unix_micros(rules.latest_start()).alias("latest_start"),
+        control.failure_reason().alias("reason"),
+        F.least(latest, end_of_span).alias("latest_start"),
+        F.least(latest_retried, end_of_span).alias("latest_retried_start"),
+        ((span_no == layout.span_no(earliest)) & (salt == 0)).alias("is_original"),
     )
-    earliest, latest = F.col("arrival") - waits.timeout_micros(timeouts), F.col("latest_start")
-    spans = F.when(earliest <= latest, F.sequence(_span_no(earliest, span), _span_no(latest, span)))
-    end_of_span = (F.col("span_no") + 1) * span - 1
-    return offers.withColumn("span_no", F.explode(spans)).withColumn(
-        "latest_start", F.least(latest, end_of_span)
+    return (
+        waits.terminal_events(control.decode_control(records), timeouts)
+        .withColumn("latest", F.unix_micros(WaitRules(grace, options.hold).latest_start()))
+        .withColumn("span_no", F.explode(spans))
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), layout.salts_of_job() - 1)))
+        .select(F.xxhash64("job_id", span_no, salt).alias("key"), item.alias("item"))
     )
 
 
-def _span_no(instant_micros: Column, span: int) -> Column:
-    return F.call_function("div", instant_micros, F.lit(span))
+def _track_items(items: DataFrame, event_time_mark: dict, options: TrackerOptions) -> DataFrame:
+    ship_package(items.sparkSession)
+    retry_delay = None if options.retry_delay is None else micros(options.retry_delay)
+    memory = micros(options.memory)
+    # Spark drops the rows whose event time is behind the watermark before the state function sees
+    # them. The real times have moved the watermark already, so it is shown one that is never late.
+    never_late = F.lit(2**63 - 1).alias("event_time", metadata=event_time_mark)
+    tracked = (
+        items.select("key", "item", never_late)
+        .groupBy("key")
+        .applyInPandasWithState(
+            lambda _, batches, state: wait_state.track_group(batches, state, retry_delay, memory),
+            "report string",
+            "waits_and_offers string",
+            "append",
+            "EventTimeTimeout",
+        )
+    )
+    return (
+        tracked.select(F.inline(F.array(F.from_json("report", _REPORT))))
+        .withColumns({name: F.timestamp_micros(name) for name in _INSTANTS})
+        .withColumnsRenamed(_INSTANTS)
+    )
 
 
-def _state_layout(spark: SparkSession, checkpoint: str, options: TrackerOptions) -> tuple[int, int]:
-    """Give the shard count and the span, in microseconds, that the checkpoint's state uses."""
-    saved = Location(spark, f"{checkpoint}/layout.json")
-    if not saved.exists():
-        shards = options.shards or shuffle_partitions(spark)
-        saved.create_text(json.dumps({"shards": shards, "span": micros(options.span)}))
-    layout = json.loads(saved.read_text())
-    return layout["shards"], layout["span"]
+def _late_rows(reports: DataFrame) -> DataFrame:
+    return reports.where(F.col("late").isNotNull()).select(
+        F.concat_ws("/", "late", "run_id", "partition_no", "msg_offset").alias("row_id"),
+        F.col("late").alias("reason"),
+        *("job_id", "run_id", "started_at", *control.RECORD_COLUMNS, "payload"),
+    )

@@ -1,20 +1,22 @@
 """The state function of the live tracker. Times are microseconds since the epoch.
 
-This module is sent to the Python workers by value, so it imports nothing from the library and the
-executors need no installation.
+A group is one job's waits that start in one short span, with the events that could end them. Rows
+come and go as one JSON column, because pandas charges for every column of every group.
 """
 
+import json
 from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import chain
-from operator import attrgetter
 from typing import NamedTuple
 
-import numpy as np
 import pandas as pd
 from pyspark.sql.streaming.state import GroupState
 
+from reviewmill.operators.waits import DONE, FAILED, TIMED_OUT
+
+LATE_RUN, LATE_EVENT = "late_run", "late_event"
+
 _MICROS_PER_MILLI = 1_000
 
 
@@ -30,7 +32,11 @@ class Wait(NamedTuple):
 
 
 class Offer(NamedTuple):
-    """A terminal event, good for waits that started by ``latest_start``. Sorts in topic order."""
+    """A terminal event. Offers sort in topic order.
+
+    It can end the first try of a wait that started by ``latest_start``, and the second try of one
+    that started by ``latest_retried_start``, which is never later.
+    """
 
     job_id: str
     step: str
@@ -39,83 +45,138 @@ class Offer(NamedTuple):
     msg_offset: int
     failed: bool
     latest_start: int
+    latest_retried_start: int
+    payload: str = ""
+    reason: str | None = None
 
 
-_KEY_FIELDS = "job_id string, step string"
-_WAIT_FIELDS = f"{_KEY_FIELDS}, run_id string, submitted long, started long, deadline long"
-_EVENT_FIELDS = "arrival long, partition_no int, msg_offset long, failed boolean"
-_OFFER_FIELDS = f"{_KEY_FIELDS}, {_EVENT_FIELDS}, latest_start long"
+class Try(NamedTuple):
+    """When one try ended, and the event that ended it, if any."""
 
-STATE_SCHEMA = f"waits array<struct<{_WAIT_FIELDS}>>, offers array<struct<{_OFFER_FIELDS}>>"
-OUTPUT_SCHEMA = f"{_WAIT_FIELDS}, {_EVENT_FIELDS}"
+    ended: int
+    offer: Offer | None
 
-_EVENT_NAMES = ("arrival", "partition_no", "msg_offset", "failed")
+    @property
+    def outcome(self) -> str:
+        return TIMED_OUT if self.offer is None else FAILED if self.offer.failed else DONE
 
 
 class Standing(NamedTuple):
-    """The waits that ended, each with its event or none, and what must still be remembered."""
+    """The waits that ended, each with its one or two tries, and what must still be remembered."""
 
-    ended: list[tuple[Wait, Offer | None]]
+    ended: list[tuple[Wait, list[Try]]]
     open_waits: list[Wait]
     held_offers: list[Offer]
     next_change: int | None
 
 
-def advance(waits: Iterable[Wait], offers: Iterable[Offer], now: int) -> Standing:
-    """End the waits whose outcome can no longer change once all input before ``now`` is in."""
-    queues = _useful_offers(offers)
-    held = {offer for queue in queues.values() for offer in queue if offer.latest_start >= now}
-    ended, open_waits, due = [], [], []
+class _Queue:
+    """The offers of one job and step that can be the first or the second that some wait accepts."""
+
+    def __init__(self):
+        self.offers: list[Offer] = []
+        # Up to each offer: the latest start that is served at all, on a retry, and twice on a retry.
+        self._served: list[tuple[float, float, float]] = []
+
+    def add(self, offer: Offer) -> None:
+        before = at_all, once, twice = self._served[-1] if self._served else (float("-inf"),) * 3
+        twice, once = sorted([twice, once, offer.latest_retried_start])[1:]
+        if (served := (max(at_all, offer.latest_start), once, twice)) != before:
+            self.offers.append(offer)
+            self._served.append(served)
+
+    def tries(self, wait: Wait, retry_delay: int | None) -> list[Try]:
+        def earliest(kind: int) -> Offer | None:
+            index = bisect_left(self._served, wait.started, key=lambda served: served[kind])
+            return self.offers[index] if index < len(self.offers) else None
+
+        def attempt(begins: int, offer: Offer | None) -> Try:
+            deadline = begins + wait.deadline - wait.started
+            in_time = offer is not None and offer.arrival <= deadline
+            return Try(max(begins, offer.arrival), offer) if in_time else Try(deadline, None)
+
+        first = attempt(wait.started, earliest(0))
+        if retry_delay is None or first.outcome == DONE:
+            return [first]
+        unused = earliest(2) if earliest(1) is first.offer else earliest(1)
+        return [first, attempt(first.ended + retry_delay, unused)]
+
+
+def advance(
+    waits: Iterable[Wait],
+    offers: Iterable[Offer],
+    now: int,
+    retry_delay: int | None = None,
+    memory: int = 0,
+) -> Standing:
+    """End the waits whose outcome can no longer change once all input before ``now`` is in.
+
+    Offers are held for the open waits, and for any that start from ``now - memory`` on.
+    """
+    queues, ended, open_waits, due = _queues(offers), [], [], []
     for wait in waits:
-        queue = queues.get((wait.job_id, wait.step), [])
-        index = bisect_left(queue, wait.started, key=attrgetter("latest_start"))
-        in_time = index < len(queue) and queue[index].arrival <= wait.deadline
-        offer = queue[index] if in_time else None
-        final_after = offer.arrival if offer else wait.deadline
-        if final_after < now:
-            ended.append((wait, offer))
-            continue
-        open_waits.append(wait)
-        due.append(final_after)
-        if offer:
-            held.add(offer)
-    last_expiry = max((offer.latest_start for offer in held), default=None)
-    return Standing(ended, open_waits, sorted(held), min(due, default=last_expiry))
+        tries = queues[wait.job_id, wait.step].tries(wait, retry_delay)
+        if tries[-1].ended < now:
+            ended.append((wait, tries))
+        else:
+            open_waits.append(wait)
+            due.append(tries[-1].ended)
+    oldest = min([now - memory, *(wait.started for wait in open_waits)])
+    held = [offer for offer in _offers_in(queues) if offer.latest_start >= oldest]
+    last_expiry = max((offer.latest_start + memory for offer in held), default=None)
+    return Standing(ended, open_waits, held, min(due, default=last_expiry))
 
 
 def track_group(
-    _: tuple, batches: Iterable[pd.DataFrame], state: GroupState
+    batches: Iterable[pd.DataFrame], state: GroupState, retry_delay: int | None, memory: int
 ) -> Iterator[pd.DataFrame]:
-    """Add a group's new waits and offers to its state, and emit the waits that have ended."""
-    stored_waits, stored_offers = state.get if state.exists else ((), ())
+    """Add a group's new waits and offers to its state; report late ones and the ended waits."""
+    now = state.getCurrentWatermarkMs() * _MICROS_PER_MILLI
+    stored_waits, stored_offers = json.loads(state.get[0]) if state.exists else ((), ())
     waits, offers = list(map(Wait._make, stored_waits)), list(map(Offer._make, stored_offers))
+    reports = []
     for batch in batches:
-        is_wait = batch["is_wait"].to_numpy(dtype=bool)
-        waits += _rows(batch, is_wait, Wait)
-        # Thinning each chunk as it comes keeps a flood of repeated messages out of memory.
-        offers += chain.from_iterable(_useful_offers(_rows(batch, ~is_wait, Offer)).values())
-
-    standing = advance(waits, offers, state.getCurrentWatermarkMs() * _MICROS_PER_MILLI)
+        for item in map(json.loads, batch["item"].tolist()):
+            is_wait, is_original = "run_id" in item, item.pop("is_original")
+            if is_wait:
+                waits.append(Wait(**item))
+            else:
+                offers.append(Offer(**item))
+            if is_original and item["started" if is_wait else "arrival"] < now:
+                reports.append(item | {"late": LATE_RUN if is_wait else LATE_EVENT})
+        # Thinning after each chunk keeps a flood of repeated messages out of memory.
+        offers = _offers_in(_queues(offers))
+
+    standing = advance(waits, offers, now, retry_delay, memory)
     if standing.next_change is None:
         state.remove()
     else:
-        state.update(([*map(tuple, standing.open_waits)], [*map(tuple, standing.held_offers)]))
+        state.update((json.dumps([standing.open_waits, standing.held_offers]),))
         state.setTimeoutTimestamp(standing.next_change // _MICROS_PER_MILLI)
-    if standing.ended:
-        event_of, no_event = attrgetter(*_EVENT_NAMES), (None,) * len(_EVENT_NAMES)
-        rows = [wait + (event_of(offer) if offer else no_event) for wait, offer in standing.ended]
-        yield pd.DataFrame(rows, columns=[*Wait._fields, *_EVENT_NAMES], dtype=object)
-
-
-def _useful_offers(offers: Iterable[Offer]) -> dict[tuple[str, str], list[Offer]]:
-    """Queue the offers of each job and step, keeping those that outlast all earlier ones."""
-    queues = defaultdict(list)
-    for offer in sorted(offers):
-        queue = queues[offer.job_id, offer.step]
-        if not queue or offer.latest_start > queue[-1].latest_start:
-            queue.append(offer)
+    if reports := reports + [_report(*ending) for ending in standing.ended]:
+        yield pd.DataFrame({"report": [json.dumps(report) for report in reports]})
+
+
+def _report(wait: Wait, tries: list[Try]) -> dict:
+    last = tries[-1]
+    failures = [each.offer._asdict() for each in tries if each.outcome == FAILED]
+    return {
+        **(last.offer._asdict() if last.offer else {}),
+        **wait._asdict(),
+        "first_outcome": tries[0].outcome,
+        "tries": len(tries),
+        "outcome": last.outcome,
+        "ended": last.ended,
+        "last_failure": failures[-1] if failures else None,
+    }
+
+
+def _queues(offers: Iterable[Offer]) -> dict[tuple[str | None, str], _Queue]:
+    queues = defaultdict(_Queue)
+    for offer in sorted(set(offers)):
+        queues[offer.job_id, offer.step].add(offer)
     return queues
 
 
-def _rows(batch: pd.DataFrame, chosen: np.ndarray, kind: type[Wait] | type[Offer]) -> list:
-    return list(map(kind, *[batch[name].to_numpy()[chosen].tolist() for name in kind._fields]))
+def _offers_in(queues: dict[tuple[str | None, str], _Queue]) -> list[Offer]:
+    return [offer for queue in queues.values() for offer in queue.offers]

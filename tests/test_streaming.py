@@ -1,6 +1,7 @@
 """The live jobs over several batches, each after a restart. All input is made up for the tests."""
 
 import os
+import time
 from datetime import timedelta
 from operator import itemgetter
 
@@ -14,8 +15,8 @@ from reviewmill.sources.stores import DocumentStore, line_quarantine, review_tab
 from reviewmill.sources.tables import read_stream, read_table
 from reviewmill.sources.topics import FolderTopic
 from reviewmill.sources.versioned import Snapshot
-from reviewmill.streaming import aggregates, completions, ingest, tracker
-from tests.builders import at, drop_file, land, message, record, rows_of, run, stopping_at
+from reviewmill.streaming import aggregates, completions, ingest, monitor, tracker
+from tests.builders import at, drop_file, frame, land, message, record, rows_of, run, stopping_at
 
 DAY = "20250309"
 
@@ -57,7 +58,9 @@ def tick(runs, records):
     "options",
     [
         tracker.DEFAULT_OPTIONS,
-        tracker.TrackerOptions(hold=timedelta(minutes=10), shards=3, span=timedelta(minutes=4)),
+        tracker.TrackerOptions(
+            hold=timedelta(minutes=10), span=timedelta(minutes=4), busy_jobs=["hot"], salts=3
+        ),
     ],
     ids=["default", "short spans"],
 )
@@ -93,6 +96,102 @@ def test_an_outcome_appears_before_the_deadline(runs, records, tick, output):
     assert rows_of(job.catch_up(), "run_id", "outcome") == [("answered", "done")]
 
 
+def test_late_rows_are_used_where_they_can_be_and_all_are_listed(spark, runs, records, tick, output):
+    job = tracker.stream_stage_outcomes(runs.stream, records.stream, {"collection": 180}, output)
+    runs.add(run("decided", "a", 0), run("open", "b", 900))
+    records.add(message("c", "done", 10, 10))
+    tick(1_000)
+    job.catch_up()
+    runs.add(run("late", "c", 5), run("late and silent", "d", 960))
+    records.add(message("a", "done", 100, 100), message("b", "done", 960, 960))
+
+    assert rows_of(job.finish(), "run_id", "outcome") == [
+        ("decided", "timed_out"),
+        ("late", "done"),
+        ("late and silent", "timed_out"),
+        ("open", "done"),
+    ]
+    late = rows_of(spark.read.parquet(f"{output}/quarantine/late"), "job_id", "reason")
+    assert late == [("a", "late_event"), ("b", "late_event"), ("c", "late_run"), ("d", "late_run")]
+
+
+def test_a_busy_job_is_spread_and_an_event_touches_only_its_own_job(spark, runs, records, output):
+    started = [run(f"r{n}", f"job{n}" if n % 3 else "busy") for n in range(300)]
+    busy = tracker.find_busy_jobs(frame(spark, schemas.JOB_RUNS, started), least_runs=10)
+    options, timeouts = tracker.TrackerOptions(busy_jobs=busy), {"collection": 180}
+    job = tracker.stream_stage_outcomes(runs.stream, records.stream, timeouts, output, options)
+    runs.add(*started)
+    records.add(record(None, 0))
+    job.catch_up()
+    state = spark.read.load(f"{output}/checkpoints/stage_outcomes", "statestore")
+    of_busy_job = state.where("contains(string(value), 'busy')")
+    assert busy == ["busy"] and of_busy_job.select("partition_id").distinct().count() > 2
+
+    records.add(message("job1", "done", 0, 0))
+    query = job.writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert [batch.stateOperators[0].numRowsUpdated for batch in query.recentProgress] == [1]
+
+
+def test_alerts_wait_for_the_retry_and_name_the_last_failure(runs, records, tick, output):
+    timeouts = {"collection": 180}
+    job = tracker.stream_failure_alerts(runs.stream, records.stream, timeouts, output, monitor.WITH_RETRY)
+    runs.add(*[run(name, name) for name in ("saved", "twice", "once", "silent")])
+    records.add(*[message(name, "error", 10, error_message="first") for name in ("saved", "twice", "once")])
+    records.add(message("twice", "fail", 20, error_message="second"), message("once", "done", 20, -1))
+    tick(300)
+    assert job.catch_up().isEmpty()
+
+    records.add(message("saved", "done", 490, 490), message("once", "done", 491, 491))
+    assert rows_of(job.finish(), "run_id", "outcome", "decided_at", "reason") == [
+        ("once", "timed_out", at(490), "first"),
+        ("silent", "timed_out", at(660), None),
+        ("twice", "failed", at(310), "second"),
+    ]
+
+
+def test_deadlines_pass_by_the_wall_clock_while_the_inputs_are_quiet(runs, records, output):
+    options, timeouts = tracker.TrackerOptions(max_lag=timedelta(minutes=1)), {"collection": 180}
+    job = tracker.stream_stage_timeouts(runs.stream, records.stream, timeouts, output, options)
+    runs.add(run("silent", "a"))
+    query, give_up_at = job.start("1 second"), time.monotonic() + 120
+    while job.result().isEmpty() and time.monotonic() < give_up_at:
+        query.processAllAvailable()
+    query.stop()
+    assert rows_of(job.result(), "run_id") == [("silent",)]
+
+
+def test_the_live_monitor_pairs_requests_and_answers_in_any_order(spark, tmp_path, records, output):
+    def request(name, url="u"):
+        return name, at(0), f'{{"job_id":"{name}","url":"{url}"}}'
+
+    requests = Feed(spark, tmp_path / "requests", schemas.CRAWL_REQUESTS)
+    answers = Feed(spark, tmp_path / "answers", schemas.CRAWL_RESPONSES)
+    streams = requests.stream, answers.stream, records.stream
+    jobs = monitor.stream_monitor(*streams, {"collection": 180, "aggregation": 300}, output)
+    requests.add(request("a"), request("invalid", ""), request("unanswered"))
+    answers.add(("a", 1, 200, "OK", at(0)), ("b", 1, 200, "OK", at(1)))
+    records.add(message("a", "error", 5, step="aggregation"), record("[1]", 6))
+    states = {"invalid": "rejected", "unanswered": "not_started"}
+    assert dict(rows_of(jobs.catch_up(), "run_id", "state")) == states | {"a": "waiting"}
+
+    requests.add(request("b"))
+    answers.add(("a", 2, 200, "OK", at(50)))
+    records.add(message("a", "done", 60, 60, step="aggregation"))
+    with stopping_at(tracker, "append_new", afterwards=True):
+        jobs.finish()
+    both = ["collection", "aggregation"]
+    assert [row[1:] for row in rows_of(jobs.finish())] == [
+        ("a", "released", at(0), at(305), both, ["collection"]),
+        ("b", "blocked", at(1), None, both, both),
+        ("invalid", "rejected", None, None, [], []),
+        ("unanswered", "not_started", None, None, [], []),
+    ]
+    sizes = {"crawl_calls": 3, "quarantine/messages": 1, "stage_outcomes": 4, "alerts": 3}
+    sizes |= {"load_triggers": 1, "summary_triggers": 1}
+    assert {name: spark.read.parquet(f"{output}/{name}").count() for name in sizes} == sizes
+
+
 def test_a_silent_job_is_reported_once_its_deadline_passes(runs, records, tick, output):
     job = tracker.stream_stage_timeouts(runs.stream, records.stream, {"collection": 180}, output)
     runs.add(run("silent", "a"), run("nameless", None))
@@ -136,13 +235,14 @@ def test_each_landing_file_is_loaded_once(spark, tmp_path, output, large_file_by
     root, table = tmp_path / "landing", review_table(spark, f"{output}/reviews")
     land(root, f"{DAY}/a.json.gz", {"job_id": "a"}, {"job_id": "a"}, b"{")
     land(root, "20250230/a.json.gz", {"job_id": "no such day"})
-    lines = LandingFolder(spark, str(root), large_file_bytes=large_file_bytes).line_stream()
-    job = ingest.stream_review_load(lines, table, output)
-    for _ in ("quarantine", "table"):
-        with stopping_at(Snapshot, "append", afterwards=True):
+    landing = LandingFolder(spark, str(root), large_file_bytes=large_file_bytes)
+    job = ingest.stream_review_load(landing, table, output)
+    # The job stops after noting the files, then after the quarantine, then after the table.
+    for step in ("append", "append", "adopt"):
+        with stopping_at(Snapshot, step, afterwards=True):
             job.catch_up()
-    land(root, "20200101/late/a.json.gz", {"job_id": "b"})
-    os.utime(root / "20200101/late/a.json.gz", (1e9, 1e9))
+    land(root, "20200101/_late/.a.json.gz", {"job_id": "b"})
+    os.utime(root / "20200101/_late/.a.json.gz", (1e9, 1e9))
     job.catch_up()
 
     assert rows_of(table.read(), "load_day", "job_id") == [("20200101", "b"), *[(DAY, "a")] * 2]

@@ -5,44 +5,57 @@ from itertools import pairwise
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from reviewmill.streaming.wait_state import Offer, Wait, advance
+from reviewmill.streaming.wait_state import Offer, Try, Wait, advance
 
 TIMES = st.integers(0, 20)
 JOBS = st.sampled_from("ab")
 TIMEOUT, CLOSING_TIME = 4, 99
 
 
-def first_acceptable(wait, offers):
-    accepted = [
-        offer
-        for offer in offers
-        if offer.job_id == wait.job_id
-        and offer.arrival <= wait.deadline
-        and offer.latest_start >= wait.started
-    ]
-    return min(accepted, default=None)
+def plain_tries(wait, offers, retry_delay):
+    def attempt(begins, accepted):
+        first = min((offer for offer in accepted if offer.arrival <= begins + TIMEOUT), default=None)
+        return Try(max(begins, first.arrival), first) if first else Try(begins + TIMEOUT, None)
+
+    own = [offer for offer in offers if offer.job_id == wait.job_id]
+    first = attempt(wait.started, [offer for offer in own if offer.latest_start >= wait.started])
+    if retry_delay is None or first.outcome == "done":
+        return [first]
+    later = [o for o in own if (o > first.offer if first.offer else o.arrival > wait.deadline)]
+    accepted = [offer for offer in later if offer.latest_retried_start >= wait.started]
+    return [first, attempt(first.ended + retry_delay, accepted)]
 
 
-@settings(max_examples=500, deadline=None, database=None)
+@settings(max_examples=800, deadline=None, database=None)
 @given(
     starts=st.lists(st.tuples(JOBS, TIMES), max_size=8),
-    events=st.lists(st.tuples(JOBS, TIMES, st.booleans(), TIMES), max_size=12),
+    events=st.lists(st.tuples(JOBS, TIMES, st.booleans(), TIMES, TIMES), max_size=12),
     cuts=st.sets(TIMES),
     lateness=st.integers(0, 3),
+    retry_delay=st.sampled_from([None, 2]),
+    memory=st.sampled_from([0, 5]),
 )
-def test_every_wait_ends_once_and_nothing_is_left_behind(starts, events, cuts, lateness):
+def test_every_wait_ends_once_and_nothing_is_left_behind(
+    starts, events, cuts, lateness, retry_delay, memory
+):
     waits = [Wait(job, "s", str(i), at, at, at + TIMEOUT) for i, (job, at) in enumerate(starts)]
-    offers = [Offer(job, "s", at, 0, -i, *rest) for i, (job, at, *rest) in enumerate(events)]
+    offers = [
+        Offer(job, "s", at, 0, -i, failed, max(served), min(served))
+        for i, (job, at, failed, *served) in enumerate(events)
+    ]
     ended, open_waits, held = [], [], []
     for since, until in pairwise([0, *sorted(cuts), CLOSING_TIME]):
         now = until - lateness
+        # Runs are delivered as late as the memory allows.
         newly_ended, open_waits, held, next_change = advance(
-            open_waits + [wait for wait in waits if since <= wait.started < until],
+            open_waits + [wait for wait in waits if since <= wait.started + memory < until],
             held + [offer for offer in offers if since <= offer.arrival < until],
             now,
+            retry_delay,
+            memory,
         )
         ended += newly_ended
         assert next_change >= now if open_waits or held else next_change is None
 
-    assert sorted(ended) == sorted((wait, first_acceptable(wait, offers)) for wait in waits)
+    assert sorted(ended) == sorted((wait, plain_tries(wait, offers, retry_delay)) for wait in waits)
     assert (open_waits, held) == ([], [])
