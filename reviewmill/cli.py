@@ -3,15 +3,18 @@
 import inspect
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewmill import schemas
+from reviewmill.operators.documents import GRAINS
 from reviewmill.operators.parsing import ERROR_BUDGET
-from reviewmill.operators.waits import Timeouts, stage_timeouts_of
+from reviewmill.operators.waits import RETRY_DELAY, Timeouts, stage_timeouts_of
+from reviewmill.plans import serve
 from reviewmill.plans.chain import run_chain
-from reviewmill.plans.load import LoadRules, ReplaceBy, run_load
+from reviewmill.plans.dashboard import refresh_dashboard
+from reviewmill.plans.load import LoadRules, ReplaceBy, answer_callers, run_load
 from reviewmill.plans.monitor import MonitorInputs, run_monitor
 from reviewmill.plans.summary import run_summary
 from reviewmill.queries.catalog import all_queries
@@ -25,7 +28,8 @@ from reviewmill.sources.versioned import VersionedTable
 from reviewmill.streaming.completions import Completions, stream_completions
 from reviewmill.streaming.ingest import stream_review_load
 from reviewmill.streaming.job import StreamJob
-from reviewmill.streaming.tracker import stream_stage_outcomes
+from reviewmill.streaming.monitor import LiveMonitor, stream_monitor
+from reviewmill.streaming.tracker import FAILURE_ALERTS, OUTCOMES, TrackerOptions, track
 
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
 
@@ -60,18 +64,34 @@ _OPTIONS = {
     "error-budget": {"help": "bad lines that fail a day", "type": int, "default": ERROR_BUDGET},
     "every": {"help": "keep running at this interval, such as '10 seconds'", "default": None},
     "save": {"help": "write the result to this new Parquet folder", "default": None},
+    "job": {"help": "one or more job ids", "nargs": "+"},
+    "grain": {"help": "the length of a period", "choices": list(GRAINS), "default": "monthly"},
+    "dates": {"help": "by default all", "nargs": "+", "type": date.fromisoformat, "default": None},
+    "lateness": {"help": "how far out of order input may be", "default": TrackerOptions.lateness},
+    "max-lag": {
+        "help": "seconds that time may stand behind the wall clock while input is quiet",
+        "type": lambda seconds: timedelta(seconds=float(seconds)),
+        "default": None,
+    },
+    "busy-jobs": {"help": "jobs whose runs several tasks share", "nargs": "+", "default": ()},
+    "retry": {"help": "try each stage twice", "action": "store_true", "default": False},
+    "finish": {"help": "input has ended: decide all", "action": "store_true", "default": False},
 }
-_MONITOR_OPTIONS = ("requests", "responses", "stages", "control", "as-of")
+_MONITOR_INPUTS = ("requests", "responses", "stages", "control")
+_MONITOR_OPTIONS = (*_MONITOR_INPUTS, "as-of")
 _STORE_OPTIONS = ("landing", "reviews", "documents", "buckets")
 _LOAD_OPTIONS = (*_STORE_OPTIONS, "replace-by", "error-budget")
-_LIVE_OPTIONS = ("runs", "control", "stages", "output", "every")
+_WAITING_OPTIONS = ("output", "every", "finish", "lateness", "max-lag", "retry", "busy-jobs")
+_LIVE_OPTIONS = ("runs", "control", "stages", *_WAITING_OPTIONS)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one command and show the start of its result."""
+    """Run one command, and save its result or show the start of it."""
     args = _parser().parse_args(arguments)
     result = args.command(SparkSession.builder.appName("reviewmill").getOrCreate(), args)
-    if result is not None:
+    if getattr(args, "save", None):
+        result.write.parquet(args.save)
+    elif result is not None:
         result.show(truncate=60)
 
 
@@ -89,10 +109,17 @@ def _parser() -> ArgumentParser:
 
     add("monitor", _monitor, *_MONITOR_OPTIONS, "output")
     add("load", _load, "triggers", *_LOAD_OPTIONS, "output")
-    add("summary", _summary, "triggers", "summary-topic")
+    summary = add("summary", _summary, "triggers", "summary-topic")
+    summary.add_argument("--output", help="folder that records what was sent, to send it only once")
     add("chain", _chain, *_MONITOR_OPTIONS, *_LOAD_OPTIONS, "summary-topic", "output")
+    add("dashboard", _dashboard, *_MONITOR_INPUTS, "landing", "output", "dates")
+    add("stats", _stats, "job", "reviews", "grain", "save")
+    add("lookup", _lookup, "job", "documents", "save")
+    add("refresh", _refresh, "job", "reviews", "documents", "buckets", "output", "save")
     add("import", _import, "data", "reviews", "documents", "buckets")
-    add("compact", _compact, "reviews")
+    compact = add("compact", _compact, "reviews", "buckets")
+    compact.add_argument("--documents", help="root of a document store to rewrite into --buckets")
+    add("monitor-live", _monitor_live, *_MONITOR_INPUTS, *_WAITING_OPTIONS)
     add("track", _track, *_LIVE_OPTIONS)
     add("follow", _follow, *_LIVE_OPTIONS, *_STORE_OPTIONS, "summary-topic")
     add("watch", _watch, "landing", "reviews", "output", "every")
@@ -109,17 +136,18 @@ def _monitor(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _load(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Load the triggered landing days and refresh the triggered jobs' documents."""
+    """Load the triggered days and refresh their jobs' documents, then answer the callers."""
     triggers = spark.read.schema(schemas.LOAD_TRIGGERS).parquet(args.triggers)
     rules = LoadRules(args.replace_by, args.error_budget)
     result = run_load(triggers, *_stores(spark, args), args.output, rules)
-    return result.days.groupBy("load_status").count()
+    print(result.counts)
+    return answer_callers(triggers, result, args.output).groupBy("load_status", "failure").count()
 
 
 def _summary(spark: SparkSession, args: Namespace) -> None:
     """Publish a summary request for each trigger."""
     triggers = spark.read.schema(schemas.SUMMARY_TRIGGERS).parquet(args.triggers)
-    run_summary(triggers, open_topic(spark, args.summary_topic))
+    run_summary(triggers, open_topic(spark, args.summary_topic), output=args.output)
 
 
 def _chain(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -135,6 +163,33 @@ def _chain(spark: SparkSession, args: Namespace) -> DataFrame:
     return traced.groupBy("state", "load_status").count()
 
 
+def _dashboard(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Refresh the dashboard that follows each day's requests to their summaries."""
+    inputs, landing = _monitor_inputs(spark, args), LandingFolder(spark, args.landing)
+    rows = refresh_dashboard(spark, inputs, landing, args.output, args.dates)
+    return rows.orderBy(rows.request_date.desc())
+
+
+def _stats(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show the review statistics of some jobs, writing nothing."""
+    jobs, table = serve.named_jobs(spark, args.job), review_table(spark, args.reviews)
+    return serve.job_statistics(jobs, table, args.grain).orderBy("job_id", "period_no")
+
+
+def _lookup(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show the stored documents of some jobs."""
+    return DocumentStore(spark, args.documents).lookup(serve.named_jobs(spark, args.job))
+
+
+def _refresh(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Rebuild the documents of some jobs from the review table, and tell what the write did."""
+    jobs, table = serve.named_jobs(spark, args.job), review_table(spark, args.reviews)
+    store = DocumentStore(spark, args.documents, args.buckets)
+    report = serve.refresh_jobs(jobs, table, store, args.output)
+    print(report.counts)
+    return report.jobs
+
+
 def _import(spark: SparkSession, args: Namespace) -> None:
     """Start a new review table and document store from existing Parquet tables."""
     open_review_table(spark, args.data, args.reviews)
@@ -142,37 +197,60 @@ def _import(spark: SparkSession, args: Namespace) -> None:
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
-    """Merge the review table's small appends, and print the folders that it no longer needs."""
+    """Merge small appends, and print the folders that are no longer needed."""
     table = review_table(spark, args.reviews)
     table.latest().compact()
-    print(*table.unused_folders(), sep="\n")
+    unused = table.unused_folders()
+    if args.documents:
+        store = DocumentStore(spark, args.documents, args.buckets)
+        store.compact()
+        unused += store.table.unused_folders()
+    print(*unused, sep="\n")
+
+
+def _monitor_live(spark: SparkSession, args: Namespace) -> None:
+    """Follow requests, answers and the control topic, and write hand-offs and alerts."""
+    jobs = stream_monitor(
+        read_stream(spark, args.requests, schemas.CRAWL_REQUESTS),
+        read_stream(spark, args.responses, schemas.CRAWL_RESPONSES),
+        open_topic(spark, args.control).read_stream(),
+        _timeouts(spark, args),
+        args.output,
+        _tracker_options(args),
+    )
+    _run_live(spark, jobs, args)
 
 
 def _track(spark: SparkSession, args: Namespace) -> None:
-    """Follow runs and the control topic, and append each stage's outcome."""
-    _run_live(spark, stream_stage_outcomes(*_live_inputs(spark, args), args.output), args)
+    """Follow runs and the control topic, and append each stage's outcome and any alert."""
+    outputs = {"stage_outcomes": OUTCOMES, "alerts": FAILURE_ALERTS}
+    job = track(*_live_inputs(spark, args), args.output, outputs, _tracker_options(args))
+    _run_live(spark, job, args)
 
 
 def _follow(spark: SparkSession, args: Namespace) -> None:
     """As runs are released, reload their day, refresh documents and request summaries."""
-    topic = open_topic(spark, args.summary_topic)
-    jobs = stream_completions(*_live_inputs(spark, args), *_stores(spark, args), topic, args.output)
+    jobs = stream_completions(
+        *_live_inputs(spark, args),
+        *_stores(spark, args),
+        open_topic(spark, args.summary_topic),
+        args.output,
+        options=_tracker_options(args),
+    )
     _run_live(spark, jobs, args)
 
 
 def _watch(spark: SparkSession, args: Namespace) -> None:
     """Append each landing file to the review table as it arrives."""
-    lines = LandingFolder(spark, args.landing).line_stream()
-    job = stream_review_load(lines, review_table(spark, args.reviews), args.output)
-    _run_live(spark, job, args)
+    landing, table = LandingFolder(spark, args.landing), review_table(spark, args.reviews)
+    _run_live(spark, stream_review_load(landing, table, args.output), args)
 
 
-def _query(spark: SparkSession, args: Namespace) -> DataFrame | None:
+def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a ready-made query over a data folder."""
     query = all_queries()[args.name]
     writes = "output" in inspect.signature(query).parameters
-    result = query(spark, args.data, output=args.output) if writes else query(spark, args.data)
-    return result.write.parquet(args.save) if args.save else result
+    return query(spark, args.data, output=args.output) if writes else query(spark, args.data)
 
 
 def _monitor_inputs(spark: SparkSession, args: Namespace) -> MonitorInputs:
@@ -191,12 +269,30 @@ def _live_inputs(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataF
     return (
         read_stream(spark, args.runs, schemas.JOB_RUNS),
         open_topic(spark, args.control).read_stream(),
-        stage_timeouts_of(spark.read.schema(schemas.STAGE_LIMITS).parquet(args.stages)),
+        _timeouts(spark, args),
     )
 
 
-def _run_live(spark: SparkSession, job: StreamJob | Completions, args: Namespace) -> None:
-    """Catch up and stop, or run until every query has ended; one failing spares the others."""
+def _timeouts(spark: SparkSession, args: Namespace) -> Timeouts:
+    return stage_timeouts_of(spark.read.schema(schemas.STAGE_LIMITS).parquet(args.stages))
+
+
+def _tracker_options(args: Namespace) -> TrackerOptions:
+    return TrackerOptions(
+        retry_delay=RETRY_DELAY if args.retry else None,
+        lateness=args.lateness,
+        max_lag=args.max_lag,
+        busy_jobs=args.busy_jobs,
+    )
+
+
+def _run_live(
+    spark: SparkSession, job: StreamJob | Completions | LiveMonitor, args: Namespace
+) -> None:
+    """Finish, catch up, or run until every query has ended; one failing spares the others."""
+    if getattr(args, "finish", False):
+        job.finish()
+        return
     if args.every is None:
         job.catch_up()
         return

@@ -2,13 +2,17 @@
 
 import json
 from dataclasses import dataclass
+from datetime import date
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
+from pyspark.errors import PythonException
 
 from reviewmill import cli, schemas
+from reviewmill.operators import control, parsing, waits
 from reviewmill.operators.summaries import decode_summary_requests
-from reviewmill.plans import chain, load, monitor, summary
+from reviewmill.plans import chain, dashboard, load, monitor, summary
 from reviewmill.sources.landing import LandingFolder
 from reviewmill.sources.stores import DocumentStore, line_quarantine, review_table
 from reviewmill.sources.topics import FolderTopic
@@ -39,15 +43,28 @@ class Site:
     table: VersionedTable
     store: DocumentStore
 
-    def run_load(self, calls, output):
-        rows = [(number, at(0), *call) for number, call in enumerate(calls)]
-        triggers = frame(self.table.spark, schemas.LOAD_TRIGGERS, rows)
+    def triggers(self, calls, first_id=0):
+        rows = [(number, at(0), *call) for number, call in enumerate(calls, first_id)]
+        return frame(self.table.spark, schemas.LOAD_TRIGGERS, rows)
+
+    def run_load(self, calls, output, first_id=0):
+        triggers = self.triggers(calls, first_id)
         return load.run_load(triggers, self.landing, self.table, self.store, output)
 
     def totals(self):
         return rows_of(self.store.read(), "job_id", "monthly_stats.total_reviews")
 
 
+class Broker:
+    """A topic that takes whatever it is sent, repeats included."""
+
+    def __init__(self):
+        self.ids = []
+
+    def publish(self, messages):
+        self.ids += [row.message_id for row in messages.collect()]
+
+
 @pytest.fixture
 def site(spark, tmp_path):
     return Site(
@@ -102,6 +119,49 @@ def test_the_monitor_resumes_open_waits_and_repeats_nothing(spark, inputs, outpu
     ]
 
 
+def test_a_later_monitor_call_works_only_on_what_is_new_or_open(spark, inputs, tmp_path, output):
+    def rows_given_to(owner, name):
+        def count_rows(rows, *args, **kwargs):
+            seen.setdefault(name, rows.count())
+            return original(rows, *args, **kwargs)
+
+        original = getattr(owner, name)
+        return patch.object(owner, name, count_rows)
+
+    seen, day = {}, 86_400
+    monitor.run_monitor(spark, inputs, output)
+    additions = {
+        "crawl_requests": ("again", at(day), json.dumps({"job_id": "broken", "url": "u"})),
+        "crawl_responses": ("again", 1, 200, "OK", at(day)),
+        "control_messages": message("broken", "done", day + 1),
+    }
+    for name, row in additions.items():
+        write_table(tmp_path, name, [*rows_of(spark.read.parquet(f"{tmp_path}/{name}.parquet")), row])
+    with rows_given_to(waits, "stage_outcomes"), rows_given_to(control, "decode_control"):
+        report = monitor.run_monitor(spark, inputs, output).report
+
+    assert seen == {"stage_outcomes": 1, "decode_control": 1} and report.count() == 5
+    outcomes = rows_of(report.where("run_id = 'again'"), "collection_outcome", "aggregation_outcome")
+    assert outcomes == [("done", "failed")]
+
+
+def test_refreshing_a_dashboard_date_replaces_its_row_and_no_other(spark, inputs, site, tmp_path):
+    def refresh(dates=None):
+        return rows_of(dashboard.refresh_dashboard(spark, inputs, site.landing, root, dates))
+
+    root, first_day, next_day = str(tmp_path / "dashboard"), date(2025, 3, 9), date(2025, 3, 10)
+    land(site.root, f"{DAY}/a.json.gz", {"job_id": "good"})
+    released = message("good", "done", 200, 200, step="aggregation")
+    write_table(tmp_path, "control_messages", [released, message("good", "done", 2_000, step="summary")])
+    first_row = (first_day, 4, 1, 1, 1, 1, 1, 0, 0, 1, 0, 0, 1, 2_009.0)
+    assert refresh() == [first_row]
+
+    write_table(tmp_path, "crawl_requests", [("only", at(86_400), None)])
+    next_row = (next_day, 1, 1, *[0] * 10, None)
+    assert refresh([next_day]) == [first_row, next_row]
+    assert refresh([first_day]) == [next_row]
+
+
 def test_only_days_with_files_and_within_budget_are_loaded(spark, site, output):
     land(site.root, f"{DAY}/a.json.gz", {"job_id": "a"}, {"job_id": "late "}, *[b"{"] * 999)
     land(site.root, f"{NEXT_DAY}/a.json.gz", {"job_id": "b"}, *[b"{"] * 1_000)
@@ -118,6 +178,14 @@ def test_only_days_with_files_and_within_budget_are_loaded(spark, site, output):
     assert line_quarantine(spark, output).read().count() == 1_999
     assert rows_of(spark.read.parquet(f"{output}/quarantine/triggers"), "trigger_id") == [(4,)]
 
+    for _ in ("first", "again"):
+        outcomes = load.answer_callers(site.triggers(calls), result, output)
+    failures = [failure for _, failure in rows_of(outcomes, "trigger_id", "failure")]
+    assert failures == [None, "over_budget", "empty_document", None, "invalid_time"]
+    alerts = rows_of(spark.read.parquet(f"{output}/alerts"), "trigger_id", "message")
+    assert [trigger_id for trigger_id, _ in alerts] == [1, 2, 4]
+    assert alerts[0][1] == "The load that unknown run None asked for job b failed: over_budget"
+
 
 @pytest.mark.parametrize(("rules", "rows"), [(load.DEFAULT_RULES, 2), (BY_REVIEW_DAY, 3)])
 def test_a_second_load_repeats_rows_only_under_the_review_day_rule(site, output, rules, rows):
@@ -137,6 +205,39 @@ def test_a_new_trigger_loads_its_day_again(site, output):
     assert site.totals() == [("early", [1]), ("later", [1])]
 
 
+def test_another_trigger_in_place_of_the_first_loads_its_day_again(site, output):
+    for trigger_id in (1, 2):
+        land(site.root, f"{DAY}/_{trigger_id}.json.gz", {"job_id": "a"})
+        site.run_load([("a", DAY)], output, trigger_id)
+    assert site.totals() == [("a", [2])]
+
+
+def test_a_day_with_unchanged_files_is_not_parsed_again(spark, site, output):
+    def load_both(request):
+        days, rules = dict.fromkeys([DAY, NEXT_DAY], request), load.LoadRules(error_budget=1)
+        return load.load_days(site.landing, days, site.table, output, rules)
+
+    land(site.root, f"{DAY}/a.json.gz", {"job_id": "a"})
+    land(site.root, f"{NEXT_DAY}/a.json.gz", b"{")
+    statuses = load_both(1)
+    with patch.object(parsing, "parse_lines", side_effect=AssertionError):
+        assert load_both(2) == statuses == {DAY: "loaded", NEXT_DAY: "over_budget"}
+
+    site.table.latest().append(frame(spark, schemas.REVIEWS, [{"job_id": "stray", "load_day": DAY}]))
+    load_both(3)
+    assert rows_of(site.table.read(), "job_id") == [("a",)]
+
+
+def test_a_listed_file_that_cannot_be_read_blocks_the_commit(spark, site, output):
+    site.table.latest().append(frame(spark, schemas.REVIEWS, [{"job_id": "old", "load_day": DAY}]))
+    land(site.root, f"{DAY}/a.json.gz", {"job_id": "a"})
+    listed = [(f"{DAY}/{name}.json.gz", 9, at(0)) for name in ("a", "gone")]
+    landing = LandingFolder(spark, str(site.root), frame(spark, schemas.LANDING_OBJECTS, listed))
+    with pytest.raises(PythonException, match="gone.json.gz"):
+        load.load_days(landing, {DAY: 1}, site.table, output)
+    assert rows_of(site.table.read(), "job_id") == [("old",)]
+
+
 def test_days_loaded_together_equal_days_loaded_in_order(spark, site, output):
     dates = [DAY, NEXT_DAY, "20240101", None]
     for day in (DAY, NEXT_DAY):
@@ -187,6 +288,27 @@ def test_the_chain_publishes_despite_a_failed_load_and_then_resumes(spark, input
     ]
 
 
+def test_a_second_chain_call_sends_no_request_again(spark, inputs, site, output):
+    site.root.mkdir()
+    broker = Broker()
+    for as_of in (at(400), at(500)):
+        chain.run_chain(inputs, site.landing, site.table, site.store, broker, output, as_of=as_of)
+    assert broker.ids == ["good"]
+
+
+def test_a_new_summary_request_sees_the_reviews_that_came_since(spark, output):
+    broker = Broker()
+    for asked, stored in ((1, 1), (2, 3)):
+        triggers = frame(spark, schemas.SUMMARY_TRIGGERS, [(n, at(0), "a") for n in range(asked)])
+        reviews = frame(spark, schemas.REVIEWS, [{"job_id": "a"}] * stored)
+        answers = summary.answer_summaries(triggers, reviews, broker, output)
+    assert broker.ids == ["0", "1"]
+    assert rows_of(answers, "trigger_id", "summary") == [
+        (0, "This job collected 1 review."),
+        (1, "This job collected 3 reviews."),
+    ]
+
+
 def run_commands(folder, *commands):
     """Run command lines in which ``@`` stands for the test's folder."""
     for command in commands:
@@ -236,6 +358,35 @@ def test_the_track_command_appends_an_outcome_per_stage(spark, tmp_path):
     assert rows_of(outcomes, "outcome") == [("failed",), *[("timed_out",)] * 3]
 
 
+def test_the_live_monitor_command_retries_and_finishes(spark, inputs, tmp_path):
+    run_commands(tmp_path, f"monitor-live {MONITOR_OPTIONS} --output @/m --retry --finish")
+    alerts = spark.read.parquet(f"{tmp_path}/m/alerts").where("step = 'aggregation'")
+    assert rows_of(alerts, "run_id", "decided_at", "reason") == [("broken", at(620), "disk full")]
+
+
+def test_what_the_load_wrote_can_be_queried_and_served_job_by_job(spark, site, tmp_path, capsys):
+    land(site.root, f"{DAY}/a.json.gz", *[{"job_id": job_id, "yyyymm": "01"} for job_id in "aab"])
+    write_table(tmp_path, "load_triggers", [(1, at(0), "a", DAY)])
+    run_commands(
+        tmp_path,
+        f"load --triggers @/load_triggers.parquet {STORE_OPTIONS} --output @/l",
+        "query monthly_stats --data @ --save @/all",
+        "query validate_documents --data @ --save @/valid",
+        "stats --job b --reviews @/reviews --save @/one",
+        "lookup --job a b --documents @/documents --save @/found",
+        "refresh --job a b c --reviews @/reviews --documents @/documents --output @/r --save @/new",
+    )
+
+    def saved(name, *columns):
+        return rows_of(spark.read.parquet(f"{tmp_path}/{name}"), "job_id", *columns)
+
+    assert saved("all", "total_reviews") == [("a", 2), ("b", 1)]
+    assert saved("one", "total_reviews") == [("b", 1)]
+    assert saved("found") == saved("valid") == [("a",)]
+    assert saved("new", "cnt", "action") == [("a", 2, "replaced"), ("b", 1, "inserted"), ("c", 0, "refused")]
+    assert "matched=1, modified=1, inserted=1, removed=0, documents=2" in capsys.readouterr().out
+
+
 def test_a_rebuild_takes_every_folder_without_a_budget(spark, site, output):
     site.table.latest().append(frame(spark, schemas.REVIEWS, [{"load_day": "20250101"}]))
     land(site.root, f"{DAY}/a.json.gz", {"job_id": "a"}, *[b"{\xff"] * 1_000)
