@@ -26,7 +26,7 @@ from reviewmill.llm import frames
 from reviewmill.llm.arrays import binary_array, run_starts, text_slices
 from reviewmill.llm.tokenizing import Encoder, load_encoder
 from reviewmill.session import Scratch, ship_package, shuffle_partitions
-from reviewmill.sources.filesystem import Location
+from reviewmill.sources.filesystem import Location, open_in_task
 
 _SHARDS = "part int, sequence int, shard string, id_bytes int, n_documents long, n_tokens long"
 _DOCUMENTS = "doc_id long, start long, n_tokens long, ids binary"
@@ -118,7 +118,7 @@ class TokenShard:
     """Random access to one shard. Mounted files are memory-mapped; others are read by range."""
 
     def __init__(self, folder: str, name: str, id_bytes: int):
-        files, root = _file_system(folder)
+        files, root = open_in_task(folder)
         mounted = isinstance(files, fs.LocalFileSystem)
         open_file = pa.memory_map if mounted else files.open_input_file
         self.offsets = np.frombuffer(open_file(f"{root}/{name}.offsets").read_buffer(), "<u8")
@@ -135,18 +135,11 @@ class TokenShard:
         return np.frombuffer(self._ids.read_buffer(end - start), f"<u{self._id_bytes}")
 
 
-def _file_system(folder: str) -> tuple[fs.FileSystem, str]:
-    """Open a folder as Hadoop spells it, which leaves local paths unescaped."""
-    if folder.startswith(("file:", "/")):
-        return fs.LocalFileSystem(), "/" + folder.removeprefix("file:").lstrip("/")
-    return fs.FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
-
-
 def _write_shard(
     slices: Iterator[pa.RecordBatch], folder: str, encoder: Encoder, end_id: int, shard_tokens: int
 ) -> dict:
     """Take slices until the shard is full, and describe it."""
-    files, root = _file_system(folder)
+    files, root = open_in_task(folder)
     name, n_documents, n_tokens = uuid.uuid4().hex, 0, 0
     with ExitStack() as stack:
         ids_file, offsets_file, docs_file = (
