@@ -164,6 +164,9 @@ def load_days(
     if not waiting:
         return statuses
 
+    def contents(day: str, folders: list[str]) -> list:
+        return [files[day], folders_of(folders, [day])]
+
     with landing.pinned(waiting) as listed:
         files, unread = fingerprints(listed.manifest(waiting), "load_day", *_FILE_IDENTITY), []
         for day in waiting:
@@ -171,7 +174,7 @@ def load_days(
                 statuses[day] = SKIPPED
             elif refused.get(day) == [files[day], rules.error_budget]:
                 statuses[day] = OVER_BUDGET
-            elif not by_folder or held.get(day) != [files[day], folders_of(snapshot.folders, [day])]:
+            elif not (by_folder and held.get(day) == contents(day, snapshot.folders)):
                 unread.append(day)
         if not unread:
             return statuses
@@ -188,7 +191,7 @@ def load_days(
 
     progress = {writer: served | {day: days[day] for day in passed}}
     if passed and by_folder:
-        held = held | {day: [files[day], folders_of(drafted, [day])] for day in passed}
+        held = held | {day: contents(day, drafted) for day in passed}
         snapshot.adopt(folders_of(drafted, passed), passed, progress | {"held_files": held})
     elif passed:
         _replace_review_days(snapshot, drafted, parsing.project_reviews(aside), passed, progress)
@@ -196,7 +199,11 @@ def load_days(
 
 
 def _replace_review_days(
-    snapshot: Snapshot, drafted: list[str], undecided: DataFrame, days: list[str], progress: Progress
+    snapshot: Snapshot,
+    drafted: list[str],
+    undecided: DataFrame,
+    days: list[str],
+    progress: Progress,
 ) -> None:
     """Rewrite the partitions that hold reviews written on ``days``, and add the landed rows."""
     touched = partition_values(snapshot.read().where(written_on(days)), "load_day")

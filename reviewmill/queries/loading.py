@@ -105,7 +105,8 @@ def job_report_flow(
         lambda: _reload_all(spark, data_dir, output, load.ReplaceBy.FOLDER),
         lambda: open_document_store(spark, data_dir, f"{output}/documents"),
     )
-    return serve.refresh_jobs(read_requested_jobs(spark, data_dir), table, store, output, clock).jobs
+    jobs = read_requested_jobs(spark, data_dir)
+    return serve.refresh_jobs(jobs, table, store, output, clock).jobs
 
 
 def _landed_reviews(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:

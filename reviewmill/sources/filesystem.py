@@ -75,7 +75,7 @@ class OwnFolder(Location):
 
 
 def open_in_task(canonical_path: str) -> tuple[fs.FileSystem, str]:
-    """Give a Python worker, which has no Hadoop, the Arrow file system of a path and its name there.
+    """Give a Python worker, which has no Hadoop, a path's Arrow file system and its name there.
 
     Arrow knows mounted folders, HDFS, S3, Google Cloud Storage and Azure.
     """

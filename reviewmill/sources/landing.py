@@ -140,7 +140,7 @@ class LandingFolder:
         return self.lines_of(files)
 
     def lines_of(self, files: DataFrame) -> DataFrame:
-        """Read listed files. One that is missing or damaged fails the read, so no row goes unseen."""
+        """Read listed files. One that is missing or damaged fails the read instead of vanishing."""
         read, size = partial(objects.read_lines, self._root_for_tasks()), F.col("size_bytes")
         days = files.groupBy("load_day").agg(F.sum(size + _OPENING_BYTES), F.max(size)).collect()
         dealt = self._deal_out(files, {day: weight for day, weight, _ in days})

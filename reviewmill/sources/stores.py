@@ -28,7 +28,7 @@ def line_quarantine(spark: SparkSession, output: str) -> VersionedTable:
 
 
 class UpsertCounts(NamedTuple):
-    """What a write did to the store. A matched document that is equal throughout is not modified."""
+    """What a write did to the store. A matched document that is unchanged is not modified."""
 
     matched: int
     modified: int

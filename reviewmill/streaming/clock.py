@@ -30,7 +30,7 @@ class Clock:
         Location(self._spark, f"{self._path}/{uuid.uuid4().hex}").create_text(text)
 
     def watermarked(self, rows: DataFrame, column: str, lateness: str) -> DataFrame:
-        """Let ``column`` and the ticks drive a stream's time. A tick is a row of nulls otherwise."""
+        """Let ``column`` and the ticks drive a stream's time. A tick's other columns are null."""
         ticks = self._ticks.select(F.col("value").cast("timestamp").alias(column))
         return rows.unionByName(ticks, allowMissingColumns=True).withWatermark(column, lateness)
 
@@ -52,7 +52,7 @@ class ClockedJob(StreamJob):
         return query
 
     def finish(self) -> DataFrame:
-        """Process a finite input, then let all deadlines pass. Whatever comes afterwards is late."""
+        """Process a finite input, then let all deadlines pass. Whatever comes after is late."""
         query = self.writer.trigger(processingTime="0 seconds").start()
         try:
             query.processAllAvailable()

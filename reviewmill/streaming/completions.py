@@ -139,4 +139,6 @@ def _loader(
     triggers = handoffs.assign_load_day(handoffs.load_triggers(released)).select(
         F.col("dag_run_id").alias("run_id"), "job_id", "load_day"
     )
-    return for_each_batch(triggers, checkpoint, write, lambda: read_output(spark, log_path, _RELEASES))
+    return for_each_batch(
+        triggers, checkpoint, write, lambda: read_output(spark, log_path, _RELEASES)
+    )

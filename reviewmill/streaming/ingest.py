@@ -12,7 +12,9 @@ from reviewmill.sources.stores import line_quarantine
 from reviewmill.sources.versioned import VersionedTable
 from reviewmill.streaming.job import StreamJob, append_to_folder, checkpoint_path, for_each_batch
 
-_TAKEN_FILES = schemas.extended(schemas.LANDING_OBJECTS, lot=schemas.BIGINT, load_day=schemas.STRING)
+_TAKEN_FILES = schemas.extended(
+    schemas.LANDING_OBJECTS, lot=schemas.BIGINT, load_day=schemas.STRING
+)
 _LOTS_PER_COMPACTION = 100
 
 

@@ -94,7 +94,7 @@ FAILURE_ALERTS = Output(_alerts_with_cause)
 
 
 def find_busy_jobs(past_runs: DataFrame, share: float = 0.05, least_runs: int = 1_000) -> list[str]:
-    """List the jobs with at least ``share`` of the runs, of which there are ``1 / share`` at most."""
+    """List the jobs with at least ``share`` of the runs; there are ``1 / share`` at most."""
     least = max(share * past_runs.count(), least_runs)
     counts = past_runs.where(F.col("job_id").isNotNull()).groupBy("job_id").count()
     return sorted(row.job_id for row in counts.where(F.col("count") >= least).collect())
@@ -176,7 +176,8 @@ def track(
     clock, layout = Clock(spark, f"{checkpoint}/clock"), _Layout.of(spark, checkpoint, options)
     started = clock.watermarked(runs, "started_at", options.lateness)
     arrived = clock.watermarked(records, "arrival_ts", options.lateness)
-    items = _waits(started, timeouts, layout).union(_offers(arrived, timeouts, layout, options, grace))
+    offers = _offers(arrived, timeouts, layout, options, grace)
+    items = _waits(started, timeouts, layout).union(offers)
     reports = _track_items(items, started.schema["started_at"].metadata, options)
 
     def write(batch_reports: DataFrame, batch: int) -> None:
@@ -189,7 +190,8 @@ def track(
                 append(f"quarantine/late/tracker={name}", Output(_late_rows, ("row_id",)), found)
             if total > late:
                 ended = found.where(F.col("late").isNull()).drop("late")
-                run_independently(spark, *[partial(append, *each, ended) for each in outputs.items()])
+                writes = [partial(append, *each, ended) for each in outputs.items()]
+                run_independently(spark, *writes)
 
     schema = outputs[name].rows(reports.drop("late")).schema
     writer = reports.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)

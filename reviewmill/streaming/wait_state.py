@@ -75,7 +75,7 @@ class _Queue:
 
     def __init__(self):
         self.offers: list[Offer] = []
-        # Up to each offer: the latest start that is served at all, on a retry, and twice on a retry.
+        # Up to each offer, the latest start served at all, on a retry, and twice on a retry.
         self._served: list[tuple[float, float, float]] = []
 
     def add(self, offer: Offer) -> None:

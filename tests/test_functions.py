@@ -107,15 +107,18 @@ def test_only_top_level_keys_count_and_values_keep_their_text(spark, typed):
     fields = strict_json.variants("abc") if typed else dict.fromkeys("abc", schemas.STRING)
     values = [F.col(f"parsed.{key}") for key in fields]
     read = strict_json.with_json_object(rows, "text", fields, "parsed").where("parsed IS NOT NULL")
-    found = read.select("text", F.array(*(map(strict_json.json_string, values) if typed else values)))
+    texts = map(strict_json.json_string, values) if typed else values
+    found = read.select("text", F.array(*texts))
     assert dict(found.collect()) == {
-        source: [expected(last.get(key, "null")) for key in fields] for source, last in objects.items()
+        source: [expected(last.get(key, "null")) for key in fields]
+        for source, last in objects.items()
     }
 
 
 def test_the_strings_of_an_array_survive_an_object_with_a_repeated_key(spark):
     arrays = ['["a",{"k":1,"k":2},"}"]', '["a",{"k":1,"k":2}', '{"k":1,"k":2}']
-    assert evaluate(spark, "string", arrays, strict_json.json_array_strings) == [["a", "}"], None, None]
+    strings = evaluate(spark, "string", arrays, strict_json.json_array_strings)
+    assert strings == [["a", "}"], None, None]
 
 
 @pytest.mark.parametrize(

@@ -136,12 +136,14 @@ def test_a_later_monitor_call_works_only_on_what_is_new_or_open(spark, inputs, t
         "control_messages": message("broken", "done", day + 1),
     }
     for name, row in additions.items():
-        write_table(tmp_path, name, [*rows_of(spark.read.parquet(f"{tmp_path}/{name}.parquet")), row])
+        so_far = rows_of(spark.read.parquet(f"{tmp_path}/{name}.parquet"))
+        write_table(tmp_path, name, [*so_far, row])
     with rows_given_to(waits, "stage_outcomes"), rows_given_to(control, "decode_control"):
         report = monitor.run_monitor(spark, inputs, output).report
 
     assert seen == {"stage_outcomes": 1, "decode_control": 1} and report.count() == 5
-    outcomes = rows_of(report.where("run_id = 'again'"), "collection_outcome", "aggregation_outcome")
+    again = report.where("run_id = 'again'")
+    outcomes = rows_of(again, "collection_outcome", "aggregation_outcome")
     assert outcomes == [("done", "failed")]
 
 
@@ -152,7 +154,8 @@ def test_refreshing_a_dashboard_date_replaces_its_row_and_no_other(spark, inputs
     root, first_day, next_day = str(tmp_path / "dashboard"), date(2025, 3, 9), date(2025, 3, 10)
     land(site.root, f"{DAY}/a.json.gz", {"job_id": "good"})
     released = message("good", "done", 200, 200, step="aggregation")
-    write_table(tmp_path, "control_messages", [released, message("good", "done", 2_000, step="summary")])
+    summarised = message("good", "done", 2_000, step="summary")
+    write_table(tmp_path, "control_messages", [released, summarised])
     first_row = (first_day, 4, 1, 1, 1, 1, 1, 0, 0, 1, 0, 0, 1, 2_009.0)
     assert refresh() == [first_row]
 
@@ -223,7 +226,8 @@ def test_a_day_with_unchanged_files_is_not_parsed_again(spark, site, output):
     with patch.object(parsing, "parse_lines", side_effect=AssertionError):
         assert load_both(2) == statuses == {DAY: "loaded", NEXT_DAY: "over_budget"}
 
-    site.table.latest().append(frame(spark, schemas.REVIEWS, [{"job_id": "stray", "load_day": DAY}]))
+    stray = frame(spark, schemas.REVIEWS, [{"job_id": "stray", "load_day": DAY}])
+    site.table.latest().append(stray)
     load_both(3)
     assert rows_of(site.table.read(), "job_id") == [("a",)]
 
@@ -383,7 +387,8 @@ def test_what_the_load_wrote_can_be_queried_and_served_job_by_job(spark, site, t
     assert saved("all", "total_reviews") == [("a", 2), ("b", 1)]
     assert saved("one", "total_reviews") == [("b", 1)]
     assert saved("found") == saved("valid") == [("a",)]
-    assert saved("new", "cnt", "action") == [("a", 2, "replaced"), ("b", 1, "inserted"), ("c", 0, "refused")]
+    actions = [("a", 2, "replaced"), ("b", 1, "inserted"), ("c", 0, "refused")]
+    assert saved("new", "cnt", "action") == actions
     assert "matched=1, modified=1, inserted=1, removed=0, documents=2" in capsys.readouterr().out
 
 

@@ -96,7 +96,7 @@ def test_an_outcome_appears_before_the_deadline(runs, records, tick, output):
     assert rows_of(job.catch_up(), "run_id", "outcome") == [("answered", "done")]
 
 
-def test_late_rows_are_used_where_they_can_be_and_all_are_listed(spark, runs, records, tick, output):
+def test_late_rows_are_used_where_they_can_be_and_listed(spark, runs, records, tick, output):
     job = tracker.stream_stage_outcomes(runs.stream, records.stream, {"collection": 180}, output)
     runs.add(run("decided", "a", 0), run("open", "b", 900))
     records.add(message("c", "done", 10, 10))
@@ -135,10 +135,13 @@ def test_a_busy_job_is_spread_and_an_event_touches_only_its_own_job(spark, runs,
 
 def test_alerts_wait_for_the_retry_and_name_the_last_failure(runs, records, tick, output):
     timeouts = {"collection": 180}
-    job = tracker.stream_failure_alerts(runs.stream, records.stream, timeouts, output, monitor.WITH_RETRY)
+    streams = runs.stream, records.stream
+    job = tracker.stream_failure_alerts(*streams, timeouts, output, monitor.WITH_RETRY)
     runs.add(*[run(name, name) for name in ("saved", "twice", "once", "silent")])
-    records.add(*[message(name, "error", 10, error_message="first") for name in ("saved", "twice", "once")])
-    records.add(message("twice", "fail", 20, error_message="second"), message("once", "done", 20, -1))
+    for name in ("saved", "twice", "once"):
+        records.add(message(name, "error", 10, error_message="first"))
+    records.add(message("twice", "fail", 20, error_message="second"))
+    records.add(message("once", "done", 20, stamp=-1))
     tick(300)
     assert job.catch_up().isEmpty()
 

@@ -14,7 +14,8 @@ TIMEOUT, CLOSING_TIME = 4, 99
 
 def plain_tries(wait, offers, retry_delay):
     def attempt(begins, accepted):
-        first = min((offer for offer in accepted if offer.arrival <= begins + TIMEOUT), default=None)
+        in_time = [offer for offer in accepted if offer.arrival <= begins + TIMEOUT]
+        first = min(in_time, default=None)
         return Try(max(begins, first.arrival), first) if first else Try(begins + TIMEOUT, None)
 
     own = [offer for offer in offers if offer.job_id == wait.job_id]

@@ -79,7 +79,7 @@ def test_crawler_availability_counts_distinct_answers_by_korean_date(answer):
 
 
 def test_control_topic_health_counts_each_kind_of_trouble(answer):
-    records = [record("{"), record("{}"), message("a", "done", 300, 0), message("a", "done", 301, 0)]
+    records = [record("{"), record("{}"), *(message("a", "done", time, 0) for time in (300, 301))]
     health = answer("control_topic_health", control_messages=records)
     assert rows_of(health) == [(TODAY, 0, 4, 1, 1, 1, 1, 301.0)]
 
@@ -158,7 +158,8 @@ def test_the_trend_looks_back_seven_dates_and_compares_with_the_seven_before(ans
 def test_a_product_counts_each_review_once_as_last_crawled(answer):
     crawls = [("1", 0, 1.0), ("1", 9, 5.0), ("2", 0, 4.0), (None, 0, 1.0)]
     reviews = [
-        {"product_id": "p", "yyyymm": "01", "review_id": i, "crawled_at": at(time), "rating": rating}
+        {"product_id": "p", "review_id": i, "crawled_at": at(time), "rating": rating}
         for i, time, rating in crawls
     ]
-    assert rows_of(answer("product_monthly_stats", reviews=reviews)) == [("p", "01", 2, 4.5, 0, 0, 0)]
+    stats = answer("product_monthly_stats", reviews=reviews)
+    assert rows_of(stats) == [("p", None, 2, 4.5, 0, 0, 0)]
