@@ -101,7 +101,8 @@ def _search(queries: Columns, candidates: Columns, k: int) -> np.ndarray:
         ids, scores = strip.ids[columns], _exact(queries, strip, rows, columns, scores)
         last_ids, last_scores = last_places[:, rows]
         enters = (scores > last_scores) | ((scores == last_scores) & (ids <= last_ids))
-        best = np.hstack([best, np.stack([rows, ids, scores])[:, enters & (ids != queries.ids[rows])]])
+        enters &= ids != queries.ids[rows]
+        best = np.hstack([best, np.stack([rows, ids, scores])[:, enters]])
         if best.size:
             best = best[:, np.lexsort((best[1], ~best[2], best[0]))]
             places = np.arange(best.shape[1])

@@ -36,7 +36,8 @@ def fly(
     while len(units := units[is_open(chances[units])]) > LANDING_UNITS:
         peers = np.count_nonzero(2 * words[units] >= words[units[0]])
         if peers < 3 and projections < _MOST_PROJECTIONS:
-            moved, directions = units[None], _direction_of_first(totals[units], chances[units])[None]
+            moved = units[None]
+            directions = _direction_of_first(totals[units], chances[units])[None]
             projections += 1
         else:
             threes = min(peers // 3 or len(units) // 3, len(units) - LANDING_UNITS)

@@ -113,7 +113,8 @@ def _search(
     """Give, per tile, the weight that each node links with and the root of its tree."""
     spark = nodes.sparkSession
     vector_size = F.size("vector")
-    count, shortest, longest = nodes.agg(F.count("*"), F.min(vector_size), F.max(vector_size)).first()
+    extent = F.count("*"), F.min(vector_size), F.max(vector_size)
+    count, shortest, longest = nodes.agg(*extent).first()
     if not count:
         return spark.createDataFrame([], _FINDINGS)
     quantizer = spark.sparkContext.broadcast(_fit(nodes, count, longest, options))
@@ -175,7 +176,8 @@ def _tiles(scratch: Scratch, index: DataFrame, tile_rows: int) -> DataFrame:
     def each_of(lines: str) -> Column:
         return F.explode(F.sequence(F.lit(0), F.col(lines) - 1))
 
-    stored = visits.where(is_home).withColumns({"row": one_of("rows"), "column": each_of("columns")})
+    at_home = visits.where(is_home)
+    stored = at_home.withColumns({"row": one_of("rows"), "column": each_of("columns")})
     visitors = visits.withColumns({"row": each_of("rows"), "column": one_of("columns")})
     both = stored.unionByName(visitors.drop("code", "error"), allowMissingColumns=True)
     return both.drop("rows", "columns")

@@ -137,7 +137,7 @@ def _differences(good: np.ndarray, bad: np.ndarray, training: Training) -> np.nd
 
 
 def _strength_step(weights: np.ndarray) -> Column:
-    terms = [F.col(name).cast("double") * weight for name, weight in zip(FEATURES, weights.tolist())]
+    terms = [F.col(name).cast("double") * float(weight) for name, weight in zip(FEATURES, weights)]
     strength = F.greatest(F.least(sum(terms), F.lit(_MOST_STRENGTH)), F.lit(-_MOST_STRENGTH))
     return F.floor(strength * _STEPS_PER_UNIT)
 

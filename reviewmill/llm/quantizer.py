@@ -23,7 +23,7 @@ class ProductQuantizer:
 
     @classmethod
     def fit(cls, sample: np.ndarray, cells: int, subspaces: int) -> "ProductQuantizer":
-        """Learn both levels by k-means from rows in random order, whose width ``subspaces`` divides."""
+        """Learn both levels by k-means from shuffled rows, whose width ``subspaces`` divides."""
         centroids = _k_means(sample, cells)
         rows = sample[-_CODEWORDS * _TRAINING_ROWS_PER_CODEWORD :]
         parts = np.split(rows - centroids[_nearest(rows, centroids)], subspaces, axis=1)

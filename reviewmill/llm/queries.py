@@ -47,7 +47,7 @@ def standard_scores(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def standard_mix(documents: DataFrame) -> DataFrame:
-    """Plan one and a half epochs in which the sources weigh 3, 1, 2, 3, ... and none runs thrice."""
+    """Plan 1.5 epochs in which sources weigh 3, 1, 2, 3, ... and none comes more than twice."""
     weight = mixing.cyclic_weights([3, 1, 2])
     return mixing.plan_mix(documents, weight, total_share=1.5, max_repeats=2)
 
@@ -59,7 +59,8 @@ def standard_pieces(documents: DataFrame) -> DataFrame:
 
 def token_file_index(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the corpus as token files, and list each document's place and checksum in them."""
-    folder, documents = output_folder(spark, output), read_corpus_table(spark, data_dir, "documents")
+    folder = output_folder(spark, output)
+    documents = read_corpus_table(spark, data_dir, "documents")
     token_files.write_token_files(documents, folder, tokenizer_path(), _FILE_END_ID)
     stored = token_files.read_token_files(spark, folder)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
@@ -73,9 +74,14 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
     losses = F.concat_ws("", F.sort_array(F.collect_list(F.struct("n_turns", "loss")))["loss"])
     return (
         examples.select(
-            "conv_id", "n_turns", read_back, chat.loss_text().alias("loss"), F.length("text").alias("n")
+            "conv_id",
+            "n_turns",
+            read_back,
+            chat.loss_text().alias("loss"),
+            F.length("text").alias("n"),
         )
-        .withColumns({"count": F.array_size("turns"), "turns": F.sha2(F.array_join(lines, ""), 256)})
+        .withColumn("count", F.array_size("turns"))
+        .withColumn("turns", F.sha2(F.array_join(lines, ""), 256))
         .repartition("conv_id")
         .groupBy("conv_id")
         .agg(
@@ -92,7 +98,8 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the words that the standard mix takes from each document, and its source's target."""
     plan = standard_mix(read_corpus_table(spark, data_dir, "documents"))
-    each_row = plan.withColumn("copies", F.explode(F.array_repeat("copies", F.col("n_rows").cast("int"))))
+    once_per_row = F.array_repeat("copies", F.col("n_rows").cast("int"))
+    each_row = plan.withColumn("copies", F.explode(once_per_row))
     taken = (F.col("copies") * F.col("size")).alias("taken")
     return each_row.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 

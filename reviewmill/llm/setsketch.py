@@ -39,7 +39,8 @@ def sketch(elements: np.ndarray, offsets: np.ndarray, registers: int) -> np.ndar
         np.cumsum(points, axis=0, out=points)
         np.minimum.at(minima.reshape(-1), (owners * registers + targets).ravel(), points.ravel())
         going = np.flatnonzero(points[-1] < minima.max(axis=1)[owners])
-        seeds, owners, reached, drawn = seeds[going], owners[going], points[-1, going], drawn + width
+        seeds, owners, reached = seeds[going], owners[going], points[-1, going]
+        drawn += width
     return np.floor(1 - np.log(minima) / math.log(BASE)).clip(0, _HIGHEST).astype("<u2")
 
 

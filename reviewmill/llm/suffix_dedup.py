@@ -69,7 +69,7 @@ def repeated_spans(
 
 
 def cut_spans(documents: DataFrame, spans: DataFrame) -> DataFrame:
-    """Give every row's ``doc_id``, ``n_bytes``, removed ``spans`` and the bytes that are ``kept``."""
+    """Give every row's ``doc_id``, ``n_bytes``, removed ``spans`` and the bytes ``kept``."""
     rows, removed = _with_spans(documents.select("doc_id", "text"), spans)
     kept = F.array_join(_pieces(removed).cast("array<string>"), "").cast("binary")
     return rows.select(

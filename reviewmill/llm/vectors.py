@@ -25,7 +25,7 @@ def dense(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
 
 
 def rescaled(rows: np.ndarray) -> np.ndarray:
-    """Bring each row near 1 by a power of two, which is exact, so that its squares stay in range."""
+    """Bring each row near 1 by a power of two, which is exact, so that squares stay in range."""
     return np.ldexp(rows, -np.frexp(np.abs(rows).max(axis=1, keepdims=True))[1])
 
 

@@ -23,9 +23,10 @@ def partners(random, vectors, cosine):
 
 def plain_groups(vectors, labels):
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    linked = (units @ units.T >= 0.98) & (labels[:, None] == labels) & ~np.eye(len(units), dtype=bool)
+    linked = (units @ units.T >= 0.98) & (labels[:, None] == labels)
+    np.fill_diagonal(linked, False)
     component = plain_components(range(len(units)), np.argwhere(linked).tolist())
-    return [(n, count, component[n], component[n] == n) for n, count in enumerate(linked.sum(axis=1))]
+    return [(n, row.sum(), component[n], component[n] == n) for n, row in enumerate(linked)]
 
 
 def table_of(spark, vectors, labels):

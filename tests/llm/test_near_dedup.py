@@ -26,7 +26,8 @@ def plain_groups(texts):
         return {tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1)) if words}
 
     sets = list(enumerate(map(shingles, texts)))
-    links = [(i, j) for (i, a), (j, b) in combinations(sets, 2) if a and 4 * len(a & b) >= 3 * len(a | b)]
+    pairs = combinations(sets, 2)
+    links = [(i, j) for (i, a), (j, b) in pairs if a and 4 * len(a & b) >= 3 * len(a | b)]
     component = plain_components(range(len(sets)), links)
     return [(n, len(own), component[n], component[n] == n) for n, own in sets]
 
@@ -49,17 +50,21 @@ def tangled_texts():
 
 def test_sketches_merge_and_estimate_similarity():
     left, right = np.arange(0, 900), np.arange(300, 1_000)
-    a, b, union, single, empty = sketches_of([left, right, np.arange(1_000), left[:1], left[:0]], 2_048)
+    sets = [left, right, np.arange(1_000), left[:1], left[:0]]
+    a, b, union, single, empty = sketches_of(sets, registers=2_048)
     assert np.array_equal(setsketch.merge(a, b), union)
     assert np.array_equal(setsketch.merge(a, single), a) and single.all() and not empty.any()
 
     estimate = setsketch.JointEstimate(a[None], b[None], np.array([900]), np.array([700]))
     assert estimate.similarity() == pytest.approx(0.6, abs=0.03)
     grid = np.linspace(0.01, 0.77, 761)
-    assert grid[estimate.log_likelihood(grid).argmax()] == pytest.approx(estimate.similarity(), abs=2e-3)
+    most_likely = grid[estimate.log_likelihood(grid).argmax()]
+    assert most_likely == pytest.approx(estimate.similarity(), abs=2e-3)
 
 
-@pytest.mark.parametrize(("own", "shared", "other"), [(0, 3, 1), (1, 6, 1), (50, 300, 50), (0, 9, 0)])
+@pytest.mark.parametrize(
+    ("own", "shared", "other"), [(0, 3, 1), (1, 6, 1), (50, 300, 50), (0, 9, 0)]
+)
 def test_the_likelihood_test_lets_links_pass_and_stops_strangers(own, shared, other):
     firsts = np.arange(2_000) * 1_000
     left = sketches_of([np.arange(first, first + own + shared) for first in firsts])
@@ -98,7 +103,8 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     rows += [(4, None), (5, None), (6, prose(6, 9))]
     documents = corpus.with_clashing_columns(frame(spark, DOCUMENTS, rows))
     groups = near_duplicates(documents)
-    assert [row[1] for row in rows_of(groups, "doc_id", "component_id")] == [None, *[1] * 5, 4, 5, 6]
+    components = [component for _, component in rows_of(groups, "doc_id", "component_id")]
+    assert components == [None, *[1] * 5, 4, 5, 6]
     kept = drop_near_duplicates(documents, groups)
     assert kept.columns == documents.columns
     assert rows_of(kept, "doc_id") == [(None,), (1,), (4,), (5,), (6,)]

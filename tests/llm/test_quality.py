@@ -81,7 +81,7 @@ def test_held_out_documents_are_judged_well_without_their_labels(spark, medium_d
     scores = queries.quality_scores(spark, medium_dir).collect()
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.7) for row in scores)
     for label in (0, 1):
-        judged = [row.predicted for row in scores if row.held_out and truth.get(row.doc_id) == label]
+        judged = [s.predicted for s in scores if s.held_out and truth.get(s.doc_id) == label]
         assert judged.count(label) >= 0.95 * len(judged) > 0
 
     documents, labels = (

@@ -18,7 +18,8 @@ def plain_top_k(queries, candidates, k):
         return [
             (vec_id, tuple(math.floor(64 * x) for x in vector))
             for vec_id, vector in rows
-            if None not in (vec_id, vector) and all(x is not None and math.isfinite(x) for x in vector)
+            if None not in (vec_id, vector)
+            and all(x is not None and math.isfinite(x) for x in vector)
         ]
 
     def score(left, right):
@@ -45,11 +46,12 @@ def test_branch_and_bound_is_exact_among_many_ties(width, spread):
 
 
 def test_most_blocks_are_never_computed_when_the_mass_lies_in_front():
-    vectors = np.floor(np.random.default_rng(16).normal(size=(2_000, 64)) * 99 * 0.9 ** np.arange(64))
+    scales = 99 * 0.9 ** np.arange(64)
+    vectors = np.floor(np.random.default_rng(16).normal(size=(2_000, 64)) * scales)
     stored, all_scores = Columns.of(np.arange(2_000), vectors), vectors[:30] @ vectors.T
     bars = np.sort(all_scores, axis=1)[:, -10]
     rows, columns, _, work = survivors(stored[:30], stored, bars - 0.5)
-    assert np.array_equal(np.column_stack([rows, columns]), np.argwhere(all_scores >= bars[:, None]))
+    assert np.array_equal((rows, columns), np.nonzero(all_scores >= bars[:, None]))
     assert work < 0.3 * all_scores.size * len(stored.values)
 
 
@@ -60,7 +62,8 @@ def test_odd_vectors_in_any_number_of_tiles(spark, k, block_values):
     rows += [*enumerate(odd, 200), (None, [1.0]), rows[0], (0, [0.5])]
     asked = [*rows[:200:7], *rows[200:]]
     tables = (with_clashing_columns(frame(spark, EMBEDDINGS, side)) for side in (asked, rows))
-    assert rows_of(search_top_k(*tables, k, block_values=block_values)) == plain_top_k(asked, rows, k)
+    found = search_top_k(*tables, k, block_values=block_values)
+    assert rows_of(found) == plain_top_k(asked, rows, k)
 
 
 def test_without_queries_or_other_candidates_there_are_no_rows(spark):

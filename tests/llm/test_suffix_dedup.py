@@ -44,7 +44,7 @@ def test_multikey_quicksort_sorts_stably(count, width, variety, seed):
     order = multikey_quicksort(strings)
     assert order.tolist() == sorted(range(count), key=lambda row: strings[row].tobytes())
     equal = strings[order][1:] == strings[order][:-1]
-    assert common_prefixes(strings[order])[1:].tolist() == equal.cumprod(axis=1).sum(axis=1).tolist()
+    assert np.array_equal(common_prefixes(strings[order])[1:], equal.cumprod(axis=1).sum(axis=1))
 
 
 @pytest.mark.parametrize(("window", "bucket_suffixes"), [(50, 150_000), (50, 150), (17, 1_500)])
@@ -87,7 +87,7 @@ def test_the_edges_of_the_rule_and_a_very_long_text(spark):
 
 def test_removal_leaves_whole_characters_and_all_columns(spark):
     shared = "0123456789" * 6
-    rows = [(None, shared), (1, f"é{shared}é"), (2, f"a©{shared}èb"), (3, shared), (4, None), (5, "")]
+    rows = [(None, shared), *enumerate([f"é{shared}é", f"a©{shared}èb", shared, None, ""], 1)]
     documents = frame(spark, DOCUMENTS, rows).withColumn("n_chars", F.length("text").cast("long"))
     documents = corpus.with_clashing_columns(documents)
     cleaned = remove_spans(documents, repeated_spans(documents))

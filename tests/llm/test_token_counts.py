@@ -44,7 +44,8 @@ def test_counts_stay_exact_through_several_passes_of_random_edits(spark, name):
 
     def some_edits(text):
         starts = [random.randint(-2, len(text) + 2) for _ in range(random.randrange(5))]
-        return [(at, at + random.choice([0, 1, 3, 40]), noise(random.choice([3, 30]))) for at in starts]
+        ends = [start + random.choice([0, 1, 3, 40]) for start in starts]
+        return [(*span, noise(random.choice([3, 30]))) for span in zip(starts, ends)]
 
     texts = [*corpus.ODD_TEXTS, *(noise(90) for _ in range(1_000))]
     counted = count_tokens(corpus.with_clashing_columns(documents_of(spark, texts)), path, 6)
@@ -70,7 +71,8 @@ def test_small_edits_of_a_long_text_encode_little(spark):
 
 def test_odd_edits_and_rows_get_their_stated_results(spark):
     rows = [(1, "abc def"), (1, "abc def"), (None, "abc"), (2, None), (3, "xy")]
-    edits = [(1, 0, 4, None), (1, 7, None, "!"), (1, None, 2, "no"), (None, 0, 1, "no"), (9, 0, 0, "")]
+    edits = [(1, 0, 4, None), (1, 7, None, "!")]
+    edits += [(1, None, 2, "no"), (None, 0, 1, "no"), (9, 0, 0, "")]
     edits += [(2, 5, 9, "a"), (2, 5, 9, "a"), (3, 1, 0, "-")]
     counted = count_tokens(frame(spark, corpus.DOCUMENTS, rows), tokenizer_path())
     result = apply_edits(counted, frame(spark, EDITS, edits), tokenizer_path())
