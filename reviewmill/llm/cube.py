@@ -58,7 +58,7 @@ def land(
     units = np.flatnonzero(is_open(chances))
     ways = (random.permutation(1 << len(units))[:, None] >> np.arange(len(units))) & 1
     shifts = ways - chances[units]
-    surplus = np.maximum(np.abs(shifts @ documents[units]) - 1, 0)
+    surplus = np.ceil(np.abs(shifts @ documents[units]) - 1 - _SETTLED).clip(0)
     costs = np.abs(shifts @ words[units]) + surplus * _DOCUMENT_COST * words.sum() / documents.sum()
     landed = chances.copy()
     landed[units] = ways[costs.round(6).argmin()]
