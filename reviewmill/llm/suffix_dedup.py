@@ -4,10 +4,16 @@ Sampled splitters range-partition the suffixes by their leading bytes. Each buck
 multikey quicksort, which puts repeats next to each other. A splitter may cut through a run of
 equal leading bytes, so a passage in a third of all documents spreads over many buckets like any
 other text; what such a run leaves open is then compared across the boundaries.
+
+Suffixes travel in compressed parcels. So that these stay large, a task never addresses more than
+``fan_out`` destinations: with more buckets than that, suffixes go to a region of buckets first and
+are dealt out again there.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -25,7 +31,8 @@ from reviewmill.session import Scratch, checkpointed, ship_package, shuffle_part
 _PARCELS = "bucket long, count long, records binary"
 _FINDS = "doc_id long, version long, start int, length int, window binary"
 _SPANS = "doc_id long, version long, spans array<struct<start: int, end: int>>"
-_SUFFIXES_PER_SHIPMENT = 150_000
+_SUFFIXES_PER_LOT = 150_000
+_BUCKETS_PER_RELAY_TASK = 8
 _SAMPLES_PER_BUCKET = 256
 # These bound the sample (96 MB) and the splitters (6 MB). Beyond them buckets grow instead.
 _MOST_SAMPLES = 4_000_000
@@ -33,7 +40,7 @@ _MOST_BUCKETS = 250_000
 
 
 def repeated_spans(
-    documents: DataFrame, min_bytes: int = 50, bucket_suffixes: int = 150_000
+    documents: DataFrame, min_bytes: int = 50, bucket_suffixes: int = 150_000, fan_out: int = 1_024
 ) -> DataFrame:
     """Find each byte covered by a string of ``min_bytes`` that a smaller ``doc_id`` holds too.
 
@@ -59,7 +66,7 @@ def repeated_spans(
     buckets = min(buckets, _MOST_BUCKETS)
     splitters = spark.sparkContext.broadcast(_splitters(texts, suffixes, expected, buckets))
     with Scratch(spark) as scratch:
-        parcels = _ship(texts, suffixes, splitters)
+        parcels = _deliver(texts, suffixes, splitters, fan_out)
         finds = scratch.table(_compare_in_buckets(parcels, suffixes, splitters))
         inside = finds.where(F.col("window").isNull())
         across = _compare_across_buckets(finds.where(F.col("window").isNotNull()))
@@ -113,7 +120,7 @@ def _splitters(texts: DataFrame, suffixes: Suffixes, expected: int, buckets: int
     )
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for records in _extract(batches, suffixes):
+        for records in _in_lots(_extract(batches, suffixes), suffixes):
             keys = suffixes.sort_keys(records).view(np.uint8).reshape(-1, KEY_BYTES)
             yield pa.record_batch([binary_rows(keys)], names=["key"])
 
@@ -125,33 +132,55 @@ def _splitters(texts: DataFrame, suffixes: Suffixes, expected: int, buckets: int
 
 
 def _extract(batches: Iterable[pa.RecordBatch], suffixes: Suffixes) -> Iterator[np.ndarray]:
-    """Yield the records of all texts in lots of bounded size, however long one text is."""
-    lot, count = [], 0
     for batch in text_slices(batches):
         names = batch["doc_id"].to_numpy(), batch["version"].to_numpy()
-        for records in suffixes.extract(*flat_bytes(batch["text"]), *names):
-            lot.append(records)
-            if (count := count + len(records)) >= _SUFFIXES_PER_SHIPMENT:
-                yield suffixes.join(lot)
-                lot, count = [], 0
+        yield from suffixes.extract(*flat_bytes(batch["text"]), *names)
+
+
+def _unpack(batches: Iterable[pa.RecordBatch], suffixes: Suffixes) -> Iterator[np.ndarray]:
+    for batch in batches:
+        for packed, count in zip(batch["records"], batch["count"].to_pylist()):
+            yield suffixes.unpack(packed.as_py(), count)
+
+
+def _in_lots(parts: Iterable[np.ndarray], suffixes: Suffixes) -> Iterator[np.ndarray]:
+    """Gather records into lots of bounded size, however long one text is."""
+    lot, count = [], 0
+    for records in parts:
+        lot.append(records)
+        if (count := count + len(records)) >= _SUFFIXES_PER_LOT:
+            yield suffixes.join(lot)
+            lot, count = [], 0
     if count:
         yield suffixes.join(lot)
 
 
-def _ship(texts: DataFrame, suffixes: Suffixes, splitters: Broadcast) -> DataFrame:
-    """Address every suffix to its bucket, in compressed parcels."""
-    schema = frames.arrow_schema(_PARCELS)
+def _deliver(texts: DataFrame, suffixes: Suffixes, splitters: Broadcast, fan_out: int) -> DataFrame:
+    """Address every suffix to its bucket, in as few equally wide hops as ``fan_out`` allows."""
+    schema, buckets = frames.arrow_schema(_PARCELS), len(splitters.value) + 1
 
-    def ship(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for records in _extract(batches, suffixes):
-            buckets = np.searchsorted(splitters.value, suffixes.sort_keys(records), side="right")
-            order = np.sort(buckets << 32 | np.arange(len(records))) & 0xFFFFFFFF
-            starts = run_starts(buckets[order])
+    def ship(
+        read: Callable, region: int, batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        for records in _in_lots(read(batches, suffixes), suffixes):
+            targets = np.searchsorted(splitters.value, suffixes.sort_keys(records), side="right")
+            targets //= region
+            order = np.sort(targets << 32 | np.arange(len(records))) & 0xFFFFFFFF
+            starts = run_starts(targets[order])
             parcels = np.split(suffixes.take(records, order), starts[1:])
             counts, packed = [len(parcel) for parcel in parcels], map(suffixes.pack, parcels)
-            yield pa.record_batch([buckets[order[starts]], counts, list(packed)], schema=schema)
+            yield pa.record_batch([targets[order[starts]], counts, list(packed)], schema=schema)
 
-    return texts.mapInArrow(ship, _PARCELS)
+    hops = max(math.ceil(math.log(buckets, fan_out)), 1)
+    regions = [math.ceil(buckets ** (1 / hops)) ** level for level in reversed(range(hops))]
+    parcels = texts.mapInArrow(partial(ship, _extract, regions[0]), _PARCELS)
+    for region, smaller in pairwise(regions):
+        # A region is shared by many tasks, each with a few buckets' worth of its parcels.
+        shares = math.ceil(region / _BUCKETS_PER_RELAY_TASK)
+        task = F.col("bucket") * shares + F.pmod(F.crc32("records"), F.lit(shares))
+        dealt = parcels.repartitionById(math.ceil(buckets / region) * shares, task.cast("int"))
+        parcels = dealt.mapInArrow(partial(ship, _unpack, smaller), _PARCELS)
+    return parcels
 
 
 def _compare_in_buckets(parcels: DataFrame, suffixes: Suffixes, splitters: Broadcast) -> DataFrame:
@@ -160,8 +189,7 @@ def _compare_in_buckets(parcels: DataFrame, suffixes: Suffixes, splitters: Broad
     def compare(bucket: pa.Table) -> list:
         number = bucket["bucket"][0].as_py()
         cut_leads = splitters.value[max(number - 1, 0) : number + 1].astype(f"S{LEAD}")
-        packed = zip(bucket["records"].to_pylist(), bucket["count"].to_pylist())
-        records = suffixes.join([suffixes.unpack(*parcel) for parcel in packed])
+        records = suffixes.join(list(_unpack(bucket.to_batches(), suffixes)))
         finds = []
         for found, first, last, is_repeat in suffixes.compare(records, cut_leads):
             starts = found["start"] + first

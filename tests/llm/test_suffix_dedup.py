@@ -47,8 +47,11 @@ def test_multikey_quicksort_sorts_stably(count, width, variety, seed):
     assert np.array_equal(common_prefixes(strings[order])[1:], equal.cumprod(axis=1).sum(axis=1))
 
 
-@pytest.mark.parametrize(("window", "bucket_suffixes"), [(50, 150_000), (50, 150), (17, 1_500)])
-def test_tangled_and_hot_passages_are_cut_exactly(spark, window, bucket_suffixes):
+@pytest.mark.parametrize(
+    ("window", "bucket_suffixes", "fan_out"),
+    [(50, 150_000, 1_024), (50, 150, 1_024), (50, 150, 4), (17, 1_500, 8)],
+)
+def test_tangled_and_hot_passages_are_cut_exactly(spark, window, bucket_suffixes, fan_out):
     random, source = Random(10), prose(0, 400)
 
     def fragment():
@@ -65,7 +68,7 @@ def test_tangled_and_hot_passages_are_cut_exactly(spark, window, bucket_suffixes
     texts = ["".join(fragment() for _ in range(random.randrange(6))) for _ in range(300)]
     rows = list(zip(random.sample(range(-(2**62), 2**62, 2**40), 309), texts + corpus.ODD_TEXTS))
     documents = corpus.with_clashing_columns(frame(spark, DOCUMENTS, rows))
-    assert cuts_of(documents, window, bucket_suffixes) == sorted(plain_cuts(rows, window))
+    assert cuts_of(documents, window, bucket_suffixes, fan_out) == sorted(plain_cuts(rows, window))
 
 
 def test_the_edges_of_the_rule_and_a_very_long_text(spark):
