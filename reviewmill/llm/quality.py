@@ -124,7 +124,10 @@ def fit_weights(differences: np.ndarray, ridge: float) -> np.ndarray:
 
 
 def _sample(described: DataFrame, quality: int, most_rows: int) -> np.ndarray:
-    chosen = described.where(F.col("quality") == quality).orderBy("text_key").limit(most_rows)
+    """Thin the rows by hash first, so that the task that takes the least ones gets few more."""
+    labelled = described.where(F.col("quality") == quality)
+    draw = F.pmod("text_key", F.lit(labelled.count() + 1))
+    chosen = labelled.where(draw <= 2 * most_rows).orderBy("text_key").limit(most_rows)
     table = chosen.select(*FEATURES).toArrow()
     return np.column_stack([column.to_numpy() for column in table.columns]).astype(float)
 
