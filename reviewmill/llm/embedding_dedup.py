@@ -27,6 +27,7 @@ from reviewmill.session import Scratch, checkpointed, ship_package, shuffle_part
 _NODES = "node long, weight long, kind long, vector array<double>"
 _INDEX = f"{_NODES}, home long, code binary, error float, probes array<long>"
 _FINDINGS = "node long, n_links long, root long"
+_LIST = ["cell", "lane"]
 _VISITORS_PER_PASS = 256
 # With 8 bytes each, this bounds the sample on the driver whatever the vectors' width.
 _MOST_SAMPLE_VALUES = 32_000_000
@@ -125,9 +126,11 @@ def _search(
     def search(tile: pa.Table) -> list:
         return _search_tile(tile, quantizer.value, min_cosine, radius)
 
-    tiles = _tiles(scratch, index, options.tile_rows)
+    # Once the sample allows no more cells, lists outgrow their size and are split by label.
+    lanes = max(count // (len(quantizer.value.centroids) * options.cell_rows), 1)
+    tiles = _tiles(scratch, index.withColumn("lane", F.pmod("kind", lanes)), options.tile_rows)
     tasks = max(shuffle_partitions(spark), count // (4 * options.tile_rows))
-    return frames.map_groups(tiles, ["cell", "row", "column"], search, _FINDINGS, tasks)
+    return frames.map_groups(tiles, [*_LIST, "row", "column"], search, _FINDINGS, tasks)
 
 
 def _fit(nodes: DataFrame, count: int, longest: int, options: IndexOptions) -> ProductQuantizer:
@@ -164,11 +167,11 @@ def _tiles(scratch: Scratch, index: DataFrame, tile_rows: int) -> DataFrame:
     """Deal each list into rows of a grid and its visitors into columns, and copy both across."""
     visits = index.select("*", F.explode("probes").alias("cell")).drop("probes")
     is_home = F.col("cell") == F.col("home")
-    grids = visits.groupBy("cell").agg(
+    grids = visits.groupBy(_LIST).agg(
         F.ceil(F.count_if(is_home) / tile_rows).alias("rows"),
         F.ceil(F.count("*") / tile_rows).alias("columns"),
     )
-    visits = visits.join(broadcast_if_small(scratch.table(grids.where("rows > 0"))), "cell")
+    visits = visits.join(broadcast_if_small(scratch.table(grids.where("rows > 0"))), _LIST)
 
     def one_of(lines: str) -> Column:
         return F.pmod(F.xxhash64("node"), F.col(lines))

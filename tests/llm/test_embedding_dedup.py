@@ -43,14 +43,15 @@ def test_look_ups_miss_the_true_distance_by_at_most_the_error_of_the_code():
     assert codes.shape == (1_500, 8) and errors.mean() < 0.4
 
 
-def test_with_all_probes_a_hot_group_in_many_tiles_is_exact(spark):
+@pytest.mark.parametrize("sample_rows", [40, 10_000])
+def test_with_all_probes_a_hot_group_in_many_tiles_is_exact(spark, sample_rows):
     random = np.random.default_rng(13)
     base = unit_length(random.normal(size=(300, 20))).astype(float)
     near = partners(random, base, random.uniform(0.97, 0.99, (300, 1)))
     hot = partners(random, base[[0] * 300], random.uniform(0.975, 1, (300, 1)))
     vectors = random.permutation(np.vstack([base, 3 * near, hot, base[[0] * 40], base[:9]]))
     labels = (random.random(len(vectors)) < 0.2).astype(int)
-    options = IndexOptions(cell_rows=80, probe_deviations=math.inf, tile_rows=150)
+    options = IndexOptions(sample_rows, cell_rows=80, probe_deviations=math.inf, tile_rows=150)
     groups = embedding_duplicates(table_of(spark, vectors, labels), options=options)
     assert rows_of(groups) == plain_groups(vectors, labels)
 
