@@ -78,7 +78,7 @@ _OPTIONS = {
     "finish": {"help": "input has ended: decide all", "action": "store_true", "default": False},
 }
 _MONITOR_INPUTS = ("requests", "responses", "stages", "control")
-_MONITOR_OPTIONS = (*_MONITOR_INPUTS, "as-of")
+_MONITOR_OPTIONS = (*_MONITOR_INPUTS, "as-of", "retry")
 _STORE_OPTIONS = ("landing", "reviews", "documents", "buckets")
 _LOAD_OPTIONS = (*_STORE_OPTIONS, "replace-by", "error-budget")
 _WAITING_OPTIONS = ("output", "every", "finish", "lateness", "max-lag", "retry", "busy-jobs")
@@ -131,7 +131,8 @@ def _parser() -> ArgumentParser:
 
 def _monitor(spark: SparkSession, args: Namespace) -> DataFrame:
     """Validate crawl requests, decide their stages, and write hand-offs and alerts."""
-    result = run_monitor(spark, _monitor_inputs(spark, args), args.output, as_of=args.as_of)
+    inputs = _monitor_inputs(spark, args)
+    result = run_monitor(spark, inputs, args.output, as_of=args.as_of, retry=args.retry)
     return result.report.groupBy("state").count()
 
 
@@ -159,6 +160,7 @@ def _chain(spark: SparkSession, args: Namespace) -> DataFrame:
         args.output,
         LoadRules(args.replace_by, args.error_budget),
         as_of=args.as_of,
+        retry=args.retry,
     )
     return traced.groupBy("state", "load_status").count()
 

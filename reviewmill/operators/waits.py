@@ -133,19 +133,26 @@ def stage_outcomes(
     rules: WaitRules = STAGE_RULES,
     keep: Sequence[Column | str] = (),
     as_of: datetime | None = None,
+    retry: bool = False,
 ) -> DataFrame:
     """Decide every wait: add ``step``, ``deadline``, ``outcome``, ``decided_at`` and ``event``.
 
     ``event`` is the deciding event, null for a timeout. With ``as_of``, only what was known at
     that instant counts, and a wait that was still open is ``pending``. Without it every deadline
-    is taken to have passed.
+    is taken to have passed. With ``retry``, the columns are those of the last try of
+    :func:`stage_outcomes_with_retry`, whose rules are fixed.
     """
+    if retry and rules != STAGE_RULES:
+        raise ValueError("A retry is defined only for the rules of the stages")
+    if as_of is None and retry:
+        return stage_outcomes_with_retry(runs, events, timeouts, keep=keep)
     if as_of is None:
         return _decide(correlate_events(runs, events, timeouts, rules, keep))
     now = F.lit(as_of)
-    started, arrived = F.col("started_at") <= now, F.col("arrival_ts") <= now
-    decided = stage_outcomes(runs.where(started), events.where(arrived), timeouts, rules, keep)
-    still_open = F.col("event").isNull() & (F.col("deadline") >= now)
+    known = runs.where(F.col("started_at") <= now), events.where(F.col("arrival_ts") <= now)
+    decided = stage_outcomes(*known, timeouts, rules, keep, retry=retry)
+    ends = F.col("decided_at")
+    still_open = (ends > now) | (F.col("event").isNull() & (ends == now))
     return decided.withColumns(
         {
             "outcome": F.when(still_open, PENDING).otherwise(F.col("outcome")),
@@ -169,10 +176,16 @@ def stage_timeouts(runs: DataFrame, events: DataFrame, timeouts: Timeouts) -> Da
 
 
 def stage_outcomes_with_retry(
-    runs: DataFrame, events: DataFrame, timeouts: Timeouts, delay: timedelta = RETRY_DELAY
+    runs: DataFrame,
+    events: DataFrame,
+    timeouts: Timeouts,
+    delay: timedelta = RETRY_DELAY,
+    keep: Sequence[Column | str] = (),
 ) -> DataFrame:
     """Decide every wait with one more try, ``delay`` after a failure or timeout.
 
+    The result describes the last try, and adds ``first_outcome``, ``first_event`` and ``tries``.
+
     The second try reads on from where the first stopped. It begins after the grace period is
     over, so it accepts a subset of what the first try accepts, and none of that can precede the
     first try's end. After a timeout it therefore takes the first such event of all. After a
@@ -188,24 +201,26 @@ def stage_outcomes_with_retry(
         runs,
         marked,
         timeouts,
-        event=_Lookup(STAGE_RULES.latest_start(), _event()),
-        after_timeout=_Lookup(without_grace, _event()),
-        after_failure=_Lookup(F.when(~first_failure, without_grace), _event()),
+        event=_Lookup(STAGE_RULES.latest_start(), _event(*keep)),
+        after_timeout=_Lookup(without_grace, _event(*keep)),
+        after_failure=_Lookup(F.when(~first_failure, without_grace), _event(*keep)),
     )
     first = F.col("outcome")
-    second_deadline = shifted(F.col("decided_at"), timeout_micros(timeouts) + micros(delay))
-    last = (
-        F.when(first == FAILED, outcome_by(second_deadline, "after_failure"))
-        .when(first == TIMED_OUT, outcome_by(second_deadline, "after_timeout"))
-        .otherwise(first)
-    )
-    return _decide(waits).select(
+    retried = first != DONE
+    begins = F.when(retried, shifted(F.col("decided_at"), micros(delay)))
+    begins = begins.otherwise(F.col("started_at"))
+    second_event = F.when(first == FAILED, F.col("after_failure")).otherwise(F.col("after_timeout"))
+    last_tries = _decide(waits).select(
         *runs.columns,
         "step",
         first.alias("first_outcome"),
-        F.when(first == DONE, 1).otherwise(2).alias("tries"),
-        last.alias("outcome"),
+        F.col("event").alias("first_event"),
+        F.when(retried, 2).otherwise(1).alias("tries"),
+        begins.alias("begins"),
+        shifted(begins, timeout_micros(timeouts)).alias("deadline"),
+        F.when(retried, second_event).otherwise(F.col("event")).alias("event"),
     )
+    return _decide(last_tries, "begins").drop("begins")
 
 
 def job_readiness(
@@ -311,9 +326,9 @@ def _look_up(
     return least_still_valid(waits, "started_at", offered, "latest_start", _WAIT_KEY)
 
 
-def _decide(correlated: DataFrame) -> DataFrame:
+def _decide(correlated: DataFrame, begins: str = "started_at") -> DataFrame:
     in_time = F.col("event.arrival_ts") <= F.col("deadline")
-    seen_at = F.greatest("event.arrival_ts", "started_at")
+    seen_at = F.greatest("event.arrival_ts", begins)
     return correlated.withColumns(
         {
             "outcome": outcome_by(F.col("deadline")),

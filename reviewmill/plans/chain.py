@@ -28,13 +28,14 @@ def run_chain(
     rules: LoadRules = DEFAULT_RULES,
     clock: str | None = None,
     as_of: datetime | None = None,
+    retry: bool = False,
 ) -> DataFrame:
     """Run the monitor, then the load and the summary on the hand-offs that it wrote.
 
     The last two run side by side, so a load that fails holds back no summary request. The result
     follows each crawl request to the number of reviews in its job's document.
     """
-    monitored = run_monitor(table.spark, inputs, f"{output}/monitor", as_of=as_of)
+    monitored = run_monitor(table.spark, inputs, f"{output}/monitor", as_of=as_of, retry=retry)
     loaded, _ = run_independently(
         table.spark,
         lambda: run_load(

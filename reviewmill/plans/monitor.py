@@ -71,12 +71,14 @@ def run_monitor(
     output: str,
     required: Sequence[str] = waits.RELEASING_STEPS,
     as_of: datetime | None = None,
+    retry: bool = False,
 ) -> MonitorResult:
     """Run the monitor over all requests.
 
     The report gives each request a ``state``: ``rejected``, ``not_started``, ``released`` or
     ``blocked``. While runs are still in flight, pass the current time as ``as_of``. Their open
     waits are then left for a later call with the same ``output``, and they report ``waiting``.
+    With ``retry``, a stage that fails or times out gets a second try, and only the last one counts.
 
     A later call parses only new requests, the answers of runs not yet started and the days of the
     topic that have changed. It decides only the runs that are not ``settled``, which a run is once
@@ -94,7 +96,7 @@ def run_monitor(
         spark, start_runs, lambda: decode_new_records(inputs.control.read(), output)
     )
     open_runs = unwritten(runs, f"{output}/settled", RUN_KEY)
-    outcomes = record_outcomes(open_runs, events, timeouts, output, as_of)
+    outcomes = record_outcomes(open_runs, events, timeouts, output, as_of, retry)
     fresh = unwritten(outcomes, f"{output}/settled", RUN_KEY)
     readiness = waits.job_readiness(fresh, timeouts, required, runs.columns)
     released = readiness.where("ready").select(runs.columns)
@@ -190,11 +192,13 @@ def record_outcomes(
     timeouts: waits.Timeouts,
     output: str,
     as_of: datetime | None = None,
+    retry: bool = False,
 ) -> DataFrame:
     """Write each decided wait once, with the deciding payload and the reason for a failure."""
     keep = ["payload", control.failure_reason().alias("reason")]
+    reason = F.coalesce("event.reason", "first_event.reason") if retry else F.col("event.reason")
     decided = (
-        waits.stage_outcomes(runs, events, timeouts, keep=keep, as_of=as_of)
+        waits.stage_outcomes(runs, events, timeouts, keep=keep, as_of=as_of, retry=retry)
         .where(F.col("outcome") != waits.PENDING)
         .select(
             *WAIT_KEY,
@@ -204,7 +208,7 @@ def record_outcomes(
             "event.partition_no",
             "event.msg_offset",
             "event.payload",
-            "event.reason",
+            reason.alias("reason"),
             "logical_ts",
             "started_at",
         )

@@ -119,6 +119,23 @@ def test_the_monitor_resumes_open_waits_and_repeats_nothing(spark, inputs, outpu
     ]
 
 
+def test_with_a_retry_the_monitor_releases_a_run_on_its_second_try(spark, inputs, tmp_path, output):
+    def states(as_of):
+        report = monitor.run_monitor(spark, inputs, output, as_of=at(as_of), retry=True).report
+        return rows_of(report.where("started_at IS NOT NULL"), "run_id", "state")
+
+    records = [
+        message("good", "error", 20, step="aggregation"),
+        message("good", "done", 30, 30, step="aggregation"),
+        message("broken", "error", 20, step="aggregation", error_message="disk full"),
+    ]
+    write_table(tmp_path, "control_messages", records)
+    assert states(319) == [("broken", "waiting"), ("good", "waiting")]
+    assert states(621) == [("broken", "blocked"), ("good", "released")]
+    alerts = rows_of(spark.read.parquet(f"{output}/alerts"), "run_id", "outcome", "reason")
+    assert alerts == [("broken", "timed_out", "disk full")]
+
+
 def test_a_later_monitor_call_works_only_on_what_is_new_or_open(spark, inputs, tmp_path, output):
     def rows_given_to(owner, name):
         def count_rows(rows, *args, **kwargs):
