@@ -165,7 +165,7 @@ def load_days(
         return statuses
 
     def contents(day: str, folders: list[str]) -> list:
-        return [files[day], folders_of(folders, [day])]
+        return [files[day], rules.error_budget, folders_of(folders, [day])]
 
     with landing.pinned(waiting) as listed:
         files, unread = fingerprints(listed.manifest(waiting), "load_day", *_FILE_IDENTITY), []
