@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reviewmill.operators.skew import ROWS_PER_PART, split_join
 from reviewmill.operators.statistics import by_job
-from reviewmill.session import checkpointed
+from reviewmill.session import Scratch, checkpointed
 
 
 def overlapping_job_groups(reviews: DataFrame, rows_per_part: int = ROWS_PER_PART) -> DataFrame:
@@ -14,21 +14,22 @@ def overlapping_job_groups(reviews: DataFrame, rows_per_part: int = ROWS_PER_PAR
     Each job is linked only to the least job, or *owner*, of each of its products. That connects
     the same jobs as all pairs would, with no more links than there are rows.
     """
-    crawled = checkpointed(by_job(reviews).select("job_id", "product_id").distinct())
-    owners = crawled.groupBy("product_id").agg(F.min("job_id").alias("owner"))
-    owned = checkpointed(
-        split_join(crawled, owners, "product_id", ["job_id"], rows_per_part, "left")
-        .groupBy("job_id", "owner")
-        .agg(F.count_if(F.col("job_id") == F.col("owner")).alias("products"))
-    )
-    roots = connected_components(owned.select("job_id", "owner").dropna(), rows_per_part)
-    # A product counts for its owner alone, so a group's products are the sum over its jobs.
-    members = checkpointed(
-        owned.groupBy("job_id")
-        .agg(F.sum("products").alias("products"))
-        .join(roots.toDF("job_id", "root"), "job_id", "left")
-        .withColumn("root", F.coalesce("root", "job_id"))
-    )
+    with Scratch(reviews.sparkSession) as scratch:
+        crawled = scratch.table(by_job(reviews).select("job_id", "product_id").distinct())
+        owners = crawled.groupBy("product_id").agg(F.min("job_id").alias("owner"))
+        owned = scratch.table(
+            split_join(crawled, owners, "product_id", ["job_id"], rows_per_part, "left")
+            .groupBy("job_id", "owner")
+            .agg(F.count_if(F.col("job_id") == F.col("owner")).alias("products"))
+        )
+        roots = connected_components(owned.select("job_id", "owner").dropna(), rows_per_part)
+        # A product counts for its owner alone, so a group's products are the sum over its jobs.
+        members = checkpointed(
+            owned.groupBy("job_id")
+            .agg(F.sum("products").alias("products"))
+            .join(roots.toDF("job_id", "root"), "job_id", "left")
+            .withColumn("root", F.coalesce("root", "job_id"))
+        )
     groups = members.groupBy("root").agg(
         F.min("job_id").alias("group_id"),
         F.count("*").alias("group_jobs"),
@@ -54,24 +55,25 @@ def connected_components(links: DataFrame, rows_per_part: int = ROWS_PER_PART) -
             joined = rows.join(renamed, column, "left")
         return joined.withColumn(column, F.coalesce("label", column)).select(rows.columns)
 
-    edges, passes = _simple_edges(links), []
-    while size := edges.count():
-        chosen = checkpointed(_choose_roots(edges, seed=len(passes)))
-        # Following each choice one step further roughly halves the number of passes.
-        merges = relabel(chosen, "root", chosen, size)
-        passes.append((merges, size))
-        edges = _simple_edges(relabel(relabel(edges, "low", merges, size), "high", merges, size))
-    # Walking back from the last and smallest pass keeps the total work linear.
-    roots = edges.toDF("node", "root")
-    for merges, size in reversed(passes):
-        roots = relabel(merges, "root", roots, size)
-    return roots
+    with Scratch(links.sparkSession) as scratch:
+        edges, passes = scratch.table(_simple_edges(links)), []
+        while size := edges.count():
+            chosen = scratch.table(_choose_roots(edges, seed=len(passes)))
+            # Following each choice one step further roughly halves the number of passes.
+            merges = relabel(chosen, "root", chosen, size)
+            passes.append((merges, size))
+            merged = relabel(relabel(edges, "low", merges, size), "high", merges, size)
+            edges = scratch.table(_simple_edges(merged))
+        # Walking back from the last and smallest pass keeps the total work linear.
+        roots = edges.toDF("node", "root")
+        for merges, size in reversed(passes):
+            roots = relabel(merges, "root", roots, size)
+        return checkpointed(roots)
 
 
 def _simple_edges(links: DataFrame) -> DataFrame:
     low, high = F.least(*links.columns), F.greatest(*links.columns)
-    ends = links.where(low != high).select(low.alias("low"), high.alias("high"))
-    return checkpointed(ends.distinct())
+    return links.where(low != high).select(low.alias("low"), high.alias("high")).distinct()
 
 
 def _choose_roots(edges: DataFrame, seed: int) -> DataFrame:
