@@ -12,16 +12,21 @@ from functools import partial
 from itertools import accumulate
 from typing import Protocol
 
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewmill import schemas
 from reviewmill.functions.times import COMPACT_DATE, parse_date
 from reviewmill.session import cached, ship_package
-from reviewmill.sources import objects
+from reviewmill.sources import filesystem, objects
 from reviewmill.sources.filesystem import Location
 from reviewmill.sources.tables import read_table
 
+# The process in which Spark plans a Python stream source does not get the shipped package.
+cloudpickle.register_pickle_by_value(filesystem)
+cloudpickle.register_pickle_by_value(objects)
+
 DATA_SUFFIX = ".json.gz"
 
 _PACKED_BYTES_PER_TASK = 32 * 1024 * 1024

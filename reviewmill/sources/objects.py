@@ -17,7 +17,7 @@ from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPart
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from reviewmill import schemas
+from reviewmill.schemas import LANDING_LINES, LANDING_OBJECTS
 from reviewmill.sources.filesystem import open_in_task
 
 _BATCH_BYTES = 1024 * 1024
@@ -76,7 +76,7 @@ class ListingSource(DataSource):
         return "landing_listing"
 
     def schema(self) -> StructType:
-        return schemas.LANDING_OBJECTS
+        return LANDING_OBJECTS
 
     def streamReader(self, schema: StructType) -> DataSourceStreamReader:
         return _ListingReader(self.options["root"])
@@ -112,7 +112,7 @@ def _list(root: str, name: str) -> pa.RecordBatch:
         [entry.size for entry in found],
         [entry.mtime_ns // 1_000 for entry in found],
     ]
-    return pa.record_batch(columns, schema=to_arrow_schema(schemas.LANDING_OBJECTS))
+    return pa.record_batch(columns, schema=to_arrow_schema(LANDING_OBJECTS))
 
 
 def _keys(listings: Iterator[pa.RecordBatch]) -> Iterator[str]:
@@ -121,4 +121,4 @@ def _keys(listings: Iterator[pa.RecordBatch]) -> Iterator[str]:
 
 def _as_lines(rows: list[tuple[bytes, int, str]]) -> pa.RecordBatch:
     lines, numbers, keys = zip(*rows)
-    return pa.record_batch([keys, numbers, lines], schema=to_arrow_schema(schemas.LANDING_LINES))
+    return pa.record_batch([keys, numbers, lines], schema=to_arrow_schema(LANDING_LINES))
