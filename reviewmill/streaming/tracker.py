@@ -60,8 +60,8 @@ class TrackerOptions:
     ``max_lag``: how far stream time may fall behind the wall clock while the job keeps running.
 
     State is keyed by job and by the ``span`` of time in which a wait starts. The waits of
-    ``busy_jobs`` are further dealt over ``salts`` keys, each with a copy of the job's events.
-    These three are fixed when a checkpoint is first used.
+    ``busy_jobs`` go by the shorter ``busy_span`` and are further dealt over ``salts`` keys, each
+    with a copy of the job's events. These four are fixed when a checkpoint is first used.
     """
 
     hold: timedelta = timedelta(hours=24)
@@ -69,8 +69,9 @@ class TrackerOptions:
     lateness: str = "30 seconds"
     memory: timedelta = timedelta(hours=24)
     max_lag: timedelta | None = None
-    span: timedelta = timedelta(hours=6)
+    span: timedelta = timedelta(days=1)
     busy_jobs: Collection[str] = ()
+    busy_span: timedelta = timedelta(hours=3)
     salts: int = 8
 
 
@@ -200,9 +201,10 @@ def track(
 
 
 class _Layout(NamedTuple):
-    """How a checkpoint's state is keyed. The span is in microseconds."""
+    """How a checkpoint's state is keyed. The spans are in microseconds."""
 
     span: int
+    busy_span: int
     busy_jobs: list[str]
     salts: int
 
@@ -210,12 +212,16 @@ class _Layout(NamedTuple):
     def of(cls, spark: SparkSession, checkpoint: str, options: TrackerOptions) -> "_Layout":
         saved = Location(spark, f"{checkpoint}/layout.json")
         if not saved.exists():
-            layout = cls(micros(options.span), list(options.busy_jobs), options.salts)
+            spans = micros(options.span), micros(min(options.span, options.busy_span))
+            layout = cls(*spans, list(options.busy_jobs), options.salts)
             saved.create_text(json.dumps(layout._asdict()))
         return cls(**json.loads(saved.read_text()))
 
+    def span_of_job(self) -> Column:
+        return F.when(F.col("job_id").isin(self.busy_jobs), self.busy_span).otherwise(self.span)
+
     def span_no(self, instant_micros: Column) -> Column:
-        return F.call_function("div", instant_micros, F.lit(self.span))
+        return F.call_function("div", instant_micros, self.span_of_job())
 
     def salts_of_job(self) -> Column:
         return F.when(F.col("job_id").isin(self.busy_jobs), self.salts).otherwise(1)
@@ -254,7 +260,7 @@ def _offers(
         latest_retried = F.unix_micros(retry_rules.latest_start())
     spans = F.when(earliest <= latest, F.sequence(layout.span_no(earliest), layout.span_no(latest)))
     span_no, salt = F.col("span_no"), F.col("salt")
-    end_of_span = (span_no + 1) * layout.span - 1
+    end_of_span = (span_no + 1) * layout.span_of_job() - 1
     item = to_json_object(
         *("job_id", "step", "partition_no", "msg_offset", "payload"),
         arrival.alias("arrival"),
