@@ -59,7 +59,10 @@ def repeated_spans(
         F.zeroifnull(F.sum(F.length("text"))), F.count("*") > F.count_distinct("doc_id")
     ).first()
     # A version would cost eight bytes per suffix, so it is left zero where ids need no help.
-    texts = texts.withColumn("version", frames.text_key() if ids_repeat else F.lit(0).cast("long"))
+    if ids_repeat:
+        texts = texts.distinct().withColumn("version", frames.text_key())
+    else:
+        texts = texts.withColumn("version", F.lit(0).cast("long"))
 
     expected = total_bytes * 2 // (min_bytes - LEAD + 2)
     buckets = max(math.ceil(expected / bucket_suffixes), spark.sparkContext.defaultParallelism)
