@@ -47,7 +47,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``, handing each result on as Parquet."""
-    docs = queries.read_corpus_table(spark, sf_dir, "documents")
+    docs = queries.read_corpus_table(spark, sf_dir, "documents", spread=True)
     *filters, (_, last_stage) = STAGES
     with Scratch(spark) as scratch:
         for _, stage in filters:
