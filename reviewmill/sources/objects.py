@@ -1,8 +1,8 @@
 """List and unpack landing objects inside tasks.
 
-Spark's own file sources list on the driver, pass over empty files and every name that starts with
-``_`` or ``.``, drop a byte-order mark and do not number lines. A load can afford none of that.
-Unpacking is a small part of its work; the lines are parsed in the JVM.
+Spark's own file sources hold the whole listing in one process, pass over empty files and every name
+that starts with ``_`` or ``.``, drop a byte-order mark and do not number lines. A load can afford
+none of that. Unpacking is a small part of its work; the lines are parsed in the JVM.
 """
 
 import gzip
