@@ -29,7 +29,7 @@ _INDEX = f"{_NODES}, home long, code binary, error float, probes array<long>"
 _FINDINGS = "node long, n_links long, root long"
 _LIST = ["cell", "lane"]
 _VISITORS_PER_PASS = 256
-# With 8 bytes each, this bounds the sample on the driver whatever the vectors' width.
+# With 8 bytes each, this bounds the collected sample whatever the vectors' width.
 _MOST_SAMPLE_VALUES = 32_000_000
 
 
