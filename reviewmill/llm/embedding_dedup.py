@@ -76,7 +76,7 @@ def embedding_duplicates(
     rows = embeddings.select(F.col("vec_id").cast("long"), "label", finite_vector()).select(
         "vec_id", kind.alias("kind"), vector, F.when(usable, content).alias("content")
     )
-    with Scratch(spark) as scratch:
+    with frames.workspace(spark) as scratch:
         nodes = scratch.table(
             rows.dropna()
             .groupBy("content", "kind")

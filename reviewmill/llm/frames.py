@@ -2,15 +2,33 @@
 
 import uuid
 from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from reviewmill.llm.arrays import SLICE_BYTES, text_slices
-from reviewmill.session import ship_package
+from reviewmill.session import Scratch, ship_package
+
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Scratch]:
+    """Open scratch space, and meanwhile have Spark hand Python no more than a slice at a time.
+
+    Its usual batches of 64 MB are held several times over, in the JVM and in the worker.
+    """
+    before = spark.conf.get(_BATCH_BYTES)
+    spark.conf.set(_BATCH_BYTES, SLICE_BYTES * 3 // 4)
+    try:
+        with Scratch(spark) as scratch:
+            yield scratch
+    finally:
+        spark.conf.set(_BATCH_BYTES, before)
 
 
 def doc_id() -> Column:

@@ -18,7 +18,7 @@ from reviewmill.llm import cube, frames
 from reviewmill.llm.arrays import flat_bytes
 from reviewmill.llm.words import word_counts
 from reviewmill.operators.skew import broadcast_if_small
-from reviewmill.session import Scratch, checkpointed, shuffle_partitions
+from reviewmill.session import checkpointed, shuffle_partitions
 
 _SIZES = "doc_id long, text_key long, source string, size long"
 _UNITS = f"{_SIZES}, n_rows long, source_size long, target double, certain long, chance double"
@@ -63,7 +63,7 @@ def plan_mix(
     if block_units < 2 * cube.LANDING_UNITS:
         raise ValueError(f"block_units must be at least {2 * cube.LANDING_UNITS}")
     spark = documents.sparkSession
-    with Scratch(spark) as scratch:
+    with frames.workspace(spark) as scratch:
         units = scratch.table(_units(documents))
         sources = scratch.table(_targets(units, weight, total_share, max_repeats))
         largest, count = sources.agg(F.max("units"), F.count("*")).first()

@@ -58,7 +58,7 @@ def near_duplicates(documents: DataFrame, similarity: Similarity = Similarity())
     kept. An empty table gives no rows. Other columns are ignored.
     """
     texts = documents.select(frames.doc_id(), frames.text_bytes())
-    with Scratch(documents.sparkSession) as scratch:
+    with frames.workspace(documents.sparkSession) as scratch:
         sketches = scratch.table(_sketches(texts, similarity))
         nodes = scratch.table(
             sketches.dropna()

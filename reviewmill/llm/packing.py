@@ -77,24 +77,10 @@ def pack_pieces(pieces: DataFrame, capacity: int, part_pieces: int = 100_000) ->
     """
     row = F.struct(*frames.own_columns(pieces.drop("sequence_id", "offset"))).alias("row")
     length = F.col("row.length").cast("long").alias("length")
-    # Once written, the keys tell repeated rows apart and never change.
-    keyed = checkpointed(pieces.select(F.monotonically_increasing_id().alias("key"), row))
-    count, fitting = keyed.agg(F.count("*"), F.count_if(length.between(1, capacity))).first()
-    if fitting < count:
-        raise ValueError(f"{count - fitting} pieces have no length from 1 to {capacity}")
-
-    parts = max(math.ceil(count / part_pieces), 1)
-    part = F.pmod(F.xxhash64("key"), F.lit(parts)).alias("part")
-    pool = keyed.select("key", length, part, F.col("key").alias("sequence_id"))
-    with Scratch(pieces.sparkSession) as scratch:
-        exchanges = []
-        while not exchanges or not pool.isEmpty():
-            offer = part_pieces // _PARTS_PER_POOL if parts > 1 else 0
-            packed = scratch.table(_repack(pool, capacity, offer, parts))
-            exchanges.append(packed.withColumn("exchange", F.lit(len(exchanges))))
-            parts = math.ceil(parts / _PARTS_PER_POOL)
-            pool = packed.where("offered").withColumn("part", F.col("part") % parts)
-        history = reduce(DataFrame.unionByName, exchanges)
+    with frames.workspace(pieces.sparkSession) as scratch:
+        # Once written, the keys tell repeated rows apart and never change.
+        keyed = checkpointed(pieces.select(F.monotonically_increasing_id().alias("key"), row))
+        history = _pack_and_exchange(scratch, keyed.select("key", length), capacity, part_pieces)
         final = history.where(~F.col("offered")).select("key", "sequence_id", "offset")
         places = checkpointed(final)
         saved = F.when(F.col("exchange") > 0, F.col("saved")).otherwise(0).alias("saved")
@@ -120,6 +106,24 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
+def _pack_and_exchange(
+    scratch: Scratch, items: DataFrame, capacity: int, part_pieces: int
+) -> DataFrame:
+    """Give every place that an item has had. Its final one is the one not ``offered`` again."""
+    count, fitting = items.agg(F.count("*"), F.count_if(items.length.between(1, capacity))).first()
+    if fitting < count:
+        raise ValueError(f"{count - fitting} pieces have no length from 1 to {capacity}")
+    parts, exchanges = max(math.ceil(count / part_pieces), 1), []
+    pool = items.withColumns({"part": F.pmod(F.xxhash64("key"), parts), "sequence_id": items.key})
+    while not exchanges or not pool.isEmpty():
+        offer = part_pieces // _PARTS_PER_POOL if parts > 1 else 0
+        packed = scratch.table(_repack(pool, capacity, offer, parts))
+        exchanges.append(packed.withColumn("exchange", F.lit(len(exchanges))))
+        parts = math.ceil(parts / _PARTS_PER_POOL)
+        pool = packed.where("offered").withColumn("part", F.col("part") % parts)
+    return reduce(DataFrame.unionByName, exchanges)
+
+
 def _repack(pool: DataFrame, capacity: int, most_offered: int, parts: int) -> DataFrame:
     """Pack each part anew, certify it, and mark the pieces that it offers for exchange."""
 

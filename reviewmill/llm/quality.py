@@ -18,7 +18,7 @@ from reviewmill.llm import frames
 from reviewmill.llm.arrays import flat_bytes
 from reviewmill.llm.quality_features import FEATURES, describe
 from reviewmill.operators.skew import broadcast_if_small
-from reviewmill.session import Scratch, checkpointed
+from reviewmill.session import checkpointed
 
 # Strengths lie on a grid, so that one bounded histogram gives their quantiles exactly.
 _STEPS_PER_UNIT = 256
@@ -68,7 +68,7 @@ def score_quality(
         .groupBy("doc_id")
         .agg(F.when(F.min("quality") == F.max("quality"), F.min("quality")).alias("quality"))
     )
-    with Scratch(documents.sparkSession) as scratch:
+    with frames.workspace(documents.sparkSession) as scratch:
         described = scratch.table(text_features(documents).join(verdicts, "doc_id", "left"))
         worded = described.where(F.col("n_words") > 0)
         good, bad = (_sample(worded, quality, training.sample_rows) for quality in (1, 0))

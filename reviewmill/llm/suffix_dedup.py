@@ -26,7 +26,7 @@ from reviewmill.llm import frames
 from reviewmill.llm.arrays import binary_rows, flat_bytes, matrix, run_starts, text_slices
 from reviewmill.llm.suffixes import KEY_BYTES, LEAD, Suffixes
 from reviewmill.operators.skew import broadcast_if_small
-from reviewmill.session import Scratch, checkpointed, ship_package, shuffle_partitions
+from reviewmill.session import checkpointed, ship_package, shuffle_partitions
 
 _PARCELS = "bucket long, count long, records binary"
 _FINDS = "doc_id long, version long, start int, length int, window binary"
@@ -68,7 +68,7 @@ def repeated_spans(
     buckets = max(math.ceil(expected / bucket_suffixes), spark.sparkContext.defaultParallelism)
     buckets = min(buckets, _MOST_BUCKETS)
     splitters = spark.sparkContext.broadcast(_splitters(texts, suffixes, expected, buckets))
-    with Scratch(spark) as scratch:
+    with frames.workspace(spark) as scratch:
         parcels = _deliver(texts, suffixes, splitters, fan_out)
         finds = scratch.table(_compare_in_buckets(parcels, suffixes, splitters))
         inside = finds.where(F.col("window").isNull())

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from reviewmill.llm import frames
 from reviewmill.llm.arrays import binary_array, run_starts, text_slices
 from reviewmill.llm.tokenizing import Encoder, load_encoder
-from reviewmill.session import Scratch, ship_package, shuffle_partitions
+from reviewmill.session import ship_package, shuffle_partitions
 from reviewmill.sources.filesystem import Location, open_in_task
 
 _SHARDS = "part int, sequence int, shard string, id_bytes int, n_documents long, n_tokens long"
@@ -76,7 +76,7 @@ def write_token_files(
         .mapInArrow(write, _SHARDS)
     )
     so_far = F.sum("n_tokens").over(Window.orderBy("part", "sequence"))
-    with Scratch(spark) as scratch:
+    with frames.workspace(spark) as scratch:
         manifest = scratch.table(shards).withColumn("base", so_far - F.col("n_tokens"))
         manifest.write.parquet(f"{folder}/manifest")
     return read_manifest(spark, folder)
