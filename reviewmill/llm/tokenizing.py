@@ -6,8 +6,10 @@ word each, repeat so often that remembering their ids makes encoding several tim
 """
 
 import os
+import time
 from array import array
 from functools import lru_cache
+from threading import Thread
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +23,7 @@ DEFAULT_TOKENIZER = "word_bpe_49k.json"
 _REMEMBERED_PARTS = 690_000
 _LONGEST_REMEMBERED_BYTES = 64
 _PARTS_PER_CALL = 2_000
+_IDLE_SECONDS = 8
 # The second to last bytes of the white space characters beyond ASCII, in UTF-8.
 _WIDE_SPACE_BYTES = [0x80, 0x81, 0x9A, 0xC2]
 # A made-up text with every kind of place at which texts are cut.
@@ -100,6 +103,7 @@ class Encoder:
         self, data: np.ndarray, offsets: np.ndarray
     ) -> tuple[list[bytes], np.ndarray, np.ndarray]:
         """Give the packed ids of the distinct parts, all parts by number, and each text's first."""
+        self.last_used = time.monotonic()
         cuts = self.cuts(data, offsets)
         parts = binary_array(data, cuts).dictionary_encode()
         distinct = parts.dictionary.to_numpy(zero_copy_only=False).tolist()
@@ -125,4 +129,13 @@ def load_encoder(path: str) -> Encoder:
     """Load a tokenizer once per Python worker. Every executor must have the file at ``path``."""
     # Spark gives each task its share of the cores already.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return Encoder(path)
+    encoder = Encoder(path)
+    Thread(target=_forget_when_idle, args=[encoder], daemon=True).start()
+    return encoder
+
+
+def _forget_when_idle(encoder: Encoder) -> None:
+    """A worker outlives its tasks, and those of other operators need the memory."""
+    while time.monotonic() - encoder.last_used < _IDLE_SECONDS:
+        time.sleep(1)
+    load_encoder.cache_clear()
