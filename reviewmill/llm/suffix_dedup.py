@@ -16,7 +16,6 @@ from functools import partial
 from itertools import pairwise
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
@@ -81,7 +80,7 @@ def repeated_spans(
 def cut_spans(documents: DataFrame, spans: DataFrame) -> DataFrame:
     """Give every row's ``doc_id``, ``n_bytes``, removed ``spans`` and the bytes ``kept``."""
     rows, removed = _with_spans(documents.select("doc_id", "text"), spans)
-    kept = F.array_join(_pieces(removed).cast("array<string>"), "").cast("binary")
+    kept = _remainder(removed, whole_characters=False).cast("binary")
     return rows.select(
         frames.doc_id(),
         F.length(frames.text_bytes()).cast("long").alias("n_bytes"),
@@ -95,16 +94,9 @@ def remove_spans(documents: DataFrame, spans: DataFrame) -> DataFrame:
 
     A character that a span cuts in two goes with it. A document of which nothing is left goes.
     """
-
-    @F.pandas_udf("string")
-    def whole_characters(pieces: pd.Series) -> pd.Series:
-        return pieces.map(
-            lambda parts: "".join(part.decode(errors="ignore") for part in parts), "ignore"
-        )
-
     rows, removed = _with_spans(documents, spans)
     used_up = removed[0]["end"] - removed[0]["start"] == F.octet_length("text")
-    text = F.coalesce(whole_characters(_pieces(removed)), "text")
+    text = F.coalesce(_remainder(removed, whole_characters=True), "text")
     columns = frames.own_columns(documents, text=text, n_chars=F.length(text))
     return rows.where(removed.isNull() | ~used_up).select(columns)
 
@@ -258,9 +250,23 @@ def _with_spans(documents: DataFrame, spans: DataFrame) -> tuple[DataFrame, Colu
     return rows, fact["spans"]
 
 
-def _pieces(removed: Column) -> Column:
-    """Give the bytes before, between and after the removed spans, or null if there are none."""
-    text = frames.text_bytes()
-    starts = F.array_prepend(removed["end"], 0)
-    ends = F.array_append(removed["start"], F.length(text))
-    return F.zip_with(starts, ends, lambda start, end: F.substring(text, start + 1, end - start))
+def _remainder(removed: Column, whole_characters: bool) -> Column:
+    """Join the bytes before, between and after the removed spans; null if there are no spans."""
+
+    def to_character_start(text: Column, position: Column, direction: int) -> Column:
+        places = [position + direction * distance for distance in range(4)]
+        continues = [F.substring(text, place + 1, 1).between(b"\x80", b"\xbf") for place in places]
+        return F.coalesce(*map(F.when, [~inside for inside in continues], places), position)
+
+    def piece(text: Column, start: Column, end: Column) -> Column:
+        if whole_characters:
+            start, end = to_character_start(text, start, 1), to_character_start(text, end, -1)
+        return F.substring(text, start + 1, end - start).cast("string")
+
+    def join(text: Column) -> Column:
+        starts = F.array_prepend(removed["end"], 0)
+        ends = F.array_append(removed["start"], F.length(text))
+        return F.array_join(F.zip_with(starts, ends, partial(piece, text)), "")
+
+    # As a lambda's argument the bytes are made once, not once for every piece.
+    return F.transform(F.array(frames.text_bytes()), join)[0]
