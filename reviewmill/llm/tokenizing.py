@@ -7,19 +7,21 @@ word each, repeat so often that remembering their ids makes encoding several tim
 
 import os
 import time
-from array import array
 from functools import lru_cache
+from itertools import chain
 from threading import Thread
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from reviewmill.llm.arrays import binary_array, flat_bytes, offsets_of, ranges
+from reviewmill.llm.arrays import binary_array, flat_bytes, offsets_of
+from reviewmill.llm.words import span_hashes
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
-# About 100 MB in each Python worker.
+# About 30 MB in each Python worker.
 _REMEMBERED_PARTS = 690_000
 _LONGEST_REMEMBERED_BYTES = 64
 _PARTS_PER_CALL = 2_000
@@ -50,6 +52,36 @@ def pre_token_ends(data: np.ndarray) -> np.ndarray:
     return ends
 
 
+class _Memory:
+    """The packed ids of the parts seen first, in flat arrays. A hash finds a part; bytes decide."""
+
+    def __init__(self):
+        # No part is empty, so this entry matches nothing and ends every search.
+        self._hashes, self._entries = np.array([2**64 - 1], np.uint64), np.zeros(1, np.int32)
+        self._parts = self._ids = pa.array([b""])
+
+    def room(self) -> int:
+        return _REMEMBERED_PARTS - len(self._parts)
+
+    def recall(self, parts: pa.Array, hashes: np.ndarray) -> tuple[pa.Array, pa.Array]:
+        """Give ids for all parts, and mark the unknown parts, whose ids mean nothing."""
+        entries = self._entries[np.searchsorted(self._hashes, hashes)]
+        return self._ids.take(entries), pc.not_equal(self._parts.take(entries), parts)
+
+    def learn(self, parts: pa.Array, hashes: np.ndarray, ids: pa.Array) -> None:
+        is_short = pc.binary_length(parts).to_numpy() <= _LONGEST_REMEMBERED_BYTES
+        if len(chosen := np.flatnonzero(is_short)[: self.room()]):
+            chosen = chosen[np.argsort(hashes[chosen])]
+            places = np.searchsorted(self._hashes, hashes[chosen])
+            entries = len(self._parts) + np.arange(len(chosen))
+            self._hashes = np.insert(self._hashes, places, hashes[chosen])
+            self._entries = np.insert(self._entries, places, entries)
+            # Arrow's own pool would hold on to every outgrown copy for a while.
+            pool = pa.system_memory_pool()
+            self._parts = pa.concat_arrays([self._parts, parts.take(chosen)], pool)
+            self._ids = pa.concat_arrays([self._ids, ids.take(chosen)], pool)
+
+
 class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, never truncated.
 
@@ -61,9 +93,8 @@ class Encoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
-        self._id_code = "H" if max(self._tokenizer.get_vocab().values()) < 2**16 else "I"
-        self.dtype = np.dtype(self._id_code)
+        self._memory = _Memory()
+        self.dtype = np.dtype("u2" if max(self._tokenizer.get_vocab().values()) < 2**16 else "u4")
         added = self._tokenizer.get_added_tokens_decoder().values()
         probe = " ".join([_PROBE, *(token.content for token in added), _PROBE])
         whole = self._tokenizer.encode(probe, add_special_tokens=False).ids
@@ -81,9 +112,8 @@ class Encoder:
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Give the ids of all texts in one array, and each text's offset in it."""
         encoded, parts, first_parts = self._look_up(data, offsets)
-        sizes = self._sizes(encoded)
-        pool, lengths = np.frombuffer(b"".join(encoded), self.dtype), sizes[parts]
-        return pool[ranges(offsets_of(sizes)[parts], lengths)], offsets_of(lengths)[first_parts]
+        packed, bounds = flat_bytes(encoded.take(parts))
+        return packed.view(self.dtype), bounds[first_parts] // self.dtype.itemsize
 
     def encode_documents(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Like :meth:`encode`, with ``end_id`` after every text."""
@@ -94,35 +124,38 @@ class Encoder:
     def count(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Count the ids of each text."""
         encoded, parts, first_parts = self._look_up(data, offsets)
-        return np.diff(offsets_of(self._sizes(encoded)[parts])[first_parts])
-
-    def _sizes(self, encoded: list[bytes]) -> np.ndarray:
-        return np.fromiter(map(len, encoded), np.int64, len(encoded)) // self.dtype.itemsize
+        sizes = pc.binary_length(encoded).to_numpy() // self.dtype.itemsize
+        return np.diff(offsets_of(sizes[parts])[first_parts])
 
     def _look_up(
         self, data: np.ndarray, offsets: np.ndarray
-    ) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    ) -> tuple[pa.Array, np.ndarray, np.ndarray]:
         """Give the packed ids of the distinct parts, all parts by number, and each text's first."""
         self.last_used = time.monotonic()
         cuts = self.cuts(data, offsets)
         parts = binary_array(data, cuts).dictionary_encode()
-        distinct = parts.dictionary.to_numpy(zero_copy_only=False).tolist()
-        encoded = list(map(self._known.get, distinct))
-        unknown = [number for number, ids in enumerate(encoded) if ids is None]
-        for start in range(0, len(unknown), _PARTS_PER_CALL):
-            numbers = unknown[start : start + _PARTS_PER_CALL]
-            texts = [distinct[number].decode() for number in numbers]
-            encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            for number, encoding in zip(numbers, encodings):
-                encoded[number] = array(self._id_code, encoding.ids).tobytes()
-        if len(self._known) >= _REMEMBERED_PARTS and 4 * len(unknown) > 3 * len(distinct):
+        letters, bounds = flat_bytes(parts.dictionary)
+        hashes = span_hashes(letters, bounds[:-1], bounds[1:])
+        recalled, is_unknown = self._memory.recall(parts.dictionary, hashes)
+        unknown = parts.dictionary.filter(is_unknown)
+        if not self._memory.room() and 4 * len(unknown) > 3 * len(hashes):
             # The full memory no longer helps, as when the corpus has changed its language.
-            self._known.clear()
-        for number in unknown[: _REMEMBERED_PARTS - len(self._known)]:
-            if len(distinct[number]) <= _LONGEST_REMEMBERED_BYTES:
-                self._known[distinct[number]] = encoded[number]
+            self._memory = _Memory()
+        fresh = self._tokenize(unknown)
+        self._memory.learn(unknown, hashes[is_unknown.to_numpy(zero_copy_only=False)], fresh)
+        encoded = pc.replace_with_mask(recalled, is_unknown, fresh)
         return encoded, parts.indices.to_numpy(), np.searchsorted(cuts, offsets)
 
+    def _tokenize(self, parts: pa.Array) -> pa.Array:
+        packed = [pa.array([], pa.binary())]
+        for start in range(0, len(parts), _PARTS_PER_CALL):
+            texts = parts.slice(start, _PARTS_PER_CALL).cast(pa.string()).to_pylist()
+            encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+            ids = [encoding.ids for encoding in encodings]
+            flat = np.fromiter(chain.from_iterable(ids), self.dtype)
+            packed.append(binary_array(flat, offsets_of(np.array([len(own) for own in ids]))))
+        return pa.concat_arrays(packed)
+
 
 @lru_cache(maxsize=1)
 def load_encoder(path: str) -> Encoder:
