@@ -3,6 +3,8 @@
 Ragged data is held as one flat array plus ``offsets``: row ``i`` is ``offsets[i]:offsets[i + 1]``.
 """
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -84,12 +86,24 @@ def binary_rows(values: np.ndarray) -> pa.Array:
     return binary_array(values.ravel(), np.arange(len(values) + 1) * values.shape[1])
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system, which neither Arrow nor glibc does soon by itself."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
+        c_library.malloc_trim(0)
+
+
 def text_slices(
     batches: Iterable[pa.RecordBatch], most_bytes: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds about ``most_bytes`` of ``text``, or one longer text."""
+    """Cut batches so that each holds about ``most_bytes`` of ``text``, or one longer text.
+
+    A worker serves many operators in turn, so what they freed is released before and after.
+    """
+    release_memory()
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
         starts = run_starts(np.cumsum(sizes, dtype=np.int64) // most_bytes)
         for start, length in zip(starts, np.diff(starts, append=len(batch))):
             yield batch.slice(start, length)
+    release_memory()

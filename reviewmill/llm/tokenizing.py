@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from reviewmill.llm.arrays import binary_array, flat_bytes, offsets_of
+from reviewmill.llm.arrays import binary_array, flat_bytes, offsets_of, release_memory
 from reviewmill.llm.words import span_hashes
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
@@ -80,6 +80,7 @@ class _Memory:
             pool = pa.system_memory_pool()
             self._parts = pa.concat_arrays([self._parts, parts.take(chosen)], pool)
             self._ids = pa.concat_arrays([self._ids, ids.take(chosen)], pool)
+            release_memory()
 
 
 class Encoder:
