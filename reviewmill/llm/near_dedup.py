@@ -28,6 +28,7 @@ from reviewmill.session import Scratch, checkpointed
 
 _SKETCHES = "doc_id long, n_shingles long, fingerprint binary, registers binary"
 _SLICE_BYTES = 512 * 1024
+_MEMBERS_PER_CELL = 128
 
 
 @dataclass(frozen=True)
@@ -103,7 +104,8 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
     def summarise(batch: pa.RecordBatch) -> list:
         shingles, offsets = shingle_sets(*flat_bytes(batch["text"]), similarity.shingle_words)
-        registers = setsketch.sketch(shingles, offsets, similarity.bands * similarity.band_registers)
+        width = similarity.bands * similarity.band_registers
+        registers = setsketch.sketch(shingles, offsets, width)
         sums = np.zeros((len(shingles) + 1, 2), np.uint64)
         np.cumsum(np.column_stack([mix(shingles), mix(~shingles)]), axis=0, out=sums[1:])
         fingerprints = np.diff(sums[offsets], axis=0)
@@ -114,20 +116,22 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 class _Search:
-    """Finds enough confirmed links among ``nodes`` to connect whatever shares a bucket and links."""
+    """Confirms enough links to connect all ``nodes`` that are similar and share a bucket."""
 
-    def __init__(self, scratch: Scratch, texts: DataFrame, nodes: DataFrame, similarity: Similarity):
+    def __init__(
+        self, scratch: Scratch, texts: DataFrame, nodes: DataFrame, similarity: Similarity
+    ):
         self._table, self._similarity = scratch.table, similarity
         self._members = self._table(self._shared_buckets(nodes))
         involved = broadcast_if_small(self._members.where("is_first").select("node"))
-        self._sketches = nodes.join(involved, "node", "left_semi").select("node", "size", "registers")
-        wanted = texts.toDF("node", "text").join(involved, "node", "left_semi")
+        self._sketches = nodes.select("node", "size", "registers").join(involved, "node", "semi")
+        wanted = texts.toDF("node", "text").join(involved, "node", "semi")
         self._sets = self._table(self._shingles(wanted.distinct()))
 
     def components(self, known_links: DataFrame) -> DataFrame:
         """Label every linked node, given the links that need no search."""
         links = self._table(self._confirm(self._pivot_pairs()).union(known_links))
-        labels = broadcast_if_small(self._table(label_components(links)))
+        labels = self._lookup(label_components(links))
         members = self._members.where(F.col("members") > 2).join(labels, "node", "left")
         members = members.withColumn("component", F.coalesce("component", "node"))
         unfinished = self._table(self._unfinished(members.withColumn("reach", F.col("size"))))
@@ -141,7 +145,11 @@ class _Search:
         more_links = self._table(self._confirm(self._open_pairs(groups)))
         if more_links.isEmpty():
             return labels
-        return broadcast_if_small(self._table(label_components(links.union(more_links))))
+        return self._lookup(label_components(links.union(more_links)))
+
+    def _lookup(self, rows: DataFrame) -> DataFrame:
+        """Write one side of a join. Spark cannot split a hot key while an aggregate feeds it."""
+        return broadcast_if_small(self._table(rows))
 
     def _shared_buckets(self, nodes: DataFrame) -> DataFrame:
         """List the members of the buckets that have more than one."""
@@ -154,7 +162,7 @@ class _Search:
         shared = entries.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
         own = Window.partitionBy("node")
         return (
-            entries.join(broadcast_if_small(self._table(shared)), "bucket")
+            entries.join(self._lookup(shared), "bucket")
             .withColumn("centrality", F.sum("members").over(own))
             .withColumn("is_first", F.col("bucket") == F.min("bucket").over(own))
         )
@@ -174,11 +182,11 @@ class _Search:
         central = F.min_by("node", F.struct(-F.col("centrality"), "node"))
         shortest = F.min_by("node", F.struct("size", "node"))
         pivots = self._members.groupBy("bucket").agg(F.array(central, shortest).alias("pivots"))
-        paired = self._members.join(pivots, "bucket")
+        paired = self._members.join(self._lookup(pivots), "bucket")
         return paired.select("node", F.explode(F.array_distinct("pivots")).alias("other"))
 
     def _unfinished(self, members: DataFrame) -> DataFrame:
-        """Keep the members that may still link across components, and mark each bucket's minority."""
+        """Keep the members that may still link across components; mark each bucket's minority."""
         tallies = members.groupBy("bucket", "component").agg(
             F.count("*").alias("count"), F.min("size").alias("size")
         )
@@ -192,7 +200,7 @@ class _Search:
             .where(F.col("components") > 1)
         )
         return (
-            members.join(mixed, "bucket")
+            members.join(self._lookup(mixed), "bucket")
             .where(self._suffices(F.col("reach"), F.col("size") + F.col("smallest")))
             .withColumn("minority", F.col("component") != F.col("majority"))
             .drop("majority", "smallest", "components")
@@ -203,15 +211,15 @@ class _Search:
 
         ``reach`` counts the node's shingles that are at least as common, and so bounds the overlap.
         """
-        nodes = broadcast_if_small(self._table(crowded.select("node", "component").distinct()))
+        nodes = self._lookup(crowded.select("node", "component").distinct())
         sets = self._sets.join(nodes, "node").withColumns(
             {"set": F.xxhash64("shingles"), "size": F.size("shingles").cast("long")}
         )
-        entries = sets.select("node", "component", "set", "size", F.explode("shingles").alias("bucket"))
-        shared = self._table(entries.groupBy("bucket").count().where(F.col("count") > 1))
+        entries = sets.withColumn("bucket", F.explode("shingles")).drop("shingles")
+        shared = entries.groupBy("bucket").count().where(F.col("count") > 1)
         commonest_first = Window.partitionBy("node", "set").orderBy(F.desc("count"), "bucket")
         return (
-            entries.join(broadcast_if_small(shared), "bucket")
+            entries.join(self._lookup(shared), "bucket")
             .withColumn("reach", F.row_number().over(commonest_first).cast("long"))
             .where(100 * F.col("reach") >= self._similarity.percent * F.col("size"))
             .drop("set", "count")
@@ -223,8 +231,9 @@ class _Search:
         others = groups.select("bucket", *(F.col(name).alias(f"other_{name}") for name in columns))
         overlap, sizes = F.least("reach", "other_reach"), F.col("size") + F.col("other_size")
         return (
-            grid_join(groups.where("minority"), others, "bucket")
-            .where((F.col("component") != F.col("other_component")) & self._suffices(overlap, sizes))
+            grid_join(groups.where("minority"), others, "bucket", _MEMBERS_PER_CELL)
+            .where(F.col("component") != F.col("other_component"))
+            .where(self._suffices(overlap, sizes))
             .select("node", F.col("other_node").alias("other"))
         )
 
