@@ -42,7 +42,7 @@ def plan_mix(
     total_share: float = 1.0,
     max_repeats: float = 2.0,
     seed: int = 0,
-    block_units: int = 200_000,
+    block_units: int = 4_096,
 ) -> DataFrame:
     """Decide how often the mix takes each document.
 
