@@ -24,8 +24,7 @@ from reviewmill.llm.vectors import dense, finite_vector, rescaled, unit_length
 from reviewmill.operators.skew import broadcast_if_small
 from reviewmill.session import Scratch, checkpointed, ship_package, shuffle_partitions
 
-_NODES = "node long, weight long, kind long, vector array<double>"
-_INDEX = f"{_NODES}, home long, code binary, error float, probes array<long>"
+_CODES = "home long, code binary, error float, probes array<long>"
 _FINDINGS = "node long, n_links long, root long"
 _LIST = ["cell", "lane"]
 _VISITORS_PER_PASS = 256
@@ -73,7 +72,8 @@ def embedding_duplicates(
     usable = F.exists(vector, lambda x: x != 0) & F.isnotnull("label") & F.isnotnull("vec_id")
     kind = F.xxhash64("label", F.size(vector))
     content = F.struct(F.xxhash64(kind, vector).alias("a"), F.xxhash64(vector, kind).alias("b"))
-    rows = embeddings.select(F.col("vec_id").cast("long"), "label", finite_vector()).select(
+    read = embeddings.select(F.col("vec_id").cast("long"), "label", finite_vector(embeddings))
+    rows = read.select(
         "vec_id", kind.alias("kind"), vector, F.when(usable, content).alias("content")
     )
     with frames.workspace(spark) as scratch:
@@ -145,7 +145,9 @@ def _fit(nodes: DataFrame, count: int, longest: int, options: IndexOptions) -> P
 
 def _index(nodes: DataFrame, quantizer: Broadcast, reach: float) -> DataFrame:
     """Encode every node and list its probes. A pair meets once, in the higher of its two cells."""
-    schema = frames.arrow_schema(_INDEX)
+    nodes = nodes.select("node", "weight", "kind", "vector")
+    columns_of_index = f"{nodes.schema.toDDL()}, {_CODES}"
+    schema = frames.arrow_schema(columns_of_index)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = quantizer.value
@@ -160,7 +162,7 @@ def _index(nodes: DataFrame, quantizer: Broadcast, reach: float) -> DataFrame:
                 columns = [*part.columns, homes, binary_rows(codes), errors, probes]
                 yield pa.record_batch(columns, schema=schema)
 
-    return nodes.select("node", "weight", "kind", "vector").mapInArrow(encode, _INDEX)
+    return nodes.mapInArrow(encode, columns_of_index)
 
 
 def _tiles(scratch: Scratch, index: DataFrame, tile_rows: int) -> DataFrame:

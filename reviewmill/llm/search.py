@@ -40,7 +40,7 @@ def search_top_k(
     """
     spark = queries.sparkSession
     queries, candidates = (
-        side.select(F.col("vec_id").cast("long"), finite_vector()).dropna()
+        side.select(F.col("vec_id").cast("long"), finite_vector(side)).dropna()
         for side in (queries, candidates)
     )
     queries = queries.distinct().withColumn("query_key", F.xxhash64("vector"))

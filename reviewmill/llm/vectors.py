@@ -2,13 +2,17 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def finite_vector() -> Column:
-    """Read ``embedding`` in double precision; null if a component is null or not finite."""
-    vector = F.col("embedding").cast("array<double>")
+def finite_vector(rows: DataFrame) -> Column:
+    """Read ``embedding``; null if a component is null or not finite.
+
+    Single precision is widened only inside tasks, which halves what is shuffled.
+    """
+    is_single = rows.select("embedding").dtypes[0][1] == "array<float>"
+    vector = F.col("embedding").cast("array<float>" if is_single else "array<double>")
     # Spark ranks NaN above infinity.
     broken = F.exists(vector, lambda x: x.isNull() | (F.abs(x) >= float("inf")))
     return F.when(~broken, vector).alias("vector")
