@@ -7,12 +7,14 @@ other text; what such a run leaves open is then compared across the boundaries.
 
 Suffixes travel in compressed parcels. So that these stay large, a task never addresses more than
 ``fan_out`` destinations: with more buckets than that, suffixes go to a region of buckets first and
-are dealt out again there.
+are dealt out again there. Every hop puts them on disk once more, so the buckets are then sorted in
+as many *waves* as there are hops, one after the other. That keeps the shuffle files at about one
+copy of the suffixes at any size, for one more scan of the texts per wave.
 """
 
 import math
 from collections.abc import Callable, Iterable, Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
@@ -68,8 +70,11 @@ def repeated_spans(
     buckets = min(buckets, _MOST_BUCKETS)
     splitters = spark.sparkContext.broadcast(_splitters(texts, suffixes, expected, buckets))
     with frames.workspace(spark) as scratch:
-        parcels = _deliver(texts, suffixes, splitters, fan_out)
-        finds = scratch.table(_compare_in_buckets(parcels, suffixes, splitters))
+        found = []
+        for wave in _waves(len(splitters.value) + 1, fan_out):
+            parcels = _deliver(texts, suffixes, splitters, wave, fan_out)
+            found.append(scratch.table(_compare_in_buckets(parcels, suffixes, splitters, wave)))
+        finds = reduce(DataFrame.unionByName, found)
         inside = finds.where(F.col("window").isNull())
         across = _compare_across_buckets(finds.where(F.col("window").isNotNull()))
         spans = _merge(inside.unionByName(across))
@@ -150,35 +155,58 @@ def _in_lots(parts: Iterable[np.ndarray], suffixes: Suffixes) -> Iterator[np.nda
         yield suffixes.join(lot)
 
 
-def _deliver(texts: DataFrame, suffixes: Suffixes, splitters: Broadcast, fan_out: int) -> DataFrame:
-    """Address every suffix to its bucket, in as few equally wide hops as ``fan_out`` allows."""
-    schema, buckets = frames.arrow_schema(_PARCELS), len(splitters.value) + 1
+def _hops(buckets: int, fan_out: int) -> int:
+    return max(math.ceil(math.log(buckets, fan_out)), 1)
+
+
+def _waves(buckets: int, fan_out: int) -> list[range]:
+    """Cut the bucket numbers into one range per hop."""
+    count = _hops(buckets, fan_out)
+    return [range(*ends) for ends in pairwise(buckets * n // count for n in range(count + 1))]
+
+
+def _deliver(
+    texts: DataFrame, suffixes: Suffixes, splitters: Broadcast, wave: range, fan_out: int
+) -> DataFrame:
+    """Address a wave's suffixes to its buckets, in as few equally wide hops as possible."""
+    schema, buckets = frames.arrow_schema(_PARCELS), len(wave)
+
+    def extract(batches: Iterable[pa.RecordBatch], suffixes: Suffixes) -> Iterator[np.ndarray]:
+        below, above = splitters.value[: wave.start][-1:], splitters.value[wave.stop - 1 :][:1]
+        borders = np.concatenate([below, above])
+        for records in _extract(batches, suffixes):
+            if len(borders):
+                sides = np.searchsorted(borders, suffixes.sort_keys(records), side="right")
+                records = suffixes.take(records, np.flatnonzero(sides == len(below)))
+            yield records
 
     def ship(
         read: Callable, region: int, batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
         for records in _in_lots(read(batches, suffixes), suffixes):
             targets = np.searchsorted(splitters.value, suffixes.sort_keys(records), side="right")
-            targets //= region
+            targets = (targets - wave.start) // region
             order = np.sort(targets << 32 | np.arange(len(records))) & 0xFFFFFFFF
             starts = run_starts(targets[order])
             parcels = np.split(suffixes.take(records, order), starts[1:])
             counts, packed = [len(parcel) for parcel in parcels], map(suffixes.pack, parcels)
             yield pa.record_batch([targets[order[starts]], counts, list(packed)], schema=schema)
 
-    hops = max(math.ceil(math.log(buckets, fan_out)), 1)
+    hops = _hops(buckets, fan_out)
     regions = [math.ceil(buckets ** (1 / hops)) ** level for level in reversed(range(hops))]
-    parcels = texts.mapInArrow(partial(ship, _extract, regions[0]), _PARCELS)
+    parcels = texts.mapInArrow(partial(ship, extract, regions[0]), _PARCELS)
     for region, smaller in pairwise(regions):
         # A region is shared by many tasks, each with a few buckets' worth of its parcels.
         shares = math.ceil(region / _BUCKETS_PER_RELAY_TASK)
         task = F.col("bucket") * shares + F.pmod(F.crc32("records"), F.lit(shares))
         dealt = parcels.repartitionById(math.ceil(buckets / region) * shares, task.cast("int"))
         parcels = dealt.mapInArrow(partial(ship, _unpack, smaller), _PARCELS)
-    return parcels
+    return parcels.withColumn("bucket", F.col("bucket") + wave.start)
 
 
-def _compare_in_buckets(parcels: DataFrame, suffixes: Suffixes, splitters: Broadcast) -> DataFrame:
+def _compare_in_buckets(
+    parcels: DataFrame, suffixes: Suffixes, splitters: Broadcast, wave: range
+) -> DataFrame:
     """List the repeats within each bucket, and with its bytes each window that stays open."""
 
     def compare(bucket: pa.Table) -> list:
@@ -197,8 +225,7 @@ def _compare_in_buckets(parcels: DataFrame, suffixes: Suffixes, splitters: Broad
             finds.append((found["doc_id"].copy(), found["version"].copy(), *places, windows))
         return [pa.chunked_array(column).combine_chunks() for column in zip(*finds)]
 
-    buckets = len(splitters.value) + 1
-    tasks = max(shuffle_partitions(parcels.sparkSession), buckets // 2)
+    tasks = max(shuffle_partitions(parcels.sparkSession), len(wave) // 2)
     return frames.map_groups(parcels, ["bucket"], compare, _FINDS, tasks)
 
 

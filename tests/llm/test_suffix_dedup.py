@@ -49,7 +49,7 @@ def test_multikey_quicksort_sorts_stably(count, width, variety, seed):
 
 @pytest.mark.parametrize(
     ("window", "bucket_suffixes", "fan_out"),
-    [(50, 150_000, 1_024), (50, 150, 1_024), (50, 150, 4), (17, 1_500, 8)],
+    [(50, 150_000, 1_024), (50, 150, 1_024), (50, 150, 16), (50, 150, 4), (17, 1_500, 8)],
 )
 def test_tangled_and_hot_passages_are_cut_exactly(spark, window, bucket_suffixes, fan_out):
     random, source = Random(10), prose(0, 400)
