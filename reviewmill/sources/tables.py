@@ -50,7 +50,8 @@ def read_stream(
 ) -> DataFrame:
     """Follow a folder of Parquet files, oldest first. A single file is a stream of one batch.
 
-    Sub-folders are read too. Their names count only for ``load_day``, if the schema has it.
+    Sub-folders are read too. Their names count only for ``load_day``, if the schema has it. A
+    versioned table is a ``ValueError``, as its files include replaced and uncommitted rows.
     """
     reader = spark.readStream.schema(schema)
     reader = reader.option("recursiveFileLookup", "load_day" not in schema.names)
@@ -60,4 +61,6 @@ def read_stream(
         # The file source takes folders and patterns only, so name the file by a pattern.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
+    elif Location(spark, f"{path}/commits").exists():
+        raise ValueError(f"{path} is a versioned table; only plain Parquet can be followed")
     return reader.parquet(path)

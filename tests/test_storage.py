@@ -10,6 +10,7 @@ from reviewmill import schemas
 from reviewmill.sources import topics
 from reviewmill.sources.outbox import append_new, unwritten
 from reviewmill.sources.stores import DocumentStore, UpsertCounts, review_table
+from reviewmill.sources.tables import read_stream
 from reviewmill.sources.versioned import ConcurrentWriteError, VersionedTable
 from tests.builders import at, document, final_plan, frame, rows_of
 
@@ -52,6 +53,11 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
     assert rows_of(table.read()) == FIRST_ROWS
 
 
+def test_a_table_is_not_followed_as_plain_files(spark, table):
+    with pytest.raises(ValueError, match="versioned table"):
+        read_stream(spark, table.root, SCHEMA)
+
+
 def test_a_writer_that_fell_behind_is_refused(spark, table):
     behind = table.latest()
     table.latest().append(frame(spark, SCHEMA, [("new", 4)]))
