@@ -30,9 +30,10 @@ _NEWTON_STEPS = 50
 class Training:
     """How the weights are fitted.
 
-    At most ``sample_rows`` documents of each label, chosen by a hash of their text, reach the
-    fit. ``pairs`` preferences of a good document over a bad one are drawn among them. ``ridge``
-    weighs the squared weights against the mean loss.
+    At most ``sample_rows`` distinct texts of each label, chosen by their hash, reach the fit.
+    Copies count once, so that a large group of them cannot crowd out all other texts. ``pairs``
+    preferences of a good text over a bad one are drawn among them. ``ridge`` weighs the squared
+    weights against the mean loss.
     """
 
     sample_rows: int = 50_000
@@ -125,7 +126,7 @@ def fit_weights(differences: np.ndarray, ridge: float) -> np.ndarray:
 
 def _sample(described: DataFrame, quality: int, most_rows: int) -> np.ndarray:
     """Thin the rows by hash first, so that the task that takes the least ones gets few more."""
-    labelled = described.where(F.col("quality") == quality)
+    labelled = described.where(F.col("quality") == quality).select("text_key", *FEATURES).distinct()
     draw = F.pmod("text_key", F.lit(labelled.count() + 1))
     chosen = labelled.where(draw <= 2 * most_rows).orderBy("text_key").limit(most_rows)
     table = chosen.select(*FEATURES).toArrow()

@@ -69,6 +69,18 @@ def test_a_given_share_cuts_the_whole_corpus_at_that_quantile(spark):
     assert [predicted for _, predicted in ranked] == [int(s >= ranked[8][0]) for s, _ in ranked]
 
 
+def test_large_groups_of_copies_do_not_crowd_other_texts_out_of_the_fit(spark):
+    copies = [(doc_id, TEXTS[doc_id % 2]) for doc_id in range(100, 500)]
+    labels = frame(spark, LABELS, VERDICTS + [(doc_id, doc_id % 2) for doc_id, _ in copies])
+
+    def scores_beside(others):
+        documents = frame(spark, DOCUMENTS, [*enumerate(TEXTS), *others])
+        scores = quality.score_quality(documents, labels, training=quality.Training(30, 2_000))
+        return rows_of(scores.where("doc_id < 100"))
+
+    assert scores_beside(copies) == scores_beside([])
+
+
 def test_without_preferences_all_words_pass_and_an_empty_table_stays_empty(spark):
     labels = frame(spark, LABELS, [(0, 1)])
     scores = quality.score_quality(documents_of(spark, ["a", "!!!", None]), labels)
