@@ -37,23 +37,28 @@ def expand_conversations(
     ``conv_id`` form one conversation. An empty table gives no examples.
 
     A conversation is rendered once and held in one row, as its last example has to be. Examples
-    grow with the square of its length, so those of a long one are cut out by several tasks,
-    ``examples_per_part`` each.
+    grow with the square of its length, so those of a long one are cut out by several tasks. Each
+    is sent only the text up to its last example. It takes ``examples_per_part`` of them, or the
+    square root of their number if that is more, so that sending costs no more than cutting.
+    Such examples are marked ``is_split``; all others group by ``conv_id`` without a shuffle.
     """
     conversations = _render(turns, trainable_role, keep_unanswered)
     count = F.size("examples")
-    first = F.explode(F.sequence(F.lit(1), count, F.lit(examples_per_part))).alias("first")
+    per_part = F.greatest(F.lit(examples_per_part), F.sqrt(count).cast("int"))
+    first = F.explode(F.sequence(F.lit(1), count, per_part)).alias("first")
     parts = (
         conversations.where(count > examples_per_part)
         .select("*", first)
-        .withColumn("examples", F.slice("examples", F.col("first"), examples_per_part))
+        .withColumn("examples", F.slice("examples", F.col("first"), per_part))
+        .withColumn("rendered", F.left("rendered", F.array_max("examples.end")))
         .repartition(shuffle_partitions(turns.sparkSession), "conv_id", "first")
         .drop("first")
     )
     return (
         conversations.where(count <= examples_per_part)
-        .unionByName(parts)
-        .select("conv_id", "rendered", "last", F.inline("examples"))
+        .withColumn("is_split", F.lit(False))
+        .unionByName(parts.withColumn("is_split", F.lit(True)))
+        .select("conv_id", "rendered", "last", "is_split", F.inline("examples"))
         .select(
             "conv_id",
             "n_turns",
@@ -61,6 +66,7 @@ def expand_conversations(
             F.left("rendered", "end").alias("text"),
             (F.col("end") - len(TURN_END) - F.col("loss_length")).alias("loss_start"),
             "loss_length",
+            "is_split",
         )
     )
 

@@ -69,6 +69,12 @@ def token_file_index(spark: SparkSession, data_dir: str, output: str | None = No
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, and digest their turns and trainable text as read back."""
     examples = chat.expand_conversations(turns, keep_unanswered=True)
+    # Taken apart, only the split conversations have to be shuffled a second time.
+    is_split = F.col("is_split")
+    return _digest(examples.where(~is_split)).union(_digest(examples.where(is_split)))
+
+
+def _digest(examples: DataFrame) -> DataFrame:
     read_back = F.when(F.col("is_last"), chat.read_turns(F.col("text"))).alias("turns")
     lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
     losses = F.concat_ws("", F.sort_array(F.collect_list(F.struct("n_turns", "loss")))["loss"])
@@ -82,7 +88,6 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
         )
         .withColumn("count", F.array_size("turns"))
         .withColumn("turns", F.sha2(F.array_join(lines, ""), 256))
-        .repartition("conv_id")
         .groupBy("conv_id")
         .agg(
             F.max("count").cast("long").alias("n_turns"),

@@ -48,8 +48,8 @@ def test_each_reply_gets_its_context_and_only_it_is_trainable(spark):
     )
     second = first + "<|im_start|>assistant\n<␛|x|><|im_end|>\n"
     assert rows_of(examples) == [
-        (7, 3, False, first, first.index("Héllo"), 5),
-        (7, 4, True, second, second.index("<␛"), 6),
+        (7, 3, False, first, first.index("Héllo"), 5, False),
+        (7, 4, True, second, second.index("<␛"), 6, False),
     ]
 
 
@@ -77,12 +77,19 @@ def test_the_examples_of_a_long_conversation_are_cut_out_by_several_tasks(spark)
     assert sum(sizes) == 400 and max(sizes) < 250
 
 
+def test_unsplit_examples_group_by_conversation_without_another_shuffle(spark):
+    examples = chat.expand_conversations(frame(spark, TURNS, hostile_rows()))
+    longest = examples.where("NOT is_split").groupBy("conv_id").agg(F.max("text"))
+    assert final_plan(longest).count("Exchange") == 1
+
+
 def test_an_empty_table_gives_no_examples(spark):
     assert queries.conversation_digests(frame(spark, TURNS, [])).isEmpty()
 
 
 def test_digests_cover_every_turn_and_each_reply_once(spark, small_dir):
     rows = read_rows(small_dir, "conversations", "conv_id", "turn", "role", "text") + hostile_rows()
+    rows += [(-5, turn, ("user", "assistant")[turn % 2], f"é {turn}") for turn in range(2_401)]
     expected = set()
     for conv_id, said in in_order(rows).items():
         whole = "".join(f"{role}\n{text}\n" for role, text in said)
