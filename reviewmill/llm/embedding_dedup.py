@@ -166,7 +166,10 @@ def _index(nodes: DataFrame, quantizer: Broadcast, reach: float) -> DataFrame:
 
 
 def _tiles(scratch: Scratch, index: DataFrame, tile_rows: int) -> DataFrame:
-    """Deal each list into rows of a grid and its visitors into columns, and copy both across."""
+    """Deal each list into rows of a grid and its visitors into columns, and copy both across.
+
+    A node also visits its own list. Where its row and its column cross, one copy plays both parts.
+    """
     visits = index.select("*", F.explode("probes").alias("cell")).drop("probes")
     is_home = F.col("cell") == F.col("home")
     grids = visits.groupBy(_LIST).agg(
@@ -181,11 +184,17 @@ def _tiles(scratch: Scratch, index: DataFrame, tile_rows: int) -> DataFrame:
     def each_of(lines: str) -> Column:
         return F.explode(F.sequence(F.lit(0), F.col(lines) - 1))
 
+    is_stored = is_home & (F.col("row") == one_of("rows"))
+    is_visitor = F.col("column") == one_of("columns")
     at_home = visits.where(is_home)
     stored = at_home.withColumns({"row": one_of("rows"), "column": each_of("columns")})
     visitors = visits.withColumns({"row": each_of("rows"), "column": one_of("columns")})
-    both = stored.unionByName(visitors.drop("code", "error"), allowMissingColumns=True)
-    return both.drop("rows", "columns")
+    return (
+        visitors.unionByName(stored.where(~is_visitor))
+        .withColumns({name: F.when(is_stored, F.col(name)) for name in ("code", "error")})
+        .withColumn("is_visitor", is_visitor)
+        .drop("rows", "columns")
+    )
 
 
 def _search_tile(tile: pa.Table, model: ProductQuantizer, min_cosine: float, radius: float) -> list:
@@ -193,8 +202,8 @@ def _search_tile(tile: pa.Table, model: ProductQuantizer, min_cosine: float, rad
     nodes, weights, kinds, homes = (tile[n].to_numpy() for n in ("node", "weight", "kind", "home"))
     vectors = rescaled(dense(tile["vector"], model.centroids.shape[1]))
     norms = np.linalg.norm(vectors, axis=1)
-    is_stored = tile["code"].is_valid().to_numpy()
-    stored, visitors = np.flatnonzero(is_stored), np.flatnonzero(~is_stored)
+    stored = np.flatnonzero(tile["code"].is_valid().to_numpy())
+    visitors = np.flatnonzero(tile["is_visitor"].to_numpy())
     if not len(stored):
         return [[], [], []]
     codes = matrix(tile["code"].drop_null(), "u1")
