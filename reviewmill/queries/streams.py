@@ -88,7 +88,8 @@ def stream_summary_completions(
 ) -> DataFrame:
     """Match summary triggers with their answers live, with a timeout of 30 minutes."""
     streams = (_stream(spark, data_dir, name) for name in ("summary_triggers", "control_messages"))
-    options = _options(read_table(spark, data_dir, "summary_triggers"))
+    backlog = tracker.Backlog()
+    options = _options(read_table(spark, data_dir, "summary_triggers"), backlog)
     job = tracker.stream_summary_completions(*streams, output_folder(spark, output), options)
     return job.finish()
 
@@ -96,11 +97,13 @@ def stream_summary_completions(
 def stream_monitor_flow(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the whole monitor live, with its retry, and give each request's state."""
     names = ("crawl_requests", "crawl_responses", "control_messages")
+    requests = crawl.parse_requests(read_table(spark, data_dir, "crawl_requests"))
+    backlog = tracker.Backlog()
     return monitor.stream_monitor(
         *(_stream(spark, data_dir, name) for name in names),
         read_timeouts(spark, data_dir),
         output_folder(spark, output),
-        _options(crawl.parse_requests(read_table(spark, data_dir, "crawl_requests")), RETRY_DELAY),
+        _options(requests, backlog, RETRY_DELAY),
     ).finish()
 
 
@@ -138,18 +141,27 @@ def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_stream(spark, table_path(data_dir, name), schemas.TABLES[name])
 
 
-def _options(runs: DataFrame, retry_delay: timedelta | None = None) -> tracker.TrackerOptions:
-    return tracker.TrackerOptions(retry_delay=retry_delay, busy_jobs=tracker.find_busy_jobs(runs))
+def _backlog(spark: SparkSession, data_dir: str, runs: str, start: str) -> tracker.Backlog:
+    arrivals = read_table(spark, data_dir, "control_messages").select("arrival_ts")
+    return tracker.measure_backlog(read_table(spark, data_dir, runs).select(start), arrivals)
+
+
+def _options(
+    runs: DataFrame, backlog: tracker.Backlog, retry_delay: timedelta | None = None
+) -> tracker.TrackerOptions:
+    busy_jobs = tracker.find_busy_jobs(runs)
+    return tracker.TrackerOptions(retry_delay=retry_delay, busy_jobs=busy_jobs, backlog=backlog)
 
 
 def _tracking(
     spark: SparkSession, data_dir: str, output: str | None, retry_delay: timedelta | None = None
 ) -> dict:
     """Give the arguments with which a live job tracks the folder's runs."""
+    backlog = _backlog(spark, data_dir, "job_runs", "started_at")
     return {
         "runs": _stream(spark, data_dir, "job_runs"),
         "records": _stream(spark, data_dir, "control_messages"),
         "timeouts": read_timeouts(spark, data_dir),
         "output": output_folder(spark, output),
-        "options": _options(read_table(spark, data_dir, "job_runs"), retry_delay),
+        "options": _options(read_table(spark, data_dir, "job_runs"), backlog, retry_delay),
     }

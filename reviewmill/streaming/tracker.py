@@ -10,6 +10,7 @@ the waits that are open. Outcomes are never revised, so both are also listed in
 """
 
 import json
+import math
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from datetime import timedelta
@@ -46,6 +47,16 @@ _INSTANTS = {
 }
 
 
+class Backlog(NamedTuple):
+    """The input that is there before a tracker starts, as :func:`measure_backlog` finds it.
+
+    It reaches to the microsecond ``until``, and its fullest span fills so many ``pools``.
+    """
+
+    until: int = 0
+    pools: int = 0
+
+
 @dataclass(frozen=True)
 class TrackerOptions:
     """How a tracker waits, how it treats time, and how it divides its state.
@@ -61,7 +72,9 @@ class TrackerOptions:
 
     State is keyed by job and by the ``span`` of time in which a wait starts. The waits of
     ``busy_jobs`` go by the shorter ``busy_span`` and are further dealt over ``salts`` keys, each
-    with a copy of the job's events. These four are fixed when a checkpoint is first used.
+    with a copy of the job's events. Spark spends far longer on calling Python for a key than it
+    takes to judge a job, so in the spans that the ``backlog`` reaches, all other jobs are hashed
+    into its pools, one key each. These five are fixed when a checkpoint is first used.
     """
 
     hold: timedelta = timedelta(hours=24)
@@ -73,6 +86,7 @@ class TrackerOptions:
     busy_jobs: Collection[str] = ()
     busy_span: timedelta = timedelta(hours=3)
     salts: int = 8
+    backlog: Backlog = Backlog()
 
 
 DEFAULT_OPTIONS = TrackerOptions()
@@ -101,6 +115,23 @@ def find_busy_jobs(past_runs: DataFrame, share: float = 0.05, least_runs: int =
     return sorted(row.job_id for row in counts.where(F.col("count") >= least).collect())
 
 
+def measure_backlog(
+    starts: DataFrame,
+    arrivals: DataFrame,
+    span: timedelta = DEFAULT_OPTIONS.span,
+    rows_per_pool: int = 2_000,
+) -> Backlog:
+    """Size a tracker's pools from two one-column tables: when runs start, and records arrive.
+
+    More traffic makes more pools, not larger ones.
+    """
+    instants = starts.union(arrivals).toDF("at").select(F.unix_micros("at").alias("at"))
+    spans = instants.groupBy(F.call_function("div", F.col("at"), F.lit(micros(span))))
+    sizes = spans.agg(F.max("at").alias("until"), F.count("at").alias("rows"))
+    until, rows = sizes.agg(F.max("until"), F.max("rows")).first()
+    return Backlog(until, math.ceil(rows / rows_per_pool)) if rows else Backlog()
+
+
 def stream_stage_outcomes(
     runs: DataFrame,
     records: DataFrame,
@@ -201,19 +232,22 @@ def track(
 
 
 class _Layout(NamedTuple):
-    """How a checkpoint's state is keyed. The spans are in microseconds."""
+    """How a checkpoint's state is keyed. The spans and ``pooled_until`` are in microseconds."""
 
     span: int
     busy_span: int
     busy_jobs: list[str]
     salts: int
+    pools: int = 0
+    pooled_until: int = 0
 
     @classmethod
     def of(cls, spark: SparkSession, checkpoint: str, options: TrackerOptions) -> "_Layout":
         saved = Location(spark, f"{checkpoint}/layout.json")
         if not saved.exists():
             spans = micros(options.span), micros(min(options.span, options.busy_span))
-            layout = cls(*spans, list(options.busy_jobs), options.salts)
+            pooling = options.backlog.pools, options.backlog.until + micros(options.hold)
+            layout = cls(*spans, list(options.busy_jobs), options.salts, *pooling)
             saved.create_text(json.dumps(layout._asdict()))
         return cls(**json.loads(saved.read_text()))
 
@@ -226,11 +260,19 @@ class _Layout(NamedTuple):
     def salts_of_job(self) -> Column:
         return F.when(F.col("job_id").isin(self.busy_jobs), self.salts).otherwise(1)
 
+    def key(self, owner: Column, span_no: Column, salt: Column) -> Column:
+        own_key = F.xxhash64(owner, span_no, salt)
+        if not self.pools:
+            return own_key
+        alone = F.col("job_id").isin(self.busy_jobs) | (span_no > self.pooled_until // self.span)
+        pool = F.pmod(F.xxhash64(owner), F.lit(self.pools))
+        return F.when(alone, own_key).otherwise(F.xxhash64(pool, span_no))
+
 
 def _waits(runs: DataFrame, timeouts: Timeouts, layout: _Layout) -> DataFrame:
-    """Key each wait. A run without a job can match no event, so it has a key to itself."""
+    """Key each wait. A run without a job can match no event, so it goes by its own id."""
     started, salt = F.unix_micros("started_at"), F.pmod(F.hash("run_id"), layout.salts_of_job())
-    key = F.xxhash64(F.coalesce("job_id", "run_id"), layout.span_no(started), salt)
+    key = layout.key(F.coalesce("job_id", "run_id"), layout.span_no(started), salt)
     item = to_json_object(
         *("job_id", "step", "run_id"),
         F.unix_micros("logical_ts").alias("submitted"),
@@ -275,7 +317,7 @@ def _offers(
         .withColumn("latest", F.unix_micros(WaitRules(grace, options.hold).latest_start()))
         .withColumn("span_no", F.explode(spans))
         .withColumn("salt", F.explode(F.sequence(F.lit(0), layout.salts_of_job() - 1)))
-        .select(F.xxhash64("job_id", span_no, salt).alias("key"), item.alias("item"))
+        .select(layout.key(F.col("job_id"), span_no, salt).alias("key"), item.alias("item"))
     )
 
 

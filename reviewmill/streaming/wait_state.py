@@ -1,7 +1,8 @@
 """The state function of the live tracker. Times are microseconds since the epoch.
 
-A group is one job's waits that start in one short span, with the events that could end them. Rows
-come and go as one JSON column, because pandas charges for every column of every group.
+A group is the waits of one job, or of one pool of jobs, that start in one short span, with the
+events that could end them. Rows come and go as one JSON column, because pandas charges for every
+column of every group.
 """
 
 import json
