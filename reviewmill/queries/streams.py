@@ -98,7 +98,7 @@ def stream_monitor_flow(spark: SparkSession, data_dir: str, output: str | None =
     """Run the whole monitor live, with its retry, and give each request's state."""
     names = ("crawl_requests", "crawl_responses", "control_messages")
     requests = crawl.parse_requests(read_table(spark, data_dir, "crawl_requests"))
-    backlog = tracker.Backlog()
+    backlog = _backlog(spark, data_dir, "crawl_responses", "received_at")
     return monitor.stream_monitor(
         *(_stream(spark, data_dir, name) for name in names),
         read_timeouts(spark, data_dir),

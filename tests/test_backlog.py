@@ -92,3 +92,10 @@ def test_a_checkpoint_that_began_without_pools_keeps_its_keys(spark, tmp_path, o
     options = tracker.TrackerOptions(backlog=tracker.Backlog(2**60, 3))
     job = tracker.stream_stage_outcomes(*inputs.streams, timeouts, output, options)
     assert rows_of(job.finish(), "run_id", "outcome") == [("open", "done")]
+
+
+def test_the_live_monitor_pools_its_jobs(spark, data_dir, output):
+    result = streams.stream_monitor_flow(spark, data_dir, output)
+    silent = ["collection", "transform", "analysis"]
+    assert rows_of(result) == [(j, j, "released", at(0), at(10), silent, silent) for j in JOBS]
+    assert (state_keys(spark, output, batchId=0), state_keys(spark, output)) == (2, 0)
