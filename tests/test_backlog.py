@@ -1,15 +1,19 @@
 """A tracker takes a backlog in pools of jobs. All input is made up for the tests."""
 
 import json
+from operator import itemgetter
 from pathlib import Path
 
 import pytest
 
 from reviewmill import schemas
-from reviewmill.queries import streams
-from reviewmill.sources.tables import read_stream
+from reviewmill.operators.waits import RETRY_DELAY
+from reviewmill.queries import sql, streams
+from reviewmill.queries.inputs import read_timeouts
+from reviewmill.sources.tables import read_stream, read_table
 from reviewmill.streaming import tracker
 from tests.builders import STAGES, at, drop_file, frame, message, rows_of, run, write_table
+from tests.comparison import assert_same_table, run_sql
 
 JOBS = [f"job{n:02d}" for n in range(60)]
 DAY = 24 * 3600
@@ -99,3 +103,28 @@ def test_the_live_monitor_pools_its_jobs(spark, data_dir, output):
     silent = ["collection", "transform", "analysis"]
     assert rows_of(result) == [(j, j, "released", at(0), at(10), silent, silent) for j in JOBS]
     assert (state_keys(spark, output, batchId=0), state_keys(spark, output)) == (2, 0)
+
+
+def test_retried_outcomes_pool_their_jobs(spark, data_dir, output):
+    result = streams.stream_stage_outcomes_with_retry(spark, data_dir, output)
+    assert_same_table(result, run_sql(sql.statement("stream_stage_outcomes_with_retry"), data_dir))
+    assert (state_keys(spark, output, batchId=0), state_keys(spark, output)) == (2, 0)
+
+
+def test_pooled_retries_survive_batch_boundaries_and_restarts(spark, odd_dir, tmp_path, output):
+    runs, records = (read_table(spark, odd_dir, name) for name in ("job_runs", "control_messages"))
+    instants = runs.select("started_at"), records.select("arrival_ts")
+    backlog = tracker.measure_backlog(*instants, rows_per_pool=200)
+    inputs, timeouts = Inputs(spark, tmp_path), read_timeouts(spark, odd_dir)
+    options = tracker.TrackerOptions(retry_delay=RETRY_DELAY, busy_jobs=["hot"], backlog=backlog)
+    job = tracker.stream_stage_outcomes(*inputs.streams, timeouts, output, options)
+    all_runs = sorted(rows_of(runs), key=itemgetter(3))
+    all_records = sorted(rows_of(records), key=itemgetter(2))
+    for some_runs, some_records in ((slice(70), slice(150)), (slice(70, 80), slice(150, 1_100))):
+        inputs.add(all_runs[some_runs], all_records[some_records])
+        job.catch_up()
+    inputs.add(all_runs[80:], all_records[1_100:])
+
+    expected = run_sql(sql.statement("stream_stage_outcomes_with_retry"), odd_dir)
+    assert_same_table(job.finish().select(expected.column_names), expected)
+    assert backlog.pools > 1 and state_keys(spark, output) == 0
