@@ -88,7 +88,7 @@ def stream_summary_completions(
 ) -> DataFrame:
     """Match summary triggers with their answers live, with a timeout of 30 minutes."""
     streams = (_stream(spark, data_dir, name) for name in ("summary_triggers", "control_messages"))
-    backlog = tracker.Backlog()
+    backlog = _backlog(spark, data_dir, "summary_triggers", "logical_ts")
     options = _options(read_table(spark, data_dir, "summary_triggers"), backlog)
     job = tracker.stream_summary_completions(*streams, output_folder(spark, output), options)
     return job.finish()

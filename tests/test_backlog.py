@@ -128,3 +128,10 @@ def test_pooled_retries_survive_batch_boundaries_and_restarts(spark, odd_dir, tm
     expected = run_sql(sql.statement("stream_stage_outcomes_with_retry"), odd_dir)
     assert_same_table(job.finish().select(expected.column_names), expected)
     assert backlog.pools > 1 and state_keys(spark, output) == 0
+
+
+def test_summary_completions_pool_their_jobs(spark, data_dir, output):
+    result = streams.stream_summary_completions(spark, data_dir, output)
+    assert rows_of(result) == [(n, job, "done", at(10)) for n, job in enumerate(JOBS)]
+    assert state_keys(spark, output, "summary_completions", batchId=0) == 2
+    assert state_keys(spark, output, "summary_completions") == 0
