@@ -5,6 +5,8 @@ projections, so they serve tables and streams alike.
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -94,6 +96,21 @@ def is_terminal() -> Column:
     return F.col("status").isin(DONE_STATUS, *FAILURE_STATUSES)
 
 
+def possibly_terminal(records: DataFrame) -> DataFrame:
+    """Keep, without parsing them, the raw records that could be events that end their step.
+
+    JSON can spell such a status only as the word in quotes, or with a Unicode escape. A stream's
+    watermark still sees all records: they are dropped by exploding, which is not pushed down.
+    """
+    marks = [f'"{status}"' for status in (DONE_STATUS, *FAILURE_STATUSES)]
+    is_marked = reduce(or_, map(F.col("_lower").contains, [*marks, "\\u"]))
+    return (
+        records.withColumn("_lower", F.lower(decode_lossy(F.col("msg_value"))))
+        .withColumn("msg_value", F.explode(F.when(is_marked, F.array("msg_value"))))
+        .drop("_lower")
+    )
+
+
 def failure_reason() -> Column:
     """Give a failure's ``error_message``, or its whole payload if it brought none."""
     return F.when(is_failure(), F.coalesce(null_empty(F.col("error_message")), "payload"))

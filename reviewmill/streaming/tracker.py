@@ -313,7 +313,7 @@ def _offers(
         ((span_no == layout.span_no(earliest)) & (salt == 0)).alias("is_original"),
     )
     return (
-        waits.terminal_events(control.decode_control(records), timeouts)
+        waits.terminal_events(control.decode_control(control.possibly_terminal(records)), timeouts)
         .withColumn("latest", F.unix_micros(WaitRules(grace, options.hold).latest_start()))
         .withColumn("span_no", F.explode(spans))
         .withColumn("salt", F.explode(F.sequence(F.lit(0), layout.salts_of_job() - 1)))
@@ -333,14 +333,15 @@ def _track_items(items: DataFrame, event_time_mark: dict, options: TrackerOption
         .groupBy("key")
         .applyInPandasWithState(
             lambda _, batches, state: wait_state.track_group(batches, state, retry_delay, memory),
-            "report string",
+            "reports string",
             "waits_and_offers string",
             "append",
             "EventTimeTimeout",
         )
     )
+    reports = F.from_json("reports", f"array<struct<{_REPORT}>>", {"mode": "FAILFAST"})
     return (
-        tracked.select(F.inline(F.array(F.from_json("report", _REPORT))))
+        tracked.select(F.inline(reports))
         .withColumns({name: F.timestamp_micros(name) for name in _INSTANTS})
         .withColumnsRenamed(_INSTANTS)
     )

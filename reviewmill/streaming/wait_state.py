@@ -2,13 +2,14 @@
 
 A group is the waits of one job, or of one pool of jobs, that start in one short span, with the
 events that could end them. Rows come and go as one JSON column, because pandas charges for every
-column of every group.
+column of every group, and JSON is read and written for many rows at a time.
 """
 
 import json
 from bisect import bisect_left
-from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
+from math import inf
+from operator import itemgetter
 from typing import NamedTuple
 
 import pandas as pd
@@ -19,6 +20,8 @@ from reviewmill.operators.waits import DONE, FAILED, TIMED_OUT
 LATE_RUN, LATE_EVENT = "late_run", "late_event"
 
 _MICROS_PER_MILLI = 1_000
+_REPORTS_PER_ROW = 500
+_UNTHINNED_OFFERS = 10_000
 
 
 class Wait(NamedTuple):
@@ -71,36 +74,12 @@ class Standing(NamedTuple):
     next_change: int | None
 
 
-class _Queue:
-    """The offers of one job and step that can be the first or the second that some wait accepts."""
+# An offer and, up to it, the latest start served at all, on a retry, and twice on a retry.
+_Queued = tuple[Offer, float, float, float]
+_AT_ALL, _ON_RETRY, _TWICE_ON_RETRY = map(itemgetter, (1, 2, 3))
 
-    def __init__(self):
-        self.offers: list[Offer] = []
-        # Up to each offer, the latest start served at all, on a retry, and twice on a retry.
-        self._served: list[tuple[float, float, float]] = []
-
-    def add(self, offer: Offer) -> None:
-        before = at_all, once, twice = self._served[-1] if self._served else (float("-inf"),) * 3
-        twice, once = sorted([twice, once, offer.latest_retried_start])[1:]
-        if (served := (max(at_all, offer.latest_start), once, twice)) != before:
-            self.offers.append(offer)
-            self._served.append(served)
-
-    def tries(self, wait: Wait, retry_delay: int | None) -> list[Try]:
-        def earliest(kind: int) -> Offer | None:
-            index = bisect_left(self._served, wait.started, key=lambda served: served[kind])
-            return self.offers[index] if index < len(self.offers) else None
-
-        def attempt(begins: int, offer: Offer | None) -> Try:
-            deadline = begins + wait.deadline - wait.started
-            in_time = offer is not None and offer.arrival <= deadline
-            return Try(max(begins, offer.arrival), offer) if in_time else Try(deadline, None)
-
-        first = attempt(wait.started, earliest(0))
-        if retry_delay is None or first.outcome == DONE:
-            return [first]
-        unused = earliest(2) if earliest(1) is first.offer else earliest(1)
-        return [first, attempt(first.ended + retry_delay, unused)]
+_wait_fields, _offer_fields = itemgetter(*Wait._fields), itemgetter(*Offer._fields)
+_to_json = json.JSONEncoder(check_circular=False, separators=(",", ":")).encode
 
 
 def advance(
@@ -114,18 +93,21 @@ def advance(
 
     Offers are held for the open waits, and for any that start from ``now - memory`` on.
     """
-    queues, ended, open_waits, due = _queues(offers), [], [], []
+    queues, ended, open_waits, due = _queues(offers), [], [], inf
     for wait in waits:
-        tries = queues[wait.job_id, wait.step].tries(wait, retry_delay)
-        if tries[-1].ended < now:
-            ended.append((wait, tries))
-        else:
-            open_waits.append(wait)
-            due.append(tries[-1].ended)
+        # A wait that starts after an open one ends is open too, and is not the next to end.
+        if not due <= wait.started <= wait.deadline:
+            tries = _tries(wait, queues.get((wait.job_id, wait.step), ()), retry_delay)
+            if tries[-1].ended < now:
+                ended.append((wait, tries))
+                continue
+            due = min(due, tries[-1].ended)
+        open_waits.append(wait)
     oldest = min([now - memory, *(wait.started for wait in open_waits)])
     held = [offer for offer in _offers_in(queues) if offer.latest_start >= oldest]
-    last_expiry = max((offer.latest_start + memory for offer in held), default=None)
-    return Standing(ended, open_waits, held, min(due, default=last_expiry))
+    if not open_waits:
+        due = max((offer.latest_start + memory for offer in held), default=None)
+    return Standing(ended, open_waits, held, due)
 
 
 def track_group(
@@ -135,49 +117,91 @@ def track_group(
     now = state.getCurrentWatermarkMs() * _MICROS_PER_MILLI
     stored_waits, stored_offers = json.loads(state.get[0]) if state.exists else ((), ())
     waits, offers = list(map(Wait._make, stored_waits)), list(map(Offer._make, stored_offers))
-    reports = []
+    reports, thinned = [], len(offers)
     for batch in batches:
-        for item in map(json.loads, batch["item"].tolist()):
-            is_wait, is_original = "run_id" in item, item.pop("is_original")
-            if is_wait:
-                waits.append(Wait(**item))
+        for item in json.loads(f"[{','.join(batch['item'].tolist())}]"):
+            if is_wait := "run_id" in item:
+                waits.append(Wait._make(_wait_fields(item)))
             else:
-                offers.append(Offer(**item))
-            if is_original and item["started" if is_wait else "arrival"] < now:
+                offers.append(Offer._make(_offer_fields(item)))
+            if item["started" if is_wait else "arrival"] < now and item["is_original"]:
                 reports.append(item | {"late": LATE_RUN if is_wait else LATE_EVENT})
-        # Thinning after each chunk keeps a flood of repeated messages out of memory.
-        offers = _offers_in(_queues(offers))
+        # Thinning on the way keeps a flood of repeated messages out of memory.
+        if len(offers) > 2 * thinned + _UNTHINNED_OFFERS:
+            offers = _offers_in(_queues(offers))
+            thinned = len(offers)
 
     standing = advance(waits, offers, now, retry_delay, memory)
     if standing.next_change is None:
         state.remove()
     else:
-        state.update((json.dumps([standing.open_waits, standing.held_offers]),))
+        state.update((_to_json([standing.open_waits, standing.held_offers]),))
         state.setTimeoutTimestamp(standing.next_change // _MICROS_PER_MILLI)
     if reports := reports + [_report(*ending) for ending in standing.ended]:
-        yield pd.DataFrame({"report": [json.dumps(report) for report in reports]})
+        starts = range(0, len(reports), _REPORTS_PER_ROW)
+        rows = [_to_json(reports[start : start + _REPORTS_PER_ROW]) for start in starts]
+        yield pd.DataFrame({"reports": rows})
 
 
 def _report(wait: Wait, tries: list[Try]) -> dict:
-    last = tries[-1]
-    failures = [each.offer._asdict() for each in tries if each.outcome == FAILED]
+    ended, deciding = last = tries[-1]
+    report = wait._asdict()
+    report.update(first_outcome=tries[0].outcome, tries=len(tries))
+    report.update(outcome=last.outcome, ended=ended)
+    if deciding:
+        report.update(_event(deciding), arrival=deciding.arrival)
+    for _, offer in tries:
+        if offer and offer.failed:
+            report["last_failure"] = _event(offer) | {"reason": offer.reason}
+    return report
+
+
+def _event(offer: Offer) -> dict:
     return {
-        **(last.offer._asdict() if last.offer else {}),
-        **wait._asdict(),
-        "first_outcome": tries[0].outcome,
-        "tries": len(tries),
-        "outcome": last.outcome,
-        "ended": last.ended,
-        "last_failure": failures[-1] if failures else None,
+        "partition_no": offer.partition_no,
+        "msg_offset": offer.msg_offset,
+        "payload": offer.payload,
     }
 
 
-def _queues(offers: Iterable[Offer]) -> dict[tuple[str | None, str], _Queue]:
-    queues = defaultdict(_Queue)
-    for offer in sorted(set(offers)):
-        queues[offer.job_id, offer.step].add(offer)
+def _tries(wait: Wait, queue: Sequence[_Queued], retry_delay: int | None) -> list[Try]:
+    first = _attempt(wait, wait.started, _earliest(wait, queue, _AT_ALL))
+    if retry_delay is None or first.outcome == DONE:
+        return [first]
+    unused = _earliest(wait, queue, _ON_RETRY)
+    if unused is first.offer:
+        unused = _earliest(wait, queue, _TWICE_ON_RETRY)
+    return [first, _attempt(wait, first.ended + retry_delay, unused)]
+
+
+def _earliest(wait: Wait, queue: Sequence[_Queued], served: itemgetter) -> Offer | None:
+    index = bisect_left(queue, wait.started, key=served)
+    return queue[index][0] if index < len(queue) else None
+
+
+def _attempt(wait: Wait, begins: int, offer: Offer | None) -> Try:
+    deadline = begins + wait.deadline - wait.started
+    in_time = offer is not None and offer.arrival <= deadline
+    return Try(max(begins, offer.arrival), offer) if in_time else Try(deadline, None)
+
+
+def _queues(offers: Iterable[Offer]) -> dict[tuple[str, str], list[_Queued]]:
+    """List, by job and step, the offers that can be the first or the second that a wait accepts."""
+    queues, previous = {}, None
+    for offer in sorted(offers):
+        if offer == previous:
+            continue
+        previous, key = offer, (offer.job_id, offer.step)
+        if key not in queues:
+            queue = queues[key] = []
+            at_all = once = twice = -inf
+        latest, retried = offer.latest_start, offer.latest_retried_start
+        if latest > at_all or retried > twice:
+            at_all = max(at_all, latest)
+            once, twice = (retried, once) if retried > once else (once, max(twice, retried))
+            queue.append((offer, at_all, once, twice))
     return queues
 
 
-def _offers_in(queues: dict[tuple[str | None, str], _Queue]) -> list[Offer]:
-    return [offer for queue in queues.values() for offer in queue.offers]
+def _offers_in(queues: dict[tuple[str, str], list[_Queued]]) -> list[Offer]:
+    return [queued[0] for queue in queues.values() for queued in queue]

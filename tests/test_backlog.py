@@ -5,14 +5,16 @@ from operator import itemgetter
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from reviewmill import schemas
+from reviewmill.operators import control
 from reviewmill.operators.waits import RETRY_DELAY
 from reviewmill.queries import sql, streams
 from reviewmill.queries.inputs import read_timeouts
 from reviewmill.sources.tables import read_stream, read_table
 from reviewmill.streaming import tracker
-from tests.builders import STAGES, at, drop_file, frame, message, rows_of, run, write_table
+from tests.builders import STAGES, at, drop_file, frame, message, record, rows_of, run, write_table
 from tests.comparison import assert_same_table, run_sql
 
 JOBS = [f"job{n:02d}" for n in range(60)]
@@ -135,3 +137,35 @@ def test_summary_completions_pool_their_jobs(spark, data_dir, output):
     assert rows_of(result) == [(n, job, "done", at(10)) for n, job in enumerate(JOBS)]
     assert state_keys(spark, output, "summary_completions", batchId=0) == 2
     assert state_keys(spark, output, "summary_completions") == 0
+
+
+def test_progress_messages_move_time_without_being_parsed(spark, tmp_path, output, monkeypatch):
+    decode, counted = control.decode_control, F.count("*").alias("rows")
+    monkeypatch.setattr(control, "decode_control", lambda raw: decode(raw.observe("raw", counted)))
+    statuses = {"a": "DONE", "b": r"d\u006fne", "c": "Error", "d": "fail", "e": "faiLed"}
+    text = '{"job_id": "%s", "step": "collection", "status" : "%s"}'
+    endings = [record(text % each, 10) for each in statuses.items()]
+    progress = [message("f", "running", seconds) for seconds in range(0, 1_000, 10)]
+    inputs, options = Inputs(spark, tmp_path), tracker.TrackerOptions(retry_delay=RETRY_DELAY)
+    inputs.add([run(job, job) for job in "abcdef"] + [run(None, None, 1_000)], endings + progress)
+    job = tracker.stream_stage_outcomes(*inputs.streams, {"collection": 180}, output, options)
+    query = job.writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+
+    assert rows_of(job.result(), "run_id", "first_outcome", "decided_at") == [
+        *[(name, "done", at(10)) for name in "ab"],
+        *[(name, "failed", at(490)) for name in "cde"],
+        ("f", "timed_out", at(660)),
+    ]
+    assert query.recentProgress[0].observedMetrics["raw"].rows == len(endings)
+
+
+def test_a_full_pool_reports_every_wait_through_a_flood_of_failures(spark, tmp_path, output):
+    inputs, names = Inputs(spark, tmp_path), [f"run{n:04d}" for n in range(1_100)]
+    flood = [message("a", "error", 30, error_message="again") for _ in range(21_000)]
+    deciding = [message("a", "error", s, error_message=f"after {s}") for s in (10, 20)]
+    inputs.add([run(name, "a") for name in names], deciding[1:] + flood + deciding[:1])
+    options = tracker.TrackerOptions(retry_delay=RETRY_DELAY, backlog=tracker.Backlog(2**60, 1))
+    job = tracker.stream_failure_alerts(*inputs.streams, {"collection": 180}, output, options)
+    alerts = rows_of(job.finish(), "run_id", "decided_at", "reason")
+    assert alerts == [(name, at(310), "after 20") for name in names]
