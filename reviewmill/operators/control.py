@@ -4,7 +4,7 @@ A record whose value is a JSON object is an *event*. Decoding and the status pre
 projections, so they serve tables and streams alike.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import or_
 
@@ -96,18 +96,23 @@ def is_terminal() -> Column:
     return F.col("status").isin(DONE_STATUS, *FAILURE_STATUSES)
 
 
-def possibly_terminal(records: DataFrame) -> DataFrame:
-    """Keep, without parsing them, the raw records that could be events that end their step.
+def possibly_terminal(records: DataFrame, steps: Iterable[str]) -> DataFrame:
+    """Keep, without parsing them, the raw records that could be events that end one of ``steps``.
 
-    JSON can spell such a status only as the word in quotes, or with a Unicode escape. A stream's
+    JSON can spell such a status or step only as the word in quotes, or with an escape. A stream's
     watermark still sees all records: they are dropped by exploding, which is not pushed down.
     """
-    marks = [f'"{status}"' for status in (DONE_STATUS, *FAILURE_STATUSES)]
-    is_marked = reduce(or_, map(F.col("_lower").contains, [*marks, "\\u"]))
+
+    def may_spell(text: str, words: Iterable[str], escape: str) -> Column:
+        return reduce(or_, map(F.col(text).contains, [*(f'"{word}"' for word in words), escape]))
+
+    has_status = may_spell("_lower", (DONE_STATUS, *FAILURE_STATUSES), "\\u")
+    has_step = may_spell("_text", steps, "\\")
     return (
-        records.withColumn("_lower", F.lower(decode_lossy(F.col("msg_value"))))
-        .withColumn("msg_value", F.explode(F.when(is_marked, F.array("msg_value"))))
-        .drop("_lower")
+        records.withColumn("_text", decode_lossy(F.col("msg_value")))
+        .withColumn("_lower", F.lower("_text"))
+        .withColumn("msg_value", F.explode(F.when(has_status & has_step, F.array("msg_value"))))
+        .drop("_text", "_lower")
     )
 
 

@@ -93,10 +93,15 @@ DEFAULT_OPTIONS = TrackerOptions()
 
 
 class Output(NamedTuple):
-    """A folder that a tracker keeps: how its rows follow from outcomes, and their key."""
+    """A folder that a tracker keeps: how its rows follow from outcomes, and their key.
+
+    ``alerts_only`` says that no row follows from a wait that ends done. A tracker with no other
+    kind of folder does not report those waits, and keeps no payload of a done event in its state.
+    """
 
     rows: Callable[[DataFrame], DataFrame]
     key: tuple[str, ...] = ("run_id", "step")
+    alerts_only: bool = False
 
 
 def _alerts_with_cause(outcomes: DataFrame) -> DataFrame:
@@ -105,7 +110,7 @@ def _alerts_with_cause(outcomes: DataFrame) -> DataFrame:
 
 
 OUTCOMES = Output(lambda outcomes: outcomes)
-FAILURE_ALERTS = Output(_alerts_with_cause)
+FAILURE_ALERTS = Output(_alerts_with_cause, alerts_only=True)
 
 
 def find_busy_jobs(past_runs: DataFrame, share: float = 0.05, least_runs: int = 1_000) -> list[str]:
@@ -208,9 +213,10 @@ def track(
     clock, layout = Clock(spark, f"{checkpoint}/clock"), _Layout.of(spark, checkpoint, options)
     started = clock.watermarked(runs, "started_at", options.lateness)
     arrived = clock.watermarked(records, "arrival_ts", options.lateness)
-    offers = _offers(arrived, timeouts, layout, options, grace)
-    items = _waits(started, timeouts, layout).union(offers)
-    reports = _track_items(items, started.schema["started_at"].metadata, options)
+    alerts_only = all(wanted.alerts_only for wanted in outputs.values())
+    offers = _offers(arrived, timeouts, layout, options, grace, alerts_only)
+    items = _waits(started, timeouts, layout).unionByName(offers, allowMissingColumns=True)
+    reports = _track_items(items, started.schema["started_at"].metadata, options, alerts_only)
 
     def write(batch_reports: DataFrame, batch: int) -> None:
         def append(folder: str, wanted: Output, rows: DataFrame) -> None:
@@ -274,11 +280,9 @@ def _waits(runs: DataFrame, timeouts: Timeouts, layout: _Layout) -> DataFrame:
     started, salt = F.unix_micros("started_at"), F.pmod(F.hash("run_id"), layout.salts_of_job())
     key = layout.key(F.coalesce("job_id", "run_id"), layout.span_no(started), salt)
     item = to_json_object(
-        *("job_id", "step", "run_id"),
-        F.unix_micros("logical_ts").alias("submitted"),
-        started.alias("started"),
-        F.unix_micros("deadline").alias("deadline"),
-        (F.col("step") == next(iter(timeouts))).alias("is_original"),
+        F.array("job_id", "step", "run_id").alias("ids"),
+        F.array(F.unix_micros("logical_ts"), started, F.unix_micros("deadline")).alias("numbers"),
+        (F.col("step") == next(iter(timeouts))).alias("original"),
     )
     # Exploding drops the ticks after the watermark has seen them; a filter would be pushed in
     # front of it.
@@ -292,6 +296,7 @@ def _offers(
     layout: _Layout,
     options: TrackerOptions,
     grace: timedelta | None,
+    alerts_only: bool,
 ) -> DataFrame:
     """Send each terminal event to every key under which a wait that it could end may start."""
     arrival, timeout = F.unix_micros("arrival_ts"), waits.timeout_micros(timeouts)
@@ -303,36 +308,43 @@ def _offers(
     spans = F.when(earliest <= latest, F.sequence(layout.span_no(earliest), layout.span_no(latest)))
     span_no, salt = F.col("span_no"), F.col("salt")
     end_of_span = (span_no + 1) * layout.span_of_job() - 1
+    limits = F.least(latest, end_of_span), F.least(latest_retried, end_of_span)
+    place, failed = (arrival, "partition_no", "msg_offset"), control.is_failure()
+    payload, beside_item = F.col("payload"), []
+    if alerts_only:
+        beside_item = [F.when(~failed, payload).alias("omitted_payload")]
+        payload = F.when(failed, payload).otherwise("")
     item = to_json_object(
-        *("job_id", "step", "partition_no", "msg_offset", "payload"),
-        arrival.alias("arrival"),
-        control.is_failure().alias("failed"),
-        control.failure_reason().alias("reason"),
-        F.least(latest, end_of_span).alias("latest_start"),
-        F.least(latest_retried, end_of_span).alias("latest_retried_start"),
-        ((span_no == layout.span_no(earliest)) & (salt == 0)).alias("is_original"),
+        F.array("job_id", "step").alias("ids"),
+        F.array(*place, failed.cast("int"), *limits).alias("numbers"),
+        F.array(payload, control.failure_reason()).alias("texts"),
+        ((span_no == layout.span_no(earliest)) & (salt == 0)).alias("original"),
     )
+    key = layout.key(F.col("job_id"), span_no, salt)
+    events = control.decode_control(control.possibly_terminal(records, timeouts))
     return (
-        waits.terminal_events(control.decode_control(control.possibly_terminal(records)), timeouts)
+        waits.terminal_events(events, timeouts)
         .withColumn("latest", F.unix_micros(WaitRules(grace, options.hold).latest_start()))
         .withColumn("span_no", F.explode(spans))
         .withColumn("salt", F.explode(F.sequence(F.lit(0), layout.salts_of_job() - 1)))
-        .select(layout.key(F.col("job_id"), span_no, salt).alias("key"), item.alias("item"))
+        .select(key.alias("key"), item.alias("item"), *beside_item)
     )
 
 
-def _track_items(items: DataFrame, event_time_mark: dict, options: TrackerOptions) -> DataFrame:
+def _track_items(
+    items: DataFrame, event_time_mark: dict, options: TrackerOptions, alerts_only: bool
+) -> DataFrame:
     ship_package(items.sparkSession)
     retry_delay = None if options.retry_delay is None else micros(options.retry_delay)
-    memory = micros(options.memory)
+    rules = retry_delay, micros(options.memory), alerts_only
     # Spark drops the rows whose event time is behind the watermark before the state function sees
     # them. The real times have moved the watermark already, so it is shown one that is never late.
     never_late = F.lit(2**63 - 1).alias("event_time", metadata=event_time_mark)
     tracked = (
-        items.select("key", "item", never_late)
+        items.select("*", never_late)
         .groupBy("key")
         .applyInPandasWithState(
-            lambda _, batches, state: wait_state.track_group(batches, state, retry_delay, memory),
+            lambda _, batches, state: wait_state.track_group(batches, state, *rules),
             "reports string",
             "waits_and_offers string",
             "append",

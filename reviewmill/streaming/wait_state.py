@@ -3,11 +3,16 @@
 A group is the waits of one job, or of one pool of jobs, that start in one short span, with the
 events that could end them. Rows come and go as one JSON column, because pandas charges for every
 column of every group, and JSON is read and written for many rows at a time.
+
+A row's ``item`` has the fields of a wait or an offer, in order, as lists of ``ids``, ``numbers``
+and ``texts``. Of a late row's copies only the ``original`` is listed. That is all that a tracker of
+alerts needs a done event's payload for, so it comes beside the item, as ``omitted_payload``.
 """
 
 import json
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import zip_longest
 from math import inf
 from operator import itemgetter
 from typing import NamedTuple
@@ -78,7 +83,6 @@ class Standing(NamedTuple):
 _Queued = tuple[Offer, float, float, float]
 _AT_ALL, _ON_RETRY, _TWICE_ON_RETRY = map(itemgetter, (1, 2, 3))
 
-_wait_fields, _offer_fields = itemgetter(*Wait._fields), itemgetter(*Offer._fields)
 _to_json = json.JSONEncoder(check_circular=False, separators=(",", ":")).encode
 
 
@@ -111,21 +115,32 @@ def advance(
 
 
 def track_group(
-    batches: Iterable[pd.DataFrame], state: GroupState, retry_delay: int | None, memory: int
+    batches: Iterable[pd.DataFrame],
+    state: GroupState,
+    retry_delay: int | None,
+    memory: int,
+    alerts_only: bool = False,
 ) -> Iterator[pd.DataFrame]:
-    """Add a group's new waits and offers to its state; report late ones and the ended waits."""
+    """Add a group's new waits and offers to its state; report late ones and the ended waits.
+
+    With ``alerts_only``, the waits that end done are not reported.
+    """
     now = state.getCurrentWatermarkMs() * _MICROS_PER_MILLI
     stored_waits, stored_offers = json.loads(state.get[0]) if state.exists else ((), ())
     waits, offers = list(map(Wait._make, stored_waits)), list(map(Offer._make, stored_offers))
     reports, thinned = [], len(offers)
     for batch in batches:
-        for item in json.loads(f"[{','.join(batch['item'].tolist())}]"):
-            if is_wait := "run_id" in item:
-                waits.append(Wait._make(_wait_fields(item)))
+        items = json.loads(f"[{','.join(batch['item'].tolist())}]")
+        for item, omitted in zip_longest(items, batch.get("omitted_payload", ())):
+            if "texts" in item:
+                offers.append(offer := Offer._make(item["ids"] + item["numbers"] + item["texts"]))
+                if offer.arrival < now and item["original"]:
+                    payload = omitted or offer.payload
+                    reports.append(offer._asdict() | {"late": LATE_EVENT, "payload": payload})
             else:
-                offers.append(Offer._make(_offer_fields(item)))
-            if item["started" if is_wait else "arrival"] < now and item["is_original"]:
-                reports.append(item | {"late": LATE_RUN if is_wait else LATE_EVENT})
+                waits.append(wait := Wait._make(item["ids"] + item["numbers"]))
+                if wait.started < now and item["original"]:
+                    reports.append(wait._asdict() | {"late": LATE_RUN})
         # Thinning on the way keeps a flood of repeated messages out of memory.
         if len(offers) > 2 * thinned + _UNTHINNED_OFFERS:
             offers = _offers_in(_queues(offers))
@@ -137,7 +152,10 @@ def track_group(
     else:
         state.update((_to_json([standing.open_waits, standing.held_offers]),))
         state.setTimeoutTimestamp(standing.next_change // _MICROS_PER_MILLI)
-    if reports := reports + [_report(*ending) for ending in standing.ended]:
+    for wait, tries in standing.ended:
+        if not alerts_only or tries[-1].outcome != DONE:
+            reports.append(_report(wait, tries))
+    if reports:
         starts = range(0, len(reports), _REPORTS_PER_ROW)
         rows = [_to_json(reports[start : start + _REPORTS_PER_ROW]) for start in starts]
         yield pd.DataFrame({"reports": rows})
