stage_outcomes: cut only large jobs into time segments

Symptom: Deciding the stages wrote 64 MB of shuffle and read 77 MB for 13 MB of input.
Evidence: At 10 times sf0.1, payloads crossed four shuffles of 13, 13, 13 and 25 MB. The middle two and part of the last only carried events between ten-minute segments, which a job with a handful of rows does not need.
Fix: The as-of lookup counts each job and step first and segments only the large ones; the rest are scanned in one piece. At most 1,000 key hashes are broadcast at any data size, and messages are still parsed once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 358 -> 335 s, shuffle 0.69 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 147 -> 113 MB; at 6 GB of input CPU 976 -> 906 s, shuffle 4.16 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 1.06 GB, longest task 30 -> 29 s, peak JVM execution memory of a task 537 -> 386 MB; with hot keys, at 1 GB of input CPU 356 -> 334 s, shuffle 0.69 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 147 -> 113 MB.

@@ -111,6 +111,26 @@ def keep_keys(
     return kept.select(rows.columns)
 
 
+def mark_large_keys(
+    rows: DataFrame, keys: Sequence[str], size: Column, limit: int, into: str
+) -> DataFrame:
+    """Add a column that is true where the aggregate ``size`` of a row's key is above ``limit``.
+
+    Only the largest keys are marked, so a thousand hashes at most are broadcast. All rows of a key
+    get the same mark, also if it is null or shares its hash. ``rows`` is read twice.
+    """
+    key = F.xxhash64(*keys)
+    largest = (
+        rows.groupBy(key.alias("_hot_key"))
+        .agg(size.alias("_size"))
+        .where(F.col("_size") > limit)
+        .orderBy(F.desc("_size"), "_hot_key")
+        .limit(_MOST_HOT_KEYS)
+    )
+    listed = rows.join(F.broadcast(largest), key == F.col("_hot_key"), "left")
+    return listed.select(*rows.columns, F.col("_hot_key").isNotNull().alias(into))
+
+
 def mark_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str], into: str) -> DataFrame:
     """Add a column that is true for each key's first row by ``order``, which must have no ties.
 

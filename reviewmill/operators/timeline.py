@@ -1,8 +1,9 @@
 """Running aggregates and as-of lookups along time, without one task per key.
 
-A plain window sends all rows of a key to one task, and a range join pairs them all. Here each
+A plain window sends all rows of a key to one task, and a range join pairs them all. Here a large
 key's timeline is cut into short segments that are scanned in parallel. What the earlier segments
-add up to is worked out from one row per segment and carried into the next.
+add up to is worked out from one row per segment and carried into the next. That takes two more
+shuffles, so every other key is scanned in one piece.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,9 +13,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewmill.functions.times import micros
+from reviewmill.operators.skew import mark_large_keys
 
 SEGMENT = timedelta(minutes=10)
 
+# So many rows and values of one key add a few megabytes to a task's sort.
+UNCUT_SIZE = 10_000
+
 
 def accumulate(
     rows: DataFrame,
@@ -27,14 +32,21 @@ def accumulate(
 
     ``position`` is a non-null number of microseconds, and rows that share one see each other.
     ``combine`` must be applicable to its own results, as ``sum``, ``min`` and ``max`` are.
+
+    A key is large if its rows and their non-null values number more than ``UNCUT_SIZE``. ``rows``
+    is read twice, and a third time if there are large keys.
     """
-    segment = F.floor(position / micros(SEGMENT))
-    placed = rows.withColumns({"_position": position, "_segment": segment})
+    # As the size includes the values, all passes read the same columns and can share a shuffle.
+    size = sum(map(F.count, values), F.count("*"))
+    marked = mark_large_keys(rows, keys, size, UNCUT_SIZE, "_large")
+    segment = F.when(F.col("_large"), F.floor(position / micros(SEGMENT)))
+    placed = marked.withColumns({"_position": position, "_segment": segment})
     earlier_segments = (
         Window.partitionBy(*keys).orderBy("_segment").rowsBetween(Window.unboundedPreceding, -1)
     )
     carried = (
-        placed.groupBy(*keys, "_segment")
+        placed.where("_large")
+        .groupBy(*keys, "_segment")
         .agg(*[combine(name).alias(name) for name in values])
         .withColumns({name: combine(name).over(earlier_segments) for name in values})
         .dropna(how="all", subset=list(values))
@@ -45,7 +57,7 @@ def accumulate(
         placed.unionByName(carried, allowMissingColumns=True)
         .withColumns({name: combine(name).over(so_far) for name in values})
         .where(F.col("_position").isNotNull())
-        .drop("_position", "_segment")
+        .drop("_large", "_position", "_segment")
     )
 
 
@@ -59,11 +71,10 @@ def least_still_valid(
     must have no null key.
     """
     values = [name for name in offers.columns if name not in (*keys, valid_until)]
-    best_offers = offers.groupBy(*keys, F.col(valid_until).alias(at)).agg(
+    best_offers = offers.groupBy(*keys, F.col(valid_until).alias("_until")).agg(
         *[F.min(name).alias(name) for name in values]
     )
-    timeline = probes.withColumn("_probe", F.lit(True)).unionByName(
-        best_offers, allowMissingColumns=True
-    )
-    backwards = -F.unix_micros(at)
-    return accumulate(timeline, keys, backwards, values, F.min).where("_probe").drop("_probe")
+    timeline = probes.unionByName(best_offers, allowMissingColumns=True)
+    backwards = -F.unix_micros(F.coalesce(at, "_until"))
+    found = accumulate(timeline, keys, backwards, values, F.min)
+    return found.where(F.col(at).isNotNull()).drop("_until")
