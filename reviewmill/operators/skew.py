stage_outcomes_with_retry: mark and thin events in one shuffle

Symptom: Deciding the stages with a retry wrote 66 MB of shuffle and read 77 MB for 13 MB of input.
Evidence: At 10 times sf0.1, all 151,457 ending events crossed two shuffles just to mark each step's first failure. They were then copied for three lookups and shuffled again to remove repeats.
Fix: Two tries can use at most two of the events that serve the same starts, so one window keeps those two and marks the first. Spark applies that limit before the shuffle, which keeps a flood of failures out of any one task. Each event now feeds two lookups.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 421 -> 318 s, shuffle 0.71 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 151 -> 75 MB; at 6 GB of input CPU 1103 -> 844 s, shuffle 4.26 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.78 GB, longest task 27 -> 29 s, peak JVM execution memory of a task 537 -> 369 MB; with hot keys, at 1 GB of input CPU 422 -> 330 s, shuffle 0.71 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 151 -> 75 MB.

@@ -131,20 +131,29 @@ def mark_large_keys(
     return listed.select(*rows.columns, F.col("_hot_key").isNotNull().alias(into))
 
 
-def mark_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str], into: str) -> DataFrame:
+def mark_first(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], into: str, keep: int | None = None
+) -> DataFrame:
     """Add a column that is true for each key's first row by ``order``, which must have no ties.
 
     Rows compete in salted heats, and only the winners of a key's heats meet in one task.
+
+    With ``keep``, a small number, only so many of each key's first rows are returned. Spark drops
+    the others before the shuffle, so the heats and their extra shuffle are not needed.
     """
 
-    def leads(*group: str) -> Column:
-        return F.row_number().over(Window.partitionBy(*keys, *group).orderBy(*order)) == 1
+    def place(*group: str) -> Column:
+        return F.row_number().over(Window.partitionBy(*keys, *group).orderBy(*order))
+
+    if keep is not None:
+        leading = rows.withColumn("_place", place()).where(F.col("_place") <= keep)
+        return leading.withColumn(into, F.col("_place") == 1).drop("_place")
 
-    won = F.col(into)
+    won, leads = F.col(into), place("_heat") == 1
     return (
         rows.withColumn("_heat", F.pmod(F.xxhash64(*order), F.lit(_MOST_PARTS)))
-        .withColumn(into, leads("_heat"))
+        .withColumn(into, leads)
         .withColumn("_heat", F.when(~won, F.col("_heat")))
-        .withColumn(into, won & leads("_heat"))
+        .withColumn(into, won & leads)
         .drop("_heat")
     )

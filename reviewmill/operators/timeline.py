@@ -62,19 +62,27 @@ def accumulate(
 
 
 def least_still_valid(
-    probes: DataFrame, at: str, offers: DataFrame, valid_until: str, keys: Sequence[str]
+    probes: DataFrame,
+    at: str,
+    offers: DataFrame,
+    valid_until: str,
+    keys: Sequence[str],
+    thinned: bool = False,
 ) -> DataFrame:
     """Give each probe the least values on offer for its key at its instant.
 
     An offer is valid for a probe if ``valid_until`` is at or after the probe's ``at``. Every
     other column of ``offers`` is a value; it is added to the probe, null if none is valid. Offers
     must have no null key.
+
+    ``thinned`` says that the caller has already cut the offers down to a few per key and
+    ``valid_until``, which saves the shuffle that does so here.
     """
     values = [name for name in offers.columns if name not in (*keys, valid_until)]
-    best_offers = offers.groupBy(*keys, F.col(valid_until).alias("_until")).agg(
-        *[F.min(name).alias(name) for name in values]
-    )
-    timeline = probes.unionByName(best_offers, allowMissingColumns=True)
+    offers = offers.withColumnRenamed(valid_until, "_until")
+    if not thinned:
+        offers = offers.groupBy(*keys, "_until").agg(*[F.min(name).alias(name) for name in values])
+    timeline = probes.unionByName(offers, allowMissingColumns=True)
     backwards = -F.unix_micros(F.coalesce(at, "_until"))
     found = accumulate(timeline, keys, backwards, values, F.min)
     return found.where(F.col(at).isNotNull()).drop("_until")

@@ -193,23 +193,31 @@ def stage_outcomes_with_retry(
     """
     if delay < GRACE:
         raise ValueError(f"The retry delay must be at least the grace period, {GRACE}")
-    terminal = terminal_events(events, timeouts).withColumn("_failed", is_failure())
-    marked = mark_first(terminal, [*_WAIT_KEY, "_failed"], TOPIC_ORDER, "_first")
-    without_grace = WaitRules(grace=timedelta(0)).latest_start()
+    kind = {
+        "_failed": is_failure(),
+        "_latest_start": STAGE_RULES.latest_start(),
+        "_without_grace": WaitRules(grace=timedelta(0)).latest_start(),
+    }
+    terminal = terminal_events(events, timeouts).withColumns(kind | {"_event": _event(*keep)})
+    # Of events that serve the same starts, such as a step's failures, two tries see two at most.
+    marked = mark_first(terminal, [*_WAIT_KEY, *kind], ["_event"], "_first", keep=2)
+    event, without_grace = F.col("_event"), F.col("_without_grace")
     first_failure = F.col("_failed") & F.col("_first")
     waits = _look_up(
         runs,
         marked,
         timeouts,
-        event=_Lookup(STAGE_RULES.latest_start(), _event(*keep)),
-        after_timeout=_Lookup(without_grace, _event(*keep)),
-        after_failure=_Lookup(F.when(~first_failure, without_grace), _event(*keep)),
+        thinned=True,
+        event=_Lookup(F.col("_latest_start"), event),
+        first_failure=_Lookup(F.when(first_failure, without_grace), event),
+        after_failure=_Lookup(F.when(~first_failure, without_grace), event),
     )
     first = F.col("outcome")
     retried = first != DONE
     begins = F.when(retried, shifted(F.col("decided_at"), micros(delay)))
     begins = begins.otherwise(F.col("started_at"))
-    second_event = F.when(first == FAILED, F.col("after_failure")).otherwise(F.col("after_timeout"))
+    after_timeout = F.least("first_failure", "after_failure")
+    second_event = F.when(first == FAILED, F.col("after_failure")).otherwise(after_timeout)
     last_tries = _decide(waits).select(
         *runs.columns,
         "step",
@@ -307,7 +315,11 @@ class _Lookup(NamedTuple):
 
 
 def _look_up(
-    runs: DataFrame, events: DataFrame, timeouts: Timeouts, **lookups: _Lookup
+    runs: DataFrame,
+    events: DataFrame,
+    timeouts: Timeouts,
+    thinned: bool = False,
+    **lookups: _Lookup,
 ) -> DataFrame:
     """Give every wait the least value on offer for each lookup, in one pass over the events."""
 
@@ -323,7 +335,7 @@ def _look_up(
         .where(F.col("latest_start").isNotNull())
     )
     waits = expected_waits(runs, timeouts)
-    return least_still_valid(waits, "started_at", offered, "latest_start", _WAIT_KEY)
+    return least_still_valid(waits, "started_at", offered, "latest_start", _WAIT_KEY, thinned)
 
 
 def _decide(correlated: DataFrame, begins: str = "started_at") -> DataFrame:

@@ -70,6 +70,12 @@ def test_mark_first_equals_a_plain_window(skewed):
     assert rows_of(marked) == rows_of(skewed.withColumn("first", plain))
 
 
+def test_mark_first_can_keep_only_the_leading_rows(skewed):
+    place = F.row_number().over(Window.partitionBy("key").orderBy("at", "n"))
+    plain = [(*row, n == 1) for *row, n in rows_of(skewed.withColumn("place", place)) if n <= 2]
+    assert rows_of(skew.mark_first(skewed, ["key"], ["at", "n"], "first", keep=2)) == plain
+
+
 @pytest.mark.parametrize("combine", [F.sum, F.min])
 def test_accumulate_equals_a_plain_window(skewed, combine):
     rows = skewed.withColumn("value", F.when(F.col("n") % 3 == 0, F.col("n")))

@@ -77,3 +77,32 @@ def test_outcomes_of_odd_rows(spark, any_size):
     assert outcomes(ODD_RUNS, [*records, record(None), record("")]) == expected
     assert outcomes(ODD_RUNS, []) == [(name, "timed_out") for name, _ in expected]
     assert outcomes([], records) == []
+
+
+def test_a_retry_adds_no_shuffle_and_cuts_repeats_before_the_first(spark, small_dir):
+    plan = final_plan(stages.stage_outcomes_with_retry(spark, small_dir))
+    assert shuffles_by_job(plan) == 2
+    assert re.search(r"WindowGroupLimit .* 2, Partial", plan)
+
+
+def test_retried_outcomes_of_odd_rows(spark, any_size):
+    def outcomes(runs, records):
+        runs, events = frame(spark, schemas.JOB_RUNS, runs), events_of(spark, records)
+        result = waits.stage_outcomes_with_retry(runs, events, TIMEOUTS)
+        return rows_of(result, "run_id", "first_outcome", "outcome", "event.arrival_ts")
+
+    records = [*[message("a", "fail", 9)] * 2, message("a", "done", 10), record(None), record("")]
+    records += [message(None, "fail", 1), message("", "fail", 1), *[message("", "done", 2)] * 3]
+    records += [message("flood", "error", seconds) for seconds in range(300, 0, -1)]
+    records += [message("slow", "done", 190, -1), message("slow", "fail", 200)]
+    records += [message("slow", "done", 210, 210)]
+    assert outcomes([*ODD_RUNS, run("flood", "flood"), run("slow", "slow")], records) == [
+        ("again", "failed", "failed", at(9)),
+        ("blank", "failed", "done", at(2)),
+        ("flood", "failed", "failed", at(2)),
+        ("nameless", "timed_out", "timed_out", None),
+        ("slow", "timed_out", "failed", at(200)),
+        *[("twice", "failed", "failed", at(9))] * 2,
+    ]
+    assert outcomes([run("silent", "a")], []) == [("silent", "timed_out", "timed_out", None)]
+    assert outcomes([], records) == []
